@@ -43,7 +43,8 @@ def text_second(text: str) -> Column:
 
 
 def is_real_time(text: str) -> Column:
-    return text_second(text).isNotNull()
+    """Whether ``text_second`` can read a text; false for null. Without a zone to parse, it is cheaper."""
+    return F.expr(f"if({text} RLIKE r'{_TEXT_PATTERN}', try_cast({text} AS TIMESTAMP_NTZ), NULL) IS NOT NULL")
 
 
 def weekday(date: str) -> Column:

@@ -26,9 +26,9 @@ def _hex_number(digits: str) -> str:
 
 
 def _ticks(event_id: str) -> str:
-    return _hex_number(
-        f"concat(substr({event_id}, 16, 3), substr({event_id}, 10, 4), substr({event_id}, 1, 8))"
-    )
+    """Cutting bytes is twice as fast as cutting characters, and a valid id is all ASCII."""
+    high, middle, low = (f"substr(binary({event_id}), {part})" for part in ("16, 3", "10, 4", "1, 8"))
+    return _hex_number(f"string(concat({high}, {middle}, {low}))")
 
 
 def id_second(event_id: str = "create_time") -> Column:

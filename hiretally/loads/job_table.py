@@ -29,12 +29,16 @@ def _bucketed(states: DataFrame, buckets: int) -> DataFrame:
     return states.withColumn("bucket", F.expr(f"int(pmod(xxhash64(id), {buckets}))"))
 
 
+def has_jobs(store: Store) -> bool:
+    return "job_buckets" in store.notes
+
+
 def import_jobs(store: Store, jobs: DataFrame, buckets: int = BUCKETS) -> None:
     """Start the stored table from ``jobs``, unless that has been done.
 
     A merge rewrites only the buckets that hold a changed job, so give a large table many.
     """
-    if "job_buckets" not in store.notes:
+    if not has_jobs(store):
         store.commit(JOBS.overwrite(_bucketed(initial_states(jobs), buckets)), notes={"job_buckets": buckets})
 
 

@@ -66,9 +66,10 @@ def poll_once(store: Store, log: DataFrame, jobs: DataFrame, cycle_end: datetime
     """
     mark = Mark.of(store).time
     seen = log.where((F.col("write_time") < cycle_end) & _written_since(store.notes.get("loaded_until")))
+    seen = seen.withColumn("readable", is_real_time("ts"))
     arrived = _written_since(store.notes.get("seen_until"))
-    loadable = (F.col("ts") >= mark) & is_real_time("ts")
-    reason = F.when(~is_valid_id(), "invalid_id").when(~is_real_time("ts"), "bad_ts")
+    loadable = (F.col("ts") >= mark) & F.col("readable")
+    reason = F.when(~is_valid_id(), "invalid_id").when(~F.col("readable"), "bad_ts")
     found = seen.agg(
         F.count_if(arrived).alias("arrived"),
         F.count_if(arrived & reason.isNotNull()).alias("rejected"),
@@ -113,7 +114,8 @@ def poll(
 ) -> None:
     """Run a cycle for each of ``cycle_ends``, by default every 30 seconds until it is stopped.
 
-    The log and the job table are read anew for each cycle.
+    The log, the job table and the store are read anew for each cycle, so upkeep can run in between.
     """
     for cycle_end in wall_clock() if cycle_ends is None else cycle_ends:
+        store.refresh()
         logger.info("%s", poll_once(store, read_log(), read_jobs(), cycle_end))

@@ -28,7 +28,7 @@ def _rule_checks() -> dict[str, Column]:
 
 
 def check_rules(log: DataFrame) -> DataFrame:
-    """Every row with ``broken_rules``, the names of the ``RULES`` that it fails."""
+    """Every row with ``broken_rules``, the ``RULES`` that it fails, separated by commas."""
     with_id = log.withColumn("event_id", F.lower("create_time"))
     repeated = (
         with_id.groupBy("event_id")
@@ -36,19 +36,17 @@ def check_rules(log: DataFrame) -> DataFrame:
         .where((F.col("count") > 1) & is_valid_id("event_id"))
         .select("event_id", F.lit(True).alias("repeated"))
     )
-    broken = F.array_compact(F.array(*(F.when(check, rule) for rule, check in _rule_checks().items())))
+    broken = F.concat_ws(",", *(F.when(check, rule) for rule, check in _rule_checks().items()))
     return lookup(with_id, repeated, "event_id").select(*log.columns, broken.alias("broken_rules"))
 
 
 def rule_failures(checked: DataFrame) -> DataFrame:
     """How many of the checked rows fail each rule, and how many fail any."""
-    failures = [F.count_if(F.array_contains("broken_rules", rule)).alias(rule) for rule in RULES]
+    failures = [total(f"if(find_in_set('{rule}', broken_rules) > 0, count, 0)").alias(rule) for rule in RULES]
     return (
-        checked.agg(
-            *failures,
-            F.count_if(F.size("broken_rules") > 0).alias("any_rule"),
-            F.count("*").alias("total_rows"),
-        )
+        checked.groupBy("broken_rules")
+        .count()
+        .agg(*failures, total("if(broken_rules = '', 0, count)").alias("any_rule"), total("count").alias("total_rows"))
         .unpivot("total_rows", [*RULES, "any_rule"], "rule", "failed_rows")
         .select("rule", "failed_rows", "total_rows")
     )

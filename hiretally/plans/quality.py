@@ -13,7 +13,7 @@ SAMPLE_SEED = 42
 
 def validate_tracking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the log into passing and quarantined rows, and return the failures per rule."""
-    log = spark.read.parquet(DataFolder(spark, data_dir).location("tracking"))
+    log = DataFolder(spark, data_dir).source("tracking").read_as_stored(spark)
     return event_log.validate(FolderStore.scratch(spark, "validation"), log)
 
 

@@ -1,7 +1,6 @@
 """The declared tables, and the vocabulary that all jobs share."""
 
 from pyspark.sql.types import (
-    ArrayType,
     BinaryType,
     BooleanType,
     DataType,
@@ -22,7 +21,6 @@ DOUBLE = DoubleType()
 INT = IntegerType()
 LONG = LongType()
 STRING = StringType()
-STRINGS = ArrayType(STRING)
 TIMESTAMP = TimestampType()
 
 

@@ -38,26 +38,25 @@ class FolderStore(Store):
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.root = Folder(spark, path)
-        self.version = self._latest_version()
-        self.notes, self._folders = {}, {}
-        if self.version:
-            commit = json.loads(self.root.read_text(f"_commits/{self.version}.json"))
-            self.notes, self._folders = commit["notes"], commit["folders"]
+        self.version, self.notes, self._folders = 0, {}, {}
+        self.refresh()
 
     @classmethod
     def scratch(cls, spark: SparkSession, purpose: str) -> "FolderStore":
         """A new, empty store in the cluster's shared folder."""
         return cls(spark, new_folder(spark, purpose))
 
-    def _latest_version(self) -> int:
-        """Versions have no gaps, so probing finds the last without listing years of commits."""
-        version, step = 0, 1
+    def refresh(self) -> None:
+        # Versions have no gaps, so probing finds the last without listing years of commits.
+        version, step = self.version, 1
         while step:
             if self.root.exists(f"_commits/{version + step}.json"):
                 version, step = version + step, step * 2
             else:
                 step //= 2
-        return version
+        if version > self.version:
+            commit = json.loads(self.root.read_text(f"_commits/{version}.json"))
+            self.version, self.notes, self._folders = version, commit["notes"], commit["folders"]
 
     def folders(self, table: Table) -> list[str]:
         """The folders that make up a table now, relative to the table's own folder."""

@@ -12,7 +12,7 @@ from typing import Any
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegralType, StructType
 
 from hiretally.schemas import DATE, JOB, LONG
 from hiretally.sources.scratch import is_single_machine
@@ -193,17 +193,21 @@ class JdbcStore(Store):
                 connection.execute(
                     f"CREATE TABLE {self._commits} (commit_number BIGINT PRIMARY KEY, notes VARCHAR(8000))"
                 )
-            latest = connection.first_row(
-                f"SELECT commit_number, notes FROM {self._commits} "
-                f"WHERE commit_number = (SELECT MAX(commit_number) FROM {self._commits})"
-            )
-        self.version, self.notes = (int(latest[0]), json.loads(latest[1])) if latest else (0, {})
+        self.refresh()
 
     @classmethod
     def scratch(cls, database: Database) -> "JdbcStore":
         """A new, empty store whose table names no other run uses."""
         return cls(database, prefix=f"hiretally_{uuid.uuid4().hex[:12]}_")
 
+    def refresh(self) -> None:
+        with self._database.connect() as connection:
+            latest = connection.first_row(
+                f"SELECT commit_number, notes FROM {self._commits} "
+                f"WHERE commit_number = (SELECT MAX(commit_number) FROM {self._commits})"
+            )
+        self.version, self.notes = (int(latest[0]), json.loads(latest[1])) if latest else (0, {})
+
     def table_name(self, table: Table) -> str:
         return self._names.get(table.name, f"{self._prefix}{table.name}")
 
@@ -243,17 +247,19 @@ class JdbcStore(Store):
         raise RuntimeError(f"could not stage exactly {expected} rows for {change.table.name}")
 
     def _delete_replaced(self, connection: Connection, change: Change) -> None:
-        table, delete = change.table, f"DELETE FROM {self.table_name(change.table)}"
+        table = change.table
+        delete = f"DELETE FROM {self.table_name(table)}"
         if change.replaces is None:
             connection.execute(delete)
         for partition in change.replaces or ():
-            column, kind = connection.quoted(table.partition_by), table.schema[table.partition_by].dataType
+            column = connection.quoted(table.partition_by)
             if partition is None:
                 connection.execute(f"{delete} WHERE {column} IS NULL")
-            elif kind == DATE:
-                connection.execute(f"{delete} WHERE {column} = CAST(? AS DATE)", partition)
-            else:
+            elif isinstance(table.schema[table.partition_by].dataType, IntegralType):
                 connection.execute(f"{delete} WHERE {column} = {int(partition)}")
+            else:
+                value = "CAST(? AS DATE)" if table.schema[table.partition_by].dataType == DATE else "?"
+                connection.execute(f"{delete} WHERE {column} = {value}", partition)
 
     def _record(self, connection: Connection, notes: Mapping[str, Any]) -> None:
         number = self.version + 1

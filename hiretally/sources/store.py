@@ -19,7 +19,7 @@ Partitions = Collection[str | None]
 
 
 class ConcurrentCommit(RuntimeError):
-    """Another writer committed first. Nothing was changed; open the store again and rerun."""
+    """Another writer committed first. Nothing was changed; refresh the store and rerun."""
 
 
 @dataclass(frozen=True)
@@ -76,6 +76,10 @@ class Store(ABC):
     version: int
     notes: dict[str, Any]
 
+    @abstractmethod
+    def refresh(self) -> None:
+        """Catch up with the commits that other writers have made since this store was opened."""
+
     @abstractmethod
     def read(self, table: Table, partitions: Partitions | None = None) -> DataFrame:
         """The table, or some of its partitions. A table that was never written is empty."""

@@ -38,10 +38,13 @@ class Source:
 
     def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
         """The table as it is now. Files take the declared schema; other sources are cast to it."""
-        reader = spark.read.format(self.format).options(**self.options)
         if self.format in FILE_FORMATS:
-            return reader.schema(schema).load()
-        return conform(reader.load(), schema)
+            return spark.read.load(format=self.format, schema=schema, **self.options)
+        return conform(self.read_as_stored(spark), schema)
+
+    def read_as_stored(self, spark: SparkSession) -> DataFrame:
+        """The table with the columns and types that it really has, for checking them."""
+        return spark.read.load(format=self.format, **self.options)
 
     def stream(self, spark: SparkSession, schema: StructType) -> DataFrame:
         reader = spark.readStream.format(self.format).options(**self.options)
@@ -64,11 +67,11 @@ class DataFolder:
     spark: SparkSession
     path: str
 
-    def location(self, table: str) -> str:
-        return f"{self.path.rstrip('/')}/{table}.parquet"
+    def source(self, table: str) -> Source:
+        return parquet(f"{self.path.rstrip('/')}/{table}.parquet")
 
     def _read(self, table: str, schema: StructType) -> DataFrame:
-        return parquet(self.location(table)).read(self.spark, schema)
+        return self.source(table).read(self.spark, schema)
 
     def tracking(self, schema: StructType = schemas.FULL_TRACKING) -> DataFrame:
         return self._read("tracking", schema)

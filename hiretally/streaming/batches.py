@@ -38,14 +38,11 @@ def batch_writer(
 
     def commit_once(batch: DataFrame, number: int) -> None:
         query_id = store.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        store.refresh()
         if store.has_load(query_id, number):
             return
-        batch.persist()
-        try:
-            result = load(batch)
-            store.commit(*result.changes, notes={**result.notes, **store.load_note(query_id, number)})
-        finally:
-            batch.unpersist()
+        result = load(batch)
+        store.commit(*result.changes, notes={**result.notes, **store.load_note(query_id, number)})
 
     return (
         stream.writeStream.foreachBatch(commit_once)
