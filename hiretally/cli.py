@@ -19,7 +19,7 @@ from hiretally.operators import sampling
 from hiretally.plans.catalog import PLANS
 from hiretally.session import build_session
 from hiretally.sources.store import Store, Table
-from hiretally.streaming import candidates, facts, intake, spend
+from hiretally.streaming import candidates, facts, floods, intake, spend
 
 logger = logging.getLogger("hiretally")
 
@@ -34,11 +34,12 @@ STREAMS = {
     "sliding-spend": (spend.sliding_spend_writer, "log", schemas.TRACKING, False),
     "spend-alerts": (spend.spend_alerts_writer, "log", schemas.TRACKING, False),
     "click-conversions": (candidates.click_conversions_writer, "log", schemas.ARRIVALS, False),
+    "click-floods": (floods.click_floods_writer, "log", schemas.ARRIVALS, False),
     "overdue-applications": (candidates.overdue_applications_writer, "log", schemas.ARRIVALS, True),
 }
 TABLES = {
     table.name: table
-    for module in (warehouse, polling, event_log, job_table, publish, facts, intake, spend, candidates)
+    for module in (warehouse, polling, event_log, job_table, publish, facts, intake, spend, candidates, floods)
     for table in vars(module).values()
     if isinstance(table, Table)
 }
@@ -80,7 +81,7 @@ class Commands:
     def plans(self) -> None:
         """List the plans that `run` knows."""
         for name, plan in PLANS.items():
-            print(f"{name:<30}{inspect.getdoc(plan)}")
+            print(f"{name:<30}{inspect.getdoc(plan).splitlines()[0]}")
 
     def run(self, plan: str, data_dir: str, output: str | None) -> None:
         """Run a plan over a folder of Parquet tables."""
@@ -127,6 +128,10 @@ class Commands:
         """Correct the facts' companies from the job table, and report the spend that moved."""
         self._deliver(maintenance.restate_companies(self._store, self._jobs()), output)
 
+    def repair(self, since: date, output: str | None) -> None:
+        """Rebuild the dates on which the warehouse disagrees with the log, and report what changed."""
+        self._deliver(maintenance.repair_dates(self._store, self._log(), self._jobs(), since), output)
+
     def compact(self, table: str) -> None:
         """Rewrite a stored table into fewer files."""
         maintenance.compact(self._store, TABLES[table])
@@ -146,7 +151,7 @@ class Commands:
 
     def validate(self, output: str | None) -> None:
         """Split the log into passing and quarantined rows, and report the failures per rule."""
-        self._deliver(event_log.validate(self._store, self._config.source("log").read_as_stored(self._spark)), output)
+        self._deliver(event_log.validate(self._store, self._config.source("log")), output)
 
     def deduplicate(self) -> None:
         """Store the last write of each event."""
@@ -203,6 +208,8 @@ def build_parser() -> argparse.ArgumentParser:
     command(Commands.backfill).add_argument("--dates-per-piece", type=int, default=backfill.DATES_PER_PIECE)
     command(Commands.consolidate).add_argument("--dates", type=date.fromisoformat, nargs="+", help="by default all")
     command(Commands.restate, output=True)
+    repair = command(Commands.repair, output=True)
+    repair.add_argument("since", type=date.fromisoformat, help="the first date for which the log is complete")
     command(Commands.compact).add_argument("table", choices=TABLES)
     command(Commands.export, output=True).add_argument("table", choices=TABLES)
     command(Commands.ingest)

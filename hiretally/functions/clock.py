@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 HOUR = 3_600
 DAY = 24 * HOUR
 WEEK = 7 * DAY
+HOURS_PER_WEEK = WEEK // HOUR
 
 _TEXT_PATTERN = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
 

@@ -3,7 +3,10 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from hiretally.schemas import CLICK
+from hiretally.schemas import CLICK, CONVERSION, QUALIFIED, UNQUALIFIED
+
+# What reports call the number of events of each type.
+COUNT_NAMES = {CLICK: "clicks", CONVERSION: "conversions", QUALIFIED: "qualified", UNQUALIFIED: "unqualified"}
 
 
 def is_type(event_type: str) -> Column:
@@ -21,6 +24,11 @@ def count_of(event_type: str) -> Column:
     return F.expr(f"count_if(custom_track = '{event_type}')")
 
 
+def event_counts(*event_types: str) -> list[Column]:
+    """Aggregates: ``count_of`` each type, under its name in ``COUNT_NAMES``."""
+    return [count_of(event_type).alias(COUNT_NAMES[event_type]) for event_type in event_types]
+
+
 def count_or_null(event_type: str) -> Column:
     """Aggregate: the events of one type, null if there are none, as the warehouse stores it."""
     return F.expr(f"sum(CASE WHEN custom_track = '{event_type}' THEN 1 END)")
@@ -31,6 +39,16 @@ def total(value: str) -> Column:
     return F.expr(f"coalesce(sum({value}), 0)")
 
 
+def spend() -> Column:
+    """Aggregate: the ``cost`` of a group of funnel events, as ``spend``; 0 without clicks."""
+    return total("cost").alias("spend")
+
+
+def summed(*columns: str) -> list[Column]:
+    """Aggregates: each column's sum under its own name. It stays null if all values are."""
+    return [F.sum(name).alias(name) for name in columns]
+
+
 def ratio(dividend: str, divisor: str) -> Column:
     """A quotient that is null unless the divisor is positive."""
     return F.expr(f"CASE WHEN ({divisor}) > 0 THEN ({dividend}) / ({divisor}) END")

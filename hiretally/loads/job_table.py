@@ -17,7 +17,6 @@ from hiretally.sources.store import Change, Store, Table
 BUCKETS = 8
 
 JOBS = Table("jobs", struct(JOB_STATE, bucket=INT), partition_by="bucket")
-JOB_COPY = Table("job", JOB)
 REJECTED_CHANGES = Table("rejected_changes", JOB_CHANGES)
 JOB_HISTORY = Table(
     "job_history",

@@ -1,11 +1,14 @@
 """Upkeep of a warehouse between loads."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hiretally.functions.measures import total
-from hiretally.loads.warehouse import FACTS
-from hiretally.operators.facts import compare_companies, consolidate_facts, stale_companies
+from hiretally.loads.warehouse import FACTS, Mark, stamp
+from hiretally.operators.facts import compare_companies, consolidate_facts, hourly_facts, stale_companies
+from hiretally.operators.warehouse_quality import reconcile_warehouse
 from hiretally.sources.scratch import materialize
 from hiretally.sources.store import Partitions, Store, Table
 
@@ -40,3 +43,31 @@ def restate_companies(store: Store, jobs: DataFrame) -> DataFrame:
         F.max("dates").alias("last_date"),
         F.sum("spend").alias("spend"),
     )
+
+
+def repair_dates(store: Store, log: DataFrame, jobs: DataFrame, since: date) -> DataFrame:
+    """Rebuild the dates on which loads lost or doubled events, and report each one's correction.
+
+    The log must be complete from ``since`` on; earlier dates are not touched. Events above the mark
+    are left for the next load, so the mark stays where it is.
+    """
+    mark = Mark.of(store)
+    due = log.where(F.col("ts").isNull() | ~mark.pending(boundary=False))
+    corrections = materialize(
+        reconcile_warehouse(due, store.read(FACTS))
+        .where(F.col("dates") >= since)
+        .groupBy("dates")
+        .agg(
+            F.expr("count_if(status != 'match')").alias("wrong_jobs"),
+            F.sum("stored_clicks").alias("clicks_before"),
+            F.sum("log_clicks").alias("clicks_after"),
+            F.sum("stored_spend").alias("spend_before"),
+            F.sum("log_spend").alias("spend_after"),
+        )
+        .where("wrong_jobs > 0")
+    )
+    dates = FACTS.partitions_of(corrections)
+    if dates:
+        facts = hourly_facts(due, jobs).where(FACTS.in_partitions(dates))
+        store.commit(FACTS.replace(stamp(facts, mark.time), dates), notes=mark.notes())
+    return corrections

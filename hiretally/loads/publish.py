@@ -5,18 +5,7 @@ from pyspark.sql import DataFrame
 from hiretally.operators.facts import fact_changes
 from hiretally.operators.sketches import daily_reach_sketches
 from hiretally.operators.spend_reports import company_monthly_statement
-from hiretally.schemas import (
-    BINARY,
-    DATE,
-    DOUBLE,
-    FACT_KEY,
-    FACT_MEASURES,
-    HOURLY_FACTS,
-    LONG,
-    STRING,
-    pick,
-    struct,
-)
+from hiretally.schemas import BINARY, DATE, DOUBLE, FACT_KEY, FACT_MEASURES, HOURLY_FACTS, LONG, STRING, pick, struct
 from hiretally.sources.store import Store, Table
 
 FACT_CHANGES = Table(

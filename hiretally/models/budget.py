@@ -1,11 +1,11 @@
 """How each campaign should split next week's spend among its publishers."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hiretally.functions.measures import count_of, total
+from hiretally.functions.clock import DAY
+from hiretally.functions.measures import count_of, summed, total
 from hiretally.operators.events import funnel_events
-from hiretally.operators.facts import summed
 from hiretally.operators.hot_keys import lookup
 from hiretally.schemas import CLICK, QUALIFIED
 from hiretally.sources.scratch import materialize
@@ -16,16 +16,22 @@ ELASTICITY = 0.5
 PRIOR_QUALIFIED = 10
 
 
+def _tempered(observed: Column, expected: Column) -> Column:
+    """How many times the expected was observed; close to 1 while both are small."""
+    return (observed + PRIOR_QUALIFIED) / (expected + PRIOR_QUALIFIED)
+
+
 def _history(log: DataFrame, facts: DataFrame, jobs: DataFrame) -> DataFrame:
     """Spend and qualified applications per campaign and publisher, in all and in the last week.
 
     The warehouse supplies the dates before the log begins. An event counts for the campaign that the
-    job table gives its job, or else for the one that it reported. Amounts below 0 or infinite do not.
+    job table gives its job, or else for the one that it reported. Negative and infinite amounts are
+    left out, and so are events dated over a day after their arrival, which would move the last week.
     """
     key = ["job_id", "campaign_id", "publisher_id", "dates"]
     logged = materialize(
         funnel_events(log, CLICK, QUALIFIED)
-        .where("event_second <= unix_seconds(write_time) + 86400")
+        .where(f"event_second <= unix_seconds(write_time) + {DAY}")
         .groupBy(*key)
         .agg(
             total("if(cost > 0 AND cost < double('infinity'), cost, 0)").alias("spend"),
@@ -61,15 +67,12 @@ def budget_reallocation(log: DataFrame, facts: DataFrame, jobs: DataFrame, elast
     publishers = (
         history.groupBy("publisher_id")
         .agg(*summed("spend", "qualified"))
-        .select(
-            "publisher_id",
-            ((F.col("qualified") + PRIOR_QUALIFIED) / (F.col("spend") + PRIOR_QUALIFIED / market)).alias("usual_yield"),
-        )
+        .select("publisher_id", (market * _tempered(F.col("qualified"), F.col("spend") * market)).alias("usual_yield"))
     )
     campaign = Window.partitionBy("campaign_id")
     expected = F.col("spend") * F.col("usual_yield")
-    strength = (F.sum("qualified").over(campaign) + PRIOR_QUALIFIED) / (F.sum(expected).over(campaign) + PRIOR_QUALIFIED)
-    fit = (F.col("qualified") + PRIOR_QUALIFIED) / (expected * strength + PRIOR_QUALIFIED)
+    strength = _tempered(F.sum("qualified").over(campaign), F.sum(expected).over(campaign))
+    fit = _tempered(F.col("qualified"), expected * strength)
     weight = F.col("current_spend") * F.pow("qualified_per_spend", 1 / (1 - elasticity))
     return (
         lookup(history, publishers, "publisher_id")

@@ -7,24 +7,44 @@ publisher's factor. The two kinds of factor are fitted in turn, each with the ot
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hiretally.functions.measures import ratio
+from hiretally.functions.measures import event_counts, ratio, summed
 from hiretally.operators.events import funnel_events
-from hiretally.operators.facts import summed
 from hiretally.operators.hot_keys import broadcast_if_small
-from hiretally.operators.job_reports import event_counts
 from hiretally.schemas import CLICK, CONVERSION
 from hiretally.sources.scratch import materialize
 
 SWEEPS = 10
 # Applications added to both the observed and the expected, which keeps small ids near a factor of 1.
 PRIOR_CONVERSIONS = 5
+PAIRS_PER_TASK = 100_000
+
+
+def _fit(pairs: DataFrame, rate: float | None, publisher_count: int, sweeps: int, prior: int) -> DataFrame:
+    by_job = Window.partitionBy("job_id")
+    expected = F.lit(rate).cast("double") * F.col("clicks")
+    job_factor = (F.sum("conversions").over(by_job) + prior) / (F.sum(expected * F.col("factor")).over(by_job) + prior)
+    publisher_factor = (F.sum("conversions") + prior) / (F.sum(expected * F.col("job_factor")) + prior)
+    totals = summed("clicks", "conversions")
+
+    weighted = pairs.withColumn("factor", F.lit(1.0))
+    for _ in range(sweeps):
+        fitted = weighted.withColumn("job_factor", job_factor)
+        publishers = materialize(fitted.groupBy("publisher_id").agg(*totals, publisher_factor.alias("factor")))
+        factors = broadcast_if_small(publishers.select("publisher_id", "factor"), publisher_count)
+        weighted = pairs.join(factors, "publisher_id")
+    jobs = materialize(fitted.groupBy("job_id").agg(*totals, F.max("job_factor").alias("factor")))
+
+    columns = ("clicks", "conversions", "factor")
+    return jobs.selectExpr("'job' AS dimension", "job_id AS id", *columns).union(
+        publishers.selectExpr("'publisher'", "publisher_id", *columns)
+    )
 
 
 def publisher_effects(log: DataFrame, sweeps: int = SWEEPS, prior: int = PRIOR_CONVERSIONS) -> DataFrame:
     """The ``factor`` of every job and publisher that has clicks; above 1 is better than expected.
 
-    The pairs are grouped by job once, into one row with an entry per publisher. A sweep then only
-    sends the publishers' factors out and sums them up again; the pairs are not shuffled.
+    The pairs are partitioned by job once and cached; a job has at most one per publisher. A sweep
+    then only sends the publishers' factors out and sums them up again.
     """
     pairs = materialize(
         funnel_events(log, CLICK, CONVERSION)
@@ -32,28 +52,11 @@ def publisher_effects(log: DataFrame, sweeps: int = SWEEPS, prior: int = PRIOR_C
         .agg(*event_counts(CLICK, CONVERSION))
         .where("clicks > 0")
     )
-    rate, publisher_count = pairs.agg(ratio("sum(conversions)", "sum(clicks)"), F.count_distinct("publisher_id")).first()
-    by_job = Window.partitionBy("job_id")
-    pairs = pairs.withColumn("job_conversions", F.sum("conversions").over(by_job)).persist()
-    base = F.lit(rate).cast("double") * F.col("clicks")
-    job_factor = (F.col("job_conversions") + prior) / (F.sum(base * F.col("factor")).over(by_job) + prior)
-    publisher_factor = (F.sum("conversions") + prior) / (F.sum(base * F.col("job_factor")) + prior)
-
+    rate, publisher_count, pair_count = pairs.agg(
+        ratio("sum(conversions)", "sum(clicks)"), F.count_distinct("publisher_id"), F.count("*")
+    ).first()
+    by_job = pairs.repartition(pair_count // PAIRS_PER_TASK + 1, "job_id").sortWithinPartitions("job_id").persist()
     try:
-        weighted = pairs.withColumn("factor", F.lit(1.0))
-        for _ in range(sweeps):
-            fitted = weighted.withColumn("job_factor", job_factor)
-            publishers = materialize(
-                fitted.groupBy("publisher_id").agg(*summed("clicks", "conversions"), publisher_factor.alias("factor"))
-            )
-            factors = broadcast_if_small(publishers.select("publisher_id", "factor"), publisher_count)
-            weighted = pairs.join(factors, "publisher_id")
-        jobs = materialize(
-            fitted.groupBy("job_id").agg(*summed("clicks", "conversions"), F.max("job_factor").alias("factor"))
-        )
+        return _fit(by_job, rate, publisher_count, sweeps, prior)
     finally:
-        pairs.unpersist()
-    columns = ("clicks", "conversions", "factor")
-    return jobs.selectExpr("'job' AS dimension", "job_id AS id", *columns).union(
-        publishers.selectExpr("'publisher'", "publisher_id", *columns)
-    )
+        by_job.unpersist()

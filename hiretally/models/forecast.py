@@ -11,10 +11,9 @@ import numpy as np
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from hiretally.functions.clock import HOUR, slot
+from hiretally.functions.clock import HOUR, HOURS_PER_WEEK, slot
 from hiretally.functions.measures import total
 from hiretally.operators.events import funnel_events
-from hiretally.operators.job_reports import HOURS_PER_WEEK
 from hiretally.schemas import CLICK
 from hiretally.sources.scratch import materialize
 

@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hiretally.functions.clock import HOUR, slot, utc_date
-from hiretally.functions.measures import total
+from hiretally.functions.measures import event_counts, summed, total
 from hiretally.operators.events import funnel_events
-from hiretally.operators.facts import summed
 from hiretally.operators.visitors import mark_repeats
 from hiretally.schemas import CLICK, CONVERSION
 from hiretally.sources.scratch import materialize
@@ -57,7 +56,7 @@ def click_fraud_scores(log: DataFrame) -> DataFrame:
             total(_excess("clicks", "day_clicks * hour_share")).alias("burst_clicks"),
         )
     )
-    applications = funnel_events(log, CONVERSION).groupBy("publisher_id", "dates").agg(F.count("*").alias("conversions"))
+    applications = funnel_events(log, CONVERSION).groupBy("publisher_id", "dates").agg(*event_counts(CONVERSION))
     publisher = Window.partitionBy("publisher_id")
     other_days = {f"other_{name}": F.sum(name).over(publisher) - F.col(name) for name in ("clicks", "conversions")}
     shortfall = f"greatest(usual_conversions - conversions - {DEVIATIONS} * sqrt(usual_conversions), 0)"

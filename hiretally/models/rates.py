@@ -16,8 +16,7 @@ from hiretally.functions.clock import HOUR, slot
 from hiretally.functions.measures import count_of, is_type, total
 from hiretally.operators.events import funnel_events
 from hiretally.operators.hot_keys import broadcast_if_small
-from hiretally.operators.visitors import CANDIDATE
-from hiretally.schemas import CLICK, CONVERSION, DOUBLE, LONG, QUALIFIED, STRING, UNQUALIFIED, struct
+from hiretally.schemas import CANDIDATE, CLICK, CONVERSION, DOUBLE, LONG, QUALIFIED, STRING, UNQUALIFIED, struct
 from hiretally.sources.scratch import materialize
 from hiretally.sources.store import Store, Table
 
@@ -46,28 +45,29 @@ def _add_effect(rows: DataFrame, effects: DataFrame, feature: str, size: int) ->
 def fit(store: Store, model: Table, cells: DataFrame, penalty: float) -> None:
     """Fit and store a model, from ``trials`` and ``successes`` per combination of ``FEATURES``."""
     cells = materialize(cells)
-    size, trials, successes = cells.agg(F.count("*"), total("trials"), total("successes")).first()
+    trials, successes = cells.agg(total("trials"), total("successes")).first()
     intercept = math.log((successes + 1) / (trials - successes + 1))
-    step = F.expr(
-        f"sum(successes - trials * p) / (sum(trials * p * (1 - p)) + {penalty}D)"
-    )
-    rows, learned = cells.withColumn("log_odds", F.lit(intercept)), store.empty(model)
+    step = f"sum(successes - trials * p) / (sum(trials * p * (1 - p)) + {penalty}D)"
+    effect = F.expr(f"greatest(least({step}, {MAX_EFFECT}D), {-MAX_EFFECT}D)")
+
+    rows, learned, sizes = cells.withColumn("log_odds", F.lit(intercept)), store.empty(model), {}
     for feature in FEATURES:
         effects = materialize(
             rows.withColumn("p", F.expr(_PROBABILITY))
             .groupBy(F.lit(feature).alias("feature"), F.col(feature).alias("id"))
-            .agg(F.greatest(F.least(step, F.lit(MAX_EFFECT)), F.lit(-MAX_EFFECT)).alias("effect"))
+            .agg(effect.alias("effect"))
         )
-        rows, learned = _add_effect(rows, effects, feature, size), learned.union(effects)
-    store.commit(model.overwrite(learned), notes={model.name: {"intercept": intercept, "cells": size}})
+        sizes[feature] = effects.count()
+        rows, learned = _add_effect(rows, effects, feature, sizes[feature]), learned.union(effects)
+    store.commit(model.overwrite(learned), notes={model.name: {"intercept": intercept, "sizes": sizes}})
 
 
 def score(store: Store, model: Table, rows: DataFrame) -> DataFrame:
     """Add the stored model's ``probability`` to rows that have the ``FEATURES``."""
     fitted, effects = store.notes[model.name], store.read(model)
     scored = rows.withColumn("log_odds", F.lit(fitted["intercept"]))
-    for feature in FEATURES:
-        scored = _add_effect(scored, effects.where(F.col("feature") == feature), feature, fitted["cells"])
+    for feature, size in fitted["sizes"].items():
+        scored = _add_effect(scored, effects.where(F.col("feature") == feature), feature, size)
     return scored.select(*rows.columns, F.expr(_PROBABILITY).alias("probability"))
 
 
@@ -89,7 +89,12 @@ def labelled_clicks(events: DataFrame, window_seconds: int = CONVERSION_SECONDS)
     )
     applications = (
         events.where(is_type(CONVERSION))
-        .selectExpr(*CANDIDATE, "stack(2, block, event_second, NULL, block - 1, NULL, event_second) AS (block, own, next)")
+        .selectExpr(
+            *CANDIDATE,
+            """stack(2,
+                     block, event_second, NULL,
+                     block - 1, NULL, event_second) AS (block, own, next)""",
+        )
         .groupBy(*CANDIDATE, "block")
         .agg(F.max("own").alias("last_in_block"), F.min("next").alias("first_in_next"))
     )

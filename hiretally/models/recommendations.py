@@ -27,7 +27,8 @@ def job_neighbours(baskets: DataFrame, sizes: DataFrame, neighbours: int = NEIGH
         shared_audiences(baskets, sizes, min_shared=2)
         .withColumn("rank", F.row_number().over(likeliest))
         .where(F.col("rank") <= neighbours)
-        .selectExpr("job_id", "related_job_id", f"1000000 * shared_visitors DIV (audience + {PRIOR_VISITORS}) AS weight")
+        .withColumn("weight", F.expr(f"1000000 * shared_visitors DIV (audience + {PRIOR_VISITORS})"))
+        .select("job_id", "related_job_id", "weight")
     )
 
 

@@ -5,10 +5,9 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hiretally.functions.measures import event_counts, summed
 from hiretally.operators.events import funnel_events
-from hiretally.operators.facts import summed
 from hiretally.operators.hot_keys import exact_median
-from hiretally.operators.job_reports import event_counts
 from hiretally.schemas import CLICK, CONVERSION
 from hiretally.sources.scratch import materialize
 

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from hiretally.functions.measures import event_counts, spend, summed
 from hiretally.operators.components import connected_components
 from hiretally.operators.events import candidate_events
-from hiretally.operators.facts import summed
 from hiretally.operators.hot_keys import lookup
 from hiretally.schemas import CLICK
 from hiretally.sources.scratch import materialize
@@ -53,7 +53,9 @@ def shared_audiences(baskets: DataFrame, sizes: DataFrame, min_shared: int) -> D
         shared.join(sizes.toDF("a", "size_a"), "a")
         .join(sizes.toDF("b", "size_b"), "b")
         .selectExpr(
-            "stack(2, a, b, size_a, size_b, b, a, size_b, size_a) AS (job_id, related_job_id, audience, related_audience)",
+            """stack(2,
+                     a, b, size_a, size_b,
+                     b, a, size_b, size_a) AS (job_id, related_job_id, audience, related_audience)""",
             "shared_visitors",
         )
     )
@@ -62,7 +64,9 @@ def shared_audiences(baskets: DataFrame, sizes: DataFrame, min_shared: int) -> D
 def related_jobs(log: DataFrame, top: int = 5, min_shared: int = 2) -> DataFrame:
     """For each job, the jobs whose audience overlaps most with its own (Jaccard similarity)."""
     baskets = materialize(job_baskets(candidate_events(log, CLICK)))
-    closest_first = Window.partitionBy("job_id").orderBy(F.desc("similarity"), F.desc("shared_visitors"), "related_job_id")
+    closest_first = Window.partitionBy("job_id").orderBy(
+        F.desc("similarity"), F.desc("shared_visitors"), "related_job_id"
+    )
     return (
         shared_audiences(baskets, materialize(audience_sizes(baskets)), min_shared)
         .withColumn("similarity", F.expr("shared_visitors / (audience + related_audience - shared_visitors)"))
@@ -81,9 +85,13 @@ def click_rings(log: DataFrame, flood_clicks: int = FLOOD_CLICKS) -> DataFrame:
     links = materialize(
         candidate_events(log, CLICK)
         .groupBy("visitor_id", "job_id", "dates")
-        .agg(F.count("*").alias("clicks"), F.sum("cost").alias("spend"))
+        .agg(*event_counts(CLICK), spend())
         .groupBy("visitor_id", "job_id")
-        .agg(F.sum("clicks").alias("linked_clicks"), F.sum("spend").alias("linked_spend"), F.max("clicks").alias("peak"))
+        .agg(
+            F.sum("clicks").alias("linked_clicks"),
+            F.sum("spend").alias("linked_spend"),
+            F.max("clicks").alias("peak"),
+        )
         .where(F.col("peak") >= flood_clicks)
     )
     hubs = links.groupBy("job_id").agg(F.min("visitor_id").alias("hub"))

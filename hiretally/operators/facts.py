@@ -1,10 +1,10 @@
 """The warehouse's fact rows: building them from events, and combining those of several loads."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hiretally.functions.clock import utc_date
-from hiretally.functions.measures import count_or_null, mean_bid
+from hiretally.functions.measures import mean_bid, summed
 from hiretally.operators.events import funnel_events
 from hiretally.operators.funnel import hourly_funnel
 from hiretally.schemas import (
@@ -27,6 +27,12 @@ WAREHOUSE_NAMES = {
     "qualified": "qualified_application",
     "conversions": "conversion",
 }
+COUNTED_TYPES = {
+    "disqualified_application": UNQUALIFIED,
+    "qualified_application": QUALIFIED,
+    "conversion": CONVERSION,
+    "clicks": CLICK,
+}
 
 
 def enrich_company(rows: DataFrame, jobs: DataFrame) -> DataFrame:
@@ -58,28 +64,21 @@ def hourly_facts(log: DataFrame, jobs: DataFrame) -> DataFrame:
     return finish_facts(hourly_funnel(log), jobs)
 
 
-def fact_measures() -> list[Column]:
-    """Aggregates: the additive fact columns of a group of funnel events."""
-    return [
-        count_or_null(UNQUALIFIED).alias("disqualified_application"),
-        count_or_null(QUALIFIED).alias("qualified_application"),
-        count_or_null(CONVERSION).alias("conversion"),
-        count_or_null(CLICK).alias("clicks"),
-        F.sum("cost").alias("spend_hour"),
-    ]
+def event_measures(events: DataFrame, *key: str) -> DataFrame:
+    """Each funnel event as a row of the additive fact columns, ready to be summed with stored rows."""
+    counts = (f"if(custom_track = '{kind}', 1L, NULL) AS {name}" for name, kind in COUNTED_TYPES.items())
+    return events.selectExpr(*key, *counts, "cost AS spend_hour")
 
 
-def summed(*measures: str) -> list[Column]:
-    """Aggregates: each column's sum under its own name. It stays null if all values are."""
-    return [F.sum(name).alias(name) for name in measures]
+def add_up(rows: DataFrame, *key: str) -> DataFrame:
+    """The additive fact columns per key. A column stays null if it is null in all the key's rows."""
+    return rows.groupBy(*key).agg(*summed(*FACT_MEASURES))
 
 
 def merge_events(stored: DataFrame, events: DataFrame, jobs: DataFrame) -> DataFrame:
     """Stored facts plus funnel events, as one row per key with the job's current company."""
-    fresh = events.groupBy(*FACT_KEY).agg(*fact_measures())
-    both = stored.select(*fresh.columns).unionByName(fresh)
-    totals = both.groupBy(*FACT_KEY).agg(*summed(*FACT_MEASURES)).withColumn("bid_set", mean_bid())
-    return finish_facts(totals, jobs)
+    both = stored.select(*FACT_KEY, *FACT_MEASURES).unionByName(event_measures(events, *FACT_KEY))
+    return finish_facts(add_up(both, *FACT_KEY).withColumn("bid_set", mean_bid()), jobs)
 
 
 def consolidate_facts(facts: DataFrame) -> DataFrame:
@@ -108,15 +107,12 @@ def fact_changes(log: DataFrame) -> DataFrame:
 
     A key has at most one row per day before the window, however many events it has.
     """
+    events = funnel_events(log).withColumn("load_date", utc_date("unix_seconds(write_time)"))
+    key = ("load_date", *FACT_KEY)
     so_far = Window.partitionBy(*FACT_KEY).orderBy("load_date")
-    return (
-        funnel_events(log)
-        .groupBy(utc_date("unix_seconds(write_time)").alias("load_date"), *FACT_KEY)
-        .agg(*fact_measures())
-        .select(
-            "load_date",
-            F.when(F.row_number().over(so_far) == 1, "insert").otherwise("update").alias("op"),
-            *FACT_KEY,
-            *(F.sum(name).over(so_far).alias(name) for name in FACT_MEASURES),
-        )
+    return add_up(event_measures(events, *key), *key).select(
+        "load_date",
+        F.when(F.row_number().over(so_far) == 1, "insert").otherwise("update").alias("op"),
+        *FACT_KEY,
+        *(F.sum(name).over(so_far).alias(name) for name in FACT_MEASURES),
     )

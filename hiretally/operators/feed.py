@@ -19,7 +19,7 @@ def _field(name: str) -> str:
 
 
 def parse_lines(feed: DataFrame) -> DataFrame:
-    """Each delivered row once, with its typed fields, and a ``reason`` if the line is not valid."""
+    """Each row with the typed fields of its line, and a ``reason`` if the line is not valid."""
     valid_ids = " AND ".join(f"{_field(name)} RLIKE r'{_ID_PATTERN}'" for name in EVENT_IDS)
     reason = f"""
         CASE WHEN line IS NULL THEN 'missing_line'
@@ -31,20 +31,16 @@ def parse_lines(feed: DataFrame) -> DataFrame:
         f"try_cast(nullif({_field(name)}, '') AS {TRACKING[name].dataType.simpleString()}) AS {name}"
         for name in LINE_FIELDS
     )
-    return (
-        feed.distinct()
-        .withColumn("fields", F.split("line", ","))
-        .selectExpr(*feed.columns, *typed, f"{reason} AS reason")
-    )
+    return feed.withColumn("fields", F.split("line", ",")).selectExpr(*feed.columns, *typed, f"{reason} AS reason")
 
 
 def feed_events(feed: DataFrame) -> DataFrame:
-    """The parsed lines with the log's ``create_time`` and ``ts``.
+    """Each delivered row once, parsed, with the log's ``create_time`` and ``ts``.
 
     The id holds the whole ``feed_id``, so it is the same in every run and differs between rows.
     """
     micros = "unix_micros(occurred_at)"
-    return parse_lines(feed).withColumns(
+    return parse_lines(feed.distinct()).withColumns(
         {
             "create_time": make_serial_id(micros, "feed_id"),
             "ts": F.when(fits_id(micros), utc_text("unix_seconds(occurred_at)")),

@@ -89,6 +89,8 @@ def running_max(
 def number_rows(rows: DataFrame, name: str, unique: str, row_count: int, block_rows: int = 10_000) -> DataFrame:
     """Number the rows from 0, in an order that depends only on their ``unique`` column."""
     block = F.pmod(F.xxhash64(unique), F.lit(row_count // block_rows + 1))
+    if row_count < block_rows:
+        return rows.withColumn(name, F.row_number().over(Window.partitionBy(block).orderBy(unique)) - 1)
     scanned = _scan(rows, name, F.sum, F.lit(1), [], block, [unique], inclusive=True)
     return scanned.withColumn(name, F.expr(f"{name} + coalesce(_carried, 0) - 1")).drop("_carried")
 

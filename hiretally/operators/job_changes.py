@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hiretally.functions.clock import DAY, HOUR, slot, utc_date
-from hiretally.functions.measures import count_of, total
+from hiretally.functions.measures import count_of, spend, summed
 from hiretally.operators.events import funnel_events
-from hiretally.operators.facts import enrich_company, summed
+from hiretally.operators.facts import enrich_company
 from hiretally.operators.hot_keys import number_runs, running_max
 from hiretally.schemas import BOOLEAN, CLICK, CONVERSION, JOB, JOB_ATTRIBUTES, LONG, TIMESTAMP, struct
 
@@ -93,7 +93,7 @@ def company_spend_as_of(log: DataFrame, jobs: DataFrame, changes: DataFrame) ->
     events = (
         funnel_events(log, CLICK, CONVERSION)
         .groupBy("job_id", F.col("event_second").alias("second"))
-        .agg(count_of(CLICK).alias("clicks"), count_of(CONVERSION).alias("conversions"), total("cost").alias("spend"))
+        .agg(count_of(CLICK).alias("clicks"), count_of(CONVERSION).alias("conversions"), spend())
         .withColumn("is_event", F.lit(True))
     )
     first_second_in_force = "unix_seconds(changed_at) + int(pmod(unix_micros(changed_at), 1000000) > 0)"

@@ -3,39 +3,26 @@
 Each starts with an aggregate, so the busiest job reaches the later steps as a few rows per day.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hiretally.functions.clock import DAY, HOUR, slot, week_start, weekday
-from hiretally.functions.measures import count_of, is_type, ratio, total
+from hiretally.functions.clock import DAY, HOUR, HOURS_PER_WEEK, slot, week_start, weekday
+from hiretally.functions.measures import COUNT_NAMES, event_counts, is_type, ratio, spend, summed, total
 from hiretally.operators.events import funnel_events
-from hiretally.operators.facts import enrich_company, summed
+from hiretally.operators.facts import enrich_company
 from hiretally.operators.hot_keys import lookup, number_runs
-from hiretally.schemas import CLICK, CONVERSION, QUALIFIED, UNQUALIFIED
+from hiretally.schemas import CLICK, CONVERSION, QUALIFIED
 from hiretally.sources.scratch import materialize
 
-HOURS_PER_WEEK = 168
-
-_COUNT_NAMES = {CLICK: "clicks", CONVERSION: "conversions", QUALIFIED: "qualified", UNQUALIFIED: "unqualified"}
-
-
-def event_counts(*event_types: str) -> list[Column]:
-    """Aggregates: the events of each type, under the name that reports give them."""
-    return [count_of(event_type).alias(_COUNT_NAMES[event_type]) for event_type in event_types]
-
-
-def _spend() -> Column:
-    return total("cost").alias("spend")
-
 
 def job_daily_funnel(log: DataFrame, jobs: DataFrame) -> DataFrame:
     """What each job cost and yielded per day. Every event counts on its own date."""
-    daily = funnel_events(log).groupBy("job_id", "dates").agg(*event_counts(*_COUNT_NAMES), _spend())
+    daily = funnel_events(log).groupBy("job_id", "dates").agg(*event_counts(*COUNT_NAMES), spend())
     return enrich_company(daily, jobs).select(
         "job_id",
         "dates",
         "company_id",
-        *_COUNT_NAMES.values(),
+        *COUNT_NAMES.values(),
         "spend",
         ratio("conversions", "clicks").alias("conversion_rate"),
         ratio("qualified", "qualified + unqualified").alias("qualified_share"),
@@ -52,7 +39,7 @@ def top_jobs_per_company(log: DataFrame, jobs: DataFrame, top: int = 3) -> DataF
     weekly = (
         funnel_events(log.where("job_id IS NOT NULL"), *types)
         .groupBy("job_id", week_start("dates").alias("week_start"))
-        .agg(*event_counts(*types), _spend())
+        .agg(*event_counts(*types), spend())
         .where("qualified > 0")
     )
     owned = materialize(enrich_company(weekly, jobs).where("company_id IS NOT NULL"))
@@ -82,7 +69,7 @@ def best_publisher_per_job(log: DataFrame, min_clicks: int = 10) -> DataFrame:
     return (
         funnel_events(log.where("job_id != 0 AND publisher_id != 0"), CLICK, CONVERSION)
         .groupBy("job_id", "publisher_id")
-        .agg(*event_counts(CLICK, CONVERSION), _spend())
+        .agg(*event_counts(CLICK, CONVERSION), spend())
         .groupBy("job_id")
         .agg(
             F.expr(f"min(CASE WHEN {eligible} THEN {ranking} END)").alias("best"),
@@ -108,7 +95,7 @@ def hour_of_week_profile(log: DataFrame) -> DataFrame:
     return (
         funnel_events(log, CLICK, CONVERSION)
         .groupBy("publisher_id", ((weekday("dates") - 1) * 24 + F.col("hours")).alias("cell"))
-        .agg(*event_counts(CLICK, CONVERSION), _spend())
+        .agg(*event_counts(CLICK, CONVERSION), spend())
         .groupBy("publisher_id")
         .agg(
             F.expr("map_from_entries(collect_list((cell, (clicks, conversions, spend))))").alias("cells"),
@@ -134,7 +121,7 @@ def click_spikes(log: DataFrame, min_clicks: int = 10, factor: int = 10) -> Data
     return (
         funnel_events(log, CLICK)
         .groupBy("job_id", slot("event_second", HOUR).alias("hour"), "publisher_id")
-        .agg(*event_counts(CLICK), _spend())
+        .agg(*event_counts(CLICK), spend())
         .groupBy("job_id", "hour")
         .agg(*summed("clicks", "spend"), F.expr("min(struct(-clicks, publisher_id, clicks))").alias("top"))
         .withColumn("previous_clicks", F.coalesce(F.sum("clicks").over(day_before), F.lit(0)))
@@ -181,7 +168,7 @@ def job_lifecycle(log: DataFrame, jobs: DataFrame) -> DataFrame:
         .agg(
             *(F.min(F.when(is_type(kind), F.col("event_second"))).alias(name) for name, kind in firsts.items()),
             *event_counts(CLICK),
-            _spend(),
+            spend(),
         )
         .withColumn("applied_day", F.min(slot("first_conversion", DAY)).over(Window.partitionBy("job_id")))
     )
@@ -231,11 +218,12 @@ def job_age_decay(log: DataFrame) -> DataFrame:
     return (
         funnel_events(log.where("job_id != 0"), CLICK, CONVERSION)
         .groupBy("job_id", "dates")
-        .agg(*event_counts(CLICK, CONVERSION), _spend())
+        .agg(*event_counts(CLICK, CONVERSION), spend())
         .withColumn("start", start)
         .where("dates >= start")
         .groupBy(week_start("start").alias("cohort_week"), F.datediff("dates", "start").alias("age_days"))
         .agg(F.expr("count_if(clicks > 0)").alias("active_jobs"), *summed("clicks", "conversions", "spend"))
-        .select("cohort_week", "age_days", cohort_jobs.alias("cohort_jobs"), "active_jobs", "clicks", "conversions", "spend")
+        .withColumn("cohort_jobs", cohort_jobs)
+        .select("cohort_week", "age_days", "cohort_jobs", "active_jobs", "clicks", "conversions", "spend")
         .withColumn("clicks_per_job", ratio("clicks", "cohort_jobs"))
     )

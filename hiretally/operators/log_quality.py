@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from hiretally.functions.clock import DAY, HOUR, is_real_time, slot, text_second, utc_date
 from hiretally.functions.event_ids import id_node, is_valid_id
-from hiretally.functions.measures import click_cost, count_of, is_type, total
+from hiretally.functions.measures import click_cost, count_of, is_type, spend, total
 from hiretally.operators.events import timed_events
 from hiretally.operators.hot_keys import exact_median, lookup, running_max
 from hiretally.schemas import CLICK, EVENT_IDS, EVENT_TYPES, TRACKING
@@ -82,7 +82,7 @@ def unknown_dimension_ids(log: DataFrame, jobs: DataFrame, publishers: DataFrame
         .agg(
             F.count("*").alias("event_count"),
             count_of(CLICK).alias("clicks"),
-            total("cost").alias("spend"),
+            spend(),
             F.min("write_time").alias("first_write"),
             F.max("write_time").alias("last_write"),
         )
@@ -101,7 +101,7 @@ def job_attribute_mismatches(log: DataFrame, jobs: DataFrame) -> DataFrame:
         log.fillna(0, subset=["campaign_id", "group_id"])
         .withColumn("cost", click_cost())
         .groupBy("job_id", "campaign_id", "group_id")
-        .agg(F.count("*").alias("events"), total("cost").alias("spend"))
+        .agg(F.count("*").alias("events"), spend())
     )
     return (
         reported.join(listed, "job_id")
@@ -163,7 +163,7 @@ def events_missed_by_polling(log: DataFrame, poll_seconds: int = POLL_SECONDS) -
             utc_date("unix_seconds(write_time)").alias("write_date"),
             "stored",
         )
-        .agg(F.count("*").alias("events"), count_of(CLICK).alias("clicks"), total("cost").alias("spend"))
+        .agg(F.count("*").alias("events"), count_of(CLICK).alias("clicks"), spend())
     ).where("stored IS NOT NULL")
     polls = arrivals.groupBy("poll").agg(F.max("stored").alias("greatest"))
     marks = running_max(

@@ -11,7 +11,6 @@ from hiretally.functions.event_ids import make_id
 from hiretally.operators.events import funnel_events, project_tracking
 from hiretally.operators.hot_keys import broadcast_if_small, number_rows
 from hiretally.schemas import CLICK, CONVERSION, QUALIFIED, UNQUALIFIED
-from hiretally.sources.scratch import materialize
 
 # How often each type occurs in synthetic traffic, in percent.
 TYPE_WEIGHTS = {CLICK: 70, CONVERSION: 10, QUALIFIED: 10, UNQUALIFIED: 10}
@@ -43,10 +42,6 @@ def stratified_sample(log: DataFrame, size: int, seed: int) -> DataFrame:
     )
 
 
-def _numbered(pool: DataFrame, unique: str, size: int) -> DataFrame:
-    return broadcast_if_small(materialize(number_rows(pool, "position", unique, size)), size)
-
-
 def sample_dimension_keys(jobs: DataFrame, publishers: DataFrame, rows: int, seed: int) -> DataFrame:
     """``rows`` independent draws of a job, a campaign, a group and a publisher, with replacement.
 
@@ -55,19 +50,20 @@ def sample_dimension_keys(jobs: DataFrame, publishers: DataFrame, rows: int, see
     """
     listed = distinct_publishers(publishers).where("publisher_id IS NOT NULL")
     job_count, group_count = jobs.agg(F.count("*"), F.count("group_id")).first()
-    publisher_count = listed.count()
-    job_pool = _numbered(jobs.selectExpr("id AS job_id", "campaign_id"), "job_id", job_count)
+    job_rows = jobs.withColumnRenamed("id", "job_id")
+    # For each drawn column: its pool, a column that tells the pool's rows apart, and their number.
     pools = {
-        "job_id": (job_pool, job_count),
-        "campaign_id": (job_pool, job_count),
-        "group_id": (_numbered(jobs.where("group_id IS NOT NULL").select("id", "group_id"), "id", group_count), group_count),
-        "publisher_id": (_numbered(listed, "publisher_id", publisher_count), publisher_count),
+        "job_id": (job_rows, "job_id", job_count),
+        "campaign_id": (job_rows, "job_id", job_count),
+        "group_id": (job_rows.where("group_id IS NOT NULL"), "job_id", group_count),
+        "publisher_id": (listed, "publisher_id", listed.count()),
     }
     drawn = jobs.sparkSession.range(rows).toDF("row_id")
-    for column, (pool, size) in pools.items():
+    for column, (pool, unique, size) in pools.items():
+        numbered = number_rows(pool, "position", unique, size).select("position", column)
         drawn = (
             drawn.withColumn("position", random_index(seed, column, "row_id", size))
-            .join(pool.select("position", column), "position", "left")
+            .join(broadcast_if_small(numbered, size), "position", "left")
             .drop("position")
         )
     return drawn

@@ -102,11 +102,18 @@ def audience_overlap(log: DataFrame) -> DataFrame:
         .groupBy("publisher_id")
         .agg(F.theta_sketch_agg("visitor_id", OVERLAP_PRECISION).alias("audience"))
     )
-    own, every = f"int(pmod(xxhash64(publisher_id), {groups}))", f"explode(sequence(0, {groups - 1}))"
-    left = sketches.selectExpr("publisher_id AS publisher_a", "audience AS a", f"{own} AS group_a", f"{every} AS group_b")
-    right = sketches.selectExpr("publisher_id AS publisher_b", "audience AS b", f"{every} AS group_a", f"{own} AS group_b")
+
+    def side(own: str, other: str) -> DataFrame:
+        return sketches.selectExpr(
+            f"publisher_id AS publisher_{own}",
+            f"audience AS {own}",
+            f"int(pmod(xxhash64(publisher_id), {groups})) AS group_{own}",
+            f"explode(sequence(0, {groups - 1})) AS group_{other}",
+        )
+
     return (
-        left.join(right.hint("shuffle_hash"), ["group_a", "group_b"])
+        side("a", "b")
+        .join(side("b", "a").hint("shuffle_hash"), ["group_a", "group_b"])
         .where("publisher_a < publisher_b")
         .select(
             "publisher_a",

@@ -8,8 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hiretally.functions.clock import week_start
-from hiretally.functions.measures import ratio, total
-from hiretally.operators.facts import summed
+from hiretally.functions.measures import ratio, summed, total
 from hiretally.sources.scratch import materialize
 
 # The reports' name for each of the facts' measures.

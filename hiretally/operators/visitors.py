@@ -7,17 +7,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hiretally.functions.clock import DAY, HOUR, WEEK, slot, utc_date
-from hiretally.functions.measures import click_cost, is_type, ratio, total
+from hiretally.functions.measures import click_cost, event_counts, is_type, ratio, spend, summed, total
 from hiretally.operators.events import candidate_events, default_null_keys, funnel_events, timed_events
-from hiretally.operators.facts import summed
 from hiretally.operators.hot_keys import exact_median, first_then, running_max
-from hiretally.operators.job_reports import event_counts
-from hiretally.schemas import CLICK, CONVERSION, QUALIFIED, UNQUALIFIED
+from hiretally.schemas import CANDIDATE, CLICK, CONVERSION, QUALIFIED, UNQUALIFIED
 from hiretally.sources.scratch import materialize
 
 SESSION_GAP_SECONDS = 1_800
 REPEAT_SECONDS = 30
-CANDIDATE = ["visitor_id", "job_id"]
+OUTCOMES = ("qualified", "unqualified", "waiting")
 
 
 def visitor_sessions(log: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
@@ -42,7 +40,7 @@ def visitor_sessions(log: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) ->
         F.max("event_second").alias("last"),
         F.count("*").alias("event_count"),
         *event_counts(CLICK, CONVERSION),
-        total("cost").alias("spend"),
+        spend(),
     )
     return (
         cells.join(slots, ["visitor_id", "slot"])
@@ -123,10 +121,11 @@ def last_click_attribution(log: DataFrame, window_seconds: int = WEEK) -> DataFr
     return (
         timeline.where("applies")
         .withColumn("click", F.expr(f"if(event_second - click.second <= {window_seconds}, click, NULL)"))
-        .groupBy("job_id", utc_date("event_second").alias("dates"), F.expr("~click.inverted").alias("credited_publisher_id"))
+        .withColumn("credited_publisher_id", F.expr("~click.inverted"))
+        .groupBy("job_id", utc_date("event_second").alias("dates"), "credited_publisher_id")
         .agg(
             F.sum("count").alias("conversions"),
-            total("if(~click.inverted != publisher_id, count, 0)").alias("reassigned"),
+            total("if(credited_publisher_id != publisher_id, count, 0)").alias("reassigned"),
             ratio("sum((event_second - click.second) * count)", "sum(count)").alias("mean_lag_seconds"),
         )
     )
@@ -161,7 +160,7 @@ def candidate_funnel(log: DataFrame) -> DataFrame:
         .agg(
             F.sum("count").alias("clicked"),
             total("if(outcome IS NULL, 0, count)").alias("applied"),
-            *(total(f"if(outcome = '{name}', count, 0)").alias(name) for name in ("qualified", "unqualified", "waiting")),
+            *(total(f"if(outcome = '{name}', count, 0)").alias(name) for name in OUTCOMES),
         )
         .join(medians, "job_id", "left")
     )

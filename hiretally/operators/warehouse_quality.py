@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hiretally.functions.measures import count_of, total
+from hiretally.functions.measures import count_of, summed, total
 from hiretally.operators.events import funnel_events
-from hiretally.operators.facts import summed
 from hiretally.schemas import CLICK, CONVERSION, FACT_COUNTS, FACT_KEY, HOURLY_FACTS, QUALIFIED, UNQUALIFIED
 from hiretally.sources.scratch import materialize
 

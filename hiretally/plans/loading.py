@@ -1,5 +1,6 @@
 """Loads and upkeep, each run on a new store so that the given tables stay as they are."""
 
+from collections.abc import Mapping
 from datetime import UTC, date, datetime, time, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,10 +9,11 @@ from hiretally.functions.clock import utc_date, week_start
 from hiretally.loads import backfill, event_log, incremental, job_table, maintenance, polling, publish
 from hiretally.loads.warehouse import FACTS, append_facts, import_facts
 from hiretally.operators import sampling
-from hiretally.schemas import HOURLY_FACTS, TRACKING
+from hiretally.schemas import HOURLY_FACTS, JOB, TRACKING
 from hiretally.sources import jdbc
 from hiretally.sources.folder_store import FolderStore
 from hiretally.sources.scratch import new_folder
+from hiretally.sources.store import Table
 from hiretally.sources.tables import DataFolder, parquet
 
 SEED = 42
@@ -92,6 +94,13 @@ def restate_company(spark: SparkSession, data_dir: str) -> DataFrame:
     return maintenance.restate_companies(_warehouse_copy(data), data.jobs())
 
 
+def repair_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild the dates on which a copy of the warehouse disagrees with the log, and return the corrections."""
+    data = DataFolder(spark, data_dir)
+    (log_start,) = data.tracking().select(utc_date("unix_seconds(min(write_time))")).first()
+    return maintenance.repair_dates(_warehouse_copy(data), data.tracking(TRACKING), data.jobs(), log_start or date.max)
+
+
 def fact_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return the inserts and updates that each day's load makes to the facts."""
     store = FolderStore.scratch(spark, "changes")
@@ -158,18 +167,28 @@ def job_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read(job_table.JOB_HISTORY)
 
 
-def scan_job_jdbc(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Copy the job table into the session's database, and read it from there as a load would."""
-    database = jdbc.Database.from_session(spark)
-    store = jdbc.JdbcStore.scratch(database)
-    store.commit(job_table.JOB_COPY.append(DataFolder(spark, data_dir).jobs()))
-    return jdbc.read_jobs(database, store.table_name(job_table.JOB_COPY)).withColumnRenamed("id", "job_id")
+def _database(spark: SparkSession, options: Mapping[str, str] | None) -> jdbc.Database:
+    return jdbc.Database(spark, options) if options else jdbc.Database.from_session(spark)
+
+
+def scan_job_jdbc(spark: SparkSession, data_dir: str, options: Mapping[str, str] | None = None) -> DataFrame:
+    """Copy the job table into a database, and read it from there as a load would.
+
+    The connection ``options`` default to the session's ``spark.hiretally.jdbc.*`` settings.
+    """
+    database = _database(spark, options)
+    store, table = jdbc.JdbcStore.scratch(database), Table("job", JOB)
+    store.commit(table.append(DataFolder(spark, data_dir).jobs()))
+    return jdbc.read_jobs(database, store.table_name(table)).withColumnRenamed("id", "job_id")
+
 
+def sink_facts_jdbc(spark: SparkSession, data_dir: str, options: Mapping[str, str] | None = None) -> DataFrame:
+    """Append the facts to a new table in a database, mornings first, and return that table.
 
-def sink_facts_jdbc(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append the facts to a new table in the session's database, mornings first, and return that table."""
-    store = jdbc.JdbcStore.scratch(jdbc.Database.from_session(spark))
+    The connection ``options`` default to the session's ``spark.hiretally.jdbc.*`` settings.
+    """
+    store = jdbc.JdbcStore.scratch(_database(spark, options))
     facts = DataFolder(spark, data_dir).facts()
-    append_facts(store, facts.where("hours < 12"), "copy", 1)
-    append_facts(store, facts.where("hours >= 12"), "copy", 2)
+    append_facts(store, facts.where("hours < 12"), writer="copy", number=1)
+    append_facts(store, facts.where("hours >= 12"), writer="copy", number=2)
     return store.read(FACTS)

@@ -13,8 +13,8 @@ SAMPLE_SEED = 42
 
 def validate_tracking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the log into passing and quarantined rows, and return the failures per rule."""
-    log = DataFolder(spark, data_dir).source("tracking").read_as_stored(spark)
-    return event_log.validate(FolderStore.scratch(spark, "validation"), log)
+    source = DataFolder(spark, data_dir).source("tracking")
+    return event_log.validate(FolderStore.scratch(spark, "validation"), source)
 
 
 def unknown_dimension_ids(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """The streaming jobs, each fed a stored table in order of arrival until it has seen all of it."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
@@ -12,33 +13,33 @@ from hiretally.schemas import ARRIVALS, HOURLY_FACTS, JOB
 from hiretally.sources.folder_store import FolderStore
 from hiretally.sources.replay import replay
 from hiretally.sources.tables import DataFolder
-from hiretally.streaming import candidates, facts, intake, spend
+from hiretally.streaming import candidates, facts, floods, intake, spend
 from hiretally.streaming.batches import ReadJobs
 
 
-def _replay_log(data: DataFolder, writer: Callable[..., DataStreamWriter], *inputs: ReadJobs) -> FolderStore:
+def _replay_log(data: DataFolder, make_writer: Callable[..., DataStreamWriter], **inputs: ReadJobs) -> FolderStore:
     store = FolderStore.scratch(data.spark, "stream")
-    replay(data.tracking(ARRIVALS), "write_time", lambda log, checkpoint: writer(log, *inputs, store, checkpoint))
+    replay(data.tracking(ARRIVALS), "write_time", partial(make_writer, store=store, **inputs))
     return store
 
 
 def stream_append_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append each batch's hourly rows to a warehouse, and return them added up per key."""
     data = DataFolder(spark, data_dir)
-    store = _replay_log(data, facts.append_facts_writer, data.jobs)
+    store = _replay_log(data, facts.append_facts_writer, read_jobs=data.jobs)
     return consolidate_facts(store.read(FACTS)).select(*HOURLY_FACTS.names)
 
 
 def stream_hourly_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep one current warehouse row per key, and return the final table."""
     data = DataFolder(spark, data_dir)
-    return _replay_log(data, facts.upsert_facts_writer, data.jobs).read(FACTS).select(*HOURLY_FACTS.names)
+    return _replay_log(data, facts.upsert_facts_writer, read_jobs=data.jobs).read(FACTS).select(*HOURLY_FACTS.names)
 
 
 def stream_late_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Close hours after two hours' allowance, and return the facts with the events that came later."""
     data = DataFolder(spark, data_dir)
-    return facts.facts_with_late_events(_replay_log(data, facts.closing_hours_writer, data.jobs))
+    return facts.facts_with_late_events(_replay_log(data, facts.closing_hours_writer, read_jobs=data.jobs))
 
 
 def stream_dedupe_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,13 +66,19 @@ def stream_click_conversions(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_overdue_applications(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch for applications without a verdict in 72 hours, and return the final list."""
     data = DataFolder(spark, data_dir)
-    return candidates.overdue_applications(_replay_log(data, candidates.overdue_applications_writer, data.jobs))
+    store = _replay_log(data, candidates.overdue_applications_writer, read_jobs=data.jobs)
+    return candidates.overdue_applications(store)
+
+
+def stream_click_floods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report visitors who flood a job with clicks as soon as their window closes, and return the reports."""
+    return _replay_log(DataFolder(spark, data_dir), floods.click_floods_writer).read(floods.FLOODS)
 
 
 def stream_feed_to_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Go from raw lines to hourly totals per job, and return the final table."""
     data, store = DataFolder(spark, data_dir), FolderStore.scratch(spark, "stream")
-    replay(data.feed(), "feed_id", lambda feed, checkpoint: intake.feed_totals_writer(feed, data.jobs, store, checkpoint))
+    replay(data.feed(), "feed_id", partial(intake.feed_totals_writer, read_jobs=data.jobs, store=store))
     return store.read(intake.JOB_HOURS)
 
 
@@ -79,5 +86,5 @@ def stream_job_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a copy of the job table current from its changes, and return it, deleted jobs included."""
     data, store = DataFolder(spark, data_dir), FolderStore.scratch(spark, "stream")
     import_jobs(store, data.jobs())
-    replay(data.job_changes(), "change_id", lambda changes, checkpoint: intake.job_changes_writer(changes, store, checkpoint))
+    replay(data.job_changes(), "change_id", partial(intake.job_changes_writer, store=store))
     return store.read(JOBS).select(*JOB.names, "deleted", "last_change_id")

@@ -47,6 +47,7 @@ FIRST_MARK = "1998-01-01 23:59:59"
 SOURCE_LABEL = "Cassandra"
 
 EVENT_IDS = ("job_id", "publisher_id", "campaign_id", "group_id")
+CANDIDATE = ("visitor_id", "job_id")
 JOB_ATTRIBUTES = ("company_id", "group_id", "campaign_id")
 FUNNEL_KEY = ("job_id", "date", "hour", "publisher_id", "campaign_id", "group_id")
 FACT_KEY = ("job_id", "dates", "hours", "publisher_id", "campaign_id", "group_id")
@@ -100,13 +101,17 @@ HOURLY_FACTS = struct(
 STORED_FACTS = struct(HOURLY_FACTS, last_updated_time=TIMESTAMP)
 
 
+# Stored types that can be read as a declared type without loss. Times without a zone are UTC.
+_READABLE_AS = {"int": "bigint", "float": "double", "timestamp_ntz": "timestamp"}
+
+
 def require_columns(actual: StructType, declared: StructType) -> None:
-    """Raise ValueError unless ``actual`` has every declared column with the declared type."""
-    found = {field.name: field.dataType.simpleString() for field in actual}
-    problems = [
-        f"{field.name} is {found.get(field.name, 'missing')}, not {field.dataType.simpleString()}"
-        for field in declared
-        if found.get(field.name) != field.dataType.simpleString()
-    ]
+    """Raise ValueError unless ``actual`` has every declared column, in a type that fits."""
+    found = {column.name: column.dataType.simpleString() for column in actual}
+    problems = []
+    for column in declared:
+        stored, wanted = found.get(column.name, "missing"), column.dataType.simpleString()
+        if wanted not in (stored, _READABLE_AS.get(stored)):
+            problems.append(f"{column.name} is {stored}, not {wanted}")
     if problems:
         raise ValueError("the table does not have the declared schema: " + "; ".join(problems))

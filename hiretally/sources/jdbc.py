@@ -57,16 +57,20 @@ class Connection:
             return [answer.getString(i + 1) for i in range(width)] if answer.next() else None
 
     def has_table(self, table: str) -> bool:
-        """Asks the catalogue: a failed query could also mean a lost connection, not an empty table."""
+        """Asks the catalogue, because a failed query could also mean a lost connection."""
         catalogue = self._connection.getMetaData()
         if catalogue.storesUpperCaseIdentifiers():
             table = table.upper()
         elif catalogue.storesLowerCaseIdentifiers():
             table = table.lower()
-        matches = catalogue.getTables(self._connection.getCatalog(), self._connection.getSchema(), table, None)
+        qualifier, _, name = table.rpartition(".")
+        # Some databases qualify a table by its schema, others by its catalogue.
+        owner = qualifier or self._connection.getSchema() or self._connection.getCatalog()
+        matches = catalogue.getTables(None, None, name, None)
         try:
             while matches.next():
-                if matches.getString("TABLE_NAME") == table:
+                found_owner = matches.getString("TABLE_SCHEM") or matches.getString("TABLE_CAT")
+                if (found_owner, matches.getString("TABLE_NAME")) == (owner, name):
                     return True
             return False
         finally:

@@ -16,10 +16,10 @@ DELIVERIES = 3
 def replay(
     rows: DataFrame,
     arrival: str,
-    make_writer: Callable[[DataFrame, str], DataStreamWriter],
+    make_writer: Callable[..., DataStreamWriter],
     deliveries: int = DELIVERIES,
 ) -> None:
-    """Stream all of ``rows``, unchanged, through ``make_writer(stream, checkpoint)``.
+    """Stream all of ``rows``, unchanged, through ``make_writer(stream, checkpoint=...)``.
 
     The rows are cut by the ``arrival`` column into deliveries of about equal size. Each delivery
     appears in a landing folder in one step, and becomes one batch of the stream.
@@ -34,7 +34,7 @@ def replay(
 
     work.make_folder("landing")
     stream = parquet(f"{work.path}/landing", recursiveFileLookup="true").stream(spark, rows.schema)
-    writer = make_writer(stream, f"{work.path}/checkpoint").trigger(availableNow=True)
+    writer = make_writer(stream, checkpoint=f"{work.path}/checkpoint").trigger(availableNow=True)
     for number in range(deliveries):
         if work.exists(f"waiting/delivery={number}"):
             work.rename(f"waiting/delivery={number}", f"landing/{number}")

@@ -40,6 +40,8 @@ def batch_writer(
         query_id = store.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         store.refresh()
         if store.has_load(query_id, number):
+            # Spark saves a batch's own state only if the batch is computed.
+            batch.write.format("noop").mode("append").save()
             return
         result = load(batch)
         store.commit(*result.changes, notes={**result.notes, **store.load_note(query_id, number)})
@@ -52,10 +54,10 @@ def batch_writer(
 
 
 def unseen(store: Store, table: Table, rows: DataFrame, partitions: Sequence[str], key: Sequence[str]) -> DataFrame:
-    """The rows whose ``key`` is not yet in these partitions of a table.
+    """Of rows with distinct keys, those whose ``key`` is not yet in these partitions of a table.
 
     The semi join comes first because it can broadcast a small batch. An anti join straight against
     the table would have to shuffle all the stored rows.
     """
-    seen = store.read(table, partitions).join(rows, list(key), "left_semi")
+    seen = store.read(table, partitions).join(rows.select(*key), list(key), "left_semi")
     return rows.join(seen.select(*key), list(key), "left_anti")

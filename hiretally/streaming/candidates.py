@@ -6,14 +6,25 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from hiretally.functions.clock import DAY, HOUR, slot
 from hiretally.functions.measures import is_type
-from hiretally.operators.events import candidate_events, timed_events
+from hiretally.operators.events import candidate_events
 from hiretally.operators.facts import enrich_company
 from hiretally.operators.hot_keys import first_then
-from hiretally.operators.visitors import CANDIDATE, click_conversion_matches
-from hiretally.schemas import BOOLEAN, CLICK, CONVERSION, LONG, QUALIFIED, STRING, TIMESTAMP, UNQUALIFIED, struct
+from hiretally.operators.visitors import click_conversion_matches
+from hiretally.schemas import (
+    BOOLEAN,
+    CANDIDATE,
+    CLICK,
+    CONVERSION,
+    LONG,
+    QUALIFIED,
+    STRING,
+    TIMESTAMP,
+    UNQUALIFIED,
+    struct,
+)
 from hiretally.sources.store import Store, Table
 from hiretally.streaming.batches import BatchResult, ReadJobs, batch_writer
-from hiretally.streaming.facts import LATE_ALLOWANCE_SECONDS, arrival_clock, is_late
+from hiretally.streaming.clocks import LATE_ALLOWANCE_SECONDS, arrival_clock, event_clock, is_late
 
 MATCH_SECONDS = HOUR
 VERDICT_SECONDS = 72 * HOUR
@@ -85,15 +96,14 @@ def overdue_applications_writer(
     """
 
     def load(batch: DataFrame) -> BatchResult:
-        (latest,) = timed_events(batch).agg(F.max("event_second")).first()
-        clock = max((second for second in (latest, store.notes.get("event_clock")) if second is not None), default=None)
+        clock = event_clock(store, batch)
         fresh = (
             candidate_events(batch, CONVERSION, QUALIFIED, UNQUALIFIED)
             .select(*CANDIDATE, is_type(CONVERSION).alias("applies"), "event_second")
             .distinct()
         )
         named = fresh.select(*CANDIDATE).distinct()
-        steps = store.read(APPLICATION_STEPS).join(named, CANDIDATE, "left_semi").unionByName(fresh)
+        steps = store.read(APPLICATION_STEPS).join(named, list(CANDIDATE), "left_semi").unionByName(fresh)
         judged = (
             first_then(
                 steps,
@@ -110,7 +120,7 @@ def overdue_applications_writer(
                 "timestamp_seconds(then_at) AS verdict_at",
             )
         )
-        others = store.read(UNANSWERED).join(named, CANDIDATE, "left_anti").select(*judged.columns)
+        others = store.read(UNANSWERED).join(named, list(CANDIDATE), "left_anti").select(*judged.columns)
         unanswered = enrich_company(judged.union(others), read_jobs()).withColumn(
             "overdue", F.unix_seconds("deadline") < F.lit(clock)
         )

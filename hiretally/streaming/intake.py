@@ -5,13 +5,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from hiretally.functions.clock import utc_date, utc_hour
-from hiretally.functions.measures import click_cost
+from hiretally.functions.measures import click_cost, event_counts
 from hiretally.loads.event_log import REJECTED_LINES
 from hiretally.loads.job_table import merged_changes
 from hiretally.operators.events import default_null_keys, filter_event_types, timed_events
-from hiretally.operators.facts import enrich_company, fact_measures, summed
+from hiretally.operators.facts import add_up, enrich_company, event_measures
 from hiretally.operators.feed import parse_lines
-from hiretally.operators.job_reports import event_counts
 from hiretally.schemas import DATE, EVENT_TYPES, FACT_MEASURES, HOURLY_FACTS, LONG, TRACKING, pick, struct
 from hiretally.sources.store import Store, Table
 from hiretally.streaming.batches import BatchResult, ReadJobs, batch_writer, unseen
@@ -34,11 +33,11 @@ def feed_totals_writer(feed: DataFrame, read_jobs: ReadJobs, store: Store, check
         second = "unix_seconds(occurred_at)"
         dated = batch.withColumns({"dates": utc_date(second), "hours": utc_hour(second)})
         dates = DELIVERED.partitions_of(dated)
-        lines = parse_lines(unseen(store, DELIVERED, dated, dates, ["feed_id"]))
+        lines = parse_lines(unseen(store, DELIVERED, dated.distinct(), dates, ["feed_id"]))
         events = default_null_keys(filter_event_types(lines.where("reason IS NULL"), *EVENT_TYPES))
-        fresh = events.withColumn("cost", click_cost()).groupBy(*JOB_HOUR).agg(*fact_measures())
+        fresh = event_measures(events.withColumn("cost", click_cost()), *JOB_HOUR)
         both = store.read(JOB_HOURS, dates).drop("company_id").unionByName(fresh)
-        totals = enrich_company(both.groupBy(*JOB_HOUR).agg(*summed(*FACT_MEASURES)), read_jobs())
+        totals = enrich_company(add_up(both, *JOB_HOUR), read_jobs())
         return BatchResult(
             [
                 JOB_HOURS.replace(totals, dates),
@@ -63,11 +62,8 @@ def clean_log_writer(log: DataFrame, store: Store, checkpoint: str) -> DataStrea
             .fillna(0, subset=["job_id"])
             .withColumn("create_time", F.lower("create_time"))
         )
-        fresh = (
-            unseen(store, CLEAN_LOG, events, CLEAN_LOG.partitions_of(events), EVENT_IDENTITY)
-            .groupBy(*EVENT_IDENTITY, "dates")
-            .agg(F.max(F.struct(*details)).alias("details"))
-        )
+        distinct = events.groupBy(*EVENT_IDENTITY, "dates").agg(F.max(F.struct(*details)).alias("details"))
+        fresh = unseen(store, CLEAN_LOG, distinct, CLEAN_LOG.partitions_of(events), EVENT_IDENTITY)
         return BatchResult([CLEAN_LOG.append(fresh.select("*", "details.*"))])
 
     return batch_writer(log, store, checkpoint, load)

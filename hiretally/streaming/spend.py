@@ -5,10 +5,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from hiretally.functions.clock import utc_date
-from hiretally.functions.measures import total
+from hiretally.functions.measures import event_counts, spend, summed, total
 from hiretally.operators.events import funnel_events
-from hiretally.operators.facts import summed
-from hiretally.operators.job_reports import event_counts
 from hiretally.schemas import CLICK, CONVERSION, DATE, DOUBLE, LONG, TIMESTAMP, struct
 from hiretally.sources.store import Store, Table
 from hiretally.streaming.batches import BatchResult, batch_writer
@@ -35,7 +33,9 @@ SPEND_BY_SECOND = Table(
 )
 ALERTS = Table(
     "spend_alerts",
-    struct(campaign_id=LONG, dates=DATE, reached_at=TIMESTAMP, spend_at_alert=DOUBLE, clicks_after=LONG, day_spend=DOUBLE),
+    struct(
+        campaign_id=LONG, dates=DATE, reached_at=TIMESTAMP, spend_at_alert=DOUBLE, clicks_after=LONG, day_spend=DOUBLE
+    ),
     partition_by="dates",
 )
 
@@ -59,7 +59,7 @@ def sliding_spend_writer(
             )
         )
         dates = SLIDING_SPEND.partitions_of(windowed)
-        fresh = windowed.groupBy(*key).agg(*event_counts(CLICK, CONVERSION), total("cost").alias("spend"))
+        fresh = windowed.groupBy(*key).agg(*event_counts(CLICK, CONVERSION), spend())
         both = store.read(SLIDING_SPEND, dates).unionByName(fresh)
         totals = both.groupBy(*key).agg(*summed("clicks", "conversions", "spend"))
         return BatchResult([SLIDING_SPEND.replace(totals, dates)])
@@ -67,7 +67,7 @@ def sliding_spend_writer(
     return batch_writer(log, store, checkpoint, load)
 
 
-def spend_alerts(spend: DataFrame, cap: float = DAILY_CAP) -> DataFrame:
+def spend_alerts(seconds: DataFrame, cap: float = DAILY_CAP) -> DataFrame:
     """When each campaign's spend of the day reached the cap, from rows of ``SPEND_BY_SECOND``.
 
     The running sum covers one row per second, so at most 86,400 for any campaign and day.
@@ -75,7 +75,7 @@ def spend_alerts(spend: DataFrame, cap: float = DAILY_CAP) -> DataFrame:
     day = Window.partitionBy("campaign_id", "dates")
     reached = F.expr(f"round(running_spend, 2) >= {cap}D AND NOT isnan(running_spend)")
     return (
-        spend.groupBy("campaign_id", "dates", "event_second")
+        seconds.groupBy("campaign_id", "dates", "event_second")
         .agg(*summed("clicks", "spend"))
         .withColumn("running_spend", F.sum("spend").over(day.orderBy("event_second")))
         .withColumn("reached", F.min(F.when(reached, F.col("event_second"))).over(day))
@@ -99,9 +99,7 @@ def spend_alerts_writer(log: DataFrame, store: Store, checkpoint: str, cap: floa
     def load(batch: DataFrame) -> BatchResult:
         clicks = funnel_events(batch, CLICK)
         dates = ALERTS.partitions_of(clicks)
-        fresh = clicks.groupBy("campaign_id", "dates", "event_second").agg(
-            F.count("*").alias("clicks"), F.sum("cost").alias("spend")
-        )
+        fresh = clicks.groupBy("campaign_id", "dates", "event_second").agg(*event_counts(CLICK), spend())
         alerts = spend_alerts(store.read(SPEND_BY_SECOND, dates).unionByName(fresh), cap)
         return BatchResult([SPEND_BY_SECOND.append(fresh), ALERTS.replace(alerts, dates)])
 

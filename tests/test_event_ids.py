@@ -48,8 +48,8 @@ def test_decoding_agrees_with_the_uuid_module(spark, all_ticks):
 def test_an_id_gives_back_its_time_and_serial(spark, pairs):
     rows = [{"micros": FIRST_MICROS + elapsed, "serial": serial} for elapsed, serial in pairs]
     ids = frame(spark, rows, struct(micros=LONG, serial=LONG)).withColumn("id", make_serial_id("micros", "serial"))
-    for micros, serial, event_id, found_micros, found_serial in rows_of(ids.select("*", id_micros("id"), id_serial("id"))):
-        assert (found_micros, found_serial) == (micros, serial)
+    for micros, serial, event_id, *found in rows_of(ids.select("*", id_micros("id"), id_serial("id"))):
+        assert found == [micros, serial]
         assert str(uuid.UUID(event_id)) == event_id
         assert uuid.UUID(event_id).version == 1
 

@@ -12,6 +12,7 @@ from hiretally.loads import event_log, job_table
 from hiretally.loads.warehouse import QUARANTINE
 from hiretally.plans.loading import ingest_tracking
 from hiretally.schemas import FEED, JOB_CHANGES, TRACKING
+from hiretally.sources.tables import parquet
 from tests import tables
 from tests.compare import assert_rows, rows_of
 from tests.faults import stopped_at
@@ -54,18 +55,21 @@ def test_ingesting_again_appends_only_new_lines(spark, store):
     assert_rows(store.read(event_log.REJECTED_LINES).select("line", "reason"), zip(lines[1:5], reasons))
 
 
-def test_validation_stores_every_row_with_all_the_rules_it_breaks(spark, store):
+def test_validation_stores_every_row_with_all_the_rules_it_breaks(spark, store, tmp_path):
     log = [event("2025-03-03 10:00:00"), event("2025-03-03 10:00:01", bid=-1.0, job_id=None, create_time="junk")]
-    event_log.validate(store, frame(spark, log))
+    source = parquet(f"{tmp_path}/log")
+    source.append(frame(spark, log).withColumn("job_id", F.col("job_id").cast("int")))
+    event_log.validate(store, source)
     assert_rows(store.read(event_log.CHECKED_LOG, [event_log.PASSED]).select("broken_rules"), [("",)])
     failed = store.read(event_log.CHECKED_LOG, [event_log.QUARANTINED])
     assert_rows(failed.select("broken_rules"), [("invalid_id,bad_bid,missing_key",)])
 
 
-def test_validation_refuses_a_log_with_other_columns(spark, store):
-    log = frame(spark, []).drop("visitor_id").withColumn("bid", F.lit("1.0"))
+def test_validation_refuses_a_log_with_other_columns(spark, store, tmp_path):
+    source = parquet(f"{tmp_path}/log")
+    source.append(frame(spark, []).drop("visitor_id").withColumn("bid", F.lit("1.0")))
     with pytest.raises(ValueError, match="bid is string.*visitor_id is missing"):
-        event_log.validate(store, log)
+        event_log.validate(store, source)
 
 
 def test_deduplicating_twice_keeps_the_same_events(spark, store):

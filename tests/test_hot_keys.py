@@ -22,8 +22,8 @@ def block():
 
 def timelines(values):
     rng = random.Random(7)
-    sizes = {1: 150, 2: 30, 3: 1}
-    return {key: [(time, rng.choice(values)) for time in sorted(rng.sample(range(-200, 200), n))] for key, n in sizes.items()}
+    times = {key: sorted(rng.sample(range(-200, 200), size)) for key, size in enumerate([150, 30, 1])}
+    return {key: [(time, rng.choice(values)) for time in times[key]] for key in times}
 
 
 def as_frame(spark, lines):
@@ -66,7 +66,8 @@ def test_first_then(spark):
         then = min((time for time, value in line if value == 1 and first is not None and time >= first), default=None)
         expected.append((key, first, then, max(line)[0]))
     first, then = (F.when(F.col("value") == value, F.col("time")) for value in (0, 1))
-    assert_rows(hot_keys.first_then(as_frame(spark, lines), ["key"], block(), first, then, last=F.col("time")), expected)
+    found = hot_keys.first_then(as_frame(spark, lines), ["key"], block(), first, then, last=F.col("time"))
+    assert_rows(found, expected)
 
 
 def test_number_rows_has_no_gaps_and_ignores_the_layout(spark):
@@ -81,7 +82,8 @@ def test_exact_median(spark):
     pool = [0.0, -0.0, 1e308, -1e308, 5e-324, 1.0, 1.0001, 1.0002, -3.0, 250.0]
     groups = {key: [(rng.choice(pool), rng.randrange(1, 4)) for _ in range(rng.randrange(1, 8))] for key in range(100)}
     rows = [{"key": key, "value": value, "count": count} for key, group in groups.items() for value, count in group]
-    found = hot_keys.exact_median(frame(spark, rows, struct(key=LONG, value=DOUBLE, count=LONG)), "key", "value", "median")
+    counts = frame(spark, rows, struct(key=LONG, value=DOUBLE, count=LONG))
+    found = hot_keys.exact_median(counts, "key", "value", "median")
     halves = {key: [value / 2 for value, count in group for _ in range(count)] for key, group in groups.items()}
     assert_rows(found, [(key, 2 * statistics.median(values)) for key, values in halves.items()])
 

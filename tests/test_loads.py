@@ -157,3 +157,13 @@ def test_restating_changes_only_companies_and_then_reports_nothing(spark, store,
     expected = [fact("2025-03-03"), fact("2025-03-03", job_id=9, company_id=None), fact("2025-03-04")]
     assert_rows(store.read(FACTS), frame(spark, expected, STORED_FACTS))
     assert maintenance.restate_companies(store, jobs).isEmpty()
+
+
+def test_a_repair_restores_lost_events_and_leaves_new_ones_to_the_next_load(spark, store, jobs):
+    import_facts(store, frame(spark, [fact("2025-03-01"), fact("2025-03-03")], STORED_FACTS))
+    log = frame(spark, [*EARLY, *LATER, event("2025-02-01 10:00:00")])
+    assert_rows(maintenance.repair_dates(store, log, jobs, MONDAY), [(MONDAY, 1, 1, 2, 1.0, 1.0)])
+    assert maintenance.repair_dates(store, log, jobs, MONDAY).isEmpty()
+
+    incremental.upsert_new_events(store, log, jobs)
+    assert_rows(clicks(store), [(date(2025, 3, 1), 10, 1, 1.0), (MONDAY, 10, 3, 1.0), (TUESDAY, 8, 1, 1.0)])

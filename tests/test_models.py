@@ -40,7 +40,8 @@ def assert_predicts(outcomes, probabilities, least_auc, most_loss):
 
 
 def test_publisher_effects_equal_a_plain_loop(spark, data_dir):
-    counts = Counter((e.job_id or 0, e.publisher_id or 0, e.custom_track) for e in events_in(data_dir, "click", "conversion"))
+    events = events_in(data_dir, "click", "conversion")
+    counts = Counter((e.job_id or 0, e.publisher_id or 0, e.custom_track) for e in events)
     pairs = {(j, p): (n, counts[j, p, "conversion"]) for (j, p, kind), n in counts.items() if kind == "click"}
     rate = sum(applied for _, applied in pairs.values()) / sum(clicks for clicks, _ in pairs.values())
     factors, totals = [defaultdict(lambda: 1.0), defaultdict(lambda: 1.0)], [{}, {}]
@@ -64,9 +65,10 @@ def test_markov_attribution_equals_removing_each_publisher(spark, data_dir):
     by_visitor.pop(None, None)
     for events in by_visitor.values():
         applied = min((e.second for e in events if e.custom_track == "conversion"), default=math.inf)
-        clicks = sorted((e.second, e.publisher_id or 0) for e in events if e.custom_track == "click" and e.second <= applied)
-        if clicks:
-            paths.append(["start", *(publisher for _, publisher in clicks), "lost" if applied == math.inf else "applied"])
+        clicks = sorted((e.second, e.publisher_id or 0) for e in events if e.custom_track == "click")
+        path = [publisher for second, publisher in clicks if second <= applied]
+        if path:
+            paths.append(["start", *path, "lost" if applied == math.inf else "applied"])
     publishers = sorted({publisher for path in paths for publisher in path[1:-1]})
     index = {state: n for n, state in enumerate(["start", *publishers, "lost", "applied"])}
     steps = np.zeros((len(index) - 2, len(index)))
@@ -217,7 +219,8 @@ def ordinary_traffic():
 
 
 def test_each_kind_of_fraud_raises_its_own_signal(spark):
-    log = [e for e in ordinary_traffic() if (e["publisher_id"], e["custom_track"], e["ts"][:10]) != (3, "conversion", "2025-03-06")]
+    withheld = (3, "conversion", "2025-03-06")
+    log = [e for e in ordinary_traffic() if (e["publisher_id"], e["custom_track"], e["ts"][:10]) != withheld]
     log += [e for e in log if e["publisher_id"] == 1 and e["ts"].startswith("2025-03-04")]
     log += [event("2025-03-05 03:00:00", publisher_id=2, visitor_id=-n) for n in range(1, 100)]
     scores = {(r.publisher_id, r.dates.day): r for r in fraud.click_fraud_scores(frame(spark, log)).collect()}
@@ -244,10 +247,14 @@ def test_a_proposal_keeps_each_budget_and_expects_no_less(spark, data_dir):
 
 def test_spend_moves_to_the_publisher_with_the_better_history(spark):
     log = frame(spark, [event("2025-03-10 10:00:00", bid=50.0, publisher_id=publisher) for publisher in (1, 2)])
-    history = [fact("2025-02-03", publisher_id=p, spend_hour=500.0, qualified_application=q) for p, q in [(1, 90), (2, 30)]]
-    ignored = fact("2025-03-10", publisher_id=2, qualified_application=9000)
+    history = [
+        fact("2025-02-03", publisher_id=1, spend_hour=500.0, qualified_application=90),
+        fact("2025-02-03", publisher_id=2, spend_hour=500.0, qualified_application=30),
+        # The log covers this date, so the row is ignored.
+        fact("2025-03-10", publisher_id=2, qualified_application=9000),
+    ]
     jobs = frame(spark, [{"id": 1, "campaign_id": 77}], JOB)
-    rows = budget.budget_reallocation(log, frame(spark, [*history, ignored], STORED_FACTS), jobs).orderBy("publisher_id")
+    rows = budget.budget_reallocation(log, frame(spark, history, STORED_FACTS), jobs).orderBy("publisher_id")
     better, worse = rows.collect()
     assert (better.campaign_id, better.current_spend, worse.current_spend) == (77, 50.0, 50.0)
     assert better.proposed_spend > 80 and better.proposed_spend + worse.proposed_spend == pytest.approx(100)

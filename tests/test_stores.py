@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from hiretally.loads.maintenance import compact
 from hiretally.loads.warehouse import FACTS, Mark, append_facts
-from hiretally.schemas import DATE, JOB, LONG, STORED_FACTS, STRING, struct
+from hiretally.schemas import DATE, FIRST_MARK, JOB, LONG, STORED_FACTS, STRING, struct
 from hiretally.sources import scratch
 from hiretally.sources.folder_store import FolderStore
 from hiretally.sources.jdbc import Database, JdbcStore, read_jobs
@@ -103,9 +103,11 @@ def test_rows_that_a_repeated_task_staged_twice_do_not_reach_the_table(spark, da
         assert not connection.has_table(doubled[0])
 
 
-def test_the_mark_of_a_database_table_that_exists_already(spark, database):
-    database.append(frame(spark, [fact("2025-03-03"), fact("2025-03-04", 9)], STORED_FACTS), "events")
-    assert Mark.of(JdbcStore(database, names={"facts": "events"})) == Mark("2025-03-04 09:30:00")
+@pytest.mark.parametrize("name", ["events", "reporting.events"])
+def test_the_mark_of_a_database_table_that_exists_already(spark, database, name):
+    database.append(frame(spark, [fact("2025-03-03"), fact("2025-03-04", 9)], STORED_FACTS), name)
+    assert Mark.of(JdbcStore(database, names={"facts": name})) == Mark("2025-03-04 09:30:00")
+    assert Mark.of(JdbcStore(database, names={"facts": "other.events"})) == Mark(FIRST_MARK)
 
 
 def test_a_split_read_gives_every_job_once_in_even_parts(spark, database):

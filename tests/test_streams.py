@@ -2,6 +2,7 @@
 
 import uuid
 from datetime import date, datetime
+from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
@@ -13,7 +14,7 @@ from hiretally.loads.warehouse import FACTS, QUARANTINE
 from hiretally.schemas import ARRIVALS, FEED, JOB_CHANGES
 from hiretally.sources.folder_store import FolderStore
 from hiretally.sources.tables import parquet
-from hiretally.streaming import candidates, facts, intake, spend
+from hiretally.streaming import candidates, facts, floods, intake, spend
 from tests.compare import assert_rows
 from tests.faults import stopped_at
 from tests.tables import arrow_table, at, change, event, job_table
@@ -22,7 +23,7 @@ from tests.tables import arrow_table, at, change, event, job_table
 class Stream:
     """A streaming job over a landing folder. Every delivery starts it anew from its checkpoint."""
 
-    def __init__(self, spark, folder, make_writer, schema, reads_jobs):
+    def __init__(self, spark, folder, make_writer, schema=ARRIVALS, reads_jobs=False):
         self.spark, self.folder, self.make_writer, self.schema = spark, folder, make_writer, schema
         self.companies = {1: 500}
         self.inputs = [lambda: job_table(spark, self.companies)] if reads_jobs else []
@@ -57,7 +58,7 @@ class Stream:
 
 @pytest.fixture
 def stream(spark, tmp_path):
-    return lambda make_writer, schema=ARRIVALS, reads_jobs=False: Stream(spark, tmp_path, make_writer, schema, reads_jobs)
+    return partial(Stream, spark, tmp_path)
 
 
 FIRST_HALF = [event("2025-03-03 10:00:00"), event("2025-03-03 10:15:00", bid=None)]
@@ -142,7 +143,8 @@ def test_an_older_update_does_not_revive_a_deleted_job(spark, stream):
     job = stream(intake.job_changes_writer, JOB_CHANGES)
     import_jobs(job.store, job_table(spark, {1: 500, 2: 500}))
     job.deliver(change(2, "2025-03-04 10:00:00", "delete"))
-    job.deliver_through_crashes(change(9, "2025-03-03 10:00:00", "update"), change(3, "2025-03-03 10:00:00", "insert", 3))
+    earlier = "2025-03-03 10:00:00"
+    job.deliver_through_crashes(change(9, earlier, "update"), change(3, earlier, "insert", job_id=3))
     assert_rows(current_jobs(job.store).select("id"), [(2,), (3,)])
 
 
@@ -188,3 +190,12 @@ def test_applications_become_overdue_without_news_and_late_rows_correct_the_list
     assert_rows(overdue(), [(1,), (2,), (3,)])
     job.deliver(event("2025-03-06 10:00:00", "unqualified"), event("2025-03-03 08:00:00", "conversion", visitor_id=3))
     assert_rows(overdue(), [(2,)])
+
+
+def test_a_flood_that_spans_a_crash_is_reported_once_when_its_window_closes(stream):
+    job = stream(floods.click_floods_writer)
+    job.deliver(*(event(f"2025-03-03 10:0{minute}:00") for minute in range(5)))
+    job.deliver_through_crashes(*(event(f"2025-03-03 10:0{minute}:00") for minute in range(5, 10)))
+    assert job.store.read(floods.FLOODS).isEmpty()
+    job.deliver_through_crashes(event("2025-03-03 10:11:00"))
+    assert_rows(job.store.read(floods.FLOODS).select("window_start", "clicks"), [(datetime(2025, 3, 3, 10), 10)])
