@@ -1,5 +1,6 @@
 """All plans by name, for the command line."""
 
+import inspect
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
