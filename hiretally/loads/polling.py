@@ -18,6 +18,7 @@ from hiretally.functions.event_ids import is_valid_id
 from hiretally.functions.measures import total
 from hiretally.loads.warehouse import FACTS, QUARANTINE, Mark, stamp
 from hiretally.operators.facts import hourly_facts
+from hiretally.operators.funnel import hourly_funnel
 from hiretally.schemas import DOUBLE, LONG, STRING, TIMESTAMP, struct
 from hiretally.sources.store import Store, Table
 from hiretally.sources.tables import local_rows
@@ -85,17 +86,14 @@ def poll_once(store: Store, log: DataFrame, jobs: DataFrame, cycle_end: datetime
         rejected = seen.where(arrived).withColumn("reason", reason).where("reason IS NOT NULL")
         changes.append(QUARANTINE.append(rejected))
 
-    facts = hourly_facts(seen.where(loadable), jobs).persist()
-    try:
-        if (found.greatest or mark) > mark:
-            totals = facts.agg(F.count("*"), total("clicks"), total("spend_hour")).first()
-            cycle = Cycle(cycle_end, mark, found.greatest, found.loadable, *totals)
-            changes.append(FACTS.append(stamp(facts, found.greatest)))
-            notes.update(mark=found.greatest, loaded_until=cycle_end.isoformat())
-        report = local_rows(store.spark, [astuple(cycle)], CYCLES.schema)
-        store.commit(*changes, CYCLES.append(report), notes=notes)
-    finally:
-        facts.unpersist()
+    if (found.greatest or mark) > mark:
+        loaded = seen.where(loadable)
+        totals = hourly_funnel(loaded).agg(F.count("*"), total("clicks"), total("spend_hour")).first()
+        cycle = Cycle(cycle_end, mark, found.greatest, found.loadable, *totals)
+        changes.append(FACTS.append(stamp(hourly_facts(loaded, jobs), found.greatest)))
+        notes.update(mark=found.greatest, loaded_until=cycle_end.isoformat())
+    report = local_rows(store.spark, [astuple(cycle)], CYCLES.schema)
+    store.commit(*changes, CYCLES.append(report), notes=notes)
     return cycle
 
 

@@ -2,9 +2,9 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from hiretally.sources.files import Folder
 from hiretally.sources.scratch import new_folder
@@ -12,6 +12,23 @@ from hiretally.sources.tables import parquet
 
 DELIVERIES = 3
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
+
+def _start(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
+    """Start with one partition per core, unless the session has chosen a number.
+
+    Spark cannot merge small partitions of a stream's state, and saves each of them in every batch.
+    A query copies the session's settings when it starts, so the session is left as it was.
+    """
+    if spark.conf.get(_PARTITIONS, None) is not None:
+        return writer.start()
+    spark.conf.set(_PARTITIONS, spark.sparkContext.defaultParallelism)
+    try:
+        return writer.start()
+    finally:
+        spark.conf.unset(_PARTITIONS)
+
 
 def replay(
     rows: DataFrame,
@@ -38,4 +55,4 @@ def replay(
     for number in range(deliveries):
         if work.exists(f"waiting/delivery={number}"):
             work.rename(f"waiting/delivery={number}", f"landing/{number}")
-            writer.start().awaitTermination()
+            _start(spark, writer).awaitTermination()
