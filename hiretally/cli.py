@@ -18,6 +18,7 @@ from hiretally.loads import backfill, event_log, incremental, job_table, mainten
 from hiretally.operators import sampling
 from hiretally.plans.catalog import PLANS
 from hiretally.session import build_session
+from hiretally.sources.folder_store import FolderStore
 from hiretally.sources.store import Store, Table
 from hiretally.streaming import candidates, facts, floods, intake, spend
 
@@ -83,9 +84,12 @@ class Commands:
         for name, plan in PLANS.items():
             print(f"{name:<30}{inspect.getdoc(plan).splitlines()[0]}")
 
-    def run(self, plan: str, data_dir: str, output: str | None) -> None:
+    def run(self, plan: str, data_dir: str, cutoff: date | None, output: str | None) -> None:
         """Run a plan over a folder of Parquet tables."""
-        self._deliver(PLANS[plan](self._spark, data_dir), output)
+        options = {"cutoff": datetime(cutoff.year, cutoff.month, cutoff.day, tzinfo=UTC)} if cutoff else {}
+        if not options.keys() <= inspect.signature(PLANS[plan]).parameters.keys():
+            raise ConfigError(f"{plan} takes no cutoff")
+        self._deliver(PLANS[plan](self._spark, data_dir, **options), output)
 
     def first_load(self, strict: bool) -> None:
         """Load the whole log into an empty warehouse."""
@@ -136,6 +140,13 @@ class Commands:
         """Rewrite a stored table into fewer files."""
         maintenance.compact(self._store, TABLES[table])
 
+    def unused(self, table: str, keep_commits: int) -> None:
+        """List the folders of a stored table that recent commits no longer need."""
+        if not isinstance(self._store, FolderStore):
+            raise ConfigError("only a [store] with a path leaves unused folders")
+        for path in self._store.unused_folders(TABLES[table], keep_commits):
+            print(path)
+
     def export(self, table: str, output: str | None) -> None:
         """Show a stored table, or copy it to plain Parquet."""
         self._deliver(self._store.read(TABLES[table]), output)
@@ -195,6 +206,7 @@ def build_parser() -> argparse.ArgumentParser:
     run = command(Commands.run, output=True)
     run.add_argument("plan", choices=PLANS, metavar="PLAN")
     run.add_argument("data_dir")
+    run.add_argument("--cutoff", type=date.fromisoformat, help="the first date that a model does not learn from")
     command(Commands.first_load).add_argument("--strict", **strict)
     load = command(Commands.load)
     load.add_argument("--strict", **strict)
@@ -211,6 +223,9 @@ def build_parser() -> argparse.ArgumentParser:
     repair = command(Commands.repair, output=True)
     repair.add_argument("since", type=date.fromisoformat, help="the first date for which the log is complete")
     command(Commands.compact).add_argument("table", choices=TABLES)
+    unused = command(Commands.unused)
+    unused.add_argument("table", choices=TABLES)
+    unused.add_argument("--keep-commits", type=int, default=100, help="readers may still be at one of these")
     command(Commands.export, output=True).add_argument("table", choices=TABLES)
     command(Commands.ingest)
     generate = command(Commands.generate)

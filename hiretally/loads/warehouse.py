@@ -14,7 +14,7 @@ from hiretally.schemas import STORED_FACTS, STRING, TRACKING, struct
 from hiretally.sources.store import Store, Table
 
 FACTS = Table("facts", STORED_FACTS, partition_by="dates")
-QUARANTINE = Table("quarantine", struct(TRACKING, reason=STRING))
+QUARANTINE = Table("quarantine", struct(TRACKING, reason=STRING), partition_by="reason", regroup=False)
 
 
 class InvalidEventIds(ValueError):

@@ -43,7 +43,8 @@ def job_recommendations(log: DataFrame, until: datetime, top: int = RECOMMENDATI
     sizes = materialize(audience_sizes(baskets))
     popular = [job for job, _ in sizes.orderBy(F.desc("audience"), "job_id").take(CRAWLER_JOBS + top)]
 
-    clicked = baskets.select("visitor_id", F.explode("jobs").alias("job_id"))
+    # Partitioned by visitor now, the many times larger suggestions need no shuffle of their own.
+    clicked = baskets.repartition("visitor_id").select("visitor_id", F.explode("jobs").alias("job_id"))
     suggested = (
         lookup(clicked, job_neighbours(baskets, sizes), "job_id", "inner")
         .groupBy("visitor_id", "related_job_id")

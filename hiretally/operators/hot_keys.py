@@ -22,7 +22,7 @@ _BLOCKS_PER_E_FOLD = 256
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
-    """Join with a computed table that has one narrow row per key.
+    """Join with a computed table that has one or a few narrow rows per key.
 
     The table is computed first. If it is small it is broadcast, and ``rows`` are not shuffled.
     Otherwise both sides are shuffled afresh, the form in which Spark can split a hot key.
@@ -32,6 +32,7 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
 
 
 def broadcast_if_small(table: DataFrame, row_count: int) -> DataFrame:
+    """Mark a counted table for broadcast if it is small; a larger one is left to a shuffled join."""
     return F.broadcast(table) if row_count <= BROADCAST_ROWS else table
 
 
@@ -90,6 +91,7 @@ def number_rows(rows: DataFrame, name: str, unique: str, row_count: int, block_r
     """Number the rows from 0, in an order that depends only on their ``unique`` column."""
     block = F.pmod(F.xxhash64(unique), F.lit(row_count // block_rows + 1))
     if row_count < block_rows:
+        # All rows fit in the one block, so there are no earlier blocks to count.
         return rows.withColumn(name, F.row_number().over(Window.partitionBy(block).orderBy(unique)) - 1)
     scanned = _scan(rows, name, F.sum, F.lit(1), [], block, [unique], inclusive=True)
     return scanned.withColumn(name, F.expr(f"{name} + coalesce(_carried, 0) - 1")).drop("_carried")
@@ -122,6 +124,7 @@ def number_runs(
         .withColumn("_begins", F.when(previous.isNull(), 0).otherwise(begins(value, previous)))
         .withColumn("_inner", F.sum("_begins").over(_through_row(within)))
     )
+    # A block's first row begins a run only if the block before ended on another value.
     blocks = (
         local.groupBy(*keys, "_block")
         .agg(
@@ -180,6 +183,7 @@ def exact_median(counts: DataFrame, key: str, value: str, name: str) -> DataFram
         "_block", F.expr(f"floor(signum({value}) * log1p(abs({value})) * {_BLOCKS_PER_E_FOLD})")
     )
     across = Window.partitionBy(key).orderBy("_block")
+    # _lower and _upper are the ranks of the two middle values, which are one for an odd count.
     middle = (
         counts.groupBy(key, "_block")
         .agg(F.sum("count").alias("_size"))

@@ -4,14 +4,14 @@ Changes apply in order of ``changed_at``, then ``change_id``. An insert or updat
 row, whether or not the job exists; a delete removes it. Other operations are ignored.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hiretally.functions.clock import DAY, HOUR, slot, utc_date
-from hiretally.functions.measures import count_of, spend, summed
+from hiretally.functions.measures import event_counts, spend, summed
 from hiretally.operators.events import funnel_events
 from hiretally.operators.facts import enrich_company
-from hiretally.operators.hot_keys import number_runs, running_max
+from hiretally.operators.hot_keys import number_runs
 from hiretally.schemas import BOOLEAN, CLICK, CONVERSION, JOB, JOB_ATTRIBUTES, LONG, TIMESTAMP, struct
 
 OPERATIONS = ("insert", "update", "delete")
@@ -86,35 +86,41 @@ def job_history(jobs: DataFrame, changes: DataFrame) -> DataFrame:
 def company_spend_as_of(log: DataFrame, jobs: DataFrame, changes: DataFrame) -> DataFrame:
     """Daily clicks, applications and spend of the company that owned each job at that moment.
 
-    Events and changes are merged into one timeline per job, and each event takes the owner last
-    seen. A range join would instead compare all of a busy job's events with all its changes.
+    Events and changes are merged into one timeline per job and day, at most two rows a second, and
+    each event takes the owner last seen. Events before their day's first change take the owner from
+    an earlier day, or else from the job table. A range join would instead compare all of a busy
+    job's events with all its changes.
     """
     measures = ("clicks", "conversions", "spend")
     events = (
         funnel_events(log, CLICK, CONVERSION)
         .groupBy("job_id", F.col("event_second").alias("second"))
-        .agg(count_of(CLICK).alias("clicks"), count_of(CONVERSION).alias("conversions"), spend())
-        .withColumn("is_event", F.lit(True))
+        .agg(*event_counts(CLICK, CONVERSION), spend())
     )
     first_second_in_force = "unix_seconds(changed_at) + int(pmod(unix_micros(changed_at), 1000000) > 0)"
     owners = (
         changed_states(changes)
         .groupBy(F.col("id").alias("job_id"), F.expr(first_second_in_force).alias("second"))
-        .agg(F.max(F.struct("changed_at", "last_change_id", "company_id")).alias("owner"))
-        .withColumn("is_event", F.lit(False))
-    )
-    timeline = running_max(
-        events.unionByName(owners, allowMissingColumns=True),
-        "last_owner",
-        F.col("owner"),
-        keys=["job_id"],
-        block=slot("second", DAY),
-        order=["second", "is_event"],
+        .agg(F.max(F.struct("changed_at", "last_change_id", "company_id")).alias("change"))
     )
+    same_day = Window.partitionBy("job_id", "day").orderBy("second")
+    earlier_days = Window.partitionBy("job_id").orderBy("day").rangeBetween(Window.unboundedPreceding, -1)
     daily = (
-        timeline.where("is_event")
-        .groupBy("job_id", utc_date("second").alias("dates"), "last_owner")
+        events.unionByName(owners, allowMissingColumns=True)
+        .withColumn("day", slot("second", DAY))
+        .withColumn("seen", F.max("change").over(same_day))
+        .groupBy("job_id", "day", F.expr("if(seen IS NULL, NULL, struct(seen.company_id))").alias("owner"))
+        .agg(*summed(*measures), F.max("change").alias("change"))
+        .withColumn("earlier", F.max("change").over(earlier_days))
+        .where("clicks IS NOT NULL")
+    )
+    company = """
+        CASE WHEN owner IS NOT NULL THEN owner.company_id
+             WHEN earlier IS NOT NULL THEN earlier.company_id
+             ELSE company_id
+        END"""
+    return (
+        enrich_company(daily, jobs)
+        .groupBy(F.expr(company).alias("company_id"), utc_date(f"day * {DAY}").alias("dates"))
         .agg(*summed(*measures))
     )
-    company = F.expr("if(last_owner IS NULL, company_id, last_owner.company_id)")
-    return enrich_company(daily, jobs).groupBy(company.alias("company_id"), "dates").agg(*summed(*measures))

@@ -12,28 +12,28 @@ CUTOFF = datetime(2025, 3, 24, tzinfo=UTC)
 SEED = 42
 
 
-def conversion_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def conversion_model(spark: SparkSession, data_dir: str, cutoff: datetime = CUTOFF) -> DataFrame:
     """Train and store a model of which clicks lead to an application, and score the later clicks."""
     log, store = DataFolder(spark, data_dir).tracking(), FolderStore.scratch(spark, "model")
-    rates.train_conversion_model(store, log, CUTOFF)
-    return rates.score_clicks(store, log, CUTOFF)
+    rates.train_conversion_model(store, log, cutoff)
+    return rates.score_clicks(store, log, cutoff)
 
 
-def qualification_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def qualification_model(spark: SparkSession, data_dir: str, cutoff: datetime = CUTOFF) -> DataFrame:
     """Train and store a model of which applications are qualified, and score the later verdicts."""
     log, store = DataFolder(spark, data_dir).tracking(), FolderStore.scratch(spark, "model")
-    rates.train_qualification_model(store, log, CUTOFF)
-    return rates.score_verdicts(store, log, CUTOFF)
+    rates.train_qualification_model(store, log, cutoff)
+    return rates.score_verdicts(store, log, cutoff)
 
 
-def click_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def click_forecast(spark: SparkSession, data_dir: str, cutoff: datetime = CUTOFF) -> DataFrame:
     """Each publisher's hourly clicks in the week from the cutoff: forecast and outcome."""
-    return forecast.click_forecast(DataFolder(spark, data_dir).tracking(), CUTOFF)
+    return forecast.click_forecast(DataFolder(spark, data_dir).tracking(), cutoff)
 
 
-def job_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+def job_recommendations(spark: SparkSession, data_dir: str, cutoff: datetime = CUTOFF) -> DataFrame:
     """Ten jobs for each visitor, from what similar visitors clicked before the cutoff."""
-    return recommendations.job_recommendations(DataFolder(spark, data_dir).tracking(), CUTOFF)
+    return recommendations.job_recommendations(DataFolder(spark, data_dir).tracking(), cutoff)
 
 
 def job_segments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,6 +32,10 @@ def _partition_of(folder: str) -> str | None:
     return None if value == _NULL_PARTITION else value
 
 
+def _version_of(folder: str) -> int:
+    return int(folder.removeprefix("write=v").partition("-")[0])
+
+
 class FolderStore(Store):
     """The store under ``path``, as of its latest commit."""
 
@@ -46,6 +50,9 @@ class FolderStore(Store):
         """A new, empty store in the cluster's shared folder."""
         return cls(spark, new_folder(spark, purpose))
 
+    def _commit(self, version: int) -> dict[str, Any]:
+        return json.loads(self.root.read_text(f"_commits/{version}.json"))
+
     def refresh(self) -> None:
         # Versions have no gaps, so probing finds the last without listing years of commits.
         version, step = self.version, 1
@@ -55,13 +62,34 @@ class FolderStore(Store):
             else:
                 step //= 2
         if version > self.version:
-            commit = json.loads(self.root.read_text(f"_commits/{version}.json"))
+            commit = self._commit(version)
             self.version, self.notes, self._folders = version, commit["notes"], commit["folders"]
 
     def folders(self, table: Table) -> list[str]:
         """The folders that make up a table now, relative to the table's own folder."""
         return list(self._folders.get(table.name, []))
 
+    def unused_folders(self, table: Table, keep_commits: int) -> list[str]:
+        """The paths that none of the last ``keep_commits`` commits lists, for a retention job to remove.
+
+        Folders that were written for the next commit are left out, since it may be under way.
+        """
+        if not self.root.exists(table.name):
+            return []
+        recent = range(max(self.version - keep_commits, 0) + 1, self.version)
+        listed = set(self.folders(table)).union(*(self._commit(n)["folders"].get(table.name, []) for n in recent))
+        in_use = {folder.partition("/")[0] for folder in listed}
+        unused = []
+        for write in self.root.children(table.name):
+            if write in in_use and table.partition_by:
+                unused += [folder for folder in self._partition_folders(table, write) if folder not in listed]
+            elif write not in in_use and _version_of(write) <= self.version:
+                unused.append(write)
+        return [f"{self.root.path}/{table.name}/{folder}" for folder in unused]
+
+    def _partition_folders(self, table: Table, write: str) -> list[str]:
+        return [f"{write}/{child}" for child in self.root.children(f"{table.name}/{write}")]
+
     def partitions(self, table: Table) -> list[str | None]:
         return list({_partition_of(folder) for folder in self.folders(table)})
 
@@ -72,6 +100,7 @@ class FolderStore(Store):
         return self.read_folders(table, folders)
 
     def read_folders(self, table: Table, folders: Collection[str]) -> DataFrame:
+        """The rows in some of a table's ``folders``, such as those that one commit added."""
         if not folders:
             return self.empty(table)
         base = f"{self.root.path}/{table.name}"
@@ -90,7 +119,7 @@ class FolderStore(Store):
             # Unlike a repartition, a rebalance spreads a very large partition over many tasks.
             rows = rows.hint("rebalance", table.partition_by)
         rows.write.partitionBy(table.partition_by).parquet(path)
-        return [f"{folder}/{child}" for child in self.root.children(f"{table.name}/{folder}")]
+        return self._partition_folders(table, folder)
 
     def _kept(self, change: Change) -> list[str]:
         if change.replaces is None:

@@ -90,6 +90,8 @@ class Store(ABC):
 
     def commit(self, *changes: Change, notes: Mapping[str, Any] | None = None) -> None:
         """Make the changes, at most one per table, and record the notes, all in one step."""
+        if len({change.table.name for change in changes}) < len(changes):
+            raise ValueError("a commit takes at most one change per table")
         merged = {**self.notes, **(notes or {})}
         self._apply(changes, merged)
         self.version, self.notes = self.version + 1, merged
@@ -111,5 +113,6 @@ class Store(ABC):
         return {"loads": {**self.notes.get("loads", {}), writer: number}}
 
     def empty(self, table: Table) -> DataFrame:
+        """A table's columns without rows."""
         nulls = (f"CAST(NULL AS {c.dataType.simpleString()}) AS `{c.name}`" for c in table.schema)
         return self.spark.range(0).selectExpr(*nulls).limit(0)

@@ -16,9 +16,10 @@ def spark():
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
+            # The tests run many tiny jobs, which the JVM's quick compiler alone serves best.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/St_Johns",
-            "spark.sql.warehouse.dir": os.devnull,
         },
     )
     session.sparkContext.setLogLevel("ERROR")

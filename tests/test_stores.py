@@ -1,4 +1,6 @@
+import shutil
 from datetime import date
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -86,6 +88,20 @@ def test_a_folder_store_finds_the_last_of_many_commits(spark, store):
         assert FolderStore(spark, store.root.path).notes == {"number": number}
 
 
+def test_removing_the_unused_folders_keeps_the_table_whole(spark, store):
+    store.commit(DAILY.append(daily(spark, (1, MONDAY))))
+    store.commit(DAILY.overwrite(daily(spark, (2, MONDAY), (3, TUESDAY))))
+    store.commit(DAILY.replace(daily(spark, (4, MONDAY)), ["2025-03-03"]))
+    under_way = Path(store.root.path, "daily", "write=v4-0")
+    under_way.mkdir()
+
+    assert [len(store.unused_folders(DAILY, keep)) for keep in (3, 2, 1)] == [0, 1, 2]
+    for path in store.unused_folders(DAILY, keep_commits=1):
+        shutil.rmtree(path)
+    assert_rows(store.read(DAILY), [(4, MONDAY), (3, TUESDAY)])
+    assert under_way.exists()
+
+
 def test_rows_that_a_repeated_task_staged_twice_do_not_reach_the_table(spark, database, monkeypatch):
     append, doubled = database.append, []
 
