@@ -14,6 +14,9 @@ from hiretally.sources.scratch import materialize
 ELASTICITY = 0.5
 # Qualified applications added to both the observed and the expected, which tempers thin evidence.
 PRIOR_QUALIFIED = 10
+# No publisher is treated as more than this many times better or worse than its campaign's mean, so
+# one week's proposal stays near the spends that have been observed.
+MAX_ADVANTAGE = 2.0
 
 
 def _tempered(observed: Column, expected: Column) -> Column:
@@ -73,13 +76,18 @@ def budget_reallocation(log: DataFrame, facts: DataFrame, jobs: DataFrame, elast
     expected = F.col("spend") * F.col("usual_yield")
     strength = _tempered(F.sum("qualified").over(campaign), F.sum(expected).over(campaign))
     fit = _tempered(F.col("qualified"), expected * strength)
-    weight = F.col("current_spend") * F.pow("qualified_per_spend", 1 / (1 - elasticity))
+    budget = F.sum("current_spend").over(campaign)
+    advantage = F.col("qualified_per_spend") * budget / F.sum("expected_qualified_now").over(campaign)
+    trusted = F.least(F.greatest(advantage, F.lit(1 / MAX_ADVANTAGE)), F.lit(MAX_ADVANTAGE))
+    weight = F.col("current_spend") * F.pow(trusted, 1 / (1 - elasticity))
     return (
         lookup(history, publishers, "publisher_id")
         .withColumn("qualified_per_spend", F.col("usual_yield") * strength * fit)
         .where("current_spend > 0")
-        .withColumn("proposed_share", weight / F.sum(weight).over(campaign))
-        .withColumn("proposed_spend", F.col("proposed_share") * F.sum("current_spend").over(campaign))
+        .withColumn("expected_qualified_now", F.expr("qualified_per_spend * current_spend"))
+        .withColumn("weight", weight)
+        .withColumn("proposed_share", F.col("weight") / F.sum("weight").over(campaign))
+        .withColumn("proposed_spend", F.col("proposed_share") * budget)
         .selectExpr(
             "campaign_id",
             "publisher_id",
@@ -87,8 +95,8 @@ def budget_reallocation(log: DataFrame, facts: DataFrame, jobs: DataFrame, elast
             "current_spend",
             "proposed_spend",
             "proposed_share",
-            "qualified_per_spend * current_spend AS expected_qualified_now",
-            f"qualified_per_spend * current_spend * pow(proposed_spend / current_spend, {elasticity}D)"
+            "expected_qualified_now",
+            f"expected_qualified_now * pow(proposed_spend / current_spend, {elasticity}D)"
             " AS expected_qualified_proposed",
         )
     )

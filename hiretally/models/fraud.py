@@ -14,54 +14,71 @@ from hiretally.sources.scratch import materialize
 DEVIATIONS = 3
 
 
-def _excess(observed: str, expected: str) -> str:
-    return f"greatest({observed} - ({expected}) - {DEVIATIONS} * sqrt({expected} + 1), 0)"
+def _beyond_chance(difference: str, variance: str) -> str:
+    return f"greatest({difference} - {DEVIATIONS} * sqrt({variance}), 0)"
 
 
-def click_fraud_scores(log: DataFrame) -> DataFrame:
-    """Per publisher and day with clicks, a ``fraud_score`` from 0 to 1 and the ``suspect_spend``.
+def _daily_clicks(log: DataFrame) -> DataFrame:
+    """Per publisher and day: its clicks, spend and repeats, and how they stand out from the market's.
 
-    The score estimates the share of invalid clicks. It combines three signals, each of them a share
-    beyond what chance explains, so that a small publisher is not blamed for noise:
-
-    ``repetition``
-        Quick repeats by one visitor, beyond the rate of all publishers on that day.
-    ``burst``
-        Clicks in single hours, beyond the way in which all publishers' clicks spread over that day.
-    ``missing_applications``
-        The shortfall of applications against the publisher's own rate on its other days.
+    Clicks come in visits, so hourly counts vary more than independent ones would. That day's
+    ``dispersion`` over all publishers and hours says by how much.
     """
     hourly = materialize(
         mark_repeats(funnel_events(log, CLICK), "publisher_id")
         .groupBy("publisher_id", utc_date("event_second").alias("dates"), slot("event_second", HOUR).alias("hour"))
         .agg(*summed("clicks", "repeats"), total("clicks * cost").alias("spend"))
     )
-    whole_day = Window.partitionBy("dates")
+    day = Window.partitionBy("dates")
     market = (
         hourly.groupBy("dates", "hour")
         .agg(*summed("clicks", "repeats"))
         .select(
             "hour",
-            (F.col("clicks") / F.sum("clicks").over(whole_day)).alias("hour_share"),
-            (F.sum("repeats").over(whole_day) / F.sum("clicks").over(whole_day)).alias("repeat_rate"),
+            F.count("*").over(day).alias("hours"),
+            (F.col("clicks") / F.sum("clicks").over(day)).alias("hour_share"),
+            (F.sum("repeats").over(day) / F.sum("clicks").over(day)).alias("repeat_rate"),
         )
     )
-    daily = (
-        hourly.join(market, "hour")
-        .withColumn("day_clicks", F.sum("clicks").over(Window.partitionBy("publisher_id", "dates")))
+    own_clicks = F.sum("clicks").over(Window.partitionBy("publisher_id", "dates"))
+    cells = hourly.join(market, "hour").withColumn("expected", F.col("hour_share") * own_clicks)
+    chi_square = "sum(clicks * clicks / expected - clicks)"
+    freedom = "(count(DISTINCT publisher_id) - 1) * (max(hours) - 1)"
+    dispersion = cells.groupBy("dates").agg(
+        F.expr(f"greatest(try_divide({chi_square}, {freedom}), 1)").alias("dispersion")
+    )
+    return (
+        cells.join(dispersion, "dates")
         .groupBy("publisher_id", "dates")
         .agg(
             *summed("clicks", "spend", "repeats"),
             total("clicks * repeat_rate").alias("usual_repeats"),
-            total(_excess("clicks", "day_clicks * hour_share")).alias("burst_clicks"),
+            total(_beyond_chance("clicks - expected", "dispersion * (expected + 1)")).alias("burst_clicks"),
         )
     )
+
+
+def click_fraud_scores(log: DataFrame) -> DataFrame:
+    """Per publisher and day with clicks, a ``fraud_score`` from 0 to 1 and the ``suspect_spend``.
+
+    The score estimates the share of invalid clicks. It combines three signals, each of them a share
+    beyond what chance explains, so that a small publisher is not blamed for noise:
+
+    ``repetition``
+        Quick repeats by one visitor, beyond the rate of all publishers on that day.
+    ``burst``
+        Clicks in single hours, beyond the way in which all publishers' clicks spread over that day.
+    ``missing_applications``
+        The shortfall of applications against the publisher's own rate on its other days.
+    """
     applications = funnel_events(log, CONVERSION).groupBy("publisher_id", "dates").agg(*event_counts(CONVERSION))
     publisher = Window.partitionBy("publisher_id")
     other_days = {f"other_{name}": F.sum(name).over(publisher) - F.col(name) for name in ("clicks", "conversions")}
-    shortfall = f"greatest(usual_conversions - conversions - {DEVIATIONS} * sqrt(usual_conversions), 0)"
+    excess_repeats = _beyond_chance("repeats - usual_repeats", "usual_repeats + 1")
+    shortfall = _beyond_chance("usual_conversions - conversions", "usual_conversions")
     return (
-        daily.join(applications, ["publisher_id", "dates"], "left")
+        _daily_clicks(log)
+        .join(applications, ["publisher_id", "dates"], "left")
         .fillna(0, subset=["conversions"])
         .withColumns(other_days)
         .withColumn("usual_conversions", F.expr("coalesce(clicks * try_divide(other_conversions, other_clicks), 0)"))
@@ -72,7 +89,7 @@ def click_fraud_scores(log: DataFrame) -> DataFrame:
             "repeats AS repeat_clicks",
             "conversions",
             "spend",
-            f"{_excess('repeats', 'usual_repeats')} / clicks AS repetition",
+            f"{excess_repeats} / clicks AS repetition",
             "burst_clicks / clicks AS burst",
             f"coalesce(try_divide({shortfall}, usual_conversions), 0) AS missing_applications",
         )

@@ -237,6 +237,11 @@ def test_fraud_scores_stay_in_range_and_cover_every_click(spark, data_dir):
     assert all(0 <= row.fraud_score <= 1 for row in scores)
 
 
+def test_most_real_traffic_is_not_suspect(spark, sample_dir):
+    scores = modelling.click_fraud_scores(spark, sample_dir)
+    assert 0 < scores.where("fraud_score > 0.05").count() < 0.1 * scores.count()
+
+
 def test_a_proposal_keeps_each_budget_and_expects_no_less(spark, data_dir):
     proposal = modelling.budget_reallocation(spark, data_dir).toArrow().to_pandas()
     campaigns = proposal.groupby("campaign_id").sum()
