@@ -19,7 +19,7 @@ from hiretally.operators import sampling
 from hiretally.plans.catalog import PLANS
 from hiretally.session import build_session
 from hiretally.sources.folder_store import FolderStore
-from hiretally.sources.store import Store, Table
+from hiretally.sources.store import ConcurrentCommit, Store, Table
 from hiretally.streaming import candidates, facts, floods, intake, spend
 
 logger = logging.getLogger("hiretally")
@@ -84,9 +84,9 @@ class Commands:
         for name, plan in PLANS.items():
             print(f"{name:<30}{inspect.getdoc(plan).splitlines()[0]}")
 
-    def run(self, plan: str, data_dir: str, cutoff: date | None, output: str | None) -> None:
+    def run(self, plan: str, data_dir: str, cutoff: datetime | None, output: str | None) -> None:
         """Run a plan over a folder of Parquet tables."""
-        options = {"cutoff": datetime(cutoff.year, cutoff.month, cutoff.day, tzinfo=UTC)} if cutoff else {}
+        options = {"cutoff": cutoff} if cutoff else {}
         if not options.keys() <= inspect.signature(PLANS[plan]).parameters.keys():
             raise ConfigError(f"{plan} takes no cutoff")
         self._deliver(PLANS[plan](self._spark, data_dir, **options), output)
@@ -155,10 +155,12 @@ class Commands:
         """Take the feed's lines into the store's log."""
         event_log.ingest(self._store, self._read("feed", schemas.FEED))
 
-    def generate(self, rows: int, day: date, seed: int) -> None:
+    def generate(self, rows: int, seconds: float, start: datetime | None, seed: int) -> None:
         """Append synthetic events to the configured log, for a load test."""
+        span = timedelta(seconds=seconds)
         publishers = self._read("publishers", schemas.pick(schemas.PUBLISHER, "id"))
-        self._config.source("log").append(sampling.generate_tracking(self._jobs(), publishers, rows, day, seed))
+        start = start or datetime.now(UTC) - span
+        self._config.source("log").append(sampling.generate_tracking(self._jobs(), publishers, rows, start, span, seed))
 
     def validate(self, output: str | None) -> None:
         """Split the log into passing and quarantined rows, and report the failures per rule."""
@@ -187,7 +189,14 @@ class Commands:
         (writer.trigger(availableNow=True) if once else writer).start().awaitTermination()
 
 
+def _utc_time(text: str) -> datetime:
+    """An ISO date or time, which is in UTC unless it says otherwise."""
+    moment = datetime.fromisoformat(text)
+    return moment if moment.tzinfo else moment.replace(tzinfo=UTC)
+
+
 def build_parser() -> argparse.ArgumentParser:
+    """A parser with one subcommand for each method of ``Commands``."""
     parser = argparse.ArgumentParser(prog="hiretally", description="Job-advert tracking analytics on Spark.")
     parser.add_argument("--config", help="a TOML file that says where the tables are")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -206,7 +215,7 @@ def build_parser() -> argparse.ArgumentParser:
     run = command(Commands.run, output=True)
     run.add_argument("plan", choices=PLANS, metavar="PLAN")
     run.add_argument("data_dir")
-    run.add_argument("--cutoff", type=date.fromisoformat, help="the first date that a model does not learn from")
+    run.add_argument("--cutoff", type=_utc_time, help="a model learns from the events before this time")
     command(Commands.first_load).add_argument("--strict", **strict)
     load = command(Commands.load)
     load.add_argument("--strict", **strict)
@@ -230,8 +239,9 @@ def build_parser() -> argparse.ArgumentParser:
     command(Commands.ingest)
     generate = command(Commands.generate)
     generate.add_argument("rows", type=int)
-    generate.add_argument("--day", type=date.fromisoformat, default=datetime.now(UTC).date())
-    generate.add_argument("--seed", type=int, default=0)
+    generate.add_argument("--seconds", type=float, default=10, help="how long a time the events are spread over")
+    generate.add_argument("--start", type=_utc_time, help="by default, the events end now")
+    generate.add_argument("--seed", type=int, default=int(time.time()), help="by default, a new one for each run")
     command(Commands.validate, output=True)
     command(Commands.deduplicate)
     command(Commands.archive)
@@ -244,6 +254,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run one command. Failures that are no fault of the program end with a message alone."""
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logger.setLevel(logging.INFO)
     parser = build_parser()
@@ -253,3 +264,5 @@ def main(argv: Sequence[str] | None = None) -> None:
         method(Commands(Config.load(path) if path else Config()), **arguments)
     except ConfigError as error:
         parser.error(str(error))
+    except (warehouse.LoadRefused, ConcurrentCommit) as error:
+        parser.exit(1, f"{parser.prog}: {error}\n")

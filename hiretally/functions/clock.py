@@ -21,10 +21,12 @@ def slot(second: str, length: int) -> Column:
 
 
 def utc_date(second: str) -> Column:
+    """The date on which a second lies."""
     return F.expr(f"date_from_unix_date(CAST(floor(({second}) / {DAY}) AS INT))")
 
 
 def utc_hour(second: str) -> Column:
+    """The hour, 0 to 23, in which a second lies."""
     return F.expr(f"CAST(pmod({second}, {DAY}) DIV {HOUR} AS INT)")
 
 

@@ -29,6 +29,7 @@ def _bucketed(states: DataFrame, buckets: int) -> DataFrame:
 
 
 def has_jobs(store: Store) -> bool:
+    """Whether ``import_jobs`` has started a job table in this store."""
     return "job_buckets" in store.notes
 
 
@@ -67,4 +68,5 @@ def current_jobs(store: Store) -> DataFrame:
 
 
 def write_job_history(store: Store, jobs: DataFrame, changes: DataFrame) -> None:
+    """Store every job's periods of validity, in place of any earlier history."""
     store.commit(JOB_HISTORY.overwrite(job_history(jobs, changes)))

@@ -5,9 +5,8 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hiretally.functions.measures import total
 from hiretally.loads.warehouse import FACTS, Mark, stamp
-from hiretally.operators.facts import compare_companies, consolidate_facts, hourly_facts, stale_companies
+from hiretally.operators.facts import consolidate_facts, enrich_company, hourly_facts, stale_companies
 from hiretally.operators.warehouse_quality import reconcile_warehouse
 from hiretally.sources.scratch import materialize
 from hiretally.sources.store import Partitions, Store, Table
@@ -29,14 +28,10 @@ def restate_companies(store: Store, jobs: DataFrame) -> DataFrame:
 
     Only the dates that have a wrong company are rewritten.
     """
-    moves = materialize(
-        stale_companies(store.read(FACTS), jobs)
-        .groupBy("job_id", "old_company_id", F.col("company_id").alias("new_company_id"), "dates")
-        .agg(F.count("*").alias("fact_rows"), total("spend_hour").alias("spend"))
-    )
+    moves = materialize(stale_companies(store.read(FACTS), jobs))
     dates = FACTS.partitions_of(moves)
     if dates:
-        store.commit(FACTS.replace(compare_companies(store.read(FACTS, dates), jobs), dates))
+        store.commit(FACTS.replace(enrich_company(store.read(FACTS, dates).drop("company_id"), jobs), dates))
     return moves.groupBy("job_id", "old_company_id", "new_company_id").agg(
         F.sum("fact_rows").alias("fact_rows"),
         F.min("dates").alias("first_date"),

@@ -17,8 +17,12 @@ FACTS = Table("facts", STORED_FACTS, partition_by="dates")
 QUARANTINE = Table("quarantine", struct(TRACKING, reason=STRING), partition_by="reason", regroup=False)
 
 
-class InvalidEventIds(ValueError):
-    """A strict load met rows without a valid id, and wrote nothing."""
+class LoadRefused(ValueError):
+    """A load found that it must not run, and wrote nothing."""
+
+
+class InvalidEventIds(LoadRefused):
+    """A strict load met rows without a valid id."""
 
 
 def rejected_ids(log: DataFrame) -> DataFrame:
@@ -105,7 +109,7 @@ class Mark:
 def import_facts(store: Store, facts: DataFrame) -> None:
     """Start an empty store from the rows of an existing warehouse, all unchanged."""
     if store.version:
-        raise ValueError("facts can be imported only into a new store")
+        raise LoadRefused("facts can be imported only into a new store")
     store.commit(FACTS.append(facts))
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from hiretally.functions.clock import HOUR, slot
 from hiretally.functions.measures import count_of, is_type, total
 from hiretally.operators.events import funnel_events
-from hiretally.operators.hot_keys import broadcast_if_small
+from hiretally.operators.hot_keys import broadcast_if_small, lookup
 from hiretally.schemas import CANDIDATE, CLICK, CONVERSION, DOUBLE, LONG, QUALIFIED, STRING, UNQUALIFIED, struct
 from hiretally.sources.scratch import materialize
 from hiretally.sources.store import Store, Table
@@ -99,7 +99,7 @@ def labelled_clicks(events: DataFrame, window_seconds: int = CONVERSION_SECONDS)
         .agg(F.max("own").alias("last_in_block"), F.min("next").alias("first_in_next"))
     )
     converted = f"last_in_block >= event_second OR first_in_next <= event_second + {window_seconds}"
-    return clicks.join(applications, [*CANDIDATE, "block"], "left").selectExpr(
+    return lookup(clicks, applications, [*CANDIDATE, "block"]).selectExpr(
         *clicks.columns, f"coalesce({converted}, false) AS converted"
     )
 
@@ -131,6 +131,7 @@ def _verdicts(log: DataFrame, period: Column) -> DataFrame:
 
 
 def train_qualification_model(store: Store, log: DataFrame, until: datetime) -> None:
+    """Learn from the verdicts before ``until``."""
     cells = _verdicts(log, _before(until)).withColumnsRenamed({"verdicts": "trials", "qualified": "successes"})
     fit(store, QUALIFICATION_MODEL, cells, QUALIFICATION_PENALTY)
 

@@ -34,6 +34,7 @@ def job_baskets(clicks: DataFrame, max_jobs: int = CRAWLER_JOBS) -> DataFrame:
 
 
 def audience_sizes(baskets: DataFrame) -> DataFrame:
+    """Each job's ``audience``: the number of baskets that hold it."""
     return baskets.select(F.explode("jobs").alias("job_id")).groupBy("job_id").agg(F.count("*").alias("audience"))
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hiretally.functions.clock import utc_date
-from hiretally.functions.measures import mean_bid, summed
+from hiretally.functions.measures import mean_bid, summed, total
 from hiretally.operators.events import funnel_events
 from hiretally.operators.funnel import hourly_funnel
 from hiretally.schemas import (
@@ -56,6 +56,7 @@ def tag_source(facts: DataFrame, label: str = SOURCE_LABEL) -> DataFrame:
 
 
 def finish_facts(funnel: DataFrame, jobs: DataFrame) -> DataFrame:
+    """Hourly totals as fact rows: with their company, in the warehouse's shape, and labelled."""
     return tag_source(shape_facts(enrich_company(funnel, jobs)))
 
 
@@ -92,14 +93,13 @@ def consolidate_facts(facts: DataFrame) -> DataFrame:
     )
 
 
-def compare_companies(facts: DataFrame, jobs: DataFrame) -> DataFrame:
-    """The facts with the job table's ``company_id``, the stored one kept as ``old_company_id``."""
-    return enrich_company(facts.withColumnRenamed("company_id", "old_company_id"), jobs)
-
-
 def stale_companies(facts: DataFrame, jobs: DataFrame) -> DataFrame:
-    """The rows of ``compare_companies`` in which the two differ."""
-    return compare_companies(facts, jobs).where("old_company_id IS DISTINCT FROM company_id")
+    """Per job, date and stored company: the rows and spend whose company is not the job table's."""
+    stored = facts.groupBy("job_id", "dates", F.col("company_id").alias("old_company_id")).agg(
+        F.count("*").alias("fact_rows"), total("spend_hour").alias("spend")
+    )
+    compared = enrich_company(stored, jobs).withColumnRenamed("company_id", "new_company_id")
+    return compared.where("old_company_id IS DISTINCT FROM new_company_id")
 
 
 def fact_changes(log: DataFrame) -> DataFrame:

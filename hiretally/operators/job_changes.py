@@ -23,10 +23,12 @@ _BEFORE_ALL_CHANGES = -(2**63)
 
 
 def unknown_operations(changes: DataFrame) -> DataFrame:
+    """The changes that no job can apply."""
     return changes.where(F.col("op").isNull() | ~F.col("op").isin(*OPERATIONS))
 
 
 def initial_states(jobs: DataFrame) -> DataFrame:
+    """The job table as states that come before every change."""
     return jobs.selectExpr(
         *JOB.names, "false AS deleted", "timestamp(NULL) AS changed_at", "bigint(NULL) AS last_change_id"
     )

@@ -91,35 +91,33 @@ def unknown_dimension_ids(log: DataFrame, jobs: DataFrame, publishers: DataFrame
 
 
 def job_attribute_mismatches(log: DataFrame, jobs: DataFrame) -> DataFrame:
-    """The jobs whose events report another campaign or group than the job table has."""
-    listed = jobs.selectExpr(
-        "id AS job_id",
-        "coalesce(campaign_id, 0) AS listed_campaign",
-        "coalesce(group_id, 0) AS listed_group",
-    )
+    """The jobs whose events report another campaign or group than the job table has.
+
+    Events are counted per job and reported value, and matched on both. The join's keys are then
+    unique, however many different values a busy job reports.
+    """
+    attributes = "stack(2, 'campaign', coalesce(campaign_id, 0), 'group', coalesce(group_id, 0)) AS (attribute, value)"
+    key = ["job_id", "attribute", "value"]
+    listed = jobs.selectExpr("id AS job_id", attributes, "true AS listed")
     reported = (
-        log.fillna(0, subset=["campaign_id", "group_id"])
-        .withColumn("cost", click_cost())
-        .groupBy("job_id", "campaign_id", "group_id")
+        log.where("job_id IS NOT NULL")
+        .select("job_id", F.expr(attributes), click_cost().alias("cost"))
+        .groupBy(*key)
         .agg(F.count("*").alias("events"), spend())
     )
+    campaign = "attribute = 'campaign'"
     return (
-        reported.join(listed, "job_id")
-        .groupBy("job_id", "campaign_id", F.expr("campaign_id != listed_campaign").alias("misplaced"))
-        .agg(
-            F.sum("events").alias("events"),
-            F.sum("spend").alias("spend"),
-            total("if(group_id != listed_group, events, 0)").alias("group_mismatches"),
-        )
+        reported.join(listed, key, "left")
         .groupBy("job_id")
         .agg(
-            F.sum("events").alias("event_count"),
-            total("if(misplaced, events, 0)").alias("campaign_mismatches"),
-            F.sum("group_mismatches").alias("group_mismatches"),
-            F.expr("min(struct(-events, campaign_id)).campaign_id").alias("usual_campaign_id"),
-            total("if(misplaced, spend, 0)").alias("misplaced_spend"),
+            total(f"if({campaign}, events, 0)").alias("event_count"),
+            total(f"if({campaign} AND listed IS NULL, events, 0)").alias("campaign_mismatches"),
+            total(f"if(NOT {campaign} AND listed IS NULL, events, 0)").alias("group_mismatches"),
+            F.expr(f"min(if({campaign}, struct(-events, value), NULL)).value").alias("usual_campaign_id"),
+            total(f"if({campaign} AND listed IS NULL, spend, 0)").alias("misplaced_spend"),
         )
         .where("campaign_mismatches > 0 OR group_mismatches > 0")
+        .join(jobs.selectExpr("id AS job_id"), "job_id", "left_semi")
     )
 
 

@@ -1,11 +1,11 @@
 """Repeatable samples of the log, and synthetic traffic drawn from the dimension tables."""
 
-from datetime import UTC, date, datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hiretally.functions.clock import DAY, utc_text
+from hiretally.functions.clock import utc_text
 from hiretally.functions.draws import random_bits, random_index, weighted_choice
 from hiretally.functions.event_ids import make_id
 from hiretally.operators.events import funnel_events, project_tracking
@@ -22,6 +22,7 @@ def job_group_ids(jobs: DataFrame) -> DataFrame:
 
 
 def distinct_publishers(publishers: DataFrame) -> DataFrame:
+    """Each listed id once, as ``publisher_id``; a null id too."""
     return publishers.selectExpr("id AS publisher_id").distinct()
 
 
@@ -69,13 +70,15 @@ def sample_dimension_keys(jobs: DataFrame, publishers: DataFrame, rows: int, see
     return drawn
 
 
-def generate_tracking(jobs: DataFrame, publishers: DataFrame, rows: int, day: date, seed: int) -> DataFrame:
-    """``rows`` synthetic events, spread evenly over a UTC day, for load tests.
+def generate_tracking(
+    jobs: DataFrame, publishers: DataFrame, rows: int, start: datetime, span: timedelta, seed: int
+) -> DataFrame:
+    """``rows`` synthetic events, spread evenly over the ``span`` from ``start``, for load tests.
 
     The seed names the collecting node, so runs with different seeds never share an id.
     """
-    midnight = int(datetime(day.year, day.month, day.day, tzinfo=UTC).timestamp())
-    micros = f"{midnight * 1_000_000} + floor(row_id / {max(rows, 1)} * {DAY * 1_000_000})"
+    first, length = round(start.timestamp() * 1_000_000), span // timedelta(microseconds=1)
+    micros = f"{first} + floor(row_id / {max(rows, 1)} * {length})"
     events = (
         sample_dimension_keys(jobs, publishers, rows, seed)
         .withColumn("micros", F.expr(micros))

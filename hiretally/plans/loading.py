@@ -18,7 +18,7 @@ from hiretally.sources.tables import DataFolder, parquet
 
 SEED = 42
 EVENTS_PER_JOB = 50
-LOAD_TEST_DAY = date(2025, 4, 2)
+LOAD_TEST_DAY = datetime(2025, 4, 2, tzinfo=UTC)
 
 
 def _warehouse_copy(data: DataFolder) -> FolderStore:
@@ -146,8 +146,8 @@ def sample_dimension_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def generate_tracking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append 50 synthetic events for every job to a new log, and return that log."""
     data, store = DataFolder(spark, data_dir), FolderStore.scratch(spark, "log")
-    jobs = data.jobs()
-    events = sampling.generate_tracking(jobs, data.publishers(), EVENTS_PER_JOB * jobs.count(), LOAD_TEST_DAY, SEED)
+    rows = EVENTS_PER_JOB * data.jobs().count()
+    events = sampling.generate_tracking(data.jobs(), data.publishers(), rows, LOAD_TEST_DAY, timedelta(days=1), SEED)
     store.commit(event_log.LOG.append(events))
     return store.read(event_log.LOG)
 

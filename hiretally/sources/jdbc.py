@@ -5,6 +5,7 @@ always come from the caller.
 """
 
 import json
+import math
 import uuid
 from collections.abc import Collection, Iterator, Mapping
 from contextlib import ExitStack, contextmanager
@@ -19,7 +20,11 @@ from hiretally.sources.scratch import is_single_machine
 from hiretally.sources.store import Change, ConcurrentCommit, Partitions, Store, Table
 from hiretally.sources.tables import conform
 
-ROWS_PER_TASK = 250_000
+# A table is spread over the cluster's cores, but within these sizes per task.
+MIN_ROWS_PER_TASK = 2_000
+MAX_ROWS_PER_TASK = 250_000
+# How many tasks insert at once, unless the numPartitions option says otherwise.
+WRITE_CONNECTIONS = 16
 STAGING_ATTEMPTS = 3
 SETTINGS_PREFIX = "spark.hiretally.jdbc."
 
@@ -56,6 +61,9 @@ class Connection:
             width = answer.getMetaData().getColumnCount()
             return [answer.getString(i + 1) for i in range(width)] if answer.next() else None
 
+    def count(self, table: str) -> int:
+        return int(self.first_row(f"SELECT COUNT(*) FROM {table}")[0])
+
     def has_table(self, table: str) -> bool:
         """Asks the catalogue, because a failed query could also mean a lost connection."""
         catalogue = self._connection.getMetaData()
@@ -94,7 +102,7 @@ class Database:
 
     def __init__(self, spark: SparkSession, options: Mapping[str, str]):
         self.spark = spark
-        self.options = {"batchsize": "10000", "fetchsize": "10000", **options}
+        self.options = {"batchsize": "10000", "fetchsize": "10000", "numPartitions": str(WRITE_CONNECTIONS), **options}
 
     @classmethod
     def from_session(cls, spark: SparkSession) -> "Database":
@@ -111,8 +119,9 @@ class Database:
             return cls(spark, options)
         if not is_single_machine(spark):
             raise ValueError(f"set {SETTINGS_PREFIX}url to a database that all executors can reach")
+        # Left alone, Derby would write a log file into the working folder.
         spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
-        return cls(spark, {"url": f"jdbc:derby:memory:trial{uuid.uuid4().hex};create=true"})
+        return cls(spark, {"url": f"jdbc:derby:memory:trial{uuid.uuid4().hex};create=true", "numPartitions": "2"})
 
     @contextmanager
     def connect(self) -> Iterator[Connection]:
@@ -134,16 +143,24 @@ class Database:
         """Spark's plain append. A task that runs twice inserts twice; ``JdbcStore`` prevents that."""
         rows.write.format("jdbc").options(**self.options, dbtable=table).mode("append").save()
 
+    def rows_per_task(self, rows: int) -> int:
+        even_share = math.ceil(rows / self.spark.sparkContext.defaultParallelism)
+        return min(max(even_share, MIN_ROWS_PER_TASK), MAX_ROWS_PER_TASK)
+
+    def writing_tasks(self, rows: int) -> int:
+        return min(math.ceil(rows / self.rows_per_task(rows)) or 1, int(self.options["numPartitions"]))
+
     def query(self, sql: str) -> DataFrame:
         return self.spark.read.format("jdbc").options(**self.options, query=sql).load()
 
-    def read(self, table: str, schema: StructType, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+    def read(self, table: str, schema: StructType, rows_per_task: int | None = None) -> DataFrame:
         """The declared columns of a table, read in ranges of its first 64-bit column."""
         split_by = next((column.name for column in schema if column.dataType == LONG), None)
         with self.connect() as connection:
             columns = f"(SELECT {connection.quoted(*schema.names)} FROM {table}) declared"
             ranges = ["1 = 1"]
             if split_by:
+                rows_per_task = rows_per_task or self.rows_per_task(connection.count(table))
                 ranges = _ranges(connection, table, connection.quoted(split_by), rows_per_task)
         properties = {key: value for key, value in self.options.items() if key != "url"}
         rows = self.spark.read.jdbc(self.options["url"], columns, predicates=ranges, properties=properties)
@@ -175,7 +192,7 @@ def _ranges(connection: Connection, table: str, column: str, rows_per_task: int)
     return [f"{column} <= {cuts[0]} OR {column} IS NULL", *inner, f"{column} > {cuts[-1]}"]
 
 
-def read_jobs(database: Database, table: str = "job", rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+def read_jobs(database: Database, table: str = "job", rows_per_task: int | None = None) -> DataFrame:
     """The job table's id, company, group and campaign; its other columns stay in the database."""
     return database.read(table, JOB, rows_per_task)
 
@@ -241,12 +258,13 @@ class JdbcStore(Store):
         rows = conform(change.rows, change.table.schema).persist()
         cleanup.callback(rows.unpersist)
         expected = rows.count()
+        tasks = self._database.writing_tasks(expected)
         for _ in range(STAGING_ATTEMPTS):
             staging = f"{self._prefix}staged_{uuid.uuid4().hex[:16]}"
             self._database.append(rows.limit(0), staging)
             cleanup.callback(connection.execute, f"DROP TABLE {staging}")
-            self._database.append(rows, staging)
-            if int(connection.first_row(f"SELECT COUNT(*) FROM {staging}")[0]) == expected:
+            self._database.append(rows.repartition(tasks), staging)
+            if connection.count(staging) == expected:
                 return staging
         raise RuntimeError(f"could not stage exactly {expected} rows for {change.table.name}")
 

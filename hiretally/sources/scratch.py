@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def is_single_machine(spark: SparkSession) -> bool:
+    """Whether all tasks run in this one process, and so see its disk and its memory."""
     return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
 
 

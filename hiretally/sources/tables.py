@@ -57,6 +57,7 @@ class Source:
 
 
 def parquet(path: str, **options: str) -> Source:
+    """The Parquet table at a path."""
     return Source("parquet", {"path": path, **options})
 
 

@@ -102,7 +102,8 @@ def overdue_applications_writer(
             .select(*CANDIDATE, is_type(CONVERSION).alias("applies"), "event_second")
             .distinct()
         )
-        named = fresh.select(*CANDIDATE).distinct()
+        # Spark splits a hot candidate in a join only if it has to shuffle both sides for it.
+        named = fresh.select(*CANDIDATE).distinct().hint("rebalance")
         steps = store.read(APPLICATION_STEPS).join(named, list(CANDIDATE), "left_semi").unionByName(fresh)
         judged = (
             first_then(
@@ -130,4 +131,5 @@ def overdue_applications_writer(
 
 
 def overdue_applications(store: Store) -> DataFrame:
+    """The applications whose deadline passed without a verdict, as of the last batch."""
     return store.read(UNANSWERED).where("overdue").drop("overdue")

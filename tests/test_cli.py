@@ -51,7 +51,7 @@ def test_generated_events_go_through_a_stream_and_upkeep(spark, run, tmp_path):
     inputs = {"jobs": "job.parquet", "publishers": "master_publisher.parquet", "job_changes": "job_changes.parquet"}
     run(
         sections(tmp_path, log="log", store="store", **inputs),
-        "generate 240 --day 2025-04-02",
+        "generate 240 --start 2025-04-02 --seconds 86400",
         f"stream append-facts --once --checkpoint {tmp_path}/checkpoint",
         "consolidate --dates 2025-04-02",
         "apply-job-changes",
@@ -76,6 +76,23 @@ def test_listing_and_running_plans(run, odd_dir, capsys):
     assert "visitor_sessions" in printed and "2025-03-10 10:20:30" in printed
 
 
+def test_only_models_take_a_cutoff(spark, run, tmp_path):
+    write_folder(tmp_path, tracking=[event("2025-03-03 10:00:00"), event("2025-03-04 10:00:00")])
+    run("", f"run click_forecast {tmp_path} --cutoff 2025-03-04 --output {tmp_path}/forecast")
+    forecast = spark.read.parquet(f"{tmp_path}/forecast")
+    assert_rows(forecast.where("actual_clicks > 0").select("forecast"), [(1.0,)])
+    with pytest.raises(SystemExit):
+        run("", f"run hourly_funnel {tmp_path} --cutoff 2025-03-04")
+
+
+def test_a_refused_load_ends_with_its_reason(run, tmp_path, capsys):
+    # The id is made up to be invalid.
+    write_folder(tmp_path, tracking=[event("2025-03-03 10:00:00", create_time="junk")])
+    with pytest.raises(SystemExit, match="1"):
+        run(sections(tmp_path, log="tracking.parquet", jobs="job.parquet", store="store"), "first-load --strict")
+    assert "1 of 1 rows have no valid id" in capsys.readouterr().err
+
+
 def test_a_missing_section_is_a_usage_error(run, capsys):
     with pytest.raises(SystemExit):
         run("", "upsert")

@@ -5,7 +5,7 @@ from datetime import date
 import pytest
 
 from hiretally.loads import backfill, incremental, maintenance, polling
-from hiretally.loads.warehouse import FACTS, QUARANTINE, InvalidEventIds, Mark, import_facts
+from hiretally.loads.warehouse import FACTS, QUARANTINE, InvalidEventIds, LoadRefused, Mark, import_facts
 from hiretally.schemas import FIRST_MARK, STORED_FACTS
 from tests.compare import assert_rows, rows_of
 from tests.faults import stopped_at
@@ -33,7 +33,7 @@ def test_first_load_stores_facts_quarantine_and_mark(spark, open_store, jobs):
     assert_rows(clicks(store), [(MONDAY, 10, 2, 0.5)])
     assert_rows(store.read(QUARANTINE).select("create_time", "reason"), [("junk", "invalid_id")])
     assert Mark.of(store).time == "2025-03-03 10:50:00"
-    with pytest.raises(ValueError, match="holds facts already"):
+    with pytest.raises(LoadRefused, match="holds facts already"):
         incremental.first_load(store, frame(spark, EARLY), jobs)
 
 

@@ -15,6 +15,7 @@ from hiretally.schemas import ARRIVALS, FEED, JOB_CHANGES
 from hiretally.sources.folder_store import FolderStore
 from hiretally.sources.tables import parquet
 from hiretally.streaming import candidates, facts, floods, intake, spend
+from hiretally.streaming.batches import BatchResult, batch_writer
 from tests.compare import assert_rows
 from tests.faults import stopped_at
 from tests.tables import arrow_table, at, change, event, job_table
@@ -23,15 +24,16 @@ from tests.tables import arrow_table, at, change, event, job_table
 class Stream:
     """A streaming job over a landing folder. Every delivery starts it anew from its checkpoint."""
 
-    def __init__(self, spark, folder, make_writer, schema=ARRIVALS, reads_jobs=False):
+    def __init__(self, spark, folder, make_writer, schema=ARRIVALS, reads_jobs=False, open_store=None):
         self.spark, self.folder, self.make_writer, self.schema = spark, folder, make_writer, schema
+        self.open_store = open_store or partial(FolderStore, spark, str(folder / "store"))
         self.companies = {1: 500}
         self.inputs = [lambda: job_table(spark, self.companies)] if reads_jobs else []
         (folder / "landing").mkdir()
 
     @property
     def store(self):
-        return FolderStore(self.spark, str(self.folder / "store"))
+        return self.open_store()
 
     def writer(self, store):
         rows = parquet(str(self.folder / "landing")).stream(self.spark, self.schema)
@@ -83,6 +85,17 @@ def test_a_running_stream_polls_every_thirty_seconds(stream):
         query.stop()
 
 
+def test_a_batch_is_planned_adaptively_so_that_hot_dates_and_jobs_are_split(stream):
+    settings = []
+
+    def record(batch):
+        settings.append(batch.sparkSession.conf.get("spark.sql.adaptive.enabled"))
+        return BatchResult([])
+
+    stream(partial(batch_writer, load=record)).deliver(*FIRST_HALF)
+    assert settings == ["true"]
+
+
 def test_upkeep_can_run_between_two_batches(stream):
     job = stream(facts.append_facts_writer, reads_jobs=True)
     long_lived = job.store
@@ -94,8 +107,8 @@ def test_upkeep_can_run_between_two_batches(stream):
     assert_rows(job.store.read(FACTS).select("clicks"), [(2,), (1,)])
 
 
-def test_upserted_batches_leave_one_row_per_key(stream):
-    job = stream(facts.upsert_facts_writer, reads_jobs=True)
+def test_upserted_batches_leave_one_row_per_key(stream, open_store):
+    job = stream(facts.upsert_facts_writer, reads_jobs=True, open_store=open_store)
     job.deliver(*FIRST_HALF, event("2025-03-01 10:00:00", bid=9.0))
     job.companies[1] = 501
     job.deliver_through_crashes(*SECOND_HALF)
