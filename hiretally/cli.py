@@ -95,11 +95,12 @@ class Commands:
         """Load the whole log into an empty warehouse."""
         logger.info("loaded up to %s", incremental.first_load(self._store, self._log(), self._jobs(), strict).time)
 
-    def load(self, strict: bool, every: float | None) -> None:
+    def load(self, strict: bool, hold_back: bool, every: float | None) -> None:
         """Append the facts of the events from the warehouse's mark on."""
+        hold_back = hold_back or every is not None
         while True:
             self._store.refresh()
-            mark = incremental.append_new_events(self._store, self._log(), self._jobs(), strict)
+            mark = incremental.append_new_events(self._store, self._log(), self._jobs(), strict, hold_back)
             logger.info(f"loaded up to {mark.time}" if mark else "no new events")
             if every is None:
                 return
@@ -219,7 +220,10 @@ def build_parser() -> argparse.ArgumentParser:
     command(Commands.first_load).add_argument("--strict", **strict)
     load = command(Commands.load)
     load.add_argument("--strict", **strict)
-    load.add_argument("--every", type=float, nargs="?", const=polling.INTERVAL_SECONDS, help="repeat, seconds apart")
+    load.add_argument("--hold-back", action="store_true", help="leave the newest second, so that it counts only once")
+    load.add_argument(
+        "--every", type=float, nargs="?", const=polling.INTERVAL_SECONDS, help="repeat, seconds apart, holding back"
+    )
     poll = command(Commands.poll)
     poll.add_argument("--every", type=float, default=polling.INTERVAL_SECONDS, help="seconds between cycles")
     poll.add_argument("--once", **once)

@@ -65,7 +65,8 @@ def poll_once(store: Store, log: DataFrame, jobs: DataFrame, cycle_end: datetime
     Facts, quarantine, report and marks are one commit, so a cycle that is stopped leaves no trace,
     and one that is repeated finds nothing to do. A cycle without new rows writes nothing.
     """
-    mark = Mark.of(store).time
+    stored = Mark.of(store)
+    mark = stored.time
     seen = log.where((F.col("write_time") < cycle_end) & _written_since(store.notes.get("loaded_until")))
     seen = seen.withColumn("readable", is_real_time("ts"))
     arrived = _written_since(store.notes.get("seen_until"))
@@ -81,7 +82,7 @@ def poll_once(store: Store, log: DataFrame, jobs: DataFrame, cycle_end: datetime
     cycle = Cycle(cycle_end, mark, mark)
     if not found.arrived:
         return cycle
-    changes, notes = [], {"mark": mark, "seen_until": cycle_end.isoformat()}
+    changes, notes = [], {**stored.notes(), "seen_until": cycle_end.isoformat()}
     if found.rejected:
         rejected = seen.where(arrived).withColumn("reason", reason).where("reason IS NOT NULL")
         changes.append(QUARANTINE.append(rejected))
@@ -91,7 +92,7 @@ def poll_once(store: Store, log: DataFrame, jobs: DataFrame, cycle_end: datetime
         totals = hourly_funnel(loaded).agg(F.count("*"), total("clicks"), total("spend_hour")).first()
         cycle = Cycle(cycle_end, mark, found.greatest, found.loadable, *totals)
         changes.append(FACTS.append(stamp(hourly_facts(loaded, jobs), found.greatest)))
-        notes.update(mark=found.greatest, loaded_until=cycle_end.isoformat())
+        notes.update(Mark(found.greatest, stored.malformed).notes(), loaded_until=cycle_end.isoformat())
     report = local_rows(store.spark, [astuple(cycle)], CYCLES.schema)
     store.commit(*changes, CYCLES.append(report), notes=notes)
     return cycle

@@ -1,6 +1,6 @@
 """The warehouse's tables, and the mark that says how far it has read the log."""
 
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -11,7 +11,7 @@ from hiretally.functions.event_ids import is_valid_id
 from hiretally.operators.events import invalid_ids, project_tracking
 from hiretally.operators.marks import warehouse_high_water
 from hiretally.schemas import STORED_FACTS, STRING, TRACKING, struct
-from hiretally.sources.store import Store, Table
+from hiretally.sources.store import Change, Store, Table
 
 FACTS = Table("facts", STORED_FACTS, partition_by="dates")
 QUARANTINE = Table("quarantine", struct(TRACKING, reason=STRING), partition_by="reason", regroup=False)
@@ -30,6 +30,11 @@ def rejected_ids(log: DataFrame) -> DataFrame:
     return project_tracking(invalid_ids(log)).withColumn("reason", F.lit("invalid_id"))
 
 
+def rebuilt_quarantine(log: DataFrame) -> Change:
+    """For a job that reads the whole log: its invalid ids in place of those found before."""
+    return QUARANTINE.replace(rejected_ids(log), ["invalid_id"])
+
+
 def stamp(facts: DataFrame, mark: str) -> DataFrame:
     """Set ``last_updated_time`` to a load's mark."""
     marked = facts.withColumn("last_updated_time", F.lit(mark))
@@ -70,32 +75,37 @@ class Mark:
     Loads compare ``ts`` as text, and a malformed value such as ``undefined`` sorts above every real
     time. As the mark it would shut out all later events, and if ignored it would be loaded again
     each time. So real and malformed values each have a mark of their own.
+
+    If ``held_back``, the rows of the mark's own second have been left for the next load.
     """
 
     time: str
     malformed: str = ""
+    held_back: bool = False
 
     @classmethod
     def of(cls, store: Store) -> "Mark":
         """The mark of the last commit; for a warehouse filled by other means, that of its rows."""
         if "mark" in store.notes:
-            return cls(store.notes["mark"], store.notes.get("malformed_mark", ""))
+            return cls(**store.notes["mark"])
         latest = store.greatest(FACTS, "last_updated_time")
         return cls(warehouse_high_water(latest).first().warehouse_mark)
 
     def notes(self) -> dict[str, Any]:
-        return {"mark": self.time, "malformed_mark": self.malformed}
+        return {"mark": asdict(self)}
 
-    def advanced(self, backlog: Backlog) -> "Mark":
+    def advanced(self, backlog: Backlog, hold_back: bool = False) -> "Mark":
+        """The mark once a backlog has been loaded."""
         return Mark(
             max(self.time, backlog.greatest_real or ""),
             max(self.malformed, backlog.greatest_malformed or ""),
+            hold_back,
         )
 
     def pending(self, boundary: bool) -> Column:
-        """True for the rows above this mark; with ``boundary`` also for those of its own second."""
+        """True for the rows above this mark, and for its own second if held back or with ``boundary``."""
         ts = F.col("ts")
-        above = ts >= self.time if boundary else ts > self.time
+        above = ts >= self.time if boundary or self.held_back else ts > self.time
         if self.malformed > self.time:
             return above & ((ts > self.malformed) | is_real_time("ts"))
         return above
@@ -103,7 +113,8 @@ class Mark:
     def covers(self) -> Column:
         """True for the rows up to this mark. It keeps rows that arrive during a load for the next."""
         ts = F.col("ts")
-        return (ts <= self.time) | ((ts <= self.malformed) & ~is_real_time("ts"))
+        below = ts < self.time if self.held_back else ts <= self.time
+        return below | ((ts <= self.malformed) & ~is_real_time("ts"))
 
 
 def import_facts(store: Store, facts: DataFrame) -> None:

@@ -6,6 +6,7 @@ always come from the caller.
 
 import json
 import math
+import re
 import uuid
 from collections.abc import Collection, Iterator, Mapping
 from contextlib import ExitStack, contextmanager
@@ -13,7 +14,7 @@ from typing import Any
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import IntegralType, StructType
+from pyspark.sql.types import DataType, IntegralType, StructType
 
 from hiretally.schemas import DATE, JOB, LONG
 from hiretally.sources.scratch import is_single_machine
@@ -192,6 +193,18 @@ def _ranges(connection: Connection, table: str, column: str, rows_per_task: int)
     return [f"{column} <= {cuts[0]} OR {column} IS NULL", *inner, f"{column} > {cuts[-1]}"]
 
 
+def _equals(partition: str | None, kind: DataType) -> tuple[str, ...]:
+    """The SQL test for a partition's value, followed by its parameters."""
+    if partition is None:
+        return ("IS NULL",)
+    if isinstance(kind, IntegralType):
+        return (f"= {int(partition)}",)
+    if kind == DATE:
+        return "= CAST(? AS DATE)", partition
+    # Some databases cannot compare their long text type with "=".
+    return "LIKE ? ESCAPE '!'", re.sub("([!%_])", r"!\1", partition)
+
+
 def read_jobs(database: Database, table: str = "job", rows_per_task: int | None = None) -> DataFrame:
     """The job table's id, company, group and campaign; its other columns stay in the database."""
     return database.read(table, JOB, rows_per_task)
@@ -274,14 +287,8 @@ class JdbcStore(Store):
         if change.replaces is None:
             connection.execute(delete)
         for partition in change.replaces or ():
-            column = connection.quoted(table.partition_by)
-            if partition is None:
-                connection.execute(f"{delete} WHERE {column} IS NULL")
-            elif isinstance(table.schema[table.partition_by].dataType, IntegralType):
-                connection.execute(f"{delete} WHERE {column} = {int(partition)}")
-            else:
-                value = "CAST(? AS DATE)" if table.schema[table.partition_by].dataType == DATE else "?"
-                connection.execute(f"{delete} WHERE {column} = {value}", partition)
+            condition, *values = _equals(partition, table.schema[table.partition_by].dataType)
+            connection.execute(f"{delete} WHERE {connection.quoted(table.partition_by)} {condition}", *values)
 
     def _record(self, connection: Connection, notes: Mapping[str, Any]) -> None:
         number = self.version + 1

@@ -56,6 +56,16 @@ def test_appending_leaves_stored_rows_and_then_finds_nothing_new(spark, store, j
     assert_rows(clicks(store), [(MONDAY, 10, 1, 1.0), (MONDAY, 10, 1, 2.0), (TUESDAY, 8, 1, 1.0)])
 
 
+def test_holding_back_the_newest_second_counts_every_event_once(spark, store, jobs):
+    straggler = event("2025-03-03 10:15:00", node=2)
+    for log in (EARLY, [*EARLY, straggler], [*EARLY, straggler, *LATER]):
+        incremental.append_new_events(store, frame(spark, log), jobs, hold_back=True)
+    assert_rows(clicks(store), [(MONDAY, 10, 1, 1.0), (MONDAY, 10, 3, 1.0)])
+
+    incremental.upsert_new_events(store, frame(spark, log), jobs)
+    assert_rows(clicks(store), [(MONDAY, 10, 4, 1.0), (TUESDAY, 8, 1, 1.0)])
+
+
 def test_a_malformed_ts_neither_blocks_later_events_nor_loads_twice(spark, store, jobs):
     log = [event("2025-03-03 09:00:00", ts="undefined")]
     incremental.append_new_events(store, frame(spark, log), jobs)
@@ -133,6 +143,9 @@ def test_the_poller_loads_each_row_once_across_restarts(spark, open_store):
     cycles = store.read(polling.CYCLES).orderBy("cycle_end")
     assert rows_of(cycles.select("loaded_rows")) == [(2,), (0,), (3,)]
 
+    incremental.refresh_dates(store, log, job_table(spark, {}))
+    assert_rows(store.read(QUARANTINE).select("reason"), [("bad_ts",), ("invalid_id",)])
+
 
 def test_the_poller_waits_thirty_seconds_by_default(monkeypatch):
     pauses = []
