@@ -96,12 +96,12 @@ def audience_overlap(log: DataFrame) -> DataFrame:
     are dealt into groups, and each pair of groups is one join key, so the comparisons spread over
     the cluster while each sketch is sent only once per group.
     """
-    groups = math.isqrt(2 * log.sparkSession.sparkContext.defaultParallelism) + 1
     sketches = materialize(
         _visitor_clicks(log.where("publisher_id != 0"))
         .groupBy("publisher_id")
         .agg(F.theta_sketch_agg("visitor_id", OVERLAP_PRECISION).alias("audience"))
     )
+    groups = math.isqrt(sketches.count()) + 1
 
     def side(own: str, other: str) -> DataFrame:
         return sketches.selectExpr(

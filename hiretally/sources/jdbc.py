@@ -16,7 +16,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DataType, IntegralType, StructType
 
-from hiretally.schemas import DATE, JOB, LONG
+from hiretally.schemas import DATE, JOB
 from hiretally.sources.scratch import is_single_machine
 from hiretally.sources.store import Change, ConcurrentCommit, Partitions, Store, Table
 from hiretally.sources.tables import conform
@@ -29,6 +29,9 @@ WRITE_CONNECTIONS = 16
 STAGING_ATTEMPTS = 3
 SETTINGS_PREFIX = "spark.hiretally.jdbc."
 
+# Options that steer Spark, and so are not properties of a connection.
+_SPARK_OPTIONS = {"url", "driver", "batchsize", "fetchsize", "numPartitions", "createTableColumnTypes"}
+# The class of SQL states that reports a repeated primary key.
 _CONSTRAINT_VIOLATION = "23"
 
 
@@ -126,14 +129,14 @@ class Database:
 
     @contextmanager
     def connect(self) -> Iterator[Connection]:
+        """A connection from this process, closed at the end of the block."""
         java = self.spark._jvm
         if "driver" in self.options:
             registry = java.org.apache.spark.sql.execution.datasources.jdbc.DriverRegistry
             registry.register(self.options["driver"])
         properties = java.java.util.Properties()
-        for key in ("user", "password"):
-            if key in self.options:
-                properties.setProperty(key, self.options[key])
+        for key in self.options.keys() - _SPARK_OPTIONS:
+            properties.setProperty(key, self.options[key])
         connection = java.java.sql.DriverManager.getConnection(self.options["url"], properties)
         try:
             yield Connection(connection)
@@ -144,53 +147,48 @@ class Database:
         """Spark's plain append. A task that runs twice inserts twice; ``JdbcStore`` prevents that."""
         rows.write.format("jdbc").options(**self.options, dbtable=table).mode("append").save()
 
-    def rows_per_task(self, rows: int) -> int:
+    def _rows_per_task(self, rows: int) -> int:
         even_share = math.ceil(rows / self.spark.sparkContext.defaultParallelism)
         return min(max(even_share, MIN_ROWS_PER_TASK), MAX_ROWS_PER_TASK)
 
     def writing_tasks(self, rows: int) -> int:
-        return min(math.ceil(rows / self.rows_per_task(rows)) or 1, int(self.options["numPartitions"]))
+        """How many tasks should share the insertion of this many rows."""
+        return min(math.ceil(rows / self._rows_per_task(rows)) or 1, int(self.options["numPartitions"]))
 
     def query(self, sql: str) -> DataFrame:
+        """The small answer to a query that the database runs itself."""
         return self.spark.read.format("jdbc").options(**self.options, query=sql).load()
 
     def read(self, table: str, schema: StructType, rows_per_task: int | None = None) -> DataFrame:
-        """The declared columns of a table, read in ranges of its first 64-bit column."""
-        split_by = next((column.name for column in schema if column.dataType == LONG), None)
+        """The declared columns of a table, read by many tasks in ranges of its whole-number columns."""
         with self.connect() as connection:
-            columns = f"(SELECT {connection.quoted(*schema.names)} FROM {table}) declared"
-            ranges = ["1 = 1"]
-            if split_by:
-                rows_per_task = rows_per_task or self.rows_per_task(connection.count(table))
-                ranges = _ranges(connection, table, connection.quoted(split_by), rows_per_task)
+            declared = f"(SELECT {connection.quoted(*schema.names)} FROM {table}) declared"
+            numbers = [connection.quoted(c.name) for c in schema if isinstance(c.dataType, IntegralType)]
+            limit = rows_per_task or self._rows_per_task(connection.count(table))
+            parts = _split(connection, table, numbers, limit)
         properties = {key: value for key, value in self.options.items() if key != "url"}
-        rows = self.spark.read.jdbc(self.options["url"], columns, predicates=ranges, properties=properties)
+        rows = self.spark.read.jdbc(self.options["url"], declared, predicates=parts, properties=properties)
         return conform(rows, schema)
 
 
-def _ranges(connection: Connection, table: str, column: str, rows_per_task: int) -> list[str]:
-    """Conditions that match every row exactly once, each about ``rows_per_task`` rows at most.
+def _split(connection: Connection, table: str, columns: list[str], limit: int, part: str = "1 = 1") -> list[str]:
+    """Conditions that match each row of a ``part`` exactly once, and at most ``limit`` rows each.
 
     Equal-width ranges would put nearly all rows in one task as soon as one id lies far from the
-    rest, so a range is halved for as long as it holds too many rows.
+    rest. So a range is halved for as long as it holds too many rows, and one hot value is split by
+    the next column. Only rows that agree in all the columns stay together beyond the limit.
     """
-    cuts, pending = [], ["1 = 1"]
-    while pending:
-        low, high, count = connection.first_row(
-            f"SELECT MIN({column}), MAX({column}), COUNT({column}) FROM {table} WHERE {pending.pop()}"
-        )
-        if int(count) > rows_per_task and low != high:
-            middle = (int(low) + int(high)) // 2
-            cuts.append(middle)
-            pending += [
-                f"{column} BETWEEN {low} AND {middle}",
-                f"{column} BETWEEN {middle + 1} AND {high}",
-            ]
-    if not cuts:
-        return ["1 = 1"]
-    cuts.sort()
-    inner = [f"{column} > {low} AND {column} <= {high}" for low, high in zip(cuts, cuts[1:])]
-    return [f"{column} <= {cuts[0]} OR {column} IS NULL", *inner, f"{column} > {cuts[-1]}"]
+    if not columns:
+        return [part]
+    column = columns[0]
+    low, high, rows = connection.first_row(f"SELECT MIN({column}), MAX({column}), COUNT(*) FROM {table} WHERE {part}")
+    if int(rows) <= limit:
+        return [part]
+    if low == high:
+        return _split(connection, table, columns[1:], limit, part)
+    middle = (int(low) + int(high)) // 2
+    halves = (f"{part} AND ({column} <= {middle} OR {column} IS NULL)", f"{part} AND {column} > {middle}")
+    return [condition for half in halves for condition in _split(connection, table, columns, limit, half)]
 
 
 def _equals(partition: str | None, kind: DataType) -> tuple[str, ...]:

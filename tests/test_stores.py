@@ -127,7 +127,7 @@ def test_the_mark_of_a_database_table_that_exists_already(spark, database, name)
 
 
 def test_a_split_read_gives_every_job_once_in_even_parts(spark, database):
-    ids = [-HUGE - 1, -7, *range(1, 40), 2**40, HUGE]
+    ids = [-HUGE - 1, -7, *range(1, 40), *(2**power for power in range(6, 63)), HUGE]
     rows = [{"id": job, "company_id": None, "title": "wide"} for job in ids]
     database.append(frame(spark, rows, struct(JOB, title=STRING)), "job")
 
@@ -136,6 +136,26 @@ def test_a_split_read_gives_every_job_once_in_even_parts(spark, database):
     assert max(size for _, size in jobs.groupBy(F.spark_partition_id()).count().collect()) <= 10
 
 
+def test_a_hot_job_is_read_by_several_tasks(spark, database):
+    rows = [fact("2025-03-03", hour, company_id=company) for hour in range(24) for company in (None, 5)]
+    facts = frame(spark, [*rows, fact("2025-03-04", job_id=None), fact("2025-03-04", job_id=2)], STORED_FACTS)
+    database.append(facts, "events")
+
+    read = database.read("events", STORED_FACTS, rows_per_task=6)
+    assert_rows(read, facts)
+    assert_rows(read.where(FACTS.in_partitions(["2025-03-04"])).select("job_id"), [(None,), (2,)])
+    assert max(size for _, size in read.groupBy(F.spark_partition_id()).count().collect()) <= 6
+
+
+def test_connection_options_come_from_the_session(spark):
+    url = "jdbc:derby:memory:configured;create=true"
+    spark.conf.set("spark.hiretally.jdbc.url", url)
+    try:
+        assert Database.from_session(spark).options["url"] == url
+    finally:
+        spark.conf.unset("spark.hiretally.jdbc.url")
+
+
 def test_a_cluster_gets_no_database_that_only_one_process_sees(spark, monkeypatch):
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")
     with pytest.raises(ValueError, match="all executors"):
