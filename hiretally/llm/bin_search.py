@@ -86,7 +86,12 @@ class _Donors:
         """The move, one-for-one or two-for-one that fills most of ``room``: gain, pieces given, and what is taken."""
         singles, pairs = _offers(pieces, self._sizes)
         best = (0, (), self.singles, 0)
-        for given, index in (({0: ()}, self.singles), (singles, self.singles), (singles, self.pairs), (pairs, self.singles)):
+        for given, index in (
+            ({0: ()}, self.singles),
+            (singles, self.singles),
+            (singles, self.pairs),
+            (pairs, self.singles),
+        ):
             for size, own in given.items():
                 taken = index.largest_up_to(size + room)
                 if taken - size > best[0]:

@@ -134,7 +134,9 @@ class ItemIndex:
         for skip in range(0, len(firsts), _EMBEDDED_AT_ONCE):
             rows, keys = group.collisions(windows[order[firsts[skip : skip + _EMBEDDED_AT_ONCE]]])
             found, keys = order[ranges(firsts[rows + skip], copies[rows + skip])], np.repeat(keys, copies[rows + skip])
-            yield from zip(docs[found].tolist(), group.items[keys].tolist(), (starts[found] - group.offsets[keys]).tolist())
+            yield from zip(
+                docs[found].tolist(), group.items[keys].tolist(), (starts[found] - group.offsets[keys]).tolist()
+            )
 
     def search(self, batch: pa.Array) -> Iterator[tuple[int, int | None, int]]:
         """For each text and each item found in it: the text's row, the item's id and the number of edits."""
@@ -144,7 +146,9 @@ class ItemIndex:
         for (row, item), places in begins.items():
             pattern = self._words.spelled(*self._words.offsets[item : item + 2])
             bound, (low, high) = self._allowed_edits(len(pattern)), words.offsets[row : row + 2]
-            stretches = _merged((max(place - bound, low), min(place + len(pattern) + bound, high)) for place in sorted(places))
+            stretches = _merged(
+                (max(place - bound, low), min(place + len(pattern) + bound, high)) for place in sorted(places)
+            )
             edits = min(distance_to_passage(pattern, words.spelled(*stretch)) for stretch in stretches)
             if edits <= bound:
                 yield row, self._ids[item], edits
@@ -162,7 +166,7 @@ def _merged(stretches: Iterable[tuple[int, int]]) -> list[list[int]]:
 
 
 def _item_blocks(benchmark: DataFrame, block_chars: int) -> Iterator[tuple[list[int | None], list[str]]]:
-    """The items' ids and texts, in blocks that end with the item that reaches ``block_chars``. There is at least one."""
+    """The items' ids and texts, in one or more blocks that each end with the item that reaches ``block_chars``."""
     ids, texts, size = [], [], 0
     items = benchmark.select(F.col("item_id").cast("bigint"), whole_text().alias("text"))
     for item_id, text in items.toLocalIterator():
@@ -192,7 +196,12 @@ def _search_block(docs: DataFrame, index: ItemIndex) -> DataFrame:
 
 
 def find_items(
-    docs: DataFrame, benchmark: DataFrame, *, max_edit_rate: float = 0.2, recall: float = 0.99, block_chars: int = 2_000_000
+    docs: DataFrame,
+    benchmark: DataFrame,
+    *,
+    max_edit_rate: float = 0.2,
+    recall: float = 0.99,
+    block_chars: int = 2_000_000,
 ) -> DataFrame:
     """One row per document and item found in it: ``doc``, the document's key, ``item_id`` and ``edits``.
 

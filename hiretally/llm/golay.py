@@ -26,7 +26,9 @@ def _syndromes(words: np.ndarray) -> np.ndarray:
 
 def _error_table() -> np.ndarray:
     """By syndrome, the patterns of at most four bits that lead to a codeword: lightest first, then -1."""
-    errors = np.array([sum(1 << bit for bit in bits) for weight in range(5) for bits in combinations(range(BITS), weight)])
+    errors = np.array(
+        [sum(1 << bit for bit in bits) for weight in range(5) for bits in combinations(range(BITS), weight)]
+    )
     table, used = np.full((1 << _CHECK_BITS, MOST_NEIGHBOURS), -1), np.zeros(1 << _CHECK_BITS, int)
     for error, syndrome in zip(errors.tolist(), _syndromes(errors).tolist()):
         table[syndrome, used[syndrome]] = error

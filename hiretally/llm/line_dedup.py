@@ -115,10 +115,13 @@ def _candidate_pairs(suspects: DataFrame, max_edits: int) -> DataFrame:
     emitted = stored(suspects.select("line_id", "line").mapInArrow(expand, _VARIANTS), "line-variants")
     shared = stored(emitted.groupBy("variant").count().where("count > 1").select("variant"), "shared-variants")
     found = possible_matches(emitted, shared, "variant")
-    earliest = found.groupBy("variant", "signature", "deleted", "first_gap", "last_gap").agg(F.min("line_id").alias("line_id"))
+    alike = found.groupBy("variant", "signature", "deleted", "first_gap", "last_gap")
+    earliest = alike.agg(F.min("line_id").alias("line_id"))
     # Deletions count as one substitution only where they leave the same gap.
     near = f"a.deleted + b.deleted <= {max_edits} OR (a.first_gap <= b.last_gap AND b.first_gap <= a.last_gap)"
-    pairs = found.alias("a").join(earliest.alias("b"), F.expr(f"a.variant = b.variant AND b.line_id < a.line_id AND ({near})"))
+    pairs = found.alias("a").join(
+        earliest.alias("b"), F.expr(f"a.variant = b.variant AND b.line_id < a.line_id AND ({near})")
+    )
     return pairs.selectExpr("a.line_id", "b.line_id AS earlier_id").distinct()
 
 
@@ -130,8 +133,8 @@ def _near_repeats(docs: DataFrame, firsts: DataFrame, max_edits: int) -> DataFra
     """The ``place`` of each distinct line that is within ``max_edits`` of an earlier one."""
     segments = firsts.select("place", F.explode("segments").alias("segment"))
     shared = stored(segments.groupBy("segment").count().where("count > 1").select("segment"), "shared-segments")
-    places = possible_matches(segments, shared, "segment").join(shared, "segment", "left_semi").select("place").distinct()
-    places = stored(places, "suspect-places")
+    sharing = possible_matches(segments, shared, "segment").join(shared, "segment", "left_semi")
+    places = stored(sharing.select("place").distinct(), "suspect-places")
     lines = possible_matches(_lines(docs), places, "place").join(places, "place", "left_semi").dropDuplicates(["place"])
     # Numbered in the order of their places, so that the many variant rows carry one integer each.
     ordered = stored(lines, "suspect-lines").orderBy("place")
@@ -140,7 +143,9 @@ def _near_repeats(docs: DataFrame, firsts: DataFrame, max_edits: int) -> DataFra
     @F.arrow_udf("boolean")
     def is_near(lines: pa.Array, others: pa.Array) -> pa.Array:
         pairs = zip(lines.cast(pa.binary()), others.cast(pa.binary()))
-        return pa.array([within_distance(a.as_py().split(), b.as_py().split(), max_edits) for a, b in pairs], pa.bool_())
+        return pa.array(
+            [within_distance(a.as_py().split(), b.as_py().split(), max_edits) for a, b in pairs], pa.bool_()
+        )
 
     earlier = suspects.selectExpr("line_id AS earlier_id", "line AS earlier")
     pairs = _candidate_pairs(suspects, max_edits).join(suspects, "line_id").join(earlier, "earlier_id")
@@ -148,7 +153,7 @@ def _near_repeats(docs: DataFrame, firsts: DataFrame, max_edits: int) -> DataFra
 
 
 def repeated_lines(docs: DataFrame, *, max_edits: int = 1, min_words: int = 8) -> DataFrame:
-    """Per document with such lines: ``doc``, its key, and ``numbers``, those of its lines that repeat an earlier one."""
+    """For each document with lines that repeat an earlier one: its key, ``doc``, and their ``numbers``."""
     if max_edits < 0 or min_words <= max_edits:
         raise ValueError("max_edits must not be negative, and min_words must be above it")
     ship_package(docs.sparkSession)

@@ -65,7 +65,8 @@ def _group_packer(capacity: int, from_scratch: bool) -> Callable[[pa.Table], pa.
         sequences, offsets, full = np.empty_like(keys), np.empty_like(keys), np.empty(len(keys), bool)
         for pieces in map(sorted, bin_search.improve(bins, sizes, capacity)):
             ends = np.cumsum(lengths[pieces])
-            sequences[pieces], offsets[pieces], full[pieces] = keys[pieces[0]], ends - lengths[pieces], ends[-1] == capacity
+            sequences[pieces], offsets[pieces] = keys[pieces[0]], ends - lengths[pieces]
+            full[pieces] = ends[-1] == capacity
         return pa.table({"key": keys, "length": lengths, "sequence_id": sequences, "offset": offsets, "full": full})
 
     return pack
@@ -83,7 +84,10 @@ def _places(lengths: DataFrame, capacity: int, group_pieces: int) -> DataFrame:
         finished.append(placed.where("full"))
         remaining, before = placed.where("NOT full"), sequences
         count, tokens, sequences, after = placed.selectExpr(
-            "count_if(NOT full)", "sum(if(full, 0, length))", "count_if(offset = 0 AND NOT full)", "count_if(offset = 0)"
+            "count_if(NOT full)",
+            "sum(if(full, 0, length))",
+            "count_if(offset = 0 AND NOT full)",
+            "count_if(offset = 0)",
         ).first()
         stalled = len(finished) > 1 and before - after <= before * _WORTHWHILE_GAIN
         if groups == 1 or stalled or sequences == math.ceil((tokens or 0) / capacity):
@@ -100,15 +104,19 @@ def pack_pieces(pieces: DataFrame, *, capacity: int, group_pieces: int = 4096) -
     """
     ship_package(pieces.sparkSession)
     row = F.struct("*").alias("row")
-    numbered = stored(pieces.drop("sequence_id", "offset").select(F.monotonically_increasing_id().alias("key"), row), "pieces")
+    numbered = stored(
+        pieces.drop("sequence_id", "offset").select(F.monotonically_increasing_id().alias("key"), row), "pieces"
+    )
     lengths = numbered.select("key", F.col("row.length").cast("bigint").alias("length"))
     places = _places(lengths.where(F.col("length").between(1, capacity)), capacity, group_pieces)
-    return numbered.join(places.select("key", "sequence_id", "offset"), "key", "left").select("row.*", "sequence_id", "offset")
+    return numbered.join(places, "key", "left").select("row.*", "sequence_id", "offset")
 
 
 def join_sequences(placed: DataFrame) -> DataFrame:
     """Per sequence of placed pieces: its ``ids`` end to end, and the ``doc_ids`` and ``offsets`` of its pieces."""
-    ordered = placed.groupBy("sequence_id").agg(F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("parts"))
+    ordered = placed.groupBy("sequence_id").agg(
+        F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("parts")
+    )
     return ordered.selectExpr(
         "sequence_id",
         "aggregate(parts.ids, binary(''), (head, ids) -> concat(head, ids)) AS ids",

@@ -81,7 +81,9 @@ def train_span_model(docs: DataFrame) -> SpanModel:
     ship_package(docs.sparkSession)
 
     def tally(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = Counter(evidence(text, span) for text in _each_text(batches) for part in _spans_of(text) for span in part)
+        seen = Counter(
+            evidence(text, span) for text in _each_text(batches) for part in _spans_of(text) for span in part
+        )
         columns = [pa.array(list(seen), pa.list_(pa.int32())), pa.array(list(seen.values()), pa.int64())]
         yield pa.record_batch(columns, ["evidence", "count"])
 

@@ -75,7 +75,9 @@ def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_folder(spark, "token-files")
     docs = read_table(spark, data_dir, "documents")
     token_files.write_token_files(docs, folder, tokenizer_path(BYTE_TOKENIZER), end_id=0)
-    return token_files.read_token_files(spark, folder).selectExpr("doc_id", "start", "n_tokens", "crc32(ids) AS ids_crc32")
+    return token_files.read_token_files(spark, folder).selectExpr(
+        "doc_id", "start", "n_tokens", "crc32(ids) AS ids_crc32"
+    )
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,7 +109,9 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all pages as WARC archives; return each record's kind and payload digest as read back."""
     folder = new_folder(spark, "archives")
     warc.write_archives(read_table(spark, data_dir, "pages"), folder)
-    return warc.read_archives(spark, folder).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+    return warc.read_archives(spark, folder).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
+    )
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,7 +131,10 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
     return found.selectExpr(
         "doc_id",
-        *(f"bigint(size(filter(spans, span -> span.base AND span.kind = '{kind}'))) AS n_{kind}" for kind in BASE_KINDS),
+        *(
+            f"bigint(size(filter(spans, span -> span.base AND span.kind = '{kind}'))) AS n_{kind}"
+            for kind in BASE_KINDS
+        ),
         f"sha2({listed('filter(spans, span -> span.base)')}, 256) AS base_sha256",
         f"{listed('spans')} AS spans",
     )

@@ -70,7 +70,10 @@ def _statistics(batch: pa.Array) -> np.ndarray:
             n_bytes,
             n_words,
             n_words / np.maximum(np.bincount(line_owners, minlength=count), 1),
-            *(sums_between(value, words.offsets) / per_word for value in (lengths, lengths <= 3, lengths > 15, is_stop_word)),
+            *(
+                sums_between(value, words.offsets) / per_word
+                for value in (lengths, lengths <= 3, lengths > 15, is_stop_word)
+            ),
             *_repetition(hashes, owners, count),
             _repetition(triples, owners[2:][inside], count)[0],
             _repetition(line_hashes, line_owners, count)[0],

@@ -125,7 +125,9 @@ def _components(docs: DataFrame, shingle_words: int, max_distance: int, bucket_l
     linked = stored(linked, "simhash-components")
     firsts = stored(linked.groupBy("component").agg(F.min("rank").alias("first")), "simhash-firsts")
     merged = linked.join(firsts, "component").select("fingerprint", "first")
-    labels = distinct.join(merged, "fingerprint", "left").selectExpr("fingerprint", "coalesce(first, rank).doc AS first")
+    labels = distinct.join(merged, "fingerprint", "left").selectExpr(
+        "fingerprint", "coalesce(first, rank).doc AS first"
+    )
     return prints.join(stored(labels, "simhash-labels"), "fingerprint")
 
 

@@ -61,7 +61,8 @@ class LengthTable:
         """The number of tokens of each pre-token, and the places of those for which it is not known."""
         low, high = _keys(parts)
         slots = _slots(low, high, len(self.lengths))
-        return self.lengths[slots].astype(np.int64), np.flatnonzero((self.low[slots] != low) | (self.high[slots] != high))
+        misses = np.flatnonzero((self.low[slots] != low) | (self.high[slots] != high))
+        return self.lengths[slots].astype(np.int64), misses
 
 
 def count_tokens(docs: DataFrame, tokenizer: str, *, sample_docs: int = 4096, slot_bits: int = 18) -> DataFrame:
@@ -85,6 +86,8 @@ def count_tokens(docs: DataFrame, tokenizer: str, *, sample_docs: int = 4096, sl
             lengths, misses = table.value.look_up(parts)
             lengths[misses] = _lengths_by_encoding(encoder, parts.take(misses))
             n_bytes = pc.binary_length(batch["text"]).cast(pa.int64())
-            yield pa.record_batch({"doc_id": batch["doc_id"], "n_bytes": n_bytes, "n_tokens": sums_between(lengths, offsets)})
+            yield pa.record_batch(
+                {"doc_id": batch["doc_id"], "n_bytes": n_bytes, "n_tokens": sums_between(lengths, offsets)}
+            )
 
     return docs.mapInArrow(count, "doc_id bigint, n_bytes bigint, n_tokens bigint")

@@ -75,7 +75,9 @@ def write_token_files(
     encoder = encoder_for(definition.value)
     id_type = "<u2" if max(encoder.vocabulary_size - 1, end_id) < 1 << 16 else "<u4"
     sample = bounded_sample(docs.select(F.substring("text", 1, _SAMPLE_CHARS).alias("text")), sample_docs)
-    dictionary = dictionaries.train_dictionary(_serialised(encoder, sample["text"].combine_chunks(), end_id, id_type)[0])
+    dictionary = dictionaries.train_dictionary(
+        _serialised(encoder, sample["text"].combine_chunks(), end_id, id_type)[0]
+    )
 
     def write_shard(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         batches = small_batches(batches)
@@ -150,7 +152,9 @@ def read_token_files(spark: SparkSession, folder: str, where: Column | str | Non
             arrays = [np.frombuffer(decompress(frame), manifest["id_type"]) for frame in frames(batch)]
             offsets = np.cumsum([0, *map(len, arrays)])
             ids = binary_array(np.concatenate(arrays, dtype="<u4"), offsets)
-            yield pa.record_batch({"doc_id": batch["doc_id"], "start": batch["start"], "n_tokens": np.diff(offsets), "ids": ids})
+            yield pa.record_batch(
+                {"doc_id": batch["doc_id"], "start": batch["start"], "n_tokens": np.diff(offsets), "ids": ids}
+            )
 
     index = spark.read.schema(_INDEX).parquet(f"{folder}/index")
     index = index if where is None else index.where(where)

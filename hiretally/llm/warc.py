@@ -170,11 +170,14 @@ def write_archives(
                     offsets.append(offset)
                     sizes.append(file.write(compress(_page_record(page, date))))
                     offset += sizes[-1]
-                yield pa.record_batch({"page_id": batch["page_id"], "file": [name] * len(batch), "offset": offsets, "size": sizes})
+                yield pa.record_batch(
+                    {"page_id": batch["page_id"], "file": [name] * len(batch), "offset": offsets, "size": sizes}
+                )
 
     marked = _with_originals(pages.withColumn("digest", digest), min_revisit_bytes)
     # A fixed order makes a repeated task write the same bytes, which the index of either attempt fits.
-    marked.sortWithinPartitions("page_id", "digest", "url").mapInArrow(write_archive, _INDEX).write.parquet(f"{folder}/_index")
+    ordered = marked.sortWithinPartitions("page_id", "digest", "url")
+    ordered.mapInArrow(write_archive, _INDEX).write.parquet(f"{folder}/_index")
     return spark.read.schema(_INDEX).parquet(f"{folder}/_index")
 
 
@@ -186,7 +189,9 @@ def _decompressed(file: pa.NativeFile) -> BinaryIO:
     dictionary = file.read(size) if magic == DICTIONARY_FRAME else b""
     if dictionary.startswith(struct.pack("<I", _FRAME)):
         dictionary = zstandard.ZstdDecompressor().decompressobj().decompress(dictionary)
-    return io.BufferedReader(dictionaries.decompressor(dictionary).stream_reader(file, read_across_frames=True), 1 << 16)
+    return io.BufferedReader(
+        dictionaries.decompressor(dictionary).stream_reader(file, read_across_frames=True), 1 << 16
+    )
 
 
 def _fields(lines: Iterable[bytes]) -> dict[str, str]:
@@ -210,7 +215,11 @@ def _pages_in(stream: BinaryIO, path: str) -> Iterator[dict]:
             stated, digest, size = digest, _base32(hashlib.sha1(payload).digest()), len(payload)
             if len(stated) == len(digest) and stated != digest:
                 raise ValueError(f"{path} has a payload that does not match its digest")
-        numbers = {"page_id": fields.get("page-id"), "refers_to": fields.get("refers-to-page-id"), "payload_bytes": size}
+        numbers = {
+            "page_id": fields.get("page-id"),
+            "refers_to": fields.get("refers-to-page-id"),
+            "payload_bytes": size,
+        }
         yield {name: None if value is None else int(value) for name, value in numbers.items()} | {
             "url": fields.get("warc-target-uri"),
             "record_type": fields["warc-type"],

@@ -30,7 +30,9 @@ def estimate_accuracies(votes: np.ndarray, counts: np.ndarray) -> np.ndarray:
         accuracies = updated
 
 
-def fit_logistic(features: np.ndarray, targets: np.ndarray, counts: np.ndarray, start: np.ndarray, l2: float) -> np.ndarray:
+def fit_logistic(
+    features: np.ndarray, targets: np.ndarray, counts: np.ndarray, start: np.ndarray, l2: float
+) -> np.ndarray:
     """Logistic regression on soft ``targets`` by damped Newton steps, with the weights drawn towards ``start``."""
 
     def loss(weights: np.ndarray) -> float:

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Names that the operators use for columns of their own.
-CLASHING = "doc row key score kept numbers place line words fingerprint length offset sequence_id label first a.b".split()
+CLASHING = """doc row key score kept numbers place line words fingerprint length offset sequence_id label first
+    original a.b""".split()
 
 _SYLLABLES = "ka lo mi ren tu sha vor pel dri nu gé wüm ost bai cho fex".split()
 
@@ -48,8 +49,15 @@ ODD_ROWS = [
 def frame(spark: SparkSession, rows: Iterable[Sequence], partitions: int = 3) -> DataFrame:
     """Rows of id and text as documents, with an extra column under each of the ``CLASHING`` names."""
     rows = list(rows)
-    table = pa.table({"doc_id": pa.array([row[0] for row in rows], pa.int64()), "text": pa.array([row[1] for row in rows], pa.string())})
-    return spark.createDataFrame(table).repartition(partitions).select("*", *(F.lit(name).alias(name) for name in CLASHING))
+    table = pa.table(
+        {
+            "doc_id": pa.array([row[0] for row in rows], pa.int64()),
+            "text": pa.array([row[1] for row in rows], pa.string()),
+        }
+    )
+    return spark.createDataFrame(table).repartition(partitions).select(
+        "*", *(F.lit(name).alias(name) for name in CLASHING)
+    )
 
 
 def words_of(text: str | None) -> list[str]:

@@ -24,9 +24,13 @@ def data_dir(spark, tmp_path_factory):
         (205, f"{prose(205, 40, 15)} {ITEM}\n{prose(206, 20)}"),
     ]
     folder = tmp_path_factory.mktemp("corpus")
-    docs = frame(spark, good + junk + planted).selectExpr("doc_id", "text", "'en' AS lang", "bigint(length(text)) AS n_chars")
+    docs = frame(spark, good + junk + planted).selectExpr(
+        "doc_id", "text", "'en' AS lang", "bigint(length(text)) AS n_chars"
+    )
     docs.write.parquet(f"{folder}/documents.parquet")
-    docs.where("doc_id < 200").selectExpr("doc_id", "int(doc_id < 100) AS quality").write.parquet(f"{folder}/labels.parquet")
+    docs.where("doc_id < 200").selectExpr(
+        "doc_id", "int(doc_id < 100) AS quality"
+    ).write.parquet(f"{folder}/labels.parquet")
     spark.createDataFrame([(1, ITEM)], "item_id bigint, text string").write.parquet(f"{folder}/benchmark.parquet")
     return str(folder)
 

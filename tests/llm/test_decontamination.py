@@ -9,7 +9,7 @@ from hiretally.llm import plans
 from hiretally.llm.decontamination import ItemIndex, contamination, drop_contaminated
 from hiretally.llm.edit_distance import distance_to_passage
 from tests.compare import assert_rows
-from tests.llm.corpora import CLASHING, ODD_ROWS, edited, frame, levenshtein, prose
+from tests.llm.corpora import CLASHING, ODD_ROWS, edited, levenshtein, prose
 
 
 def items(spark, rows):
@@ -39,18 +39,25 @@ def test_recall_at_the_edit_bound_and_no_false_match(length):
 
 def test_case_and_punctuation_do_not_hide_an_item_and_documents_do_not_run_together():
     index = ItemIndex([1, 2], ["What is the capital of Été, and why is it so?", "zebra"], 0.2, 0.99)
-    docs = ["x WHAT is the\ncapital of été and (why) is it so", "what is the capital of", "été and why is it so", "A Zebra!"]
+    docs = [
+        "x WHAT is the\ncapital of été and (why) is it so",
+        "what is the capital of",
+        "été and why is it so",
+        "A Zebra!",
+    ]
     assert sorted(index.search(pa.array(docs))) == [(0, 1, 0), (3, 2, 0)]
 
 
 @pytest.mark.parametrize("block_chars", [1, 10**6])
 def test_odd_rows_in_any_number_of_blocks(spark, odd_docs, block_chars):
     passage = " ".join(prose(5, 30_000).split()[29_960:])
-    benchmark = items(spark, [(1, passage), (1, passage), (2, None), (3, "?!"), (None, prose(4, 20)), (4, prose(2, 15))])
-    found = {(2**40, 1), (None, None), (8, 4)}
+    benchmark = items(
+        spark, [(1, passage), (1, passage), (2, None), (3, "?!"), (None, prose(4, 20)), (4, prose(2, 15))]
+    )
     leaks = {prose(5, 30_000, 3_000): 1, prose(4, 60): None, prose(2, 70): 4}
-    expected = [(key, True, 1, leaks[text], 0) if text in leaks else (key, False, 0, None, None) for key, text in ODD_ROWS]
-    assert {(row[0], row[3]) for row in expected if row[1]} == found
+    expected = [
+        (key, True, 1, leaks[text], 0) if text in leaks else (key, False, 0, None, None) for key, text in ODD_ROWS
+    ]
     assert_rows(contamination(odd_docs, benchmark, block_chars=block_chars), expected)
 
 

@@ -86,11 +86,15 @@ def test_odd_documents_come_back_from_their_sequences(odd_docs, word_tokenizer):
     sequences = {row.sequence_id: np.frombuffer(row.ids, "<u4").tolist() for row in join_sequences(placed).collect()}
     rows = placed.collect()
     sequence_fills(rows, 256)
-    assert_rows([(r.doc_id, r.piece, r.start, tuple(sequences[r.sequence_id][r.offset :][: r.length])) for r in rows], expected)
+    assert_rows(
+        [(r.doc_id, r.piece, r.start, tuple(sequences[r.sequence_id][r.offset :][: r.length])) for r in rows], expected
+    )
 
 
 def test_extra_columns_pass_and_impossible_lengths_get_no_place(spark):
-    pieces = spark.createDataFrame([(4, "a", 9), (None, "b", 9), (0, "c", 9), (11, "d", 9)], "length int, key string, offset int")
+    pieces = spark.createDataFrame(
+        [(4, "a", 9), (None, "b", 9), (0, "c", 9), (11, "d", 9)], "length int, key string, offset int"
+    )
     found = pack_pieces(pieces, capacity=10).selectExpr("key", "offset", "sequence_id IS NULL")
     assert_rows(found, [("a", 0, False), ("b", None, True), ("c", None, True), ("d", None, True)])
 

@@ -22,7 +22,10 @@ TRICKY = [*" \n\t\r\x0b\x1c\x85\xa0  　'.,!?#*<|>=aAsté7Σİ̸́😀", "<|
 
 
 def library_ids(path, texts):
-    return [found.ids for found in Tokenizer.from_file(path).encode_batch([t or "" for t in texts], add_special_tokens=False)]
+    return [
+        found.ids
+        for found in Tokenizer.from_file(path).encode_batch([t or "" for t in texts], add_special_tokens=False)
+    ]
 
 
 def encoder_of(path):
@@ -84,7 +87,9 @@ def test_files_round_trip_in_id_order(spark, byte_tokenizer, tmp_path):
     finally:
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     found = read_token_files(spark, folder).orderBy("start").collect()
-    expected = [(key, (*ids, 0)) for (key, _), ids in zip(rows, library_ids(byte_tokenizer, [text for _, text in rows]))]
+    expected = [
+        (key, (*ids, 0)) for (key, _), ids in zip(rows, library_ids(byte_tokenizer, [text for _, text in rows]))
+    ]
     assert_rows([(row.doc_id, tuple(np.frombuffer(row.ids, "<u4").tolist())) for row in found], expected)
     assert [row.doc_id for row in found] == [None, None, *sorted(key for key, _ in rows if key is not None)]
     assert [row.start for row in found] == [0, *accumulate(row.n_tokens for row in found[:-1])]

@@ -40,7 +40,13 @@ def test_round_trip(spark, tmp_path, min_bytes, revisits):
     folder = str(tmp_path / "with space")
     write_archives(pages(spark, PAGES), folder, min_revisit_bytes=min_bytes)
     expected = [
-        (key, "revisit" if key in revisits else "response", revisits.get(key), len((html or "").encode()), digest_of(html))
+        (
+            key,
+            "revisit" if key in revisits else "response",
+            revisits.get(key),
+            len((html or "").encode()),
+            digest_of(html),
+        )
         + (None if key in revisits else (html or "").encode(),)
         for key, _, html in PAGES
     ]
@@ -51,7 +57,9 @@ def test_round_trip(spark, tmp_path, min_bytes, revisits):
 
 
 def test_the_dictionary_leads_the_file_and_each_record_is_a_frame(spark, tmp_path):
-    rows = [(n, f"http://example.com/{n}", f"<html><body><p>{prose(n % 150, 20)}</p></body></html>") for n in range(200)]
+    rows = [
+        (n, f"http://example.com/{n}", f"<html><body><p>{prose(n % 150, 20)}</p></body></html>") for n in range(200)
+    ]
     index = {row.page_id: row for row in write_archives(pages(spark, rows), str(tmp_path)).collect()}
 
     def record(page_id):
