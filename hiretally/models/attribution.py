@@ -4,38 +4,36 @@ Paths are modelled as a Markov chain over publishers. A publisher's removal effe
 applications that would be lost if every path through it ended there.
 """
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hiretally.functions.clock import DAY, slot
-from hiretally.functions.measures import is_type
+from hiretally.functions.measures import is_type, total
+from hiretally.models.chains import BLOCK_STATES, expected_visits
 from hiretally.operators.events import funnel_events
-from hiretally.schemas import CLICK, CONVERSION, DOUBLE, LONG, struct
+from hiretally.operators.hot_keys import lookup, number_rows
+from hiretally.schemas import CLICK, CONVERSION
 from hiretally.sources.scratch import materialize
-from hiretally.sources.tables import local_rows
 
-# The chain is solved as one dense matrix, which at this size takes 200 MB and a few seconds.
-MAX_PUBLISHERS = 5_000
 NEGLIGIBLE_EFFECT = 1e-9
 
-ATTRIBUTION = struct(publisher_id=LONG, paths=LONG, removal_effect=DOUBLE, credited_conversions=DOUBLE)
+# The chain's first two states; the publishers follow.
+_START, _APPLIED = 0, 1
 
 
 def path_steps(log: DataFrame) -> DataFrame:
-    """How often paths go from a ``source`` publisher to a ``target`` publisher.
+    """How often each visitor's path goes from a ``source`` publisher to a ``target`` publisher on a day.
 
     A path is a visitor's clicks up to their first application. A null source is its start and a
-    null target the application; the other paths are lost. ``paths`` counts those that meet the
-    target here for the first time.
+    null target the application; the other paths are lost.
 
-    Each visitor's days are ordered in parallel, and only their counts of steps are then chained.
-    Copies of a click are steps from a publisher to itself, which change no outcome.
+    Each visitor's days are ordered in parallel. Only one row per day, with its last publisher and
+    whether it has an application, is carried along the visitor. Copies of a click are steps from a
+    publisher to itself, which change no outcome.
     """
     day = Window.partitionBy("visitor_id", "day")
     in_order = day.orderBy("event_second", F.asc_nulls_last("target"))
-    daily = (
+    daily = materialize(
         funnel_events(log.where("visitor_id IS NOT NULL"), CLICK, CONVERSION)
         .select("visitor_id", "event_second", F.when(is_type(CLICK), F.col("publisher_id")).alias("target"))
         .distinct()
@@ -46,59 +44,54 @@ def path_steps(log: DataFrame) -> DataFrame:
         .groupBy("visitor_id", "day", "source", "target")
         .agg(F.count("*").alias("steps"), F.max("ends_day").alias("ends_day"))
     )
-    visitor = Window.partitionBy("visitor_id")
-    earlier_days = visitor.orderBy("day").rangeBetween(Window.unboundedPreceding, -1)
-    left_off = F.last(F.expr("if(ends_day, target, NULL)"), ignorenulls=True).over(earlier_days)
+    by_day = Window.partitionBy("visitor_id").orderBy("day")
+    applied_before = F.bool_or(F.col("target").isNull()).over(by_day.rowsBetween(Window.unboundedPreceding, -1))
+    on_path = (
+        daily.where("ends_day")
+        .select("visitor_id", "day", F.lag("target").over(by_day).alias("left_off"), applied_before.alias("over"))
+        .where("over IS NOT TRUE")
+    )
     return (
-        daily.withColumns(
-            {
-                "applied_day": F.min(F.expr("if(target IS NULL, day, NULL)")).over(visitor),
-                "source": F.coalesce("source", left_off),
-            }
-        )
-        .where("(applied_day IS NULL OR day <= applied_day) AND (source IS NOT NULL OR target IS NOT NULL)")
-        .withColumn("meeting", F.row_number().over(Window.partitionBy("visitor_id", "target").orderBy("day")))
-        .groupBy("source", "target")
-        .agg(F.sum("steps").alias("steps"), F.expr("count_if(meeting = 1)").alias("paths"))
+        daily.join(on_path, ["visitor_id", "day"])
+        .selectExpr("visitor_id", "coalesce(source, left_off) AS source", "target", "steps")
+        .where("source IS NOT NULL OR target IS NOT NULL")
     )
 
 
-def _removal_effects(publishers: pd.Index, steps: pd.DataFrame) -> np.ndarray:
-    """All effects from one inversion: the chance of reaching a publisher, and of applying from there."""
-    size = len(publishers)
-    # Position -1 is the extra last row for the start, and the extra last column for the application.
-    counts = np.zeros((size + 1, size + 1))
-    sources, targets = publishers.get_indexer(steps["source"]), publishers.get_indexer(steps["target"])
-    counts[sources, targets] = steps["steps"]
-    # Every arrival at a publisher is followed by a step or by the loss of the path.
-    arrivals = counts[:, :size].sum(axis=0)
-    moves = counts[:size] / arrivals[:, None]
-    start = counts[size, :size] / counts[size].sum()
-
-    visits = np.linalg.inv(np.eye(size) - moves[:, :size])
-    applies = visits @ moves[:, size]
-    overall = start @ applies
-    if overall <= 0:
-        return np.zeros(size)
-    effects = (start @ visits) / np.diag(visits) * applies / overall
-    return np.where(effects < NEGLIGIBLE_EFFECT, 0.0, effects)
-
-
-def markov_attribution(log: DataFrame) -> DataFrame:
+def markov_attribution(log: DataFrame, block_states: int = BLOCK_STATES) -> DataFrame:
     """Each publisher's paths, removal effect and share of the applications.
 
-    Spark reduces the log to counts between publishers; only that matrix is solved with numpy.
+    The paths through a publisher that apply are its chance of being reached times that of applying
+    from there. Both follow from the chain's expected visits, so one solution gives all effects.
     """
-    steps = materialize(path_steps(log))
-    reached = steps.where("target IS NOT NULL").groupBy("target").agg(F.sum("paths")).orderBy("target")
-    paths = dict(reached.take(MAX_PUBLISHERS + 1))
-    if len(paths) > MAX_PUBLISHERS:
-        raise ValueError(f"paths cross more than {MAX_PUBLISHERS} publishers")
-    if not paths:
-        return local_rows(log.sparkSession, [], ATTRIBUTION)
+    visits = materialize(path_steps(log))
+    reached = materialize(
+        visits.where("target IS NOT NULL")
+        .groupBy(F.col("target").alias("publisher_id"))
+        .agg(F.count_distinct("visitor_id").alias("paths"), F.sum("steps").alias("arrivals"))
+    )
+    count = reached.count()
+    publishers = materialize(
+        number_rows(reached, "state", "publisher_id", count).withColumn("state", F.col("state") + 2)
+    )
+    steps = materialize(visits.groupBy("source", "target").agg(F.sum("steps").alias("steps")))
+    starts, applications = steps.agg(
+        total("if(source IS NULL, steps, 0)"), total("if(target IS NULL, steps, 0)")
+    ).first()
 
-    counts = steps.toArrow().to_pandas(types_mapper=lambda _: pd.Int64Dtype())
-    effects = _removal_effects(pd.Index(paths, dtype="Int64"), counts)
-    applications = int(counts["steps"][counts["target"].isna()].sum())
-    credits = applications * effects / (effects.sum() or 1)
-    return local_rows(log.sparkSession, zip(paths, paths.values(), effects, credits), ATTRIBUTION)
+    sources = publishers.selectExpr("publisher_id AS source", "state AS source_state", "arrivals")
+    targets = publishers.selectExpr("publisher_id AS target", "state AS target_state")
+    # Every arrival at a publisher is followed by a step or by the loss of the path.
+    moves = lookup(lookup(steps, sources, "source"), targets, "target").selectExpr(
+        f"bigint(coalesce(source_state, {_START})) AS source",
+        f"bigint(coalesce(target_state, {_APPLIED})) AS target",
+        f"steps / coalesce(arrivals, {starts}) AS chance",
+    )
+    solved = materialize(expected_visits(moves, count + 2, _START, _APPLIED, block_states))
+    (overall,) = solved.where(F.col("state") == _START).select("to_last").first()
+    effect = F.expr("from_first / stays * to_last") / overall if overall > 0 else F.lit(0.0)
+    effects = publishers.join(solved, "state").select(
+        "publisher_id", "paths", F.when(effect >= NEGLIGIBLE_EFFECT, effect).otherwise(0.0).alias("removal_effect")
+    )
+    (all_effects,) = effects.agg(F.sum("removal_effect")).first()
+    return effects.withColumn("credited_conversions", F.col("removal_effect") * (applications / (all_effects or 1)))

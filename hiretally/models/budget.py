@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hiretally.functions.clock import DAY
+from hiretally.functions.clock import utc_date
 from hiretally.functions.measures import count_of, summed, total
 from hiretally.operators.events import funnel_events
 from hiretally.operators.hot_keys import lookup
@@ -27,21 +27,23 @@ def _tempered(observed: Column, expected: Column) -> Column:
 def _history(log: DataFrame, facts: DataFrame, jobs: DataFrame) -> DataFrame:
     """Spend and qualified applications per campaign and publisher, in all and in the last week.
 
-    The warehouse supplies the dates before the log begins. An event counts for the campaign that the
-    job table gives its job, or else for the one that it reported. Negative and infinite amounts are
-    left out, and so are events dated over a day after their arrival, which would move the last week.
+    The warehouse supplies the dates before the log's first write; no event id, however old, can move
+    that. An event counts for the campaign that the job table gives its job, or else for the one that
+    it reported. One that is dated after its arrival counts on the day of its arrival. Negative and
+    infinite amounts count as 0.
     """
     key = ["job_id", "campaign_id", "publisher_id", "dates"]
     logged = materialize(
         funnel_events(log, CLICK, QUALIFIED)
-        .where(f"event_second <= unix_seconds(write_time) + {DAY}")
+        .withColumn("dates", F.least("dates", utc_date("unix_seconds(write_time)")))
         .groupBy(*key)
         .agg(
             total("if(cost > 0 AND cost < double('infinity'), cost, 0)").alias("spend"),
             count_of(QUALIFIED).alias("qualified"),
         )
     )
-    first, last = logged.agg(F.min("dates"), F.max("dates")).first()
+    (first,) = log.select(utc_date("unix_seconds(min(write_time))")).first()
+    (last,) = logged.agg(F.max("dates")).first()
     stored = facts.where(F.col("dates") < first).selectExpr(
         *key, "greatest(spend_hour, 0) AS spend", "greatest(qualified_application, 0) AS qualified"
     )

@@ -1,14 +1,14 @@
 """Each publisher's hourly clicks for the week ahead.
 
-The forecast is the publisher's share of recent clicks, times the usual clicks of that weekday,
-times the usual share of that hour. All publishers share the two rhythms, because a single one's
-hours are mostly noise.
+The forecast is the publisher's share of the clicks, times the usual clicks of that weekday, times
+the usual share of that hour. All publishers share the two rhythms, because a single one's hours are
+mostly noise. All history counts, with weights that decay, so the model follows a change slowly.
 """
 
 from datetime import datetime
 
 import numpy as np
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hiretally.functions.clock import HOUR, HOURS_PER_WEEK, slot
@@ -17,38 +17,45 @@ from hiretally.operators.events import funnel_events
 from hiretally.schemas import CLICK
 from hiretally.sources.scratch import materialize
 
-HISTORY_WEEKS = 4
+HALF_LIFE_WEEKS = 4.0
 
 
-def _weekly_profile(history: list[Row], weeks: int) -> np.ndarray:
-    """The share of the history's clicks to expect in each coming hour. Days without any are unknown."""
-    clicks = np.zeros(weeks * HOURS_PER_WEEK)
-    for offset, count in history:
-        clicks[offset] = count
-    if not clicks.any():
+def _weekly_profile(history: DataFrame) -> np.ndarray:
+    """For each coming hour, the clicks to expect per weighted click of the past. Days without any are unknown."""
+    days = history.groupBy(
+        F.floor(F.col("offset") / 24).alias("day"), "weight"
+    ).agg(F.sum("weighted").alias("weighted"))
+    by_weekday = days.groupBy(F.pmod("day", F.lit(7))).agg(F.try_divide(F.sum("weighted"), F.sum("weight")))
+    levels, hours = np.full(7, np.nan), np.zeros(24)
+    for weekday, level in by_weekday.collect():
+        levels[weekday] = level
+    for hour, weighted in history.groupBy(F.pmod("offset", F.lit(24))).agg(F.sum("weighted")).collect():
+        hours[hour] = weighted
+    if not hours.any():
         return np.zeros(HOURS_PER_WEEK)
-    shares = clicks.reshape(weeks, 7, 24) / clicks.sum()
-    days = np.ma.masked_equal(shares.sum(axis=2), 0)
-    return np.outer(days.mean(axis=0).filled(days.mean()), shares.sum(axis=(0, 1))).ravel()
+    return np.outer(np.nan_to_num(levels, nan=np.nanmean(levels)), hours / hours.sum()).ravel() / hours.sum()
 
 
-def click_forecast(log: DataFrame, cutoff: datetime, history_weeks: int = HISTORY_WEEKS) -> DataFrame:
-    """The 168 hours from ``cutoff``, a whole hour, on: the forecast beside the ``actual_clicks``."""
+def click_forecast(log: DataFrame, cutoff: datetime, half_life_weeks: float = HALF_LIFE_WEEKS) -> DataFrame:
+    """The 168 hours from ``cutoff``, a whole hour, on: the forecast beside the ``actual_clicks``.
+
+    A week counts half as much as the one ``half_life_weeks`` after it.
+    """
     start = int(cutoff.timestamp())
+    weight = F.expr(f"if(offset < 0, pow(2, floor(offset / {HOURS_PER_WEEK}) / {half_life_weeks}D), 0)")
     hourly = materialize(
         funnel_events(log, CLICK)
         .groupBy("publisher_id", slot(f"event_second - {start}", HOUR).alias("offset"))
         .agg(F.count("*").alias("clicks"))
+        .withColumns({"weight": weight, "weighted": weight * F.col("clicks")})
     )
-    recent = f"offset BETWEEN {-history_weeks * HOURS_PER_WEEK} AND -1"
-    history = hourly.where(recent).groupBy("offset").agg(F.sum("clicks")).collect()
-    profile = F.lit(_weekly_profile(history, history_weeks))
+    profile = F.lit(_weekly_profile(hourly.where("offset < 0")))
     actual = f"if(offset BETWEEN 0 AND {HOURS_PER_WEEK - 1}, (offset, clicks), NULL)"
     return (
         hourly.groupBy("publisher_id")
         .agg(
             F.min("offset").alias("first_offset"),
-            total(f"if({recent}, clicks, 0)").alias("recent_clicks"),
+            total("weighted").alias("weighted"),
             F.expr(f"map_from_entries(collect_list({actual}))").alias("actual"),
         )
         .where("first_offset < 0")
@@ -57,6 +64,6 @@ def click_forecast(log: DataFrame, cutoff: datetime, history_weeks: int = HISTOR
             "publisher_id",
             f"timestamp_seconds({start}L + offset * {HOUR}) AS hour_start",
             "coalesce(actual[offset], 0) AS actual_clicks",
-            "recent_clicks * share AS forecast",
+            "weighted * share AS forecast",
         )
     )

@@ -1,4 +1,10 @@
-"""Jobs to show a visitor next, from what the visitors of the same jobs clicked."""
+"""Jobs to show a visitor next, from what the visitors of the same jobs clicked.
+
+A job's score for a visitor is its strongest link to any job that they clicked, and every pair of jobs
+with a shared visitor is a link. If a job ranks below ``top + n`` among a clicked job's links, then of
+the stronger ones at most ``n`` are in a basket of ``n``, so that link cannot put it in the ``top``.
+Such links are left out, which keeps a hot job's fan-out bounded and changes no result.
+"""
 
 from datetime import datetime
 
@@ -7,50 +13,55 @@ from pyspark.sql import functions as F
 
 from hiretally.operators.audiences import CRAWLER_JOBS, audience_sizes, job_baskets, shared_audiences
 from hiretally.operators.events import candidate_events
-from hiretally.operators.hot_keys import lookup
+from hiretally.operators.hot_keys import broadcast_if_small
 from hiretally.schemas import CLICK
 from hiretally.sources.scratch import materialize
 
 RECOMMENDATIONS = 10
-# The model: how many related jobs it keeps for each, and how far it distrusts small audiences.
-NEIGHBOURS = 20
+# How far the model distrusts small audiences.
 PRIOR_VISITORS = 10
 
 
-def job_neighbours(baskets: DataFrame, sizes: DataFrame, neighbours: int = NEIGHBOURS) -> DataFrame:
-    """For each job, those that its visitors are likeliest to click too.
+def job_links(baskets: DataFrame, sizes: DataFrame, depth: int) -> DataFrame:
+    """Each job's ``depth`` strongest ``links``, strongest first.
 
-    The ``weight`` is that chance in millionths. Whole numbers add up alike in any order.
+    A link sorts by the chance that the job's visitors click the other too, then by the other's audience.
     """
-    likeliest = Window.partitionBy("job_id").orderBy(F.desc("shared_visitors"), "related_job_id")
+    chance = f"shared_visitors / (audience + {PRIOR_VISITORS})"
+    link = F.expr(f"struct(-{chance} AS weakness, -related_audience AS rarity, related_job_id)")
+    strongest = Window.partitionBy("job_id").orderBy("link")
     return (
-        shared_audiences(baskets, sizes, min_shared=2)
-        .withColumn("rank", F.row_number().over(likeliest))
-        .where(F.col("rank") <= neighbours)
-        .withColumn("weight", F.expr(f"1000000 * shared_visitors DIV (audience + {PRIOR_VISITORS})"))
-        .select("job_id", "related_job_id", "weight")
+        shared_audiences(baskets, sizes, min_shared=1)
+        .select("job_id", link.alias("link"))
+        .withColumn("rank", F.row_number().over(strongest))
+        .where(F.col("rank") <= depth)
+        .groupBy("job_id")
+        .agg(F.sort_array(F.collect_list("link")).alias("links"))
     )
 
 
 def job_recommendations(log: DataFrame, until: datetime, top: int = RECOMMENDATIONS) -> DataFrame:
     """The ``top`` unclicked jobs for each visitor other than crawlers, from the clicks before ``until``.
 
-    The neighbours of a visitor's jobs come first, by summed weight. The most popular jobs fill the
-    rest; there are enough of them to outlast the largest basket.
+    Linked jobs come first. The most popular jobs fill the rest; there are enough of them to outlast
+    the largest basket.
     """
     clicks = candidate_events(log, CLICK).where(F.col("event_second") < until.timestamp())
     baskets = materialize(job_baskets(clicks))
     sizes = materialize(audience_sizes(baskets))
-    popular = [job for job, _ in sizes.orderBy(F.desc("audience"), "job_id").take(CRAWLER_JOBS + top)]
+    depth = CRAWLER_JOBS + top
+    popular = [job for job, _ in sizes.orderBy(F.desc("audience"), "job_id").take(depth)]
 
-    # Partitioned by visitor now, the many times larger suggestions need no shuffle of their own.
-    clicked = baskets.repartition("visitor_id").select("visitor_id", F.explode("jobs").alias("job_id"))
+    links = materialize(job_links(baskets, sizes, depth))
     suggested = (
-        lookup(clicked, job_neighbours(baskets, sizes), "job_id", "inner")
-        .groupBy("visitor_id", "related_job_id")
-        .agg(F.sum("weight").alias("weight"))
+        baskets.select("visitor_id", F.size("jobs").alias("clicked"), F.explode("jobs").alias("job_id"))
+        .join(broadcast_if_small(links, links.count() * depth), "job_id")
         .groupBy("visitor_id")
-        .agg(F.expr("sort_array(collect_list(struct(-weight, related_job_id))).related_job_id").alias("suggested"))
+        .agg(
+            F.expr(
+                f"sort_array(flatten(collect_list(slice(links, 1, clicked + {top})))).related_job_id"
+            ).alias("suggested")
+        )
     )
     ranked = F.concat(F.expr("coalesce(suggested, array())"), F.lit(popular).cast("array<bigint>"))
     return (

@@ -14,6 +14,7 @@ from hiretally.sources.scratch import materialize
 SEGMENTS = 5
 MIN_CLICKS = 10
 JOBS_PER_TASK = 500_000
+MAX_ITERATIONS = 200
 
 _FEATURES = ("ln(clicks)", "conversion_rate", "median_bid")
 
@@ -35,8 +36,13 @@ def job_profiles(log: DataFrame, min_clicks: int = MIN_CLICKS) -> DataFrame:
     )
 
 
-def job_segments(log: DataFrame, seed: int, segments: int = SEGMENTS) -> DataFrame:
-    """Each profiled job with its k-means ``segment``, on features scaled to mean 0 and variance 1."""
+def job_segments(
+    log: DataFrame, seed: int, segments: int = SEGMENTS, max_iterations: int = MAX_ITERATIONS
+) -> DataFrame:
+    """Each profiled job with its k-means ``segment``, on features scaled to mean 0 and variance 1.
+
+    Raises RuntimeError rather than return centres that were still moving after ``max_iterations``.
+    """
     profiles = materialize(job_profiles(log))
     moments = (f"struct(avg({name}), stddev_pop({name}), min({name}) = max({name}))" for name in _FEATURES)
     count, *scales = profiles.selectExpr("count(*)", *moments).first()
@@ -49,5 +55,8 @@ def job_segments(log: DataFrame, seed: int, segments: int = SEGMENTS) -> DataFra
     points = profiles.withColumn("features", array_to_vector(F.array(*scaled)))
     # K-means draws its first centres by partition, so only a fixed layout makes runs repeat.
     laid_out = points.repartition(count // JOBS_PER_TASK + 1, "job_id").sortWithinPartitions("job_id")
-    model = KMeans(k=segments, seed=seed, maxIter=200, tol=0.003, predictionCol="segment").fit(materialize(laid_out))
+    means = KMeans(k=segments, seed=seed, maxIter=max_iterations + 1, tol=0.003, predictionCol="segment")
+    model = means.fit(materialize(laid_out))
+    if model.summary.numIter > max_iterations:
+        raise RuntimeError(f"k-means did not converge in {max_iterations} iterations")
     return model.transform(points).drop("features")

@@ -1,3 +1,4 @@
+import math
 import os
 
 import pytest
@@ -27,9 +28,20 @@ def spark():
     session.stop()
 
 
+def _sample(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01 and sf0.1", pytrace=False)
+    return f"{os.environ['TEST_DATA_DIR']}/{name}"
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return _sample("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_sample_dir():
+    return _sample("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -38,6 +50,14 @@ def odd_dir(tmp_path_factory):
     return tables.write_folder(tmp_path_factory.mktemp("odd"), **tables.odd_tables(seed=1))
 
 
+@pytest.fixture(scope="session")
+def finite_odd_dir(tmp_path_factory):
+    """The odd tables without the events whose bid is infinite."""
+    odd = tables.odd_tables(seed=1)
+    odd["tracking"] = [row for row in odd["tracking"] if not math.isinf(row["bid"] or 0)]
+    return tables.write_folder(tmp_path_factory.mktemp("finite"), **odd)
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     return tables.write_folder(tmp_path_factory.mktemp("empty"))

@@ -9,9 +9,11 @@ from datetime import timedelta
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from hiretally.functions.event_ids import id_second
-from hiretally.models import attribution, budget, fraud, rates, segments
+from hiretally.models import attribution, budget, forecast, fraud, rates, segments
+from hiretally.operators.events import funnel_events
 from hiretally.plans import modelling
 from hiretally.plans.modelling import CUTOFF
 from hiretally.schemas import JOB, STORED_FACTS
@@ -84,6 +86,20 @@ def test_markov_attribution_equals_removing_each_publisher(spark, data_dir):
     credit = sum(path[-1] == "applied" for path in paths) / sum(effects.values())
     expected = [(p, sum(p in path for path in paths), effect, effect * credit) for p, effect in effects.items()]
     assert_rows(modelling.markov_attribution(spark, data_dir), expected)
+    in_blocks = attribution.markov_attribution(DataFolder(spark, data_dir).tracking(), block_states=len(index) // 3 + 1)
+    assert_rows(in_blocks, expected)
+
+
+def test_markov_attribution_has_no_limit_on_publishers(spark):
+    """Every visitor starts at one hub and moves on to a publisher of their own, where each third applies."""
+    publishers, start = range(1, 5_101), at("2025-03-03 10:00:00")
+    log = [event(start, visitor_id=own, publisher_id=0) for own in publishers]
+    log += [event(start + timedelta(days=1), visitor_id=own, publisher_id=own) for own in publishers]
+    log += [event(start + timedelta(days=2), "conversion", visitor_id=own) for own in publishers if own % 3 == 0]
+    applied = len(publishers) // 3
+    expected = [(own, 1, (own % 3 == 0) / applied, (own % 3 == 0) / 2) for own in publishers]
+    found = attribution.markov_attribution(frame(spark, log))
+    assert_rows(found, [(0, len(publishers), 1.0, applied / 2), *expected])
 
 
 def test_without_applications_nobody_earns_credit(spark):
@@ -144,12 +160,34 @@ def test_the_forecast_covers_the_week_and_beats_a_flat_one(spark, data_dir):
     hours = [CUTOFF.replace(tzinfo=None) + timedelta(hours=n) for n in range(168)]
     rows = rows_of(modelling.click_forecast(spark, data_dir))
     assert_rows([row[:3] for row in rows], [(p, hour, actual[p, hour]) for p in earlier for hour in hours])
-    assert all(0 <= forecast < math.inf for *_, forecast in rows)
+    assert all(0 <= expected < math.inf for *_, expected in rows)
 
     if sum(count for _, _, count, _ in rows) >= 3000:
         history = (CUTOFF.date() - min(e.time for e in clicks).date()).days * 24
         flat_error = sum((count - earlier[p] / history) ** 2 for p, _, count, _ in rows)
-        assert sum((count - forecast) ** 2 for *_, count, forecast in rows) < 0.97 * flat_error
+        assert sum((count - expected) ** 2 for *_, count, expected in rows) < 0.97 * flat_error
+
+
+def test_the_forecast_of_a_busy_week_has_under_two_thirds_of_a_flat_ones_error(spark, large_sample_dir):
+    clicks = funnel_events(DataFolder(spark, large_sample_dir).tracking(), "click")
+    earlier = dict(clicks.where(f"event_second < {CUTOFF.timestamp()}").groupBy("publisher_id").count().collect())
+    history = (CUTOFF.date() - clicks.selectExpr("min(dates)").first()[0]).days * 24
+    rows = rows_of(modelling.click_forecast(spark, large_sample_dir))
+    assert sum(count for _, _, count, _ in rows) >= 30_000
+    flat_error = sum((count - earlier[p] / history) ** 2 for p, _, count, _ in rows)
+    assert sum((count - expected) ** 2 for *_, count, expected in rows) <= 0.65 * flat_error
+
+
+def test_old_clicks_still_count_but_less(spark):
+    weeks = {1: range(6, 12), 2: range(1, 7)}
+    log = [event(CUTOFF - timedelta(weeks=week), publisher_id=p) for p in weeks for week in weeks[p]]
+    totals = dict(forecast.click_forecast(frame(spark, log), CUTOFF).groupBy("publisher_id").sum("forecast").collect())
+    assert totals[1] == pytest.approx(totals[2] * 0.5 ** (5 / forecast.HALF_LIFE_WEEKS)) and totals[1] > 0
+
+
+def test_segments_that_have_not_settled_are_an_error(spark, sample_dir):
+    with pytest.raises(RuntimeError, match="did not converge"):
+        segments.job_segments(DataFolder(spark, sample_dir).tracking(), modelling.SEED, max_iterations=1)
 
 
 def test_segments_are_tight_and_repeatable(spark, data_dir):
@@ -199,6 +237,18 @@ def test_every_served_visitor_gets_ten_jobs_that_are_new_to_them(spark, data_dir
         assert len(set(jobs)) == 10 and set(jobs) <= eligible - served[visitor]
 
 
+def test_recommendations_equal_those_from_every_pair_of_jobs(spark, sample_dir):
+    recommended, served, _ = recommendations_and_clicks(spark, sample_dir)
+    audience, shared = Counter(job for jobs in served.values() for job in jobs), defaultdict(Counter)
+    for job, other in (pair for jobs in served.values() for pair in itertools.permutations(jobs, 2)):
+        shared[job][other] += 1
+    popular = sorted(audience, key=lambda job: (-audience[job], job))
+    for visitor, jobs in served.items():
+        links = sorted((-n / (audience[job] + 10), -audience[to], to) for job in jobs for to, n in shared[job].items())
+        ranked = dict.fromkeys([to for *_, to in links] + popular)
+        assert recommended[visitor] == [job for job in ranked if job not in jobs][:10]
+
+
 def test_recommendations_beat_the_most_popular_jobs(spark, sample_dir):
     recommended, served, after = recommendations_and_clicks(spark, sample_dir)
     audience = Counter(job for jobs in served.values() for job in jobs)
@@ -250,8 +300,22 @@ def test_a_proposal_keeps_each_budget_and_expects_no_less(spark, data_dir):
     assert (campaigns.expected_qualified_proposed >= campaigns.expected_qualified_now - 1e-9).all()
 
 
-def test_spend_moves_to_the_publisher_with_the_better_history(spark):
-    log = frame(spark, [event("2025-03-10 10:00:00", bid=50.0, publisher_id=publisher) for publisher in (1, 2)])
+def test_a_proposal_wins_more_at_the_yields_of_the_held_out_week(spark, large_sample_dir):
+    data = DataFolder(spark, large_sample_dir)
+    earlier = F.col("write_time") < CUTOFF
+    proposal = budget.budget_reallocation(data.tracking().where(earlier), data.facts(), data.jobs())
+    later = funnel_events(data.tracking().where(~earlier)).groupBy("publisher_id")
+    yields = later.agg(F.expr("try_divide(count_if(custom_track = 'qualified'), sum(cost)) AS achieved"))
+    # The root is the model's own allowance for diminishing returns; the yields are the week's.
+    kept, proposed = proposal.join(yields, "publisher_id").selectExpr(
+        "sum(achieved * current_spend)", "sum(achieved * sqrt(current_spend * proposed_spend))"
+    ).first()
+    assert proposed > 1.02 * kept
+
+
+@pytest.mark.parametrize("stray", [[], [event("1970-01-01 00:00:00", bid=0.0, write_time=at("2025-03-10 10:00:00"))]])
+def test_spend_moves_to_the_publisher_with_the_better_history(spark, stray):
+    log = frame(spark, [event("2025-03-10 10:00:00", bid=50.0, publisher_id=publisher) for publisher in (1, 2)] + stray)
     history = [
         fact("2025-02-03", publisher_id=1, spend_hour=500.0, qualified_application=90),
         fact("2025-02-03", publisher_id=2, spend_hour=500.0, qualified_application=30),
