@@ -22,6 +22,10 @@ class Folder:
         names = (entry.getPath().getName() for entry in self._files.listStatus(self._resolve(name)))
         return sorted(child for child in names if not child.startswith(("_", ".")))
 
+    def size(self, name: str) -> int:
+        """The bytes of all files in a subfolder."""
+        return self._files.getContentSummary(self._resolve(name)).getLength()
+
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._resolve(name))
         try:

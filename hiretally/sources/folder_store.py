@@ -7,12 +7,19 @@ Here every write goes to a new folder, and a small file then lists the folders t
     _commits/3.json
 
 Nothing is ever deleted, so DataFrames that were read earlier stay valid.
+
+Two rules keep a commit's cost near the size of what it changes. Whenever a partition has gathered
+eight folders of one generation, the commit merges them into one of the next, so the list grows only
+with the logarithm of the number of commits. And a large partition whose slices are replaced gets a
+folder for each slice.
 """
 
 import json
 import uuid
+from collections import defaultdict
 from collections.abc import Collection, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 from typing import Any
 from urllib.parse import unquote
 
@@ -21,26 +28,40 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hiretally.sources.files import Folder
 from hiretally.sources.scratch import new_folder
-from hiretally.sources.store import Change, ConcurrentCommit, Partitions, Store, Table
+from hiretally.sources.store import Change, ConcurrentCommit, Partitions, Store, Table, whole_partition
 from hiretally.sources.tables import conform
 
+MERGED_FOLDERS = 8
+# Below this size, writing a partition anew is cheaper than keeping a folder for each slice.
+SLICED_BYTES = 32 << 20
+
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 def _partition_of(folder: str) -> str | None:
-    value = unquote(folder.rpartition("=")[2])
-    return None if value == _NULL_PARTITION else value
+    """The partition or slice that a folder holds; empty in a table without partitions."""
+    name = "/".join(unquote(level.partition("=")[2]) for level in folder.split("/")[1:])
+    return None if name == _NULL_PARTITION else name
+
+
+def _is_slice(folder: str) -> bool:
+    return folder.count("/") == 2
 
 
 def _version_of(folder: str) -> int:
     return int(folder.removeprefix("write=v").partition("-")[0])
 
 
+def _generation_of(folder: str) -> int:
+    """How many merges a folder's rows have been through."""
+    return int(folder.partition("/")[0].partition("-g")[2] or 0)
+
+
 class FolderStore(Store):
     """The store under ``path``, as of its latest commit."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
+    def __init__(self, spark: SparkSession, path: str, sliced_bytes: int = SLICED_BYTES):
+        self.spark, self._sliced_bytes = spark, sliced_bytes
         self.root = Folder(spark, path)
         self.version, self.notes, self._folders = 0, {}, {}
         self.refresh()
@@ -88,51 +109,96 @@ class FolderStore(Store):
         return [f"{self.root.path}/{table.name}/{folder}" for folder in unused]
 
     def _partition_folders(self, table: Table, write: str) -> list[str]:
-        return [f"{write}/{child}" for child in self.root.children(f"{table.name}/{write}")]
+        folders = [f"{write}/{child}" for child in self.root.children(f"{table.name}/{write}")]
+        if "-sliced" not in write:
+            return folders
+        return [f"{folder}/{child}" for folder in folders for child in self.root.children(f"{table.name}/{folder}")]
 
     def partitions(self, table: Table) -> list[str | None]:
-        return list({_partition_of(folder) for folder in self.folders(table)})
+        return self.changed_since(table, 0)
+
+    def changed_since(self, table: Table, version: int) -> list[str | None]:
+        return list({whole_partition(_partition_of(f)) for f in self.folders(table) if _version_of(f) > version})
+
+    def _folders_in(self, table: Table, partitions: Partitions) -> list[str]:
+        """The folders that hold rows of these partitions and slices, and perhaps others."""
+        named, wholes = set(partitions), set(map(whole_partition, partitions))
+        found = ((folder, _partition_of(folder)) for folder in self.folders(table))
+        return [folder for folder, name in found if name in wholes or name in named or whole_partition(name) in named]
 
     def read(self, table: Table, partitions: Partitions | None = None) -> DataFrame:
-        folders = self.folders(table)
-        if partitions is not None:
-            folders = [folder for folder in folders if _partition_of(folder) in partitions]
-        return self.read_folders(table, folders)
+        if partitions is None:
+            return self.read_folders(table, self.folders(table))
+        return self.read_folders(table, self._folders_in(table, partitions)).where(table.in_partitions(partitions))
 
     def read_folders(self, table: Table, folders: Collection[str]) -> DataFrame:
         """The rows in some of a table's ``folders``, such as those that one commit added."""
-        if not folders:
-            return self.empty(table)
-        base = f"{self.root.path}/{table.name}"
-        reader = self.spark.read.schema(table.schema).option("basePath", base)
-        return reader.parquet(*(f"{base}/{name}" for name in folders)).select(*table.schema.names)
-
-    def _write(self, change: Change) -> list[str]:
-        """Write a change's rows where no reader looks yet, and return the new folders."""
-        table, rows = change.table, conform(change.rows, change.table.schema)
-        folder = f"write=v{self.version + 1}-{uuid.uuid4().hex}"
+        base, by_depth = f"{self.root.path}/{table.name}", defaultdict(list)
+        for folder in folders:
+            by_depth[_is_slice(folder)].append(f"{base}/{folder}")
+        parts = [
+            self.spark.read.schema(table.schema).option("basePath", base).parquet(*paths).select(*table.schema.names)
+            for paths in by_depth.values()
+        ]
+        return reduce(DataFrame.union, parts) if parts else self.empty(table)
+
+    def _write(self, table: Table, rows: DataFrame, sliced: bool = False, generation: int = 0) -> list[str]:
+        """Write rows where no reader looks yet, and return the new folders."""
+        folder = f"write=v{self.version + 1}-{uuid.uuid4().hex}{'-sliced' * sliced}-g{generation}"
         path = f"{self.root.path}/{table.name}/{folder}"
         if table.partition_by is None:
-            rows.write.parquet(path)
+            (rows.hint("rebalance") if generation else rows).write.parquet(path)
             return [folder]
-        if table.regroup:
+        levels = [table.partition_by, table.slice_by] if sliced else [table.partition_by]
+        if table.regroup or generation:
             # Unlike a repartition, a rebalance spreads a very large partition over many tasks.
-            rows = rows.hint("rebalance", table.partition_by)
-        rows.write.partitionBy(table.partition_by).parquet(path)
+            rows = rows.hint("rebalance", *levels)
+        if table.slice_by:
+            rows = rows.sortWithinPartitions(table.partition_by, table.slice_by)
+        rows.write.partitionBy(*levels).parquet(path)
         return self._partition_folders(table, folder)
 
-    def _kept(self, change: Change) -> list[str]:
-        if change.replaces is None:
-            return []
-        return [f for f in self.folders(change.table) if _partition_of(f) not in change.replaces]
+    def _worth_slicing(self, table: Table, folders: Collection[str]) -> bool:
+        sizes: dict[str | None, int] = defaultdict(int)
+        for folder in folders:
+            if _is_slice(folder):
+                return True
+            sizes[_partition_of(folder)] += self.root.size(f"{table.name}/{folder}")
+        return max(sizes.values(), default=0) >= self._sliced_bytes
+
+    def _changed_folders(self, change: Change) -> list[str]:
+        """Write a change, and return all the folders that its table has with it."""
+        table, rows, sliced = change.table, conform(change.rows, change.table.schema), False
+        gone = set(self.folders(table) if change.replaces is None else self._folders_in(table, change.replaces))
+        named = table.by_partition(change.replaces or ())
+        if any(named.values()):
+            sliced = self._worth_slicing(table, self._folders_in(table, named))
+            # A folder with a whole partition also holds slices that stay, and these are written again.
+            mixed = [folder for folder in gone if not _is_slice(folder) and named[_partition_of(folder)]]
+            rows = rows.union(self.read_folders(table, mixed).where(~table.in_partitions(change.replaces)))
+        written = self._write(table, rows, sliced)
+        if change.check:
+            change.check(self.read_folders(table, written))
+        return self._merged(table, [folder for folder in self.folders(table) if folder not in gone] + written)
+
+    def _merged(self, table: Table, folders: list[str]) -> list[str]:
+        """Merge the folders of one generation in each partition that has gathered enough of them."""
+        groups = defaultdict(list)
+        for folder in folders:
+            groups[_generation_of(folder), _is_slice(folder), _partition_of(folder)].append(folder)
+        crowded = [key for key, group in groups.items() if len(group) >= MERGED_FOLDERS]
+        if not crowded:
+            return folders
+        generation, sliced = min(key[:2] for key in crowded)
+        old = {folder for key in crowded if key[:2] == (generation, sliced) for folder in groups[key]}
+        merged = self._write(table, self.read_folders(table, old), sliced, generation + 1)
+        return self._merged(table, [folder for folder in folders if folder not in old] + merged)
 
     def _apply(self, changes: Collection[Change], notes: Mapping[str, Any]) -> None:
         with ThreadPoolExecutor() as pool:
             in_job_group = inheritable_thread_target(self.spark)
-            writes = [pool.submit(in_job_group(self._write), change) for change in changes]
-        folders = dict(self._folders)
-        for change, write in zip(changes, writes):
-            folders[change.table.name] = self._kept(change) + write.result()
+            writes = {change.table.name: pool.submit(in_job_group(self._changed_folders), change) for change in changes}
+        folders = self._folders | {name: write.result() for name, write in writes.items()}
 
         draft = f"_commits/_draft-{uuid.uuid4().hex}"
         self.root.write_text(draft, json.dumps({"notes": notes, "folders": folders}))

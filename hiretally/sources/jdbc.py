@@ -8,7 +8,7 @@ import json
 import math
 import re
 import uuid
-from collections.abc import Collection, Iterator, Mapping
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager
 from typing import Any
 
@@ -16,9 +16,9 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DataType, IntegralType, StructType
 
-from hiretally.schemas import DATE, JOB
+from hiretally.schemas import DATE, JOB, TIMESTAMP
 from hiretally.sources.scratch import is_single_machine
-from hiretally.sources.store import Change, ConcurrentCommit, Partitions, Store, Table
+from hiretally.sources.store import Change, ConcurrentCommit, Partitions, Result, Store, Table
 from hiretally.sources.tables import conform
 
 # A table is spread over the cluster's cores, but within these sizes per task.
@@ -27,6 +27,8 @@ MAX_ROWS_PER_TASK = 250_000
 # How many tasks insert at once, unless the numPartitions option says otherwise.
 WRITE_CONNECTIONS = 16
 STAGING_ATTEMPTS = 3
+# The bounds of a task's range come from about this many of its rows.
+SAMPLES_PER_TASK = 32
 SETTINGS_PREFIX = "spark.hiretally.jdbc."
 
 # Options that steer Spark, and so are not properties of a connection.
@@ -59,14 +61,24 @@ class Connection:
         with self._prepared(sql, values) as statement:
             statement.executeUpdate()
 
-    def first_row(self, sql: str) -> list[str | None] | None:
+    def rows(self, sql: str) -> list[list[str | None]]:
         with self._prepared(sql, ()) as statement:
-            answer = statement.executeQuery()
+            answer, rows = statement.executeQuery(), []
             width = answer.getMetaData().getColumnCount()
-            return [answer.getString(i + 1) for i in range(width)] if answer.next() else None
+            while answer.next():
+                rows.append([answer.getString(i + 1) for i in range(width)])
+            return rows
+
+    def first_row(self, sql: str) -> list[str | None] | None:
+        return next(iter(self.rows(sql)), None)
+
+    def count(self, table: str, where: str = "1 = 1") -> int:
+        return int(self.first_row(f"SELECT COUNT(*) FROM {table} WHERE {where}")[0])
 
-    def count(self, table: str) -> int:
-        return int(self.first_row(f"SELECT COUNT(*) FROM {table}")[0])
+    def has_rows(self, table: str) -> bool:
+        with self._prepared(f"SELECT 1 FROM {table}", ()) as statement:
+            statement.setMaxRows(1)
+            return statement.executeQuery().next()
 
     def has_table(self, table: str) -> bool:
         """Asks the catalogue, because a failed query could also mean a lost connection."""
@@ -159,48 +171,133 @@ class Database:
         """The small answer to a query that the database runs itself."""
         return self.spark.read.format("jdbc").options(**self.options, query=sql).load()
 
-    def read(self, table: str, schema: StructType, rows_per_task: int | None = None) -> DataFrame:
-        """The declared columns of a table, read by many tasks in ranges of its whole-number columns."""
+    @property
+    def _product(self) -> str:
+        return self.options["url"].split(":")[1]
+
+    def table_definition(self, connection: Connection, table: str, schema: StructType) -> str:
+        """The statement that creates a table with Spark's types, and timestamps with microseconds."""
+        java = self.spark._jvm.org.apache.spark.sql
+        dialect = java.jdbc.JdbcDialects.get(self.options["url"])
+
+        def stored_as(kind: DataType) -> str:
+            if kind == TIMESTAMP and self._product in ("mysql", "mariadb"):
+                # Their plain TIMESTAMP has no fractions and ends in 2038.
+                return "DATETIME(6)"
+            declared = java.types.DataType.fromJson(kind.json())
+            return java.execution.datasources.jdbc.JdbcUtils.getJdbcType(declared, dialect).databaseTypeDefinition()
+
+        columns = ", ".join(f"{connection.quoted(column.name)} {stored_as(column.dataType)}" for column in schema)
+        return f"CREATE TABLE {table} ({columns})"
+
+    def copy_definition(self, connection: Connection, table: str, model: str, schema: StructType) -> str:
+        """The statement that creates an empty table whose columns have the types that ``model`` gives them."""
+        without_rows = "WITH NO DATA" if self._product in ("derby", "db2") else "WHERE 1 = 0"
+        return f"CREATE TABLE {table} AS SELECT {connection.quoted(*schema.names)} FROM {model} {without_rows}"
+
+    def _declared(self, connection: Connection, table: str, schema: StructType) -> str:
+        """The declared columns as a subquery in which ``ts`` can be compared.
+
+        Derby cannot compare the long text type that Spark gives its string columns.
+        """
+        columns = {name: connection.quoted(name) for name in schema.names}
+        if self._product == "derby" and "ts" in columns:
+            columns["ts"] = f"CAST({columns['ts']} AS VARCHAR(32672)) AS {columns['ts']}"
+        return f"(SELECT {', '.join(columns.values())} FROM {table}) declared"
+
+    def read(self, table: str, schema: StructType, rows_per_task: int | None = None, where: str = "1 = 1") -> DataFrame:
+        """The declared columns of a table, read by many tasks in ranges of its whole-number columns.
+
+        ``where`` is SQL for the database. It applies before the split, which takes two queries.
+        """
         with self.connect() as connection:
-            declared = f"(SELECT {connection.quoted(*schema.names)} FROM {table}) declared"
+            declared = self._declared(connection, table, schema)
             numbers = [connection.quoted(c.name) for c in schema if isinstance(c.dataType, IntegralType)]
-            limit = rows_per_task or self._rows_per_task(connection.count(table))
-            parts = _split(connection, table, numbers, limit)
+            rows = connection.count(declared, where)
+            limit = rows_per_task or self._rows_per_task(rows)
+            bounds = _bounds(
+                connection, f"{declared} WHERE {where}", numbers, limit
+            ) if numbers and rows > limit else []
+        starts = ["1 = 1", *(_from(numbers, bound) for bound in bounds)]
+        ends = [*(_before(numbers, bound) for bound in bounds), "1 = 1"]
+        parts = [f"({where}) AND {start} AND {end}" for start, end in zip(starts, ends)]
         properties = {key: value for key, value in self.options.items() if key != "url"}
         rows = self.spark.read.jdbc(self.options["url"], declared, predicates=parts, properties=properties)
         return conform(rows, schema)
 
+    def read_since(self, table: str, schema: StructType, mark: str) -> DataFrame:
+        """The rows of a log whose ``ts`` is at or above a mark. No other row leaves the database."""
+        with self.connect() as connection:
+            ts = connection.quoted("ts")
+        # Some databases pad the shorter text with spaces, which would lose a mark followed by a line break.
+        return self.read(table, schema, where=f"{ts} >= {_text(mark)} OR {ts} LIKE {_text(mark + '%')}")
+
 
-def _split(connection: Connection, table: str, columns: list[str], limit: int, part: str = "1 = 1") -> list[str]:
-    """Conditions that match each row of a ``part`` exactly once, and at most ``limit`` rows each.
+Bound = tuple[int | None, ...]
+
+
+def _bounds(connection: Connection, source: str, columns: Sequence[str], limit: int) -> list[Bound]:
+    """Values of the columns that cut the rows, in their order with nulls first, into ranges of about ``limit``.
 
     Equal-width ranges would put nearly all rows in one task as soon as one id lies far from the
-    rest. So a range is halved for as long as it holds too many rows, and one hot value is split by
-    the next column. Only rows that agree in all the columns stay together beyond the limit.
+    rest. These bounds come from every n-th row, and a hot value is split by the next column. Only
+    rows that agree in all the columns stay together beyond the limit.
     """
+    stride, listed = max(limit // SAMPLES_PER_TASK, 1), ", ".join(columns)
+    numbered = f"(SELECT ROW_NUMBER() OVER () AS row_place, {listed} FROM {source}) numbered"
+    rows = connection.rows(f"SELECT {listed} FROM {numbered} WHERE MOD(row_place, {stride}) = 0")
+    sample = [tuple(value and int(value) for value in row) for row in rows]
+    sample.sort(key=lambda bound: [(value is not None, value) for value in bound])
+    return list(dict.fromkeys(sample[limit // stride :: limit // stride]))
+
+
+def _from(columns: Sequence[str], bound: Bound) -> str:
+    """SQL for the rows at or after a bound."""
     if not columns:
-        return [part]
-    column = columns[0]
-    low, high, rows = connection.first_row(f"SELECT MIN({column}), MAX({column}), COUNT(*) FROM {table} WHERE {part}")
-    if int(rows) <= limit:
-        return [part]
-    if low == high:
-        return _split(connection, table, columns[1:], limit, part)
-    middle = (int(low) + int(high)) // 2
-    halves = (f"{part} AND ({column} <= {middle} OR {column} IS NULL)", f"{part} AND {column} > {middle}")
-    return [condition for half in halves for condition in _split(connection, table, columns, limit, half)]
-
-
-def _equals(partition: str | None, kind: DataType) -> tuple[str, ...]:
-    """The SQL test for a partition's value, followed by its parameters."""
+        return "1 = 1"
+    column, value, rest = columns[0], bound[0], _from(columns[1:], bound[1:])
+    if value is None:
+        return f"({column} IS NOT NULL OR {rest})"
+    return f"{column} >= {value} AND ({column} > {value} OR {rest})"
+
+
+def _before(columns: Sequence[str], bound: Bound) -> str:
+    """SQL for all the other rows."""
+    if not columns:
+        return "1 = 0"
+    column, value, rest = columns[0], bound[0], _before(columns[1:], bound[1:])
+    if value is None:
+        return f"{column} IS NULL AND {rest}"
+    return f"({column} IS NULL OR {column} <= {value} AND ({column} < {value} OR {rest}))"
+
+
+def _text(value: str) -> str:
+    return "'" + value.replace("'", "''") + "'"
+
+
+def _equals(partition: str | None, kind: DataType) -> str:
+    """The SQL test for a partition's value."""
     if partition is None:
-        return ("IS NULL",)
+        return "IS NULL"
     if isinstance(kind, IntegralType):
-        return (f"= {int(partition)}",)
+        return f"= {int(partition)}"
     if kind == DATE:
-        return "= CAST(? AS DATE)", partition
+        return f"= CAST({_text(partition)} AS DATE)"
     # Some databases cannot compare their long text type with "=".
-    return "LIKE ? ESCAPE '!'", re.sub("([!%_])", r"!\1", partition)
+    pattern = re.sub("([!%_])", r"!\1", partition)
+    return f"LIKE {_text(pattern)} ESCAPE '!'"
+
+
+def _in_partitions(connection: Connection, table: Table, partitions: Partitions) -> list[str]:
+    """One SQL condition for each partition that is named in whole or in slices."""
+    conditions = []
+    for value, slices in table.by_partition(partitions).items():
+        kind = table.schema[table.partition_by].dataType
+        condition = f"{connection.quoted(table.partition_by)} {_equals(value, kind)}"
+        if slices:
+            condition += f" AND {connection.quoted(table.slice_by)} IN ({', '.join(map(str, slices))})"
+        conditions.append(condition)
+    return conditions
 
 
 def read_jobs(database: Database, table: str = "job", rows_per_task: int | None = None) -> DataFrame:
@@ -250,8 +347,23 @@ class JdbcStore(Store):
     def read(self, table: Table, partitions: Partitions | None = None) -> DataFrame:
         if not self._exists(table):
             return self.empty(table)
-        rows = self._database.read(self.table_name(table), table.schema)
-        return rows if partitions is None else rows.where(table.in_partitions(partitions))
+        if partitions is None:
+            return self._database.read(self.table_name(table), table.schema)
+        with self._database.connect() as connection:
+            where = " OR ".join(_in_partitions(connection, table, partitions)) or "1 = 0"
+        return self._database.read(self.table_name(table), table.schema, where=where)
+
+    def at_one_commit(self, read: Callable[[], Result]) -> Result:
+        """Tasks read the tables as they are just then, so a reading that a commit overlapped is repeated."""
+        while True:
+            result, version = super().at_one_commit(read), self.version
+            self.refresh()
+            if self.version == version:
+                return result
+
+    def is_empty(self, table: Table) -> bool:
+        with self._database.connect() as connection:
+            return not (connection.has_table(self.table_name(table)) and connection.has_rows(self.table_name(table)))
 
     def greatest(self, table: Table, column: str) -> DataFrame:
         if not self._exists(table):
@@ -264,18 +376,24 @@ class JdbcStore(Store):
         """Write a change's rows to a new table that holds each of them exactly once.
 
         A task whose executor is lost just after its insert runs again and inserts twice. The row
-        count shows that, and the rows are then staged afresh.
+        count shows that, and the rows are then staged afresh. The new table has the target's own
+        column types, so it cuts nothing that the target could hold.
         """
-        rows = conform(change.rows, change.table.schema).persist()
+        target, schema = self.table_name(change.table), change.table.schema
+        if not connection.has_table(target):
+            connection.execute(self._database.table_definition(connection, target, schema))
+        rows = conform(change.rows, schema).persist()
         cleanup.callback(rows.unpersist)
         expected = rows.count()
         tasks = self._database.writing_tasks(expected)
         for _ in range(STAGING_ATTEMPTS):
             staging = f"{self._prefix}staged_{uuid.uuid4().hex[:16]}"
-            self._database.append(rows.limit(0), staging)
+            connection.execute(self._database.copy_definition(connection, staging, target, schema))
             cleanup.callback(connection.execute, f"DROP TABLE {staging}")
             self._database.append(rows.repartition(tasks), staging)
             if connection.count(staging) == expected:
+                if change.check:
+                    change.check(self._database.read(staging, schema))
                 return staging
         raise RuntimeError(f"could not stage exactly {expected} rows for {change.table.name}")
 
@@ -284,9 +402,8 @@ class JdbcStore(Store):
         delete = f"DELETE FROM {self.table_name(table)}"
         if change.replaces is None:
             connection.execute(delete)
-        for partition in change.replaces or ():
-            condition, *values = _equals(partition, table.schema[table.partition_by].dataType)
-            connection.execute(f"{delete} WHERE {connection.quoted(table.partition_by)} {condition}", *values)
+        for condition in _in_partitions(connection, table, change.replaces or ()):
+            connection.execute(f"{delete} WHERE {condition}")
 
     def _record(self, connection: Connection, notes: Mapping[str, Any]) -> None:
         number = self.version + 1
@@ -300,9 +417,6 @@ class JdbcStore(Store):
     def _apply(self, changes: Collection[Change], notes: Mapping[str, Any]) -> None:
         with self._database.connect() as connection, ExitStack() as cleanup:
             staged = [self._stage(connection, change, cleanup) for change in changes]
-            for change in changes:
-                if not connection.has_table(self.table_name(change.table)):
-                    self._database.append(self.empty(change.table), self.table_name(change.table))
             with connection.transaction():
                 self._record(connection, notes)
                 for change, staging in zip(changes, staged):

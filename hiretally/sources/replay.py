@@ -1,6 +1,7 @@
 """Feeding a stored table to a streaming job, to catch up on history or to rehearse a change."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,29 +31,35 @@ def _start(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
         spark.conf.unset(_PARTITIONS)
 
 
-def replay(
-    rows: DataFrame,
-    arrival: str,
-    make_writer: Callable[..., DataStreamWriter],
-    deliveries: int = DELIVERIES,
-) -> None:
-    """Stream all of ``rows``, unchanged, through ``make_writer(stream, checkpoint=...)``.
-
-    The rows are cut by the ``arrival`` column into deliveries of about equal size. Each delivery
-    appears in a landing folder in one step, and becomes one batch of the stream.
-    """
-    spark = rows.sparkSession
-    work = Folder(spark, new_folder(spark, "replay"))
+def _wait_in_deliveries(rows: DataFrame, arrival: str, path: str, deliveries: int) -> None:
     position = F.col(arrival).cast("double")
     shares = [number / deliveries for number in range(1, deliveries)]
     cuts = rows.select(position.alias("position")).approxQuantile("position", shares, 0.01)
     delivery = sum(((position > cut).cast("int") for cut in cuts), F.lit(0))
-    rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(f"{work.path}/waiting")
-
-    work.make_folder("landing")
-    stream = parquet(f"{work.path}/landing", recursiveFileLookup="true").stream(spark, rows.schema)
-    writer = make_writer(stream, checkpoint=f"{work.path}/checkpoint").trigger(availableNow=True)
-    for number in range(deliveries):
-        if work.exists(f"waiting/delivery={number}"):
-            work.rename(f"waiting/delivery={number}", f"landing/{number}")
+    rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(path)
+
+
+def replay_together(
+    tables: Mapping[str, DataFrame], make_writer: Callable[..., DataStreamWriter], deliveries: int = DELIVERIES
+) -> None:
+    """Stream all rows of ``tables``, unchanged, through ``make_writer(*streams, checkpoint=...)``.
+
+    Each table is named by its column of arrival, and cut by that into deliveries of about equal size.
+    The tables take turns. A delivery appears in a landing folder in one step, and becomes one batch.
+    """
+    spark = next(iter(tables.values())).sparkSession
+    work, streams = Folder(spark, new_folder(spark, "replay")), []
+    for arrival, rows in tables.items():
+        _wait_in_deliveries(rows, arrival, f"{work.path}/{arrival}/waiting", deliveries)
+        work.make_folder(f"{arrival}/landing")
+        streams.append(parquet(f"{work.path}/{arrival}/landing", recursiveFileLookup="true").stream(spark, rows.schema))
+    writer = make_writer(*streams, checkpoint=f"{work.path}/checkpoint").trigger(availableNow=True)
+    for number, arrival in product(range(deliveries), tables):
+        if work.exists(f"{arrival}/waiting/delivery={number}"):
+            work.rename(f"{arrival}/waiting/delivery={number}", f"{arrival}/landing/{number}")
             _start(spark, writer).awaitTermination()
+
+
+def replay(rows: DataFrame, arrival: str, make_writer: Callable[..., DataStreamWriter]) -> None:
+    """``replay_together`` for a job with one stream."""
+    replay_together({arrival: rows}, make_writer)

@@ -32,3 +32,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now into the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def snapshot(rows: DataFrame) -> DataFrame:
+    """``rows`` as they are now, for a job that scans them more than once while their table grows.
+
+    A table of files is fixed when it is listed. Any other source is read once and kept.
+    """
+    return rows if rows.inputFiles() else materialize(rows)

@@ -6,16 +6,23 @@ lose events or count them twice. A job therefore describes its changes, and hand
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Collection, Mapping
-from dataclasses import dataclass
-from typing import Any
+from collections.abc import Callable, Collection, Mapping
+from dataclasses import dataclass, replace
+from typing import Any, TypeVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 # Partitions are named by their value as text, such as "2025-03-10"; None is the null partition.
+# A slice of one adds the value of the table's second column, such as "2025-03-10/7" for an hour.
 Partitions = Collection[str | None]
+Result = TypeVar("Result")
+
+
+def whole_partition(name: str | None) -> str | None:
+    """The partition that a name stands for, or of which it is a slice."""
+    return name and name.partition("/")[0]
 
 
 class ConcurrentCommit(RuntimeError):
@@ -28,12 +35,16 @@ class Table:
 
     With ``regroup``, rows are shuffled by partition before they are written, so that each gets a
     few large files. That is not worth it for a column with only two or three values.
+
+    ``slice_by`` names a whole-number column without nulls, such as the hour. Slices of a partition
+    can be read and replaced on their own, so a small batch need not touch whole days.
     """
 
     name: str
     schema: StructType
     partition_by: str | None = None
     regroup: bool = True
+    slice_by: str | None = None
 
     def append(self, rows: DataFrame) -> "Change":
         return Change(self, rows, replaces=())
@@ -50,10 +61,35 @@ class Table:
         values = rows.select(self.partition_by).distinct()
         return [value for (value,) in values.select(F.col(self.partition_by).cast("string")).collect()]
 
+    def slices_of(self, rows: DataFrame) -> list[str]:
+        """The slices in which ``rows`` lie."""
+        values = rows.select(self.partition_by, self.slice_by).distinct()
+        return [name for (name,) in values.select(F.concat_ws("/", *values.columns)).collect()]
+
+    def by_partition(self, partitions: Partitions) -> dict[str | None, list[int] | None]:
+        """For each partition that is named, its named slices, or None for the whole of it."""
+        named: dict[str | None, list[int] | None] = {}
+        for name in partitions:
+            whole = whole_partition(name)
+            if whole == name:
+                named[whole] = None
+            elif (slices := named.setdefault(whole, [])) is not None:
+                slices.append(int(name.partition("/")[2]))
+        return named
+
     def in_partitions(self, partitions: Partitions) -> Column:
-        column = F.col(self.partition_by)
-        listed = column.isin([value for value in partitions if value is not None])
-        return listed | column.isNull() if None in partitions else listed
+        """True for the rows of these partitions and slices."""
+        column, named = F.col(self.partition_by), self.by_partition(partitions)
+        listed = column.isin([value for value in named if value is not None])
+        listed = listed | column.isNull() if None in named else listed
+        if not any(named.values()):
+            return listed
+        slices = [name for name in partitions if name != whole_partition(name)]
+        exact = F.concat_ws("/", self.partition_by, self.slice_by).isin(slices)
+        if None in named.values():
+            return listed & (exact | self.in_partitions([value for value in named if named[value] is None]))
+        # The plain list of values is what a Parquet reader can skip row groups by.
+        return listed & F.col(self.slice_by).isin(sorted(set().union(*named.values()))) & exact
 
 
 @dataclass(frozen=True)
@@ -63,6 +99,11 @@ class Change:
     table: Table
     rows: DataFrame
     replaces: tuple[str | None, ...] | None
+    check: Callable[[DataFrame], None] | None = None
+
+    def checked(self, check: Callable[[DataFrame], None]) -> "Change":
+        """The same change, with ``check`` run on its rows as written. If that raises, nothing is committed."""
+        return replace(self, check=check)
 
 
 class Store(ABC):
@@ -100,6 +141,18 @@ class Store(ABC):
         """The partitions that hold rows."""
         return table.partitions_of(self.read(table))
 
+    def changed_since(self, table: Table, version: int) -> list[str | None]:
+        """The partitions that may have got rows after a commit. A store that cannot tell names all."""
+        return self.partitions(table) if self.version > version else []
+
+    def at_one_commit(self, read: Callable[[], Result]) -> Result:
+        """The result of ``read``, which must finish its reading, with no commit showing halfway through it."""
+        self.refresh()
+        return read()
+
+    def is_empty(self, table: Table) -> bool:
+        return self.read(table).isEmpty()
+
     def greatest(self, table: Table, column: str) -> DataFrame:
         """One row with the greatest value of a column."""
         return self.read(table).agg(F.max(column).alias(column))

@@ -1,10 +1,12 @@
 """Reading and appending to the input tables through any Spark data source."""
 
+from abc import ABC, abstractmethod
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -20,6 +22,11 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     )
 
 
+def with_missing_columns(rows: DataFrame, schema: StructType) -> DataFrame:
+    """Add the declared columns that a table lacks as nulls, as a reader of files does."""
+    return rows.withColumns({name: F.lit(None) for name in schema.names if name not in rows.columns})
+
+
 def local_rows(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
     """A DataFrame of a few Python rows. Going through Arrow spares it a Python worker."""
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
@@ -61,18 +68,16 @@ def parquet(path: str, **options: str) -> Source:
     return Source("parquet", {"path": path, **options})
 
 
-@dataclass(frozen=True)
-class DataFolder:
-    """A folder with one ``<table>.parquet`` per input table. Each call reads the table anew."""
-
-    spark: SparkSession
-    path: str
+class Tables(ABC):
+    """The input tables, wherever they are. Each call reads its table anew."""
 
+    @abstractmethod
     def source(self, table: str) -> Source:
-        return parquet(f"{self.path.rstrip('/')}/{table}.parquet")
+        """Where a table is stored."""
 
+    @abstractmethod
     def _read(self, table: str, schema: StructType) -> DataFrame:
-        return self.source(table).read(self.spark, schema)
+        """A table with the declared schema."""
 
     def tracking(self, schema: StructType = schemas.FULL_TRACKING) -> DataFrame:
         return self._read("tracking", schema)
@@ -94,3 +99,22 @@ class DataFolder:
 
     def foreign_events(self) -> DataFrame:
         return self._read("events", schemas.FOREIGN_EVENTS)
+
+
+@dataclass(frozen=True)
+class DataFolder(Tables):
+    """A folder with one ``<table>.parquet`` per input table."""
+
+    spark: SparkSession
+    path: str
+
+    def source(self, table: str) -> Source:
+        return parquet(f"{self.path.rstrip('/')}/{table}.parquet")
+
+    def _read(self, table: str, schema: StructType) -> DataFrame:
+        return self.source(table).read(self.spark, schema)
+
+
+def open_tables(spark: SparkSession, data: str | Tables) -> Tables:
+    """The given tables, or those in the folder at a path."""
+    return data if isinstance(data, Tables) else DataFolder(spark, str(data))

@@ -1,4 +1,4 @@
-"""Stopping a job at a chosen commit, as a crash would."""
+"""Stopping a job at a chosen commit, as a crash would, and watching what it reads."""
 
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -23,3 +23,17 @@ def stopped_at(store: Store, commit: int = 1, after: bool = False) -> Iterator[S
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped on purpose"):
         patch.setattr(store, "commit", failing_commit)
         yield store
+
+
+@contextmanager
+def watching(store: Store) -> Iterator[dict[str, list]]:
+    """By table name, the sorted partitions of each read in the enclosed block; None for a whole table."""
+    reads, real_read = {}, store.read
+
+    def read(table, partitions=None):
+        reads.setdefault(table.name, []).append(partitions and sorted(partitions))
+        return real_read(table, partitions)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(store, "read", read)
+        yield reads

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from hiretally.loads.maintenance import compact
 from hiretally.loads.warehouse import FACTS, Mark, append_facts
 from hiretally.schemas import DATE, FIRST_MARK, JOB, LONG, STORED_FACTS, STRING, struct
-from hiretally.sources import scratch
+from hiretally.sources import folder_store, scratch
 from hiretally.sources.folder_store import FolderStore
-from hiretally.sources.jdbc import Database, JdbcStore, read_jobs
+from hiretally.sources.jdbc import Connection, Database, JdbcStore, read_jobs
 from hiretally.sources.store import ConcurrentCommit, Table
 from tests.compare import assert_rows
+from tests.faults import stopped_at
 from tests.tables import HUGE, fact, frame
 
 MONDAY, TUESDAY = date(2025, 3, 3), date(2025, 3, 4)
@@ -168,3 +169,88 @@ def test_a_cluster_gets_no_machine_local_scratch_folder(spark, monkeypatch):
     monkeypatch.setattr(spark.conf, "get", lambda key, default: default)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         scratch.shared_folder(spark)
+
+
+def test_the_folder_list_stays_short_without_a_compaction(spark, store, monkeypatch):
+    monkeypatch.setattr(folder_store, "MERGED_FOLDERS", 3)
+    for amount in range(14):
+        store.commit(DAILY.append(daily(spark, (amount, MONDAY))), PLAIN.append(daily(spark, (amount, None))))
+        assert max(len(store.folders(DAILY)), len(store.folders(PLAIN))) <= 4
+    assert_rows(store.read(DAILY), [(amount, MONDAY) for amount in range(14)])
+    assert_rows(store.read(PLAIN), [(amount, None) for amount in range(14)])
+
+
+@pytest.mark.parametrize("kind", ["whole dates", "a folder per hour", "database"])
+def test_replacing_hours_leaves_the_rest_of_their_dates(spark, tmp_path, database, kind):
+    sliced_bytes = 0 if kind == "a folder per hour" else folder_store.SLICED_BYTES
+    store = JdbcStore(database) if kind == "database" else FolderStore(spark, str(tmp_path), sliced_bytes)
+
+    def hours(*rows):
+        return frame(spark, [fact(f"2025-03-0{day}", hour, clicks=clicks) for day, hour, clicks in rows], STORED_FACTS)
+
+    store.commit(FACTS.append(hours((3, 1, 1), (3, 2, 1), (3, 3, 1), (4, 1, 1), (4, 2, 1), (5, 1, 1))))
+    store.commit(FACTS.replace(hours((3, 1, 2)), ["2025-03-03/1", "2025-03-04/2"]))
+    store.commit(FACTS.append(hours((3, 2, 3))))
+    store.commit(FACTS.replace(hours((3, 3, 4), (5, 9, 4)), ["2025-03-03/3", "2025-03-05"]))
+    assert_rows(store.read(FACTS), hours((3, 1, 2), (3, 2, 1), (3, 2, 3), (3, 3, 4), (4, 1, 1), (5, 9, 4)))
+    assert_rows(store.read(FACTS, ["2025-03-03/2", "2025-03-04"]), hours((3, 2, 1), (3, 2, 3), (4, 1, 1)))
+    assert sorted(store.partitions(FACTS)) == ["2025-03-03", "2025-03-04", "2025-03-05"]
+
+
+def test_a_failed_check_leaves_the_old_rows(spark, open_store):
+    def refuse(written):
+        raise ValueError(f"only {written.count()} row")
+
+    open_store().commit(PLAIN.append(daily(spark, (1, MONDAY))))
+    with pytest.raises(ValueError, match="only 1 row"):
+        open_store().commit(PLAIN.overwrite(daily(spark, (2, MONDAY))).checked(refuse))
+    assert_rows(open_store().read(PLAIN), [(1, MONDAY)])
+
+
+def test_a_large_append_is_cut_into_pieces_and_resumes_after_a_stop(spark, open_store):
+    facts = frame(spark, [fact("2025-03-03", hour) for hour in range(24)], STORED_FACTS)
+    with stopped_at(open_store(), commit=2, after=True) as store:
+        append_facts(store, facts, "nightly", 1, max_rows=8)
+    assert 0 < open_store().read(FACTS).count() < 24
+    assert append_facts(open_store(), facts, "nightly", 1, max_rows=8)
+    assert_rows(open_store().read(FACTS), facts)
+
+
+def test_a_split_takes_two_queries_that_both_have_the_date_filter(spark, database, monkeypatch):
+    rows = [fact(f"2025-03-0{3 + job % 2}", job_id=job**3) for job in range(1200)]
+    store = JdbcStore(database)
+    store.commit(FACTS.append(frame(spark, rows, STORED_FACTS)))
+    queries, ask = [], Connection.rows
+    monkeypatch.setattr(Connection, "rows", lambda connection, sql: queries.append(sql) or ask(connection, sql))
+    monkeypatch.setattr(database, "_rows_per_task", lambda rows: 100)
+
+    monday = store.read(FACTS, ["2025-03-03"])
+    assert len(queries) == 2 and all("'2025-03-03'" in sql for sql in queries)
+    sizes = [size for _, size in monday.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 600 and max(sizes) <= 200
+
+
+def test_staging_takes_the_targets_column_types(spark, database):
+    with database.connect() as connection:
+        connection.execute('CREATE TABLE narrow ("amount" SMALLINT, "dates" DATE)')
+    staged = []
+    store = JdbcStore(database, names={"plain": "narrow"})
+
+    def note_types(written):
+        with database.connect() as connection:
+            staged.extend(
+                connection.rows(
+                    "SELECT CAST(columndatatype AS VARCHAR(30)) FROM sys.syscolumns JOIN sys.systables "
+                    "ON referenceid = tableid WHERE tablename LIKE '%STAGED%' ORDER BY columnnumber"
+                )
+            )
+
+    store.commit(PLAIN.append(daily(spark, (1, MONDAY))).checked(note_types))
+    assert staged == [["SMALLINT"], ["DATE"]]
+
+
+def test_a_new_mysql_table_keeps_microseconds(spark, database):
+    mysql = Database(spark, {"url": "jdbc:mysql://example.invalid/warehouse"})
+    with database.connect() as connection:
+        assert '"last_updated_time" DATETIME(6)' in mysql.table_definition(connection, "facts", STORED_FACTS)
+        assert mysql.copy_definition(connection, "staged", "facts", PLAIN.schema).endswith("FROM facts WHERE 1 = 0")
