@@ -14,7 +14,9 @@ from hiretally.operators.job_changes import (
 from hiretally.schemas import INT, JOB, JOB_ATTRIBUTES, JOB_CHANGES, LONG, TIMESTAMP, struct
 from hiretally.sources.store import Change, Store, Table
 
-BUCKETS = 8
+# A merge rewrites the buckets that hold a changed job, so their size is what one change costs.
+JOBS_PER_BUCKET = 10_000
+MIN_BUCKETS = 8
 
 JOBS = Table("jobs", struct(JOB_STATE, bucket=INT), partition_by="bucket")
 REJECTED_CHANGES = Table("rejected_changes", JOB_CHANGES)
@@ -33,15 +35,21 @@ def has_jobs(store: Store) -> bool:
     return "job_buckets" in store.notes
 
 
-def import_jobs(store: Store, jobs: DataFrame, buckets: int = BUCKETS) -> None:
+def import_jobs(store: Store, jobs: DataFrame, buckets: int | None = None) -> None:
     """Start the stored table from ``jobs``, unless that has been done.
 
-    A merge rewrites only the buckets that hold a changed job, so give a large table many.
+    By default the number of ``buckets`` follows the table's size. Give more if it will grow a lot.
     """
     if not has_jobs(store):
+        buckets = buckets or max(jobs.count() // JOBS_PER_BUCKET, MIN_BUCKETS)
         store.commit(JOBS.overwrite(_bucketed(initial_states(jobs), buckets)), notes={"job_buckets": buckets})
 
 
+def stored_states(store: Store, jobs: DataFrame) -> DataFrame:
+    """The stored states in the buckets of the jobs that ``jobs`` names by ``id``."""
+    return store.read(JOBS, JOBS.partitions_of(_bucketed(jobs, store.notes["job_buckets"]))).drop("bucket")
+
+
 def merged_changes(store: Store, changes: DataFrame) -> list[Change]:
     """What it takes to merge ``changes`` into the stored table. Old and repeated ones do nothing."""
     buckets = store.notes["job_buckets"]

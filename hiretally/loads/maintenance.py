@@ -5,10 +5,13 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hiretally.loads import dated_log
+from hiretally.loads.dated_log import DATED_LOG
 from hiretally.loads.warehouse import FACTS, Mark, stamp
+from hiretally.operators.events import project_tracking
 from hiretally.operators.facts import consolidate_facts, enrich_company, hourly_facts, stale_companies
 from hiretally.operators.warehouse_quality import reconcile_warehouse
-from hiretally.sources.scratch import materialize
+from hiretally.sources.scratch import materialize, snapshot
 from hiretally.sources.store import Partitions, Store, Table
 
 
@@ -19,8 +22,11 @@ def consolidate(store: Store, dates: Partitions | None = None) -> None:
 
 
 def compact(store: Store, table: Table) -> None:
-    """Rewrite a table that many small appends have built up. Its rows stay the same."""
-    store.commit(table.overwrite(store.read(table).hint("rebalance")))
+    """Rewrite a table into as few files as it needs. Its rows stay the same, so upserted facts stay merged."""
+    merged_in = store.notes.get("upserted_in")
+    still_merged = merged_in is not None and not store.changed_since(FACTS, merged_in)
+    notes = {"upserted_in": store.version + 1} if still_merged else {}
+    store.commit(table.overwrite(store.read(table).hint("rebalance")), notes=notes)
 
 
 def restate_companies(store: Store, jobs: DataFrame) -> DataFrame:
@@ -40,17 +46,26 @@ def restate_companies(store: Store, jobs: DataFrame) -> DataFrame:
     )
 
 
+def _due(store: Store, log: DataFrame, mark: Mark) -> DataFrame:
+    """The rows that the warehouse should hold: those below its mark, and those taken at or above it."""
+    below = F.col("ts") < mark.time if mark.tracked else F.col("ts") <= mark.time
+    return project_tracking(log).where(F.col("ts").isNull() | below).union(mark.taken(store))
+
+
 def repair_dates(store: Store, log: DataFrame, jobs: DataFrame, since: date) -> DataFrame:
     """Rebuild the dates on which loads lost or doubled events, and report each one's correction.
 
     The log must be complete from ``since`` on; earlier dates are not touched. Events above the mark
-    are left for the next load, so the mark stays where it is.
+    are left for the next load, so the mark stays where it is. A log with ``write_time`` is read
+    through its copy by date, so only the dates from ``since`` on are read; any other is scanned whole.
     """
     mark = Mark.of(store)
-    due = log.where(F.col("ts").isNull() | ~mark.pending(boundary=False))
+    if by_date := dated_log.can_be_dated(log):
+        dated_log.catch_up(store, log)
+    log = store.read(DATED_LOG).where(F.col("dates") >= since) if by_date else snapshot(log)
+    compared = dated_log.with_event_date(_due(store, log, mark)).where(F.col("dates") >= since)
     corrections = materialize(
-        reconcile_warehouse(due, store.read(FACTS))
-        .where(F.col("dates") >= since)
+        reconcile_warehouse(compared, store.read(FACTS))
         .groupBy("dates")
         .agg(
             F.expr("count_if(status != 'match')").alias("wrong_jobs"),
@@ -63,6 +78,7 @@ def repair_dates(store: Store, log: DataFrame, jobs: DataFrame, since: date) ->
     )
     dates = FACTS.partitions_of(corrections)
     if dates:
+        due = _due(store, store.read(DATED_LOG, dates) if by_date else log, mark)
         facts = hourly_facts(due, jobs).where(FACTS.in_partitions(dates))
         store.commit(FACTS.replace(stamp(facts, mark.time), dates), notes=mark.notes())
     return corrections

@@ -18,8 +18,8 @@ from hiretally.functions.event_ids import is_valid_id
 from hiretally.functions.measures import total
 from hiretally.loads.warehouse import FACTS, QUARANTINE, Mark, stamp
 from hiretally.operators.facts import hourly_facts
-from hiretally.operators.funnel import hourly_funnel
 from hiretally.schemas import DOUBLE, LONG, STRING, TIMESTAMP, struct
+from hiretally.sources.scratch import materialize, snapshot
 from hiretally.sources.store import Store, Table
 from hiretally.sources.tables import local_rows
 
@@ -68,7 +68,7 @@ def poll_once(store: Store, log: DataFrame, jobs: DataFrame, cycle_end: datetime
     stored = Mark.of(store)
     mark = stored.time
     seen = log.where((F.col("write_time") < cycle_end) & _written_since(store.notes.get("loaded_until")))
-    seen = seen.withColumn("readable", is_real_time("ts"))
+    seen = snapshot(seen).withColumn("readable", is_real_time("ts"))
     arrived = _written_since(store.notes.get("seen_until"))
     loadable = (F.col("ts") >= mark) & F.col("readable")
     reason = F.when(~is_valid_id(), "invalid_id").when(~F.col("readable"), "bad_ts")
@@ -88,11 +88,12 @@ def poll_once(store: Store, log: DataFrame, jobs: DataFrame, cycle_end: datetime
         changes.append(QUARANTINE.append(rejected))
 
     if (found.greatest or mark) > mark:
-        loaded = seen.where(loadable)
-        totals = hourly_funnel(loaded).agg(F.count("*"), total("clicks"), total("spend_hour")).first()
-        cycle = Cycle(cycle_end, mark, found.greatest, found.loadable, *totals)
-        changes.append(FACTS.append(stamp(hourly_facts(loaded, jobs), found.greatest)))
-        notes.update(Mark(found.greatest, stored.malformed).notes(), loaded_until=cycle_end.isoformat())
+        loaded, reached = seen.where(loadable), Mark(found.greatest, tracked=True)
+        facts = materialize(hourly_facts(loaded, jobs))
+        totals = facts.agg(F.count("*"), total("clicks"), total("spend_hour")).first()
+        cycle = Cycle(cycle_end, mark, reached.time, found.loadable, *totals)
+        changes += [FACTS.append(stamp(facts, reached.time)), stored.taking(loaded, reached)]
+        notes.update(reached.notes(), loaded_until=cycle_end.isoformat())
     report = local_rows(store.spark, [astuple(cycle)], CYCLES.schema)
     store.commit(*changes, CYCLES.append(report), notes=notes)
     return cycle

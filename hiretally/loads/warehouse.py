@@ -1,20 +1,24 @@
 """The warehouse's tables, and the mark that says how far it has read the log."""
 
+import math
 from dataclasses import asdict, dataclass
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hiretally.functions.clock import is_real_time, text_second
-from hiretally.functions.event_ids import is_valid_id
-from hiretally.operators.events import invalid_ids, project_tracking
+from hiretally.operators.events import filter_since_mark, invalid_ids, project_tracking
 from hiretally.operators.marks import warehouse_high_water
-from hiretally.schemas import STORED_FACTS, STRING, TRACKING, struct
+from hiretally.schemas import FACT_KEY, STORED_FACTS, STRING, TRACKING, struct
 from hiretally.sources.store import Change, Store, Table
 
-FACTS = Table("facts", STORED_FACTS, partition_by="dates")
+# The most rows that one commit of finished facts moves, which in a database is one transaction.
+ROWS_PER_COMMIT = 5_000_000
+
+FACTS = Table("facts", STORED_FACTS, partition_by="dates", slice_by="hours")
 QUARANTINE = Table("quarantine", struct(TRACKING, reason=STRING), partition_by="reason", regroup=False)
+TAKEN = Table("taken_rows", struct(TRACKING, kind=STRING), partition_by="kind", regroup=False)
 
 
 class LoadRefused(ValueError):
@@ -41,80 +45,76 @@ def stamp(facts: DataFrame, mark: str) -> DataFrame:
     return marked.withColumn("last_updated_time", F.timestamp_seconds(text_second("last_updated_time")))
 
 
+def require_valid_ids(rows: DataFrame) -> None:
+    if count := invalid_ids(rows).count():
+        raise InvalidEventIds(f"{count} of {rows.count()} rows have no valid id")
+
+
 @dataclass(frozen=True)
 class Backlog:
-    """What a look at a slice of the log found."""
+    """What a look at the ``ts`` of a slice of the log found."""
 
-    rows: int
-    invalid_rows: int
+    greatest: str | None
     greatest_real: str | None
-    greatest_malformed: str | None
 
     @classmethod
     def of(cls, log: DataFrame) -> "Backlog":
-        found = log.withColumn("real", is_real_time("ts")).agg(
-            F.count("*"),
-            F.count_if(~is_valid_id()),
-            F.expr("max(if(real, ts, NULL))"),
-            F.expr("max(if(real, NULL, ts))"),
-        )
-        return cls(*found.first())
+        return cls(*log.agg(F.max("ts"), F.max(F.when(is_real_time("ts"), F.col("ts")))).first())
 
     def is_ahead_of(self, mark: "Mark") -> bool:
-        return max(self.greatest_real or "", self.greatest_malformed or "") > mark.time
-
-    def require_valid_ids(self) -> None:
-        if self.invalid_rows:
-            raise InvalidEventIds(f"{self.invalid_rows} of {self.rows} rows have no valid id")
+        return (self.greatest or "") > mark.time
 
 
 @dataclass(frozen=True)
 class Mark:
-    """The greatest ``ts`` that has been loaded.
+    """The greatest real ``ts`` that has been loaded.
 
-    Loads compare ``ts`` as text, and a malformed value such as ``undefined`` sorts above every real
-    time. As the mark it would shut out all later events, and if ignored it would be loaded again
-    each time. So real and malformed values each have a mark of their own.
+    Loads compare ``ts`` as text. The mark alone cannot tell which rows of its own second are loaded,
+    nor which with a malformed value that sorts above it, such as ``undefined``. Loads therefore keep
+    such rows in ``TAKEN``, in the same commit as their facts, and the next load subtracts them.
 
-    If ``held_back``, the rows of the mark's own second have been left for the next load.
+    A mark that comes from imported facts is not ``tracked``: its own second's rows are unknown.
     """
 
     time: str
-    malformed: str = ""
-    held_back: bool = False
+    tracked: bool = False
 
     @classmethod
     def of(cls, store: Store) -> "Mark":
         """The mark of the last commit; for a warehouse filled by other means, that of its rows."""
-        if "mark" in store.notes:
-            return cls(**store.notes["mark"])
+        if noted := store.notes.get("mark"):
+            return cls(noted["time"], noted.get("tracked", False))
         latest = store.greatest(FACTS, "last_updated_time")
         return cls(warehouse_high_water(latest).first().warehouse_mark)
 
     def notes(self) -> dict[str, Any]:
         return {"mark": asdict(self)}
 
-    def advanced(self, backlog: Backlog, hold_back: bool = False) -> "Mark":
+    def advanced(self, backlog: Backlog) -> "Mark":
         """The mark once a backlog has been loaded."""
-        return Mark(
-            max(self.time, backlog.greatest_real or ""),
-            max(self.malformed, backlog.greatest_malformed or ""),
-            hold_back,
-        )
-
-    def pending(self, boundary: bool) -> Column:
-        """True for the rows above this mark, and for its own second if held back or with ``boundary``."""
-        ts = F.col("ts")
-        above = ts >= self.time if boundary or self.held_back else ts > self.time
-        if self.malformed > self.time:
-            return above & ((ts > self.malformed) | is_real_time("ts"))
-        return above
-
-    def covers(self) -> Column:
-        """True for the rows up to this mark. It keeps rows that arrive during a load for the next."""
-        ts = F.col("ts")
-        below = ts < self.time if self.held_back else ts <= self.time
-        return below | ((ts <= self.malformed) & ~is_real_time("ts"))
+        return Mark(backlog.greatest_real, True) if (backlog.greatest_real or "") > self.time else self
+
+    def taken(self, store: Store) -> DataFrame:
+        """The rows at or above this mark that loads are known to have taken."""
+        return project_tracking(filter_since_mark(store.read(TAKEN), self.time))
+
+    def untaken(self, store: Store, log: DataFrame) -> DataFrame:
+        """The log's rows at or above this mark that no load has taken. Copies count one by one."""
+        rows = project_tracking(filter_since_mark(log, self.time))
+        if store.is_empty(TAKEN):
+            return rows
+        # Only the few rows that the mark cannot decide are shuffled.
+        surely_new = (F.col("ts") > self.time) & is_real_time("ts")
+        return rows.where(surely_new).union(rows.where(~surely_new).exceptAll(self.taken(store)))
+
+    def remembered(self, rows: DataFrame) -> DataFrame:
+        """Of loaded rows, those that this mark cannot decide, as rows of ``TAKEN``."""
+        kind = F.when(F.col("ts") == self.time, "boundary").otherwise("malformed")
+        return project_tracking(filter_since_mark(rows, self.time)).withColumn("kind", kind)
+
+    def taking(self, rows: DataFrame, reached: "Mark") -> Change:
+        """What ``TAKEN`` needs when loading ``rows`` moves this mark on to ``reached``."""
+        return TAKEN.replace(reached.remembered(rows), ["boundary"] if reached.time > self.time else [])
 
 
 def import_facts(store: Store, facts: DataFrame) -> None:
@@ -124,9 +124,21 @@ def import_facts(store: Store, facts: DataFrame) -> None:
     store.commit(FACTS.append(facts))
 
 
-def append_facts(store: Store, facts: DataFrame, writer: str, number: int) -> bool:
-    """Append finished fact rows as a writer's load ``number``. A retry is skipped, and gives False."""
+def append_facts(store: Store, facts: DataFrame, writer: str, number: int, max_rows: int = ROWS_PER_COMMIT) -> bool:
+    """Append finished fact rows as a writer's load ``number``. A retry is skipped, and gives False.
+
+    More than ``max_rows`` are cut by key into numbered pieces, each a commit of its own, so that no
+    transaction grows with the load. A retry of a stopped load carries on after its last piece.
+    """
     if store.has_load(writer, number):
         return False
-    store.commit(FACTS.append(facts), notes=store.load_note(writer, number))
+    progress = store.notes.get("unfinished", {})
+    started, pieces, done = progress.get(writer) or (None, 0, 0)
+    if started != number:
+        pieces, done = max(math.ceil(facts.count() / max_rows), 1), 0
+    for piece in range(done, pieces):
+        last = piece == pieces - 1
+        notes = {"unfinished": {**progress, writer: None if last else [number, pieces, piece + 1]}}
+        rows = facts.where(F.pmod(F.xxhash64(*FACT_KEY), F.lit(pieces)) == piece)
+        store.commit(FACTS.append(rows), notes=notes | (store.load_note(writer, number) if last else {}))
     return True

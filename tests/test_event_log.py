@@ -2,6 +2,7 @@
 
 import re
 import uuid
+from dataclasses import replace
 from datetime import timedelta
 
 import pyarrow.parquet as pq
@@ -93,10 +94,13 @@ def test_the_archive_rewrites_only_dates_that_have_grown(spark, store):
     assert_rows(store.read(event_log.ARCHIVE).drop("dates"), frame(spark, log))
 
 
-def test_the_archive_notices_missing_rows(spark, store, monkeypatch):
-    monkeypatch.setattr(store, "commit", lambda *changes: None)
+def test_a_short_copy_is_noticed_before_it_replaces_the_good_one(spark, store, monkeypatch):
+    log, commit = [event("2025-03-03 10:00:00")] * 2, store.commit
+    event_log.archive(store, frame(spark, log))
+    monkeypatch.setattr(store, "commit", lambda change: commit(replace(change, rows=change.rows.limit(1))))
     with pytest.raises(event_log.IncompleteArchive):
-        event_log.archive(store, frame(spark, [event("2025-03-03 10:00:00")]))
+        event_log.archive(store, frame(spark, log * 2))
+    assert store.read(event_log.ARCHIVE).count() == 2
 
 
 def test_job_changes_can_be_applied_again_and_out_of_order(spark, open_store):

@@ -1,14 +1,15 @@
 """What the batch loads do across runs, stops and restarts. The corrupted ids and times are made up."""
 
+import re
 from datetime import date
 
 import pytest
 
-from hiretally.loads import backfill, incremental, maintenance, polling
-from hiretally.loads.warehouse import FACTS, QUARANTINE, InvalidEventIds, LoadRefused, Mark, import_facts
-from hiretally.schemas import FIRST_MARK, STORED_FACTS
+from hiretally.loads import backfill, dated_log, incremental, maintenance, polling
+from hiretally.loads.warehouse import FACTS, QUARANTINE, Backlog, InvalidEventIds, LoadRefused, Mark, import_facts
+from hiretally.schemas import FIRST_MARK, FULL_TRACKING, STORED_FACTS, TRACKING
 from tests.compare import assert_rows, rows_of
-from tests.faults import stopped_at
+from tests.faults import stopped_at, watching
 from tests.tables import at, event, fact, frame, job_table
 
 EARLY = [event("2025-03-03 10:00:00"), event("2025-03-03 10:15:00", bid=None)]
@@ -56,14 +57,52 @@ def test_appending_leaves_stored_rows_and_then_finds_nothing_new(spark, store, j
     assert_rows(clicks(store), [(MONDAY, 10, 1, 1.0), (MONDAY, 10, 1, 2.0), (TUESDAY, 8, 1, 1.0)])
 
 
-def test_holding_back_the_newest_second_counts_every_event_once(spark, store, jobs):
-    straggler = event("2025-03-03 10:15:00", node=2)
-    for log in (EARLY, [*EARLY, straggler], [*EARLY, straggler, *LATER]):
-        incremental.append_new_events(store, frame(spark, log), jobs, hold_back=True)
-    assert_rows(clicks(store), [(MONDAY, 10, 1, 1.0), (MONDAY, 10, 3, 1.0)])
+def test_a_straggler_in_the_marks_own_second_counts_once(spark, open_store, jobs):
+    straggler, copy = event("2025-03-03 10:15:00", node=2), EARLY[1]
+    for log in (EARLY, [*EARLY, straggler], [*EARLY, straggler, copy, *LATER]):
+        incremental.append_new_events(open_store(), frame(spark, log), jobs)
+    assert incremental.append_new_events(open_store(), frame(spark, log), jobs) is None
+    assert_rows(clicks(open_store()), [(MONDAY, 10, 2, 0.5), (MONDAY, 10, 3, 1.0), (TUESDAY, 8, 1, 1.0)])
+
+
+@pytest.mark.parametrize("load", [incremental.append_new_events, incremental.upsert_new_events])
+def test_every_row_with_a_malformed_ts_is_taken_once_whatever_came_before(spark, store, jobs, load):
+    undefined = event("2025-03-03 09:00:00", ts="undefined", bid=float("nan"))
+    lower = event("2025-03-03 09:00:00", ts="2025-03-30T07:57:01Z")
+    log = []
+    for arrivals in ([undefined], [lower, *EARLY], [undefined, {**lower, "create_time": "junk"}], LATER):
+        log += arrivals
+        load(store, frame(spark, log), jobs)
+    version = store.version
+    load(store, frame(spark, log), jobs)
+    assert store.version == version
+    assert_rows(store.read(FACTS).groupBy("hours").sum("clicks"), [(9, 3), (10, 3), (8, 1)])
+    assert store.read(QUARANTINE).count() == 1
 
-    incremental.upsert_new_events(store, frame(spark, log), jobs)
-    assert_rows(clicks(store), [(MONDAY, 10, 4, 1.0), (TUESDAY, 8, 1, 1.0)])
+
+@pytest.mark.parametrize("rebuild", [backfill.backfill, incremental.refresh_dates])
+def test_a_load_after_a_rebuild_takes_nothing_twice(spark, store, jobs, rebuild):
+    log = [*EARLY, event("2025-03-03 10:00:00", ts="undefined")]
+    rebuild(store, frame(spark, log), jobs)
+    incremental.append_new_events(store, frame(spark, log + LATER), jobs)
+    assert maintenance.repair_dates(store, frame(spark, log + LATER), jobs, MONDAY).isEmpty()
+    assert_rows(store.read(FACTS).groupBy("hours").sum("clicks"), [(10, 4), (8, 1)])
+
+
+def test_a_live_source_is_read_once(spark, database, store, jobs, monkeypatch):
+    database.append(frame(spark, EARLY, TRACKING), "tracking")
+    look = Backlog.of
+
+    def look_while_a_row_arrives(log):
+        found = look(log)
+        database.append(frame(spark, LATER[:1], TRACKING), "tracking")
+        return found
+
+    with monkeypatch.context() as patch:
+        patch.setattr(Backlog, "of", look_while_a_row_arrives)
+        incremental.refresh_dates(store, database.read("tracking", TRACKING), jobs)
+    incremental.append_new_events(store, database.read("tracking", TRACKING), jobs)
+    assert_rows(store.read(FACTS).groupBy().sum("clicks"), [(3,)])
 
 
 def test_a_malformed_ts_neither_blocks_later_events_nor_loads_twice(spark, store, jobs):
@@ -96,9 +135,53 @@ def test_a_later_upsert_rewrites_only_dates_with_news_or_a_stale_company(spark,
     assert_rows(store.read(FACTS).select("job_id", "company_id"), [(2, 501), (1, 500), (1, 500)])
 
 
-def test_refreshing_picks_up_late_events_and_can_be_repeated(spark, open_store, jobs):
+def test_an_upsert_without_news_reads_no_facts_even_after_a_compaction(spark, store, jobs):
+    incremental.upsert_new_events(store, frame(spark, EARLY), jobs)
+    maintenance.compact(store, FACTS)
+    with watching(store) as reads:
+        incremental.upsert_new_events(store, frame(spark, EARLY), jobs)
+    assert FACTS.name not in reads
+
+
+def test_an_upsert_merges_only_the_dates_that_other_loads_wrote_to(spark, store, jobs):
+    log = [event("2025-03-01 10:00:00"), *EARLY]
+    incremental.upsert_new_events(store, frame(spark, log), jobs)
+    incremental.append_new_events(store, frame(spark, log + LATER[:1]), jobs)
+    with watching(store) as reads:
+        incremental.upsert_new_events(store, frame(spark, log + LATER[:1]), jobs)
+    assert reads[FACTS.name] == [["2025-03-03"]]
+    assert_rows(clicks(store), [(date(2025, 3, 1), 10, 1, 1.0), (MONDAY, 10, 3, 1.0)])
+
+
+def test_a_later_refresh_reads_only_the_logs_news_and_the_touched_dates(spark, store, jobs, tmp_path, monkeypatch):
+    def log_of(*rows):
+        frame(spark, rows).write.mode("append").parquet(str(tmp_path / "log"))
+        return spark.read.parquet(str(tmp_path / "log"))
+
+    incremental.refresh_dates(store, log_of(*EARLY, *LATER, BROKEN), jobs)
+    arrived = {"write_time": at("2025-03-04 09:00:00")}
+    log = log_of(event("2025-03-04 09:00:00"), event("2025-03-04 01:00:00", ts=None, **arrived), {**BROKEN, **arrived})
+    plans, commit = {}, store.commit
+
+    def record(*changes, **notes):
+        plans.update(
+            {change.table.name: change.rows._jdf.queryExecution().executedPlan().toString() for change in changes}
+        )
+        commit(*changes, **notes)
+
+    monkeypatch.setattr(store, "commit", record)
+    monkeypatch.setattr(dated_log, "materialize", lambda rows: rows)
+    assert incremental.refresh_dates(store, log, jobs) == ["2025-03-04"]
+    assert "PushedFilters: [IsNotNull(write_time), GreaterThanOrEqual(write_time" in plans[dated_log.DATED_LOG.name]
+    assert re.search(r"PartitionFilters: \[[^\]]*dates", plans[FACTS.name]) and "/log" not in plans[FACTS.name]
+    assert_rows(clicks(store).where("dates = '2025-03-04'").select("hours"), [(1,), (8,), (9,)])
+    assert store.read(QUARANTINE).count() == 2
+
+
+@pytest.mark.parametrize("schema", [TRACKING, FULL_TRACKING], ids=["scanned", "by date"])
+def test_refreshing_picks_up_late_events_and_can_be_repeated(spark, open_store, jobs, schema):
     import_facts(open_store(), frame(spark, [fact("2025-03-01")] * 2 + [fact("2025-03-03")], STORED_FACTS))
-    log = frame(spark, [*EARLY, *LATER, BROKEN, event("2025-03-01 10:00:00")])
+    log = frame(spark, [*EARLY, *LATER, BROKEN, event("2025-03-01 10:00:00")], schema)
     expected = [(date(2025, 3, 1), 10, 1, 1.0)] * 2 + [(MONDAY, 10, 3, 1.0), (TUESDAY, 8, 1, 1.0)]
 
     with stopped_at(open_store()) as store:
