@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 from hiretally.functions.clock import DAY, HOUR, WEEK, slot, utc_date
 from hiretally.functions.measures import click_cost, event_counts, is_type, ratio, spend, summed, total
 from hiretally.operators.events import candidate_events, default_null_keys, funnel_events, timed_events
-from hiretally.operators.hot_keys import exact_median, first_then, running_max
+from hiretally.operators.hot_keys import broadcast_if_small, exact_median, first_then, running_max
 from hiretally.schemas import CANDIDATE, CLICK, CONVERSION, QUALIFIED, UNQUALIFIED
 from hiretally.sources.scratch import materialize
 
 SESSION_GAP_SECONDS = 1_800
 REPEAT_SECONDS = 30
+PAIRS_PER_TASK = 2_000_000
 OUTCOMES = ("qualified", "unqualified", "waiting")
 
 
@@ -166,21 +167,24 @@ def candidate_funnel(log: DataFrame) -> DataFrame:
     )
 
 
-def click_conversion_matches(events: DataFrame, window_seconds: int = HOUR) -> DataFrame:
+def click_conversion_matches(
+    events: DataFrame, window_seconds: int = HOUR, pairs_per_task: int = PAIRS_PER_TASK
+) -> DataFrame:
     """Every click with each application that the same visitor made for that job soon after.
 
     ``events`` are distinct, with a lower-case ``event_id``. Only pairs in which at least one event
     is ``fresh`` are returned. The join key includes the hour, so a click meets only the
-    applications of its own hour and the next.
+    applications of its own hour and the next. Where that still makes more than ``pairs_per_task``,
+    the clicks are salted and the applications repeated for each salt.
     """
+    key, block = [*CANDIDATE, "block"], slot("event_second", window_seconds)
     clicks = events.where(is_type(CLICK)).select(
         F.col("event_id").alias("click_id"),
         *CANDIDATE,
         F.col("event_second").alias("clicked_at"),
         F.col("fresh").alias("fresh_click"),
-        slot("event_second", window_seconds).alias("block"),
+        block.alias("block"),
     )
-    block = slot("event_second", window_seconds)
     conversions = events.where(is_type(CONVERSION)).select(
         F.col("event_id").alias("conversion_id"),
         *CANDIDATE,
@@ -188,8 +192,22 @@ def click_conversion_matches(events: DataFrame, window_seconds: int = HOUR) -> D
         "fresh",
         F.explode(F.array(block - 1, block)).alias("block"),
     )
+    salts = materialize(
+        clicks.groupBy(*key)
+        .agg(F.count("*").alias("clicks"))
+        .join(conversions.groupBy(*key).count(), key)
+        .selectExpr(*key, f"least(ceil(clicks / {pairs_per_task} * count), clicks) AS salts")
+    )
+    count, most = salts.selectExpr("count(*)", "coalesce(max(salts), 1)").first()
+    salts = broadcast_if_small(salts, count)
+    clicks = clicks.join(salts, key).withColumn("salt", F.pmod(F.xxhash64("click_id"), "salts")).drop("salts")
+    conversions = conversions.join(salts, key).withColumn("salt", F.explode(F.sequence(F.lit(0), F.col("salts") - 1)))
+    if most > 1:
+        # Spark would merge the salted partitions again, as it sizes them by their input.
+        tasks = max(most, int(events.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+        clicks, conversions = (side.repartition(tasks, *key, "salt") for side in (clicks, conversions))
     return (
-        clicks.join(conversions, [*CANDIDATE, "block"])
+        clicks.join(conversions, [*key, "salt"])
         .where("fresh OR fresh_click")
         .selectExpr("click_id", "conversion_id", *CANDIDATE, "event_second - clicked_at AS lag_seconds")
         .where(F.col("lag_seconds").between(0, window_seconds))

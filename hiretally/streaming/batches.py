@@ -2,7 +2,7 @@
 
 Most of these jobs must accept events however late they come. No watermark could ever empty Spark's
 state store for them, so their running totals live in the tables that they write, and a batch reads
-back only the partitions that it touches.
+back only the hours or buckets that it touches.
 """
 
 from collections.abc import Callable, Sequence

@@ -4,17 +4,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from hiretally.functions.clock import DAY, HOUR, slot
+from hiretally.functions.clock import HOUR, utc_date, utc_hour
 from hiretally.functions.measures import is_type
-from hiretally.operators.events import candidate_events
+from hiretally.operators.events import candidate_events, timed_events
 from hiretally.operators.facts import enrich_company
-from hiretally.operators.hot_keys import first_then
 from hiretally.operators.visitors import click_conversion_matches
 from hiretally.schemas import (
     BOOLEAN,
     CANDIDATE,
     CLICK,
     CONVERSION,
+    DATE,
+    INT,
     LONG,
     QUALIFIED,
     STRING,
@@ -22,9 +23,10 @@ from hiretally.schemas import (
     UNQUALIFIED,
     struct,
 )
+from hiretally.sources.scratch import materialize
 from hiretally.sources.store import Store, Table
 from hiretally.streaming.batches import BatchResult, ReadJobs, batch_writer
-from hiretally.streaming.clocks import LATE_ALLOWANCE_SECONDS, arrival_clock, event_clock, is_late
+from hiretally.streaming.clocks import LATE_ALLOWANCE_SECONDS, arrival_clock, is_late
 
 MATCH_SECONDS = HOUR
 VERDICT_SECONDS = 72 * HOUR
@@ -35,7 +37,7 @@ MATCHABLE = Table(
 MATCHES = Table(
     "click_conversions", struct(click_id=STRING, conversion_id=STRING, visitor_id=LONG, job_id=LONG, lag_seconds=LONG)
 )
-APPLICATION_STEPS = Table("application_steps", struct(visitor_id=LONG, job_id=LONG, applies=BOOLEAN, event_second=LONG))
+# Partitioned by the deadline.
 UNANSWERED = Table(
     "unanswered_applications",
     struct(
@@ -46,7 +48,11 @@ UNANSWERED = Table(
         deadline=TIMESTAMP,
         verdict_at=TIMESTAMP,
         overdue=BOOLEAN,
+        dates=DATE,
+        hours=INT,
     ),
+    partition_by="dates",
+    slice_by="hours",
 )
 
 
@@ -71,7 +77,7 @@ def click_conversions_writer(
             .where(~is_late(allowance_seconds))
             .withColumn("event_id", F.lower("create_time"))
         )
-        events = (
+        events = materialize(
             arrived.select(*columns, F.lit(True).alias("fresh"))
             .union(store.read(MATCHABLE).withColumn("fresh", F.lit(False)))
             .groupBy(*columns)
@@ -86,34 +92,58 @@ def click_conversions_writer(
     return batch_writer(log, store, checkpoint, load)
 
 
+def _candidate_steps(log: DataFrame) -> DataFrame:
+    """Per candidate, the seconds of all ``applications`` and ``verdicts``, and the ``latest`` event.
+
+    All other events meet under null keys, where they only move the clock.
+    """
+    named = F.expr(
+        "visitor_id IS NOT NULL AND job_id != 0"
+    ) & F.col("custom_track").isin(CONVERSION, QUALIFIED, UNQUALIFIED)
+    second = F.col("event_second")
+    return (
+        timed_events(log)
+        .groupBy(*(F.when(named, F.col(name)).alias(name) for name in CANDIDATE))
+        .agg(
+            F.collect_set(F.when(named & is_type(CONVERSION), second)).alias("applications"),
+            F.collect_set(F.when(named & ~is_type(CONVERSION), second)).alias("verdicts"),
+            F.max(second).alias("latest"),
+        )
+    )
+
+
+def _in_hour_of(rows: DataFrame, second: str) -> DataFrame:
+    return rows.withColumns({"dates": utc_date(second), "hours": utc_hour(second)})
+
+
 def overdue_applications_writer(
     log: DataFrame, read_jobs: ReadJobs, store: Store, checkpoint: str, verdict_seconds: int = VERDICT_SECONDS
 ) -> DataStreamWriter:
     """Keep the list of applications without a verdict in time, and flag those past their deadline.
 
-    A late application can make an old verdict count, so the times of both are kept. Each batch
-    judges the candidates whom it names again, and holds everyone else against the new clock.
+    A late application can make an old verdict count, so the times of both stay in Spark's keyed state,
+    which hands a batch only the candidates that it changed. The batch rewrites the hours in which
+    their deadlines lie or lay, and those that the clock has passed meanwhile.
     """
 
     def load(batch: DataFrame) -> BatchResult:
-        clock = event_clock(store, batch)
-        fresh = (
-            candidate_events(batch, CONVERSION, QUALIFIED, UNQUALIFIED)
-            .select(*CANDIDATE, is_type(CONVERSION).alias("applies"), "event_second")
-            .distinct()
+        changed, before = materialize(batch), store.notes.get("event_clock")
+        (latest,) = changed.agg(F.max("latest")).first()
+        if latest is None:
+            return BatchResult([])
+        clock, applied = latest if before is None else max(latest, before), changed.where("size(applications) > 0")
+        deadlines = _in_hour_of(
+            applied.select(F.explode("applications").alias("second")), f"second + {verdict_seconds}"
         )
-        # Spark splits a hot candidate in a join only if it has to shuffle both sides for it.
-        named = fresh.select(*CANDIDATE).distinct().hint("rebalance")
-        steps = store.read(APPLICATION_STEPS).join(named, list(CANDIDATE), "left_semi").unionByName(fresh)
+        hours = UNANSWERED.slices_of(deadlines)
+        if before is not None and clock > before:
+            days = F.col("dates").between(utc_date(f"{before}L"), utc_date(f"{clock}L"))
+            passed = store.read(UNANSWERED).where(days & ~F.col("overdue") & (F.unix_seconds("deadline") < clock))
+            hours += UNANSWERED.slices_of(passed)
         judged = (
-            first_then(
-                steps,
-                CANDIDATE,
-                slot("event_second", DAY),
-                first=F.expr("if(applies, event_second, NULL)"),
-                then=F.expr("if(applies, NULL, event_second)"),
-            )
-            .where(f"first_at IS NOT NULL AND (then_at IS NULL OR then_at > first_at + {verdict_seconds})")
+            applied.withColumn("first_at", F.array_min("applications"))
+            .withColumn("then_at", F.expr("array_min(filter(verdicts, second -> second >= first_at))"))
+            .where(f"then_at IS NULL OR then_at > first_at + {verdict_seconds}")
             .selectExpr(
                 *CANDIDATE,
                 "timestamp_seconds(first_at) AS applied_at",
@@ -121,15 +151,14 @@ def overdue_applications_writer(
                 "timestamp_seconds(then_at) AS verdict_at",
             )
         )
-        others = store.read(UNANSWERED).join(named, list(CANDIDATE), "left_anti").select(*judged.columns)
-        unanswered = enrich_company(judged.union(others), read_jobs()).withColumn(
-            "overdue", F.unix_seconds("deadline") < F.lit(clock)
-        )
-        return BatchResult([APPLICATION_STEPS.append(fresh), UNANSWERED.overwrite(unanswered)], {"event_clock": clock})
+        others = store.read(UNANSWERED, hours).join(applied, list(CANDIDATE), "left_anti").select(*judged.columns)
+        unanswered = _in_hour_of(enrich_company(judged.union(others), read_jobs()), "unix_seconds(deadline)")
+        flagged = unanswered.withColumn("overdue", F.unix_seconds("deadline") < clock)
+        return BatchResult([UNANSWERED.replace(flagged, hours)], {"event_clock": clock})
 
-    return batch_writer(log, store, checkpoint, load)
+    return batch_writer(_candidate_steps(log), store, checkpoint, load).outputMode("update")
 
 
 def overdue_applications(store: Store) -> DataFrame:
     """The applications whose deadline passed without a verdict, as of the last batch."""
-    return store.read(UNANSWERED).where("overdue").drop("overdue")
+    return store.read(UNANSWERED).where("overdue").drop("overdue", "dates", "hours")

@@ -1,20 +1,30 @@
 """Floods of clicks, reported within minutes so that their source can be blocked."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from hiretally.functions.measures import spend
+from hiretally.functions.clock import slot
+from hiretally.functions.measures import spend, summed
 from hiretally.operators.audiences import FLOOD_CLICKS
 from hiretally.operators.events import candidate_events
-from hiretally.schemas import CANDIDATE, CLICK, DOUBLE, LONG, TIMESTAMP, struct
+from hiretally.schemas import ARRIVALS, CANDIDATE, CLICK, DOUBLE, LONG, TIMESTAMP, struct
+from hiretally.sources.scratch import materialize
 from hiretally.sources.store import Store, Table
 from hiretally.streaming.batches import BatchResult, batch_writer
+from hiretally.streaming.clocks import arrival_clock
 
-FLOODS = Table(
-    "click_floods",
-    struct(visitor_id=LONG, job_id=LONG, window_start=TIMESTAMP, window_end=TIMESTAMP, clicks=LONG, spend=DOUBLE),
-)
+WINDOW_SECONDS = 600
+DISORDER_SECONDS = 60
+
+_WINDOW = struct(visitor_id=LONG, job_id=LONG, window_start=TIMESTAMP, window_end=TIMESTAMP, clicks=LONG, spend=DOUBLE)
+FLOODS = Table("click_floods", _WINDOW)
+OPEN_WINDOWS = Table("open_click_windows", _WINDOW)
+OUT_OF_ORDER = Table("out_of_order_clicks", ARRIVALS)
+
+
+def _ends_by(second: int | None) -> Column:
+    return F.lit(False) if second is None else F.unix_seconds("window_end") <= second
 
 
 def click_floods_writer(
@@ -22,20 +32,40 @@ def click_floods_writer(
     store: Store,
     checkpoint: str,
     min_clicks: int = FLOOD_CLICKS,
-    window: str = "10 minutes",
-    disorder: str = "1 minute",
+    window_seconds: int = WINDOW_SECONDS,
+    disorder_seconds: int = DISORDER_SECONDS,
 ) -> DataStreamWriter:
     """Append a row, once, for each window in which a visitor sent at least ``min_clicks`` to one job.
 
-    Windows are on ``write_time``, which no sender can forge or delay. Rows come in that order to
-    within ``disorder``, so a watermark can close each window and drop it from Spark's state.
+    Windows are on ``write_time``, which no sender can forge or delay. One closes when any row, of any
+    type, has been written ``disorder_seconds`` after its end. A click for a window that an earlier
+    batch closed goes to ``OUT_OF_ORDER``. When the log has ended, call ``close_windows``.
     """
-    floods = (
-        candidate_events(log, CLICK)
-        .withWatermark("write_time", disorder)
-        .groupBy(*CANDIDATE, F.window("write_time", window))
-        .agg(F.count("*").alias("clicks"), spend())
-        .where(F.col("clicks") >= min_clicks)
-        .selectExpr(*CANDIDATE, "window.start AS window_start", "window.end AS window_end", "clicks", "spend")
-    )
-    return batch_writer(floods, store, checkpoint, lambda batch: BatchResult([FLOODS.append(batch)]))
+    key = [*CANDIDATE, "window_start", "window_end"]
+
+    def load(batch: DataFrame) -> BatchResult:
+        closed_before, clock = store.notes.get("windows_closed"), arrival_clock(store, batch)
+        closed = max(second for second in (closed_before, clock - disorder_seconds) if second is not None)
+        start = slot("unix_seconds(write_time)", window_seconds) * window_seconds
+        clicks = candidate_events(batch, CLICK).withColumns(
+            {"window_start": F.timestamp_seconds(start), "window_end": F.timestamp_seconds(start + window_seconds)}
+        )
+        fresh = clicks.where(~_ends_by(closed_before)).groupBy(*key).agg(F.count("*").alias("clicks"), spend())
+        totals = materialize(store.read(OPEN_WINDOWS).unionByName(fresh).groupBy(*key).agg(*summed("clicks", "spend")))
+        changes = [
+            FLOODS.append(totals.where(_ends_by(closed) & (F.col("clicks") >= min_clicks))),
+            OPEN_WINDOWS.overwrite(totals.where(~_ends_by(closed))),
+            OUT_OF_ORDER.append(clicks.where(_ends_by(closed_before))),
+        ]
+        return BatchResult(changes, {"arrival_clock": clock, "windows_closed": closed})
+
+    return batch_writer(log, store, checkpoint, load)
+
+
+def close_windows(store: Store, min_clicks: int = FLOOD_CLICKS) -> None:
+    """Report the floods in the windows that are still open, because no more rows will come for them."""
+    windows = store.read(OPEN_WINDOWS)
+    (last_end,) = windows.agg(F.unix_seconds(F.max("window_end"))).first()
+    if last_end is not None:
+        floods = FLOODS.append(windows.where(F.col("clicks") >= min_clicks))
+        store.commit(floods, OPEN_WINDOWS.overwrite(store.empty(OPEN_WINDOWS)), notes={"windows_closed": last_end})

@@ -11,36 +11,38 @@ from hiretally.loads.job_table import merged_changes
 from hiretally.operators.events import default_null_keys, filter_event_types, timed_events
 from hiretally.operators.facts import add_up, enrich_company, event_measures
 from hiretally.operators.feed import parse_lines
-from hiretally.schemas import DATE, EVENT_TYPES, FACT_MEASURES, HOURLY_FACTS, LONG, TRACKING, pick, struct
+from hiretally.schemas import DATE, EVENT_TYPES, FACT_MEASURES, HOURLY_FACTS, INT, LONG, TRACKING, pick, struct
+from hiretally.sources.scratch import materialize
 from hiretally.sources.store import Store, Table
 from hiretally.streaming.batches import BatchResult, ReadJobs, batch_writer, unseen
 
 JOB_HOUR = ("job_id", "dates", "hours")
 EVENT_IDENTITY = ("create_time", "job_id", "custom_track")
 
-JOB_HOURS = Table("job_hours", pick(HOURLY_FACTS, *JOB_HOUR, "company_id", *FACT_MEASURES), partition_by="dates")
-DELIVERED = Table("delivered", struct(feed_id=LONG, dates=DATE), partition_by="dates")
-CLEAN_LOG = Table("clean_tracking", struct(TRACKING, dates=DATE), partition_by="dates")
+_BY_HOUR = {"partition_by": "dates", "slice_by": "hours"}
+JOB_HOURS = Table("job_hours", pick(HOURLY_FACTS, *JOB_HOUR, "company_id", *FACT_MEASURES), **_BY_HOUR)
+DELIVERED = Table("delivered", struct(feed_id=LONG, dates=DATE, hours=INT), **_BY_HOUR)
+CLEAN_LOG = Table("clean_tracking", struct(TRACKING, dates=DATE, hours=INT), **_BY_HOUR)
 
 
 def feed_totals_writer(feed: DataFrame, read_jobs: ReadJobs, store: Store, checkpoint: str) -> DataStreamWriter:
     """Turn raw lines into current hourly totals per job; invalid lines are set aside with their text.
 
-    A redelivered row has the same time as the first, so it is looked for only under its own date.
+    A redelivered row has the same time as the first, so it is looked for only in its own hour.
     """
 
     def load(batch: DataFrame) -> BatchResult:
         second = "unix_seconds(occurred_at)"
         dated = batch.withColumns({"dates": utc_date(second), "hours": utc_hour(second)})
-        dates = DELIVERED.partitions_of(dated)
-        lines = parse_lines(unseen(store, DELIVERED, dated.distinct(), dates, ["feed_id"]))
+        hours = DELIVERED.slices_of(dated)
+        lines = materialize(parse_lines(unseen(store, DELIVERED, dated.distinct(), hours, ["feed_id"])))
         events = default_null_keys(filter_event_types(lines.where("reason IS NULL"), *EVENT_TYPES))
         fresh = event_measures(events.withColumn("cost", click_cost()), *JOB_HOUR)
-        both = store.read(JOB_HOURS, dates).drop("company_id").unionByName(fresh)
+        both = store.read(JOB_HOURS, hours).drop("company_id").unionByName(fresh)
         totals = enrich_company(add_up(both, *JOB_HOUR), read_jobs())
         return BatchResult(
             [
-                JOB_HOURS.replace(totals, dates),
+                JOB_HOURS.replace(totals, hours),
                 DELIVERED.append(lines),
                 REJECTED_LINES.append(lines.where("reason IS NOT NULL")),
             ]
@@ -52,7 +54,7 @@ def feed_totals_writer(feed: DataFrame, read_jobs: ReadJobs, store: Store, check
 def clean_log_writer(log: DataFrame, store: Store, checkpoint: str) -> DataStreamWriter:
     """Append each funnel event to a clean log once, however late its copies and retries arrive.
 
-    An id fixes its event's date, so a batch is checked only against the dates that it names.
+    An id fixes its event's hour, so a batch is checked only against the hours that it names.
     """
     details = [name for name in TRACKING.names if name not in EVENT_IDENTITY]
 
@@ -62,8 +64,8 @@ def clean_log_writer(log: DataFrame, store: Store, checkpoint: str) -> DataStrea
             .fillna(0, subset=["job_id"])
             .withColumn("create_time", F.lower("create_time"))
         )
-        distinct = events.groupBy(*EVENT_IDENTITY, "dates").agg(F.max(F.struct(*details)).alias("details"))
-        fresh = unseen(store, CLEAN_LOG, distinct, CLEAN_LOG.partitions_of(events), EVENT_IDENTITY)
+        distinct = events.groupBy(*EVENT_IDENTITY, "dates", "hours").agg(F.max(F.struct(*details)).alias("details"))
+        fresh = unseen(store, CLEAN_LOG, distinct, CLEAN_LOG.slices_of(events), EVENT_IDENTITY)
         return BatchResult([CLEAN_LOG.append(fresh.select("*", "details.*"))])
 
     return batch_writer(log, store, checkpoint, load)

@@ -4,14 +4,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from hiretally.functions.clock import utc_date
+from hiretally.functions.clock import utc_date, utc_hour
 from hiretally.functions.measures import event_counts, spend, summed, total
 from hiretally.operators.events import funnel_events
-from hiretally.schemas import CLICK, CONVERSION, DATE, DOUBLE, LONG, TIMESTAMP, struct
+from hiretally.schemas import CLICK, CONVERSION, DATE, DOUBLE, INT, LONG, TIMESTAMP, struct
+from hiretally.sources.scratch import materialize
 from hiretally.sources.store import Store, Table
 from hiretally.streaming.batches import BatchResult, batch_writer
 
 DAILY_CAP = 20.0
+CAMPAIGN_BUCKETS = 64
 
 SLIDING_SPEND = Table(
     "sliding_spend",
@@ -23,20 +25,30 @@ SLIDING_SPEND = Table(
         conversions=LONG,
         spend=DOUBLE,
         dates=DATE,
+        hours=INT,
     ),
     partition_by="dates",
+    slice_by="hours",
 )
 SPEND_BY_SECOND = Table(
     "spend_by_second",
-    struct(campaign_id=LONG, dates=DATE, event_second=LONG, clicks=LONG, spend=DOUBLE),
+    struct(campaign_id=LONG, dates=DATE, event_second=LONG, clicks=LONG, spend=DOUBLE, bucket=INT),
     partition_by="dates",
+    slice_by="bucket",
 )
 ALERTS = Table(
     "spend_alerts",
     struct(
-        campaign_id=LONG, dates=DATE, reached_at=TIMESTAMP, spend_at_alert=DOUBLE, clicks_after=LONG, day_spend=DOUBLE
+        campaign_id=LONG,
+        dates=DATE,
+        reached_at=TIMESTAMP,
+        spend_at_alert=DOUBLE,
+        clicks_after=LONG,
+        day_spend=DOUBLE,
+        bucket=INT,
     ),
     partition_by="dates",
+    slice_by="bucket",
 )
 
 
@@ -44,7 +56,7 @@ def sliding_spend_writer(
     log: DataFrame, store: Store, checkpoint: str, length: str = "1 hour", step: str = "15 minutes"
 ) -> DataStreamWriter:
     """Keep each campaign's clicks, applications and spend in windows of ``length``, one every ``step``."""
-    key = ["campaign_id", "window_start", "window_end", "dates"]
+    key = ["campaign_id", "window_start", "window_end", "dates", "hours"]
 
     def load(batch: DataFrame) -> BatchResult:
         windowed = (
@@ -55,14 +67,15 @@ def sliding_spend_writer(
                     "window_start": F.col("window.start"),
                     "window_end": F.col("window.end"),
                     "dates": utc_date("unix_seconds(window.start)"),
+                    "hours": utc_hour("unix_seconds(window.start)"),
                 }
             )
         )
-        dates = SLIDING_SPEND.partitions_of(windowed)
+        hours = SLIDING_SPEND.slices_of(windowed)
         fresh = windowed.groupBy(*key).agg(*event_counts(CLICK, CONVERSION), spend())
-        both = store.read(SLIDING_SPEND, dates).unionByName(fresh)
+        both = store.read(SLIDING_SPEND, hours).unionByName(fresh)
         totals = both.groupBy(*key).agg(*summed("clicks", "conversions", "spend"))
-        return BatchResult([SLIDING_SPEND.replace(totals, dates)])
+        return BatchResult([SLIDING_SPEND.replace(totals, hours)])
 
     return batch_writer(log, store, checkpoint, load)
 
@@ -92,15 +105,18 @@ def spend_alerts(seconds: DataFrame, cap: float = DAILY_CAP) -> DataFrame:
 def spend_alerts_writer(log: DataFrame, store: Store, checkpoint: str, cap: float = DAILY_CAP) -> DataStreamWriter:
     """Keep one alert for each campaign and date whose spend reaches the cap.
 
-    A late click can move the moment, so spend is kept by the second, and the dates that a batch
-    touches get their alerts anew.
+    A late click can move the moment, so spend is kept by the second. Only the campaigns and dates
+    that a batch names get their alerts anew, and only their buckets are read.
     """
+    key, bucket = ["campaign_id", "dates"], F.expr(f"int(pmod(xxhash64(campaign_id), {CAMPAIGN_BUCKETS}))")
 
     def load(batch: DataFrame) -> BatchResult:
-        clicks = funnel_events(batch, CLICK)
-        dates = ALERTS.partitions_of(clicks)
-        fresh = clicks.groupBy("campaign_id", "dates", "event_second").agg(*event_counts(CLICK), spend())
-        alerts = spend_alerts(store.read(SPEND_BY_SECOND, dates).unionByName(fresh), cap)
-        return BatchResult([SPEND_BY_SECOND.append(fresh), ALERTS.replace(alerts, dates)])
+        seconds = funnel_events(batch, CLICK).groupBy(*key, "event_second").agg(*event_counts(CLICK), spend())
+        fresh = materialize(seconds.withColumn("bucket", bucket))
+        buckets, named = ALERTS.slices_of(fresh), fresh.select(*key).distinct()
+        history = store.read(SPEND_BY_SECOND, buckets).join(named, key, "left_semi")
+        revised = spend_alerts(history.unionByName(fresh), cap).withColumn("bucket", bucket)
+        alerts = store.read(ALERTS, buckets).join(named, key, "left_anti").unionByName(revised)
+        return BatchResult([SPEND_BY_SECOND.append(fresh), ALERTS.replace(alerts, buckets)])
 
     return batch_writer(log, store, checkpoint, load)

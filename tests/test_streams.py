@@ -6,19 +6,23 @@ from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from hiretally.loads.event_log import REJECTED_LINES
-from hiretally.loads.job_table import current_jobs, import_jobs
+from hiretally.loads.incremental import append_new_events
+from hiretally.loads.job_table import REJECTED_CHANGES, current_jobs, import_jobs
 from hiretally.loads.maintenance import consolidate
 from hiretally.loads.warehouse import FACTS, QUARANTINE
+from hiretally.operators.marks import warehouse_high_water
+from hiretally.operators.visitors import click_conversion_matches
 from hiretally.schemas import ARRIVALS, FEED, JOB_CHANGES
 from hiretally.sources.folder_store import FolderStore
 from hiretally.sources.tables import parquet
-from hiretally.streaming import candidates, facts, floods, intake, spend
+from hiretally.streaming import candidates, companies, facts, floods, intake, spend
 from hiretally.streaming.batches import BatchResult, batch_writer
 from tests.compare import assert_rows
-from tests.faults import stopped_at
-from tests.tables import arrow_table, at, change, event, job_table
+from tests.faults import stopped_at, watching
+from tests.tables import arrow_table, at, change, event, frame, job_table
 
 
 class Stream:
@@ -115,19 +119,92 @@ def test_upserted_batches_leave_one_row_per_key(stream, open_store):
     assert_rows(job.store.read(FACTS).select("company_id", "clicks", "bid_set"), [(500, 1, 9.0), (501, 3, 1.0)])
 
 
-def test_hours_close_by_arrival_time_and_late_events_go_aside(stream):
-    job = stream(facts.closing_hours_writer, reads_jobs=True)
+def test_the_fact_table_holds_open_hours_and_counts_the_late_events_that_go_aside(stream, open_store):
+    job = stream(facts.closing_hours_writer, reads_jobs=True, open_store=open_store)
+
+    def stored():
+        return job.store.read(facts.FACTS_WITH_LATE_EVENTS).select("hours", "clicks", "late_events")
+
     from_the_future = event("4000-01-01 05:00:00", write_time=at("2025-03-03 10:00:00"))
     job.deliver(event("2025-03-03 10:00:00"), from_the_future, event("2025-03-03 12:59:58"))
     job.deliver_through_crashes(event("2025-03-03 10:59:59", write_time=at("2025-03-03 12:59:59")))
-    assert job.store.read(FACTS).isEmpty()
+    assert_rows(stored(), [(10, 2, 0), (12, 1, 0), (5, 1, 0)])
+
+    job.deliver(
+        *(event(f"2025-03-03 {time}", write_time=at("2025-03-03 13:00:00")) for time in ("10:59:59", "09:00:00"))
+    )
+    assert_rows(stored(), [(9, None, 1), (10, 2, 1), (12, 1, 0), (5, 1, 0)])
+    assert job.store.read(facts.LATE_EVENTS).count() == 2
+    assert job.store.read(FACTS).count() == 4
+
+
+@pytest.mark.parametrize("writer", [facts.append_facts_writer, facts.upsert_facts_writer, facts.closing_hours_writer])
+def test_a_batch_load_carries_on_from_a_streams_mark(spark, stream, writer):
+    job = stream(writer, reads_jobs=True)
+    log = [*FIRST_HALF, event("2025-03-03 10:00:00", ts="undefined")]
+    job.deliver(*log)
+    assert_rows(warehouse_high_water(job.store.read(FACTS)), [("2025-03-03 10:15:00",)])
+    append_new_events(job.store, frame(spark, [*log, event("2025-03-03 10:16:00")]), job_table(spark, {}))
+    assert_rows(job.store.read(FACTS).groupBy().sum("clicks"), [(4,)])
+
+
+@pytest.mark.parametrize(
+    "writer, reads_jobs, table, slices",
+    [
+        (facts.upsert_facts_writer, True, FACTS, 1),
+        (facts.closing_hours_writer, True, FACTS, 1),
+        (intake.clean_log_writer, False, intake.CLEAN_LOG, 1),
+        (spend.sliding_spend_writer, False, spend.SLIDING_SPEND, 2),
+        (spend.spend_alerts_writer, False, spend.ALERTS, 1),
+        (candidates.overdue_applications_writer, True, candidates.UNANSWERED, 1),
+    ],
+)
+def test_a_small_batch_on_a_long_history_touches_only_its_slices(
+    spark, stream, tmp_path, writer, reads_jobs, table, slices
+):
+    def traffic(hour, visitor):
+        when = f"2025-03-03 {hour:02}:20:00"
+        return [
+            event(when, kind, visitor, bid=30.0, visitor_id=visitor, campaign_id=hour)
+            for kind in ("click", "conversion")
+        ]
+
+    job = stream(
+        writer, reads_jobs=reads_jobs, open_store=partial(FolderStore, spark, str(tmp_path / "store"), sliced_bytes=0)
+    )
+    job.deliver(*(row for hour in range(1, 13) for row in traffic(hour, hour)))
+    job.deliver(*traffic(5, 50))
+    job.land(traffic(7, 70))
+    store = job.store
+    before = set(store.folders(table))
+    with watching(store) as reads:
+        job.drain(store)
+    assert all(
+        names is not None and len(names) <= slices and "/" in names[0] for read in reads.values() for names in read
+    )
+    assert len(set(store.folders(table)) - before) == slices and len(before - set(store.folders(table))) <= slices
+
 
-    job.deliver(event("2025-03-03 10:59:59", write_time=at("2025-03-03 13:00:00")))
-    assert_rows(job.store.read(FACTS).select("hours", "clicks"), [(10, 2)])
-    assert_rows(job.store.read(facts.OPEN_HOURS).select("hours"), [(5,), (12,)])
-    assert job.store.read(facts.LATE_EVENTS).count() == 1
-    whole = facts.facts_with_late_events(job.store)
-    assert_rows(whole.select("hours", "clicks", "late_events"), [(10, 2, 1), (12, 1, 0), (5, 1, 0)])
+def test_a_job_takes_its_history_to_its_new_owner(spark, tmp_path):
+    store = FolderStore(spark, str(tmp_path / "store"))
+    import_jobs(store, job_table(spark, {1: 500, 2: 500}))
+    landed = {"log": ARRIVALS, "changes": JOB_CHANGES}
+
+    def deliver(name, *rows):
+        frame(spark, rows, landed[name]).write.mode("append").parquet(str(tmp_path / name))
+        streams = [parquet(str(tmp_path / name)).stream(spark, schema) for name, schema in landed.items()]
+        writer = companies.company_totals_writer(*streams, store, str(tmp_path / "checkpoint"))
+        writer.trigger(availableNow=True).start().awaitTermination()
+        return store.read(companies.COMPANY_DAYS).selectExpr("company_id", "day(dates)", "jobs", "clicks")
+
+    (tmp_path / "changes").mkdir()
+    clicks = [event("2025-03-03 10:00:00"), event("2025-03-04 10:00:00"), event("2025-03-03 10:00:00", job_id=2)]
+    assert_rows(deliver("log", *clicks), [(500, 3, 2, 2), (500, 4, 1, 1)])
+    sold, unknown = change(
+        2, "2025-03-05 10:00:00", "update", company_id=501
+    ), change(3, "2025-03-06 10:00:00", "merge")
+    assert_rows(deliver("changes", sold, unknown), [(500, 3, 1, 1), (501, 3, 1, 1), (501, 4, 1, 1)])
+    assert store.read(REJECTED_CHANGES).count() == 1
 
 
 def test_feeding_the_log_twice_passes_each_event_once(stream):
@@ -210,5 +287,30 @@ def test_a_flood_that_spans_a_crash_is_reported_once_when_its_window_closes(stre
     job.deliver(*(event(f"2025-03-03 10:0{minute}:00") for minute in range(5)))
     job.deliver_through_crashes(*(event(f"2025-03-03 10:0{minute}:00") for minute in range(5, 10)))
     assert job.store.read(floods.FLOODS).isEmpty()
-    job.deliver_through_crashes(event("2025-03-03 10:11:00"))
+    job.deliver_through_crashes(event("2025-03-03 10:11:00", "conversion"))
     assert_rows(job.store.read(floods.FLOODS).select("window_start", "clicks"), [(datetime(2025, 3, 3, 10), 10)])
+
+
+def test_the_last_flood_is_reported_when_the_log_ends_and_stragglers_go_aside(stream):
+    job = stream(floods.click_floods_writer)
+    job.deliver(event("2025-03-03 10:30:00", "view"))
+    job.deliver(*[event("2025-03-03 10:30:00")] * 10, event("2025-03-03 10:19:59"))
+    assert job.store.read(floods.FLOODS).isEmpty()
+    for _ in range(2):
+        floods.close_windows(job.store)
+    assert_rows(job.store.read(floods.FLOODS).select("clicks"), [(10,)])
+    assert_rows(job.store.read(floods.OUT_OF_ORDER).select("ts"), [("2025-03-03 10:19:59",)])
+
+
+def test_the_pairs_of_one_flooded_hour_are_spread_over_tasks(spark):
+    events = spark.range(400).selectExpr(
+        "string(id) AS event_id",
+        "1L AS visitor_id",
+        "1L AS job_id",
+        "if(id < 200, 'click', 'conversion') AS custom_track",
+        "id AS event_second",
+        "true AS fresh",
+    )
+    matches = click_conversion_matches(events, pairs_per_task=2_000)
+    sizes = [size for _, size in matches.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == matches.distinct().count() == 40_000 and max(sizes) < 12_000
