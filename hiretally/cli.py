@@ -14,35 +14,68 @@ from pyspark.sql.types import StructType
 
 from hiretally import schemas
 from hiretally.config import Config, ConfigError
-from hiretally.loads import backfill, event_log, incremental, job_table, maintenance, polling, publish, warehouse
+from hiretally.deployment import Deployment
+from hiretally.loads import (
+    backfill,
+    dated_log,
+    event_log,
+    incremental,
+    job_table,
+    maintenance,
+    polling,
+    publish,
+    status,
+    warehouse,
+)
 from hiretally.operators import sampling
-from hiretally.plans.catalog import PLANS
+from hiretally.plans.catalog import PLANS, REPORTS
 from hiretally.session import build_session
 from hiretally.sources.folder_store import FolderStore
 from hiretally.sources.store import ConcurrentCommit, Store, Table
-from hiretally.streaming import candidates, facts, floods, intake, spend
+from hiretally.sources.tables import Tables
+from hiretally.streaming import candidates, companies, facts, floods, intake, spend
 
 logger = logging.getLogger("hiretally")
 
-# Each stream's writer, the section and schema that it reads, and whether it needs the job table.
+_LOG, _ARRIVALS = {"log": schemas.TRACKING}, {"log": schemas.ARRIVALS}
+_CHANGES = {"job_changes": schemas.JOB_CHANGES}
+# Each stream's writer, the sections that it reads with their schemas, and whether it reads the job table.
 STREAMS = {
-    "append-facts": (facts.append_facts_writer, "log", schemas.TRACKING, True),
-    "upsert-facts": (facts.upsert_facts_writer, "log", schemas.TRACKING, True),
-    "closing-hours": (facts.closing_hours_writer, "log", schemas.ARRIVALS, True),
-    "clean-log": (intake.clean_log_writer, "log", schemas.TRACKING, False),
-    "feed-totals": (intake.feed_totals_writer, "feed", schemas.FEED, True),
-    "job-changes": (intake.job_changes_writer, "job_changes", schemas.JOB_CHANGES, False),
-    "sliding-spend": (spend.sliding_spend_writer, "log", schemas.TRACKING, False),
-    "spend-alerts": (spend.spend_alerts_writer, "log", schemas.TRACKING, False),
-    "click-conversions": (candidates.click_conversions_writer, "log", schemas.ARRIVALS, False),
-    "click-floods": (floods.click_floods_writer, "log", schemas.ARRIVALS, False),
-    "overdue-applications": (candidates.overdue_applications_writer, "log", schemas.ARRIVALS, True),
+    "append-facts": (facts.append_facts_writer, _LOG, True),
+    "upsert-facts": (facts.upsert_facts_writer, _LOG, True),
+    "closing-hours": (facts.closing_hours_writer, _ARRIVALS, True),
+    "clean-log": (intake.clean_log_writer, _LOG, False),
+    "feed-totals": (intake.feed_totals_writer, {"feed": schemas.FEED}, True),
+    "job-changes": (intake.job_changes_writer, _CHANGES, False),
+    "company-totals": (companies.company_totals_writer, _LOG | _CHANGES, False),
+    "sliding-spend": (spend.sliding_spend_writer, _LOG, False),
+    "spend-alerts": (spend.spend_alerts_writer, _LOG, False),
+    "click-conversions": (candidates.click_conversions_writer, _ARRIVALS, False),
+    "click-floods": (floods.click_floods_writer, _ARRIVALS, False),
+    "overdue-applications": (candidates.overdue_applications_writer, _ARRIVALS, True),
 }
 TABLES = {
     table.name: table
-    for module in (warehouse, polling, event_log, job_table, publish, facts, intake, spend, candidates, floods)
+    for module in (
+        polling,
+        event_log,
+        dated_log,
+        job_table,
+        publish,
+        facts,
+        intake,
+        spend,
+        candidates,
+        floods,
+        companies,
+    )
     for table in vars(module).values()
     if isinstance(table, Table)
+} | {"facts": warehouse.FACTS, "facts_with_late_events": facts.FACTS_WITH_LATE_EVENTS}
+PUBLISHED = {
+    "fact-changes": (publish.publish_fact_changes, Deployment.tracking),
+    "statements": (publish.publish_statements, Deployment.facts),
+    "reach-sketches": (publish.publish_reach_sketches, Deployment.tracking),
 }
 
 
@@ -57,21 +90,27 @@ class Commands:
         return build_session(settings=self._config.spark_settings())
 
     @cached_property
+    def _tables(self) -> Deployment:
+        return Deployment(self._spark, self._config)
+
+    @property
     def _store(self) -> Store:
-        return self._config.store(self._spark)
+        return self._tables.store
 
     def _read(self, section: str, schema: StructType) -> DataFrame:
         return self._config.read(self._spark, section, schema)
 
-    def _log(self) -> DataFrame:
-        """The configured log, or else the one that ``ingest`` fills in the store."""
-        return self._read("log", schemas.TRACKING) if self._config.has("log") else self._store.read(event_log.LOG)
+    def _log(self, by_date: bool = False) -> DataFrame:
+        return self._tables.tracking(dated_log.WRITTEN_LOG if by_date else schemas.TRACKING)
 
     def _jobs(self) -> DataFrame:
-        """The store's job table if it follows a change log, or else the configured one."""
-        if job_table.has_jobs(self._store):
-            return job_table.current_jobs(self._store)
-        return self._read("jobs", schemas.JOB)
+        return self._tables.jobs()
+
+    def _run(self, plan: str, inputs: str | Tables, cutoff: datetime | None, output: str | None) -> None:
+        options = {"cutoff": cutoff} if cutoff else {}
+        if not options.keys() <= inspect.signature(PLANS[plan]).parameters.keys():
+            raise ConfigError(f"{plan} takes no cutoff")
+        self._deliver(PLANS[plan](self._spark, inputs, **options), output)
 
     def _deliver(self, rows: DataFrame, output: str | None) -> None:
         if output:
@@ -86,21 +125,30 @@ class Commands:
 
     def run(self, plan: str, data_dir: str, cutoff: datetime | None, output: str | None) -> None:
         """Run a plan over a folder of Parquet tables."""
-        options = {"cutoff": cutoff} if cutoff else {}
-        if not options.keys() <= inspect.signature(PLANS[plan]).parameters.keys():
-            raise ConfigError(f"{plan} takes no cutoff")
-        self._deliver(PLANS[plan](self._spark, data_dir, **options), output)
+        self._run(plan, data_dir, cutoff, output)
+
+    def report(self, plan: str, cutoff: datetime | None, output: str | None) -> None:
+        """Run a check, report or model on the configured sources and the store's facts."""
+        self._run(plan, self._tables, cutoff, output)
+
+    def status(self, output: str | None) -> None:
+        """Show per company and day what is loaded, what waits and what loads have passed over."""
+        self._deliver(status.load_status(self._store, self._log(), self._jobs()), output)
+
+    def publish(self, name: str) -> None:
+        """Store a report that other systems read."""
+        write, read = PUBLISHED[name]
+        write(self._store, read(self._tables))
 
     def first_load(self, strict: bool) -> None:
         """Load the whole log into an empty warehouse."""
         logger.info("loaded up to %s", incremental.first_load(self._store, self._log(), self._jobs(), strict).time)
 
-    def load(self, strict: bool, hold_back: bool, every: float | None) -> None:
+    def load(self, strict: bool, every: float | None) -> None:
         """Append the facts of the events from the warehouse's mark on."""
-        hold_back = hold_back or every is not None
         while True:
             self._store.refresh()
-            mark = incremental.append_new_events(self._store, self._log(), self._jobs(), strict, hold_back)
+            mark = incremental.append_new_events(self._store, self._tables.unloaded_tracking(), self._jobs(), strict)
             logger.info(f"loaded up to {mark.time}" if mark else "no new events")
             if every is None:
                 return
@@ -109,17 +157,17 @@ class Commands:
     def poll(self, every: float, once: bool) -> None:
         """Keep appending new events, each exactly once. The log needs write_time."""
         ends = [datetime.now(UTC) - polling.SETTLING_TIME] if once else polling.wall_clock(every)
-        schema = schemas.struct(schemas.TRACKING, write_time=schemas.TIMESTAMP)
-        polling.poll(self._store, lambda: self._read("log", schema), self._jobs, ends)
+        polling.poll(self._store, lambda: self._read("log", dated_log.WRITTEN_LOG), self._jobs, ends)
 
     def upsert(self) -> None:
         """Merge the new events into the facts, one row per key."""
-        logger.info("loaded up to %s", incremental.upsert_new_events(self._store, self._log(), self._jobs()).time)
+        mark = incremental.upsert_new_events(self._store, self._tables.unloaded_tracking(), self._jobs())
+        logger.info("loaded up to %s", mark.time)
 
-    def refresh(self, lookback_hours: float) -> None:
+    def refresh(self, lookback_hours: float, by_date: bool) -> None:
         """Rebuild the dates that new or late events touch."""
         lookback = timedelta(hours=lookback_hours)
-        logger.info("rebuilt %s", incremental.refresh_dates(self._store, self._log(), self._jobs(), lookback))
+        logger.info("rebuilt %s", incremental.refresh_dates(self._store, self._log(by_date), self._jobs(), lookback))
 
     def backfill(self, dates_per_piece: int) -> None:
         """Rebuild the warehouse from the whole log, or resume doing so."""
@@ -133,9 +181,9 @@ class Commands:
         """Correct the facts' companies from the job table, and report the spend that moved."""
         self._deliver(maintenance.restate_companies(self._store, self._jobs()), output)
 
-    def repair(self, since: date, output: str | None) -> None:
+    def repair(self, since: date, by_date: bool, output: str | None) -> None:
         """Rebuild the dates on which the warehouse disagrees with the log, and report what changed."""
-        self._deliver(maintenance.repair_dates(self._store, self._log(), self._jobs(), since), output)
+        self._deliver(maintenance.repair_dates(self._store, self._log(by_date), self._jobs(), since), output)
 
     def compact(self, table: str) -> None:
         """Rewrite a stored table into fewer files."""
@@ -175,20 +223,24 @@ class Commands:
         """Copy the log into folders by event date."""
         logger.info("archived %s", event_log.archive(self._store, self._read("log", schemas.FULL_TRACKING)))
 
-    def apply_job_changes(self) -> None:
+    def apply_job_changes(self, buckets: int | None) -> None:
         """Merge the change log into the store's job table."""
-        job_table.import_jobs(self._store, self._jobs())
+        job_table.import_jobs(self._store, self._jobs(), buckets)
         job_table.apply_job_changes(self._store, self._read("job_changes", schemas.JOB_CHANGES))
 
-    def stream(self, name: str, checkpoint: str, once: bool) -> None:
+    def stream(self, name: str, checkpoint: str, once: bool, buckets: int | None) -> None:
         """Run a streaming job."""
-        make_writer, section, schema, needs_jobs = STREAMS[name]
-        if section == "job_changes":
-            job_table.import_jobs(self._store, self._jobs())
-        inputs = [self._config.source(section).stream(self._spark, schema)] + ([self._jobs] if needs_jobs else [])
-        writer: DataStreamWriter = make_writer(*inputs, self._store, checkpoint)
+        make_writer, sections, needs_jobs = STREAMS[name]
+        if "job_changes" in sections:
+            job_table.import_jobs(self._store, self._jobs(), buckets)
+        inputs = [self._config.source(section).stream(self._spark, schema) for section, schema in sections.items()]
+        writer: DataStreamWriter = make_writer(*inputs, *[self._jobs] * needs_jobs, self._store, checkpoint)
         (writer.trigger(availableNow=True) if once else writer).start().awaitTermination()
 
+    def close_floods(self) -> None:
+        """Report the click floods in windows that are still open, once the log has ended."""
+        floods.close_windows(self._store)
+
 
 def _utc_time(text: str) -> datetime:
     """An ISO date or time, which is in UTC unless it says otherwise."""
@@ -212,29 +264,40 @@ def build_parser() -> argparse.ArgumentParser:
 
     strict = {"action": "store_true", "help": "fail on an invalid event id instead of quarantining it"}
     once = {"action": "store_true", "help": "stop after what is there now"}
+    cutoff = {"type": _utc_time, "help": "a model learns from the events before this time"}
+    buckets = {"type": int, "help": "the parts of a new job table; by default one for 10,000 jobs"}
+    by_date = {
+        "action": "store_true",
+        "help": "keep a copy of the log by date and read only its news; needs write_time",
+    }
     command(Commands.plans)
     run = command(Commands.run, output=True)
     run.add_argument("plan", choices=PLANS, metavar="PLAN")
     run.add_argument("data_dir")
-    run.add_argument("--cutoff", type=_utc_time, help="a model learns from the events before this time")
+    run.add_argument("--cutoff", **cutoff)
+    report = command(Commands.report, output=True)
+    report.add_argument("plan", choices=REPORTS, metavar="PLAN")
+    report.add_argument("--cutoff", **cutoff)
+    command(Commands.status, output=True)
+    command(Commands.publish).add_argument("name", choices=PUBLISHED)
     command(Commands.first_load).add_argument("--strict", **strict)
     load = command(Commands.load)
     load.add_argument("--strict", **strict)
-    load.add_argument("--hold-back", action="store_true", help="leave the newest second, so that it counts only once")
-    load.add_argument(
-        "--every", type=float, nargs="?", const=polling.INTERVAL_SECONDS, help="repeat, seconds apart, holding back"
-    )
+    load.add_argument("--every", type=float, nargs="?", const=polling.INTERVAL_SECONDS, help="repeat, seconds apart")
     poll = command(Commands.poll)
     poll.add_argument("--every", type=float, default=polling.INTERVAL_SECONDS, help="seconds between cycles")
     poll.add_argument("--once", **once)
     command(Commands.upsert)
     lookback = incremental.LOOKBACK / timedelta(hours=1)
-    command(Commands.refresh).add_argument("--lookback-hours", type=float, default=lookback)
+    refresh = command(Commands.refresh)
+    refresh.add_argument("--lookback-hours", type=float, default=lookback)
+    refresh.add_argument("--by-date", **by_date)
     command(Commands.backfill).add_argument("--dates-per-piece", type=int, default=backfill.DATES_PER_PIECE)
     command(Commands.consolidate).add_argument("--dates", type=date.fromisoformat, nargs="+", help="by default all")
     command(Commands.restate, output=True)
     repair = command(Commands.repair, output=True)
     repair.add_argument("since", type=date.fromisoformat, help="the first date for which the log is complete")
+    repair.add_argument("--by-date", **by_date)
     command(Commands.compact).add_argument("table", choices=TABLES)
     unused = command(Commands.unused)
     unused.add_argument("table", choices=TABLES)
@@ -249,11 +312,13 @@ def build_parser() -> argparse.ArgumentParser:
     command(Commands.validate, output=True)
     command(Commands.deduplicate)
     command(Commands.archive)
-    command(Commands.apply_job_changes)
+    command(Commands.apply_job_changes).add_argument("--buckets", **buckets)
     stream = command(Commands.stream)
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("--checkpoint", required=True, help="a shared folder that belongs to this stream alone")
     stream.add_argument("--once", **once)
+    stream.add_argument("--buckets", **buckets)
+    command(Commands.close_floods)
     return parser
 
 

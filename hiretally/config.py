@@ -10,10 +10,11 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from hiretally.operators.events import filter_since_mark
 from hiretally.sources.folder_store import FolderStore
 from hiretally.sources.jdbc import Database, JdbcStore
 from hiretally.sources.store import Store
-from hiretally.sources.tables import Source
+from hiretally.sources.tables import Source, conform, with_missing_columns
 
 
 class ConfigError(ValueError):
@@ -59,14 +60,21 @@ class Config:
         options = self.options(section)
         return Source(options.pop("format", "parquet"), options)
 
-    def read(self, spark: SparkSession, section: str, schema: StructType) -> DataFrame:
-        """A section's table. One in a database is read by many tasks, unless the section splits it itself."""
+    def read(self, spark: SparkSession, section: str, schema: StructType, since: str | None = None) -> DataFrame:
+        """A section's table, or its rows whose ``ts`` is at or above ``since``.
+
+        One in a database is read by many tasks, unless the section splits it itself. Declared columns
+        that the database lacks are null, as they are in files.
+        """
         source = self.source(section)
         options = dict(source.options)
-        if source.format == "jdbc" and "dbtable" in options and "partitionColumn" not in options:
-            table = options.pop("dbtable")
-            return Database(spark, options).read(table, schema)
-        return source.read(spark, schema)
+        if source.format != "jdbc" or "dbtable" not in options or "partitionColumn" in options:
+            rows = source.read(spark, schema)
+            return rows if since is None else filter_since_mark(rows, since)
+        table, stored = options.pop("dbtable"), {name.lower() for name in source.read_as_stored(spark).columns}
+        database, present = Database(spark, options), StructType([c for c in schema if c.name in stored])
+        rows = database.read(table, present) if since is None else database.read_since(table, present, since)
+        return conform(with_missing_columns(rows, schema), schema)
 
     def store(self, spark: SparkSession) -> Store:
         """The ``[store]``: a folder if it has a ``path``, a database if it has a ``url``."""

@@ -2,4 +2,5 @@
 
 Each public function takes ``(spark, data_dir)`` and returns a DataFrame. The folder is only read.
 A job that writes gets a new store in the cluster's shared folder, and returns what it stored.
+Steps, checks, reports and models also take any other ``Tables``, such as a running deployment's.
 """

@@ -2,6 +2,7 @@
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,9 +10,16 @@ from hiretally.plans import loading, modelling, quality, reports, steps, streams
 
 Plan = Callable[[SparkSession, str], DataFrame]
 
-PLANS: dict[str, Plan] = {
-    name: function
-    for module in (loading, streams, quality, reports, modelling, steps)
-    for name, function in inspect.getmembers(module, inspect.isfunction)
-    if function.__module__ == module.__name__ and not name.startswith("_")
-}
+
+def _plans_in(*modules: ModuleType) -> dict[str, Plan]:
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+# These only read their tables, and so can run on a live deployment too.
+REPORTS = _plans_in(quality, reports, modelling, steps)
+PLANS = _plans_in(loading, streams) | REPORTS

@@ -4,21 +4,25 @@ from collections.abc import Mapping
 from datetime import UTC, date, datetime, time, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hiretally.functions.clock import utc_date, week_start
-from hiretally.loads import backfill, event_log, incremental, job_table, maintenance, polling, publish
-from hiretally.loads.warehouse import FACTS, append_facts, import_facts
+from hiretally.loads import backfill, event_log, incremental, job_table, maintenance, polling, publish, status
+from hiretally.loads.dated_log import WRITTEN_LOG
+from hiretally.loads.warehouse import FACTS, Mark, append_facts, import_facts
 from hiretally.operators import sampling
 from hiretally.schemas import HOURLY_FACTS, JOB, TRACKING
 from hiretally.sources import jdbc
 from hiretally.sources.folder_store import FolderStore
-from hiretally.sources.scratch import new_folder
+from hiretally.sources.scratch import materialize, new_folder
 from hiretally.sources.store import Table
 from hiretally.sources.tables import DataFolder, parquet
 
 SEED = 42
 EVENTS_PER_JOB = 50
 LOAD_TEST_DAY = datetime(2025, 4, 2, tzinfo=UTC)
+SECOND_DELIVERY = datetime(2025, 3, 17, tzinfo=UTC)
+LAST_LOAD = datetime(2025, 3, 24, tzinfo=UTC)
 
 
 def _warehouse_copy(data: DataFolder) -> FolderStore:
@@ -59,7 +63,7 @@ def refresh_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the dates with new or late events in a copy of the warehouse, and return the whole table."""
     data = DataFolder(spark, data_dir)
     store = _warehouse_copy(data)
-    incremental.refresh_dates(store, data.tracking(TRACKING), data.jobs())
+    incremental.refresh_dates(store, data.tracking(WRITTEN_LOG), data.jobs())
     return _stored_facts(store)
 
 
@@ -98,7 +102,8 @@ def repair_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the dates on which a copy of the warehouse disagrees with the log, and return the corrections."""
     data = DataFolder(spark, data_dir)
     (log_start,) = data.tracking().select(utc_date("unix_seconds(min(write_time))")).first()
-    return maintenance.repair_dates(_warehouse_copy(data), data.tracking(TRACKING), data.jobs(), log_start or date.max)
+    log = data.tracking(WRITTEN_LOG)
+    return maintenance.repair_dates(_warehouse_copy(data), log, data.jobs(), log_start or date.max)
 
 
 def fact_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -192,3 +197,36 @@ def sink_facts_jdbc(spark: SparkSession, data_dir: str, options: Mapping[str, st
     append_facts(store, facts.where("hours < 12"), writer="copy", number=1)
     append_facts(store, facts.where("hours >= 12"), writer="copy", number=2)
     return store.read(FACTS)
+
+
+def load_from_database(spark: SparkSession, data_dir: str, options: Mapping[str, str] | None = None) -> DataFrame:
+    """Deliver the log to a database in two parts, load each into a warehouse table there, and total each load.
+
+    The connection ``options`` default to the session's ``spark.hiretally.jdbc.*`` settings.
+    """
+    data, database = DataFolder(spark, data_dir), _database(spark, options)
+    source, warehouse, jobs = jdbc.JdbcStore.scratch(database), jdbc.JdbcStore.scratch(database), Table("job", JOB)
+    source.commit(jobs.append(data.jobs()))
+    # Not every database can store NaN, and a load treats it as null anyway.
+    log = data.tracking().withColumn("bid", F.nanvl("bid", F.lit(None)))
+    early, before, loads = F.col("write_time") < SECOND_DELIVERY, warehouse.empty(FACTS), []
+    for number, delivery in enumerate((log.where(early), log.where(~early)), start=1):
+        source.commit(event_log.LOG.append(delivery))
+        pending = database.read_since(source.table_name(event_log.LOG), TRACKING, Mark.of(warehouse).time)
+        incremental.append_new_events(warehouse, pending, source.read(jobs))
+        after = materialize(warehouse.read(FACTS))
+        loads.append(after.exceptAll(before).withColumn("load_number", F.lit(number)))
+        before = after
+    return backfill.manifest(
+        loads[0].union(loads[1]), "load_number", "dates", "company_id"
+    ).drop("rows_without_company")
+
+
+def live_load_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load a stored log, let it grow, and report per company and day what is loaded, waiting and missed."""
+    data, store = DataFolder(spark, data_dir), FolderStore.scratch(spark, "deployment")
+    log, early = data.tracking(), F.col("write_time") < LAST_LOAD
+    store.commit(event_log.LOG.append(log.where(early)))
+    incremental.first_load(store, store.read(event_log.LOG), data.jobs())
+    store.commit(event_log.LOG.append(log.where(~early)))
+    return status.load_status(store, store.read(event_log.LOG), data.jobs())

@@ -6,57 +6,57 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hiretally.models import attribution, budget, effects, forecast, fraud, rates, recommendations, segments
 from hiretally.sources.folder_store import FolderStore
-from hiretally.sources.tables import DataFolder
+from hiretally.sources.tables import Tables, open_tables
 
 CUTOFF = datetime(2025, 3, 24, tzinfo=UTC)
 SEED = 42
 
 
-def conversion_model(spark: SparkSession, data_dir: str, cutoff: datetime = CUTOFF) -> DataFrame:
+def conversion_model(spark: SparkSession, inputs: str | Tables, cutoff: datetime = CUTOFF) -> DataFrame:
     """Train and store a model of which clicks lead to an application, and score the later clicks."""
-    log, store = DataFolder(spark, data_dir).tracking(), FolderStore.scratch(spark, "model")
+    log, store = open_tables(spark, inputs).tracking(), FolderStore.scratch(spark, "model")
     rates.train_conversion_model(store, log, cutoff)
     return rates.score_clicks(store, log, cutoff)
 
 
-def qualification_model(spark: SparkSession, data_dir: str, cutoff: datetime = CUTOFF) -> DataFrame:
+def qualification_model(spark: SparkSession, inputs: str | Tables, cutoff: datetime = CUTOFF) -> DataFrame:
     """Train and store a model of which applications are qualified, and score the later verdicts."""
-    log, store = DataFolder(spark, data_dir).tracking(), FolderStore.scratch(spark, "model")
+    log, store = open_tables(spark, inputs).tracking(), FolderStore.scratch(spark, "model")
     rates.train_qualification_model(store, log, cutoff)
     return rates.score_verdicts(store, log, cutoff)
 
 
-def click_forecast(spark: SparkSession, data_dir: str, cutoff: datetime = CUTOFF) -> DataFrame:
+def click_forecast(spark: SparkSession, inputs: str | Tables, cutoff: datetime = CUTOFF) -> DataFrame:
     """Each publisher's hourly clicks in the week from the cutoff: forecast and outcome."""
-    return forecast.click_forecast(DataFolder(spark, data_dir).tracking(), cutoff)
+    return forecast.click_forecast(open_tables(spark, inputs).tracking(), cutoff)
 
 
-def job_recommendations(spark: SparkSession, data_dir: str, cutoff: datetime = CUTOFF) -> DataFrame:
+def job_recommendations(spark: SparkSession, inputs: str | Tables, cutoff: datetime = CUTOFF) -> DataFrame:
     """Ten jobs for each visitor, from what similar visitors clicked before the cutoff."""
-    return recommendations.job_recommendations(DataFolder(spark, data_dir).tracking(), cutoff)
+    return recommendations.job_recommendations(open_tables(spark, inputs).tracking(), cutoff)
 
 
-def job_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+def job_segments(spark: SparkSession, inputs: str | Tables) -> DataFrame:
     """Five segments of jobs with similar volume, conversion rate and price."""
-    return segments.job_segments(DataFolder(spark, data_dir).tracking(), SEED)
+    return segments.job_segments(open_tables(spark, inputs).tracking(), SEED)
 
 
-def publisher_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+def publisher_effects(spark: SparkSession, inputs: str | Tables) -> DataFrame:
     """How well publishers and jobs convert, each adjusted for the mix of the other."""
-    return effects.publisher_effects(DataFolder(spark, data_dir).tracking())
+    return effects.publisher_effects(open_tables(spark, inputs).tracking())
 
 
-def markov_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def markov_attribution(spark: SparkSession, inputs: str | Tables) -> DataFrame:
     """The credit for applications, shared among all publishers on the candidates' paths."""
-    return attribution.markov_attribution(DataFolder(spark, data_dir).tracking())
+    return attribution.markov_attribution(open_tables(spark, inputs).tracking())
 
 
-def click_fraud_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def click_fraud_scores(spark: SparkSession, inputs: str | Tables) -> DataFrame:
     """Signs of invalid clicks in each publisher's daily traffic, and the spend to dispute."""
-    return fraud.click_fraud_scores(DataFolder(spark, data_dir).tracking())
+    return fraud.click_fraud_scores(open_tables(spark, inputs).tracking())
 
 
-def budget_reallocation(spark: SparkSession, data_dir: str) -> DataFrame:
+def budget_reallocation(spark: SparkSession, inputs: str | Tables) -> DataFrame:
     """How each campaign should split next week's spend among its publishers."""
-    data = DataFolder(spark, data_dir)
+    data = open_tables(spark, inputs)
     return budget.budget_reallocation(data.tracking(), data.facts(), data.jobs())

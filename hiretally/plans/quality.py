@@ -5,61 +5,61 @@ from pyspark.sql import DataFrame, SparkSession
 from hiretally.loads import event_log
 from hiretally.operators import log_quality, sampling, sketches, warehouse_quality
 from hiretally.sources.folder_store import FolderStore
-from hiretally.sources.tables import DataFolder
+from hiretally.sources.tables import Tables, open_tables
 
 SAMPLE_SIZE = 100
 SAMPLE_SEED = 42
 
 
-def validate_tracking(spark: SparkSession, data_dir: str) -> DataFrame:
+def validate_tracking(spark: SparkSession, inputs: str | Tables) -> DataFrame:
     """Split the log into passing and quarantined rows, and return the failures per rule."""
-    source = DataFolder(spark, data_dir).source("tracking")
+    source = open_tables(spark, inputs).source("tracking")
     return event_log.validate(FolderStore.scratch(spark, "validation"), source)
 
 
-def unknown_dimension_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+def unknown_dimension_ids(spark: SparkSession, inputs: str | Tables) -> DataFrame:
     """Jobs and publishers that events name but their tables lack."""
-    data = DataFolder(spark, data_dir)
+    data = open_tables(spark, inputs)
     return log_quality.unknown_dimension_ids(data.tracking(), data.jobs(), data.publishers())
 
 
-def job_attribute_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+def job_attribute_mismatches(spark: SparkSession, inputs: str | Tables) -> DataFrame:
     """Jobs whose events report another campaign or group than the job table."""
-    data = DataFolder(spark, data_dir)
+    data = open_tables(spark, inputs)
     return log_quality.job_attribute_mismatches(data.tracking(), data.jobs())
 
 
-def clock_skew_by_node(spark: SparkSession, data_dir: str) -> DataFrame:
+def clock_skew_by_node(spark: SparkSession, inputs: str | Tables) -> DataFrame:
     """How far each collecting node's stored timestamps are from the events' own times."""
-    return log_quality.clock_skew_by_node(DataFolder(spark, data_dir).tracking())
+    return log_quality.clock_skew_by_node(open_tables(spark, inputs).tracking())
 
 
-def events_missed_by_polling(spark: SparkSession, data_dir: str) -> DataFrame:
+def events_missed_by_polling(spark: SparkSession, inputs: str | Tables) -> DataFrame:
     """The events and spend that a loader polling a timestamp would skip."""
-    return log_quality.events_missed_by_polling(DataFolder(spark, data_dir).tracking())
+    return log_quality.events_missed_by_polling(open_tables(spark, inputs).tracking())
 
 
-def publisher_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+def publisher_outages(spark: SparkSession, inputs: str | Tables) -> DataFrame:
     """The stretches of six hours or more in which a publisher sent nothing."""
-    return log_quality.publisher_outages(DataFolder(spark, data_dir).tracking())
+    return log_quality.publisher_outages(open_tables(spark, inputs).tracking())
 
 
-def approx_arrival_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_arrival_delay(spark: SparkSession, inputs: str | Tables) -> DataFrame:
     """How late events reach the log, for choosing a lookback and a late allowance."""
-    return sketches.arrival_delay(DataFolder(spark, data_dir).tracking())
+    return sketches.arrival_delay(open_tables(spark, inputs).tracking())
 
 
-def sample_tracking(spark: SparkSession, data_dir: str) -> DataFrame:
+def sample_tracking(spark: SparkSession, inputs: str | Tables) -> DataFrame:
     """A repeatable, weighted sample of 100 events of each publisher and type."""
-    return sampling.stratified_sample(DataFolder(spark, data_dir).tracking(), SAMPLE_SIZE, SAMPLE_SEED)
+    return sampling.stratified_sample(open_tables(spark, inputs).tracking(), SAMPLE_SIZE, SAMPLE_SEED)
 
 
-def audit_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+def audit_warehouse(spark: SparkSession, inputs: str | Tables) -> DataFrame:
     """Split keys, doubled appends and broken measures in the stored facts, per date."""
-    return warehouse_quality.audit_warehouse(DataFolder(spark, data_dir).facts())
+    return warehouse_quality.audit_warehouse(open_tables(spark, inputs).facts())
 
 
-def reconcile_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+def reconcile_warehouse(spark: SparkSession, inputs: str | Tables) -> DataFrame:
     """The warehouse against the log, per job and day."""
-    data = DataFolder(spark, data_dir)
+    data = open_tables(spark, inputs)
     return warehouse_quality.reconcile_warehouse(data.tracking(), data.facts())

@@ -5,133 +5,133 @@ from pyspark.sql import DataFrame, SparkSession
 from hiretally.loads import publish
 from hiretally.operators import audiences, job_changes, job_reports, sketches, spend_reports, visitors
 from hiretally.sources.folder_store import FolderStore
-from hiretally.sources.tables import DataFolder
+from hiretally.sources.tables import Tables, open_tables
 
 
-def company_monthly_statement(spark: SparkSession, data_dir: str) -> DataFrame:
+def company_monthly_statement(spark: SparkSession, inputs: str | Tables) -> DataFrame:
     """Store and return each company's monthly statement."""
     store = FolderStore.scratch(spark, "statements")
-    publish.publish_statements(store, DataFolder(spark, data_dir).facts())
+    publish.publish_statements(store, open_tables(spark, inputs).facts())
     return store.read(publish.STATEMENTS)
 
 
-def company_week_over_week(spark: SparkSession, data_dir: str) -> DataFrame:
+def company_week_over_week(spark: SparkSession, inputs: str | Tables) -> DataFrame:
     """Each company's week beside the week before."""
-    return spend_reports.company_week_over_week(DataFolder(spark, data_dir).facts())
+    return spend_reports.company_week_over_week(open_tables(spark, inputs).facts())
 
 
-def company_spend_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+def company_spend_as_of(spark: SparkSession, inputs: str | Tables) -> DataFrame:
     """Daily spend, charged to the company that owned the job at the moment of the click."""
-    data = DataFolder(spark, data_dir)
+    data = open_tables(spark, inputs)
     return job_changes.company_spend_as_of(data.tracking(), data.jobs(), data.job_changes())
 
 
-def campaign_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def campaign_rollup(spark: SparkSession, inputs: str | Tables) -> DataFrame:
     """Totals at every level from the job up to the whole warehouse."""
-    return spend_reports.campaign_rollup(DataFolder(spark, data_dir).facts())
+    return spend_reports.campaign_rollup(open_tables(spark, inputs).facts())
 
 
-def campaign_running_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+def campaign_running_spend(spark: SparkSession, inputs: str | Tables) -> DataFrame:
     """Each campaign's unbroken daily spend, with running and seven-day totals."""
-    return spend_reports.campaign_running_spend(DataFolder(spark, data_dir).facts())
+    return spend_reports.campaign_running_spend(open_tables(spark, inputs).facts())
 
 
-def publisher_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+def publisher_scorecard(spark: SparkSession, inputs: str | Tables) -> DataFrame:
     """Publishers compared by volume, prices and candidate quality."""
-    data = DataFolder(spark, data_dir)
+    data = open_tables(spark, inputs)
     return spend_reports.publisher_scorecard(data.facts(), data.publishers())
 
 
-def job_daily_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+def job_daily_funnel(spark: SparkSession, inputs: str | Tables) -> DataFrame:
     """What each job cost and yielded per day."""
-    data = DataFolder(spark, data_dir)
+    data = open_tables(spark, inputs)
     return job_reports.job_daily_funnel(data.tracking(), data.jobs())
 
 
-def top_jobs_per_company(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_jobs_per_company(spark: SparkSession, inputs: str | Tables) -> DataFrame:
     """Each company's three best jobs of every week."""
-    data = DataFolder(spark, data_dir)
+    data = open_tables(spark, inputs)
     return job_reports.top_jobs_per_company(data.tracking(), data.jobs())
 
 
-def best_publisher_per_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def best_publisher_per_job(spark: SparkSession, inputs: str | Tables) -> DataFrame:
     """The publisher that turns each job's clicks into applications best."""
-    return job_reports.best_publisher_per_job(DataFolder(spark, data_dir).tracking())
+    return job_reports.best_publisher_per_job(open_tables(spark, inputs).tracking())
 
 
-def hour_of_week_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def hour_of_week_profile(spark: SparkSession, inputs: str | Tables) -> DataFrame:
     """The hours of the week in which each publisher brings clicks and applications."""
-    return job_reports.hour_of_week_profile(DataFolder(spark, data_dir).tracking())
+    return job_reports.hour_of_week_profile(open_tables(spark, inputs).tracking())
 
 
-def click_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+def click_spikes(spark: SparkSession, inputs: str | Tables) -> DataFrame:
     """The hours in which a job's clicks jump far above its previous day."""
-    return job_reports.click_spikes(DataFolder(spark, data_dir).tracking())
+    return job_reports.click_spikes(open_tables(spark, inputs).tracking())
 
 
-def bid_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+def bid_periods(spark: SparkSession, inputs: str | Tables) -> DataFrame:
     """The periods in which each job's bid at each publisher stayed the same."""
-    return job_reports.bid_periods(DataFolder(spark, data_dir).tracking())
+    return job_reports.bid_periods(open_tables(spark, inputs).tracking())
 
 
-def job_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
+def job_lifecycle(spark: SparkSession, inputs: str | Tables) -> DataFrame:
     """The time and spend that each job took to get its first application."""
-    data = DataFolder(spark, data_dir)
+    data = open_tables(spark, inputs)
     return job_reports.job_lifecycle(data.tracking(), data.jobs())
 
 
-def job_age_decay(spark: SparkSession, data_dir: str) -> DataFrame:
+def job_age_decay(spark: SparkSession, inputs: str | Tables) -> DataFrame:
     """How adverts wear out, by weekly cohort and age in days."""
-    return job_reports.job_age_decay(DataFolder(spark, data_dir).tracking())
+    return job_reports.job_age_decay(open_tables(spark, inputs).tracking())
 
 
-def visitor_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def visitor_sessions(spark: SparkSession, inputs: str | Tables) -> DataFrame:
     """Each visitor's events, cut into visits."""
-    return visitors.visitor_sessions(DataFolder(spark, data_dir).tracking())
+    return visitors.visitor_sessions(open_tables(spark, inputs).tracking())
 
 
-def billable_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
+def billable_clicks(spark: SparkSession, inputs: str | Tables) -> DataFrame:
     """Billable clicks and the refund for quick repeats, per job and day."""
-    return visitors.billable_clicks(DataFolder(spark, data_dir).tracking())
+    return visitors.billable_clicks(open_tables(spark, inputs).tracking())
 
 
-def last_click_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def last_click_attribution(spark: SparkSession, inputs: str | Tables) -> DataFrame:
     """Applications credited to the publisher of the visitor's last click."""
-    return visitors.last_click_attribution(DataFolder(spark, data_dir).tracking())
+    return visitors.last_click_attribution(open_tables(spark, inputs).tracking())
 
 
-def candidate_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+def candidate_funnel(spark: SparkSession, inputs: str | Tables) -> DataFrame:
     """The distinct candidates of each job who clicked, applied and were judged."""
-    return visitors.candidate_funnel(DataFolder(spark, data_dir).tracking())
+    return visitors.candidate_funnel(open_tables(spark, inputs).tracking())
 
 
-def related_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
+def related_jobs(spark: SparkSession, inputs: str | Tables) -> DataFrame:
     """The five jobs whose audience overlaps most with each job's."""
-    return audiences.related_jobs(DataFolder(spark, data_dir).tracking())
+    return audiences.related_jobs(open_tables(spark, inputs).tracking())
 
 
-def click_rings(spark: SparkSession, data_dir: str) -> DataFrame:
+def click_rings(spark: SparkSession, inputs: str | Tables) -> DataFrame:
     """Groups of visitors who flood the same jobs with clicks."""
-    return audiences.click_rings(DataFolder(spark, data_dir).tracking())
+    return audiences.click_rings(open_tables(spark, inputs).tracking())
 
 
-def approx_campaign_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_campaign_reach(spark: SparkSession, inputs: str | Tables) -> DataFrame:
     """Store daily visitor sketches, and estimate each campaign's daily and weekly reach from them."""
     store = FolderStore.scratch(spark, "reach")
-    publish.publish_reach_sketches(store, DataFolder(spark, data_dir).tracking())
+    publish.publish_reach_sketches(store, open_tables(spark, inputs).tracking())
     return sketches.campaign_reach(store.read(publish.REACH_SKETCHES))
 
 
-def approx_bid_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_bid_quantiles(spark: SparkSession, inputs: str | Tables) -> DataFrame:
     """The median and upper click prices per publisher and week."""
-    return sketches.bid_quantiles(DataFolder(spark, data_dir).tracking())
+    return sketches.bid_quantiles(open_tables(spark, inputs).tracking())
 
 
-def approx_audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_audience_overlap(spark: SparkSession, inputs: str | Tables) -> DataFrame:
     """How much the audiences of every two publishers overlap."""
-    return sketches.audience_overlap(DataFolder(spark, data_dir).tracking())
+    return sketches.audience_overlap(open_tables(spark, inputs).tracking())
 
 
-def heavy_hitter_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
+def heavy_hitter_visitors(spark: SparkSession, inputs: str | Tables) -> DataFrame:
     """The visitors who each make at least a thousandth of all clicks."""
-    return sketches.heavy_hitter_visitors(DataFolder(spark, data_dir).tracking())
+    return sketches.heavy_hitter_visitors(open_tables(spark, inputs).tracking())

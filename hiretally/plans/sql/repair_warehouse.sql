@@ -1,4 +1,7 @@
-WITH due AS (SELECT * FROM funnel WHERE ts IS NULL OR ts <= (SELECT mark FROM warehouse_mark)),
+WITH due AS (
+    SELECT * FROM funnel
+    WHERE (ts IS NULL OR ts <= (SELECT mark FROM warehouse_mark)) AND dates >= (SELECT min(written)::DATE FROM decoded)
+),
 sides AS (
     SELECT job_id, dates, 1 AS side, is_click AS clicks, is_conversion AS conversions, is_qualified AS qualified,
            is_unqualified AS disqualified, coalesce(cost, 0) AS spend
@@ -13,7 +16,6 @@ judged AS (
               OR abs(sum(side * spend) OVER same) >= 0.005 AS wrong
     FROM sides
     WHERE dates BETWEEN (SELECT min(dates) FROM due) AND (SELECT max(dates) FROM warehouse_facts)
-      AND dates >= (SELECT min(written)::DATE FROM decoded)
     WINDOW same AS (PARTITION BY job_id, dates)
 )
 SELECT dates, count(DISTINCT job_id) FILTER (wrong) AS wrong_jobs,

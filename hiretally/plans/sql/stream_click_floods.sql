@@ -3,4 +3,4 @@ SELECT visitor_id, job_id, time_bucket(INTERVAL 10 MINUTE, written) AS window_st
        window_start + INTERVAL 10 MINUTE AS window_end, count(*) AS clicks, sum(cost) AS spend
 FROM clicked
 GROUP BY visitor_id, job_id, window_start
-HAVING clicks >= 10 AND window_end <= (SELECT max(written) - INTERVAL 1 MINUTE FROM clicked)
+HAVING clicks >= 10

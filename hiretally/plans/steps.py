@@ -6,135 +6,135 @@ from pyspark.sql import functions as F
 from hiretally.functions.clock import utc_text
 from hiretally.operators import events, facts, funnel, marks, sampling
 from hiretally.schemas import CLICK, CONVERSION, QUALIFIED, TRACKING, UNQUALIFIED
-from hiretally.sources.tables import DataFolder
+from hiretally.sources.tables import Tables, open_tables
 
 
-def _log(spark: SparkSession, data_dir: str) -> DataFrame:
-    return DataFolder(spark, data_dir).tracking(TRACKING)
+def _log(spark: SparkSession, inputs: str | Tables) -> DataFrame:
+    return open_tables(spark, inputs).tracking(TRACKING)
 
 
-def scan_tracking(spark: SparkSession, data_dir: str) -> DataFrame:
+def scan_tracking(spark: SparkSession, inputs: str | Tables) -> DataFrame:
     """The whole event log, read with its declared schema."""
-    return DataFolder(spark, data_dir).tracking()
+    return open_tables(spark, inputs).tracking()
 
 
-def project_tracking(spark: SparkSession, data_dir: str) -> DataFrame:
+def project_tracking(spark: SparkSession, inputs: str | Tables) -> DataFrame:
     """The eight columns of the log that a load reads."""
-    return events.project_tracking(scan_tracking(spark, data_dir))
+    return events.project_tracking(scan_tracking(spark, inputs))
 
 
-def filter_event_type(spark: SparkSession, data_dir: str) -> DataFrame:
+def filter_event_type(spark: SparkSession, inputs: str | Tables) -> DataFrame:
     """The log's clicks."""
-    return events.filter_event_types(_log(spark, data_dir), CLICK)
+    return events.filter_event_types(_log(spark, inputs), CLICK)
 
 
-def filter_since_mark(spark: SparkSession, data_dir: str) -> DataFrame:
+def filter_since_mark(spark: SparkSession, inputs: str | Tables) -> DataFrame:
     """The log's rows at or above the warehouse's mark."""
-    mark = warehouse_high_water(spark, data_dir).first().warehouse_mark
-    return events.filter_since_mark(_log(spark, data_dir), mark)
+    mark = warehouse_high_water(spark, inputs).first().warehouse_mark
+    return events.filter_since_mark(_log(spark, inputs), mark)
 
 
-def default_null_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def default_null_keys(spark: SparkSession, inputs: str | Tables) -> DataFrame:
     """The log with 0 for missing job, publisher, campaign and group ids."""
-    return events.default_null_keys(_log(spark, data_dir))
+    return events.default_null_keys(_log(spark, inputs))
 
 
-def default_null_bid(spark: SparkSession, data_dir: str) -> DataFrame:
+def default_null_bid(spark: SparkSession, inputs: str | Tables) -> DataFrame:
     """The log's clicks with 0 for a missing bid."""
-    return events.default_null_bid(filter_event_type(spark, data_dir))
+    return events.default_null_bid(filter_event_type(spark, inputs))
 
 
-def decode_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
+def decode_event_time(spark: SparkSession, inputs: str | Tables) -> DataFrame:
     """Every log row with the time that its id carries."""
-    return events.decode_event_time(_log(spark, data_dir))
+    return events.decode_event_time(_log(spark, inputs))
 
 
-def attach_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
+def attach_event_time(spark: SparkSession, inputs: str | Tables) -> DataFrame:
     """The rows with a valid id, their stored ``ts`` replaced by the id's time."""
-    return events.attach_event_time(_log(spark, data_dir))
+    return events.attach_event_time(_log(spark, inputs))
 
 
-def format_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
+def format_event_time(spark: SparkSession, inputs: str | Tables) -> DataFrame:
     """Each valid id with its time as whole-second text."""
-    return events.timed_events(_log(spark, data_dir)).select("create_time", utc_text("event_second").alias("ts"))
+    return events.timed_events(_log(spark, inputs)).select("create_time", utc_text("event_second").alias("ts"))
 
 
-def bucket_date_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+def bucket_date_hour(spark: SparkSession, inputs: str | Tables) -> DataFrame:
     """Each valid id with the date and hour in which it counts."""
-    timed = events.timed_events(_log(spark, data_dir))
+    timed = events.timed_events(_log(spark, inputs))
     return timed.select("create_time", F.col("dates").alias("date"), F.col("hours").alias("hour"))
 
 
-def assign_event_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+def assign_event_ids(spark: SparkSession, inputs: str | Tables) -> DataFrame:
     """The events of another system, with the id and text timestamp that the log needs."""
-    return events.assign_event_ids(DataFolder(spark, data_dir).foreign_events())
+    return events.assign_event_ids(open_tables(spark, inputs).foreign_events())
 
 
-def hourly_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
+def hourly_clicks(spark: SparkSession, inputs: str | Tables) -> DataFrame:
     """Clicks, mean bid and spend per hour and key."""
-    return funnel.hourly_clicks(_log(spark, data_dir))
+    return funnel.hourly_clicks(_log(spark, inputs))
 
 
-def hourly_conversions(spark: SparkSession, data_dir: str) -> DataFrame:
+def hourly_conversions(spark: SparkSession, inputs: str | Tables) -> DataFrame:
     """Applications per hour and key."""
-    return funnel.hourly_count(_log(spark, data_dir), CONVERSION, "conversions")
+    return funnel.hourly_count(_log(spark, inputs), CONVERSION, "conversions")
 
 
-def hourly_qualified(spark: SparkSession, data_dir: str) -> DataFrame:
+def hourly_qualified(spark: SparkSession, inputs: str | Tables) -> DataFrame:
     """Qualified applications per hour and key."""
-    return funnel.hourly_count(_log(spark, data_dir), QUALIFIED, "qualified")
+    return funnel.hourly_count(_log(spark, inputs), QUALIFIED, "qualified")
 
 
-def hourly_unqualified(spark: SparkSession, data_dir: str) -> DataFrame:
+def hourly_unqualified(spark: SparkSession, inputs: str | Tables) -> DataFrame:
     """Unqualified applications per hour and key."""
-    return funnel.hourly_count(_log(spark, data_dir), UNQUALIFIED, "unqualified")
+    return funnel.hourly_count(_log(spark, inputs), UNQUALIFIED, "unqualified")
 
 
-def merge_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_metrics(spark: SparkSession, inputs: str | Tables) -> DataFrame:
     """The four metric tables, built separately and then merged."""
-    return funnel.merge_metrics(*funnel.metric_tables(_log(spark, data_dir)).values())
+    return funnel.merge_metrics(*funnel.metric_tables(_log(spark, inputs)).values())
 
 
-def hourly_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+def hourly_funnel(spark: SparkSession, inputs: str | Tables) -> DataFrame:
     """The same table as ``merge_metrics``, from a single pass."""
-    return funnel.hourly_funnel(_log(spark, data_dir))
+    return funnel.hourly_funnel(_log(spark, inputs))
 
 
-def enrich_company(spark: SparkSession, data_dir: str) -> DataFrame:
+def enrich_company(spark: SparkSession, inputs: str | Tables) -> DataFrame:
     """The funnel with each job's company."""
-    return facts.enrich_company(hourly_funnel(spark, data_dir), DataFolder(spark, data_dir).jobs())
+    return facts.enrich_company(hourly_funnel(spark, inputs), open_tables(spark, inputs).jobs())
 
 
-def shape_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+def shape_facts(spark: SparkSession, inputs: str | Tables) -> DataFrame:
     """The funnel and company in the warehouse's column names and order."""
-    return facts.shape_facts(enrich_company(spark, data_dir))
+    return facts.shape_facts(enrich_company(spark, inputs))
 
 
-def tag_source(spark: SparkSession, data_dir: str) -> DataFrame:
+def tag_source(spark: SparkSession, inputs: str | Tables) -> DataFrame:
     """Finished fact rows, with their lineage label."""
-    return facts.tag_source(shape_facts(spark, data_dir))
+    return facts.tag_source(shape_facts(spark, inputs))
 
 
-def source_high_water(spark: SparkSession, data_dir: str) -> DataFrame:
+def source_high_water(spark: SparkSession, inputs: str | Tables) -> DataFrame:
     """The log's greatest stored ``ts``."""
-    return marks.source_high_water(_log(spark, data_dir))
+    return marks.source_high_water(_log(spark, inputs))
 
 
-def warehouse_high_water(spark: SparkSession, data_dir: str) -> DataFrame:
+def warehouse_high_water(spark: SparkSession, inputs: str | Tables) -> DataFrame:
     """The mark that the warehouse's last load left."""
-    return marks.warehouse_high_water(DataFolder(spark, data_dir).facts())
+    return marks.warehouse_high_water(open_tables(spark, inputs).facts())
 
 
-def detect_new_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def detect_new_events(spark: SparkSession, inputs: str | Tables) -> DataFrame:
     """Whether the log is ahead of the warehouse, and by how many rows."""
-    return marks.detect_new_events(_log(spark, data_dir), DataFolder(spark, data_dir).facts())
+    return marks.detect_new_events(_log(spark, inputs), open_tables(spark, inputs).facts())
 
 
-def job_group_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+def job_group_ids(spark: SparkSession, inputs: str | Tables) -> DataFrame:
     """The group of every job that has one."""
-    return sampling.job_group_ids(DataFolder(spark, data_dir).jobs())
+    return sampling.job_group_ids(open_tables(spark, inputs).jobs())
 
 
-def distinct_publishers(spark: SparkSession, data_dir: str) -> DataFrame:
+def distinct_publishers(spark: SparkSession, inputs: str | Tables) -> DataFrame:
     """The distinct ids in the publisher list."""
-    return sampling.distinct_publishers(DataFolder(spark, data_dir).publishers())
+    return sampling.distinct_publishers(open_tables(spark, inputs).publishers())

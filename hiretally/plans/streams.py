@@ -11,9 +11,9 @@ from hiretally.loads.warehouse import FACTS
 from hiretally.operators.facts import consolidate_facts
 from hiretally.schemas import ARRIVALS, HOURLY_FACTS, JOB
 from hiretally.sources.folder_store import FolderStore
-from hiretally.sources.replay import replay
+from hiretally.sources.replay import replay, replay_together
 from hiretally.sources.tables import DataFolder
-from hiretally.streaming import candidates, facts, floods, intake, spend
+from hiretally.streaming import candidates, companies, facts, floods, intake, spend
 from hiretally.streaming.batches import ReadJobs
 
 
@@ -39,7 +39,8 @@ def stream_hourly_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_late_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Close hours after two hours' allowance, and return the facts with the events that came later."""
     data = DataFolder(spark, data_dir)
-    return facts.facts_with_late_events(_replay_log(data, facts.closing_hours_writer, read_jobs=data.jobs))
+    store = _replay_log(data, facts.closing_hours_writer, read_jobs=data.jobs)
+    return store.read(facts.FACTS_WITH_LATE_EVENTS).drop("last_updated_time")
 
 
 def stream_dedupe_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,12 +51,12 @@ def stream_dedupe_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_sliding_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each campaign's last hour, every quarter of an hour, and return the final table."""
     store = _replay_log(DataFolder(spark, data_dir), spend.sliding_spend_writer)
-    return store.read(spend.SLIDING_SPEND).drop("dates")
+    return store.read(spend.SLIDING_SPEND).drop("dates", "hours")
 
 
 def stream_spend_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch the campaigns' daily spend against a cap, and return the final alerts."""
-    return _replay_log(DataFolder(spark, data_dir), spend.spend_alerts_writer).read(spend.ALERTS)
+    return _replay_log(DataFolder(spark, data_dir), spend.spend_alerts_writer).read(spend.ALERTS).drop("bucket")
 
 
 def stream_click_conversions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,7 +73,9 @@ def stream_overdue_applications(spark: SparkSession, data_dir: str) -> DataFrame
 
 def stream_click_floods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report visitors who flood a job with clicks as soon as their window closes, and return the reports."""
-    return _replay_log(DataFolder(spark, data_dir), floods.click_floods_writer).read(floods.FLOODS)
+    store = _replay_log(DataFolder(spark, data_dir), floods.click_floods_writer)
+    floods.close_windows(store)
+    return store.read(floods.FLOODS)
 
 
 def stream_feed_to_facts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,3 +91,12 @@ def stream_job_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     import_jobs(store, data.jobs())
     replay(data.job_changes(), "change_id", partial(intake.job_changes_writer, store=store))
     return store.read(JOBS).select(*JOB.names, "deleted", "last_change_id")
+
+
+def stream_company_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow events and job changes together, and return each company's daily totals under the final owners."""
+    data, store = DataFolder(spark, data_dir), FolderStore.scratch(spark, "stream")
+    import_jobs(store, data.jobs())
+    tables = {"write_time": data.tracking(ARRIVALS), "change_id": data.job_changes()}
+    replay_together(tables, partial(companies.company_totals_writer, store=store))
+    return store.read(companies.COMPANY_DAYS).drop("bucket")

@@ -2,8 +2,9 @@ import pytest
 
 from hiretally import cli
 from hiretally.config import Config, ConfigError
+from hiretally.deployment import Deployment
 from hiretally.loads.warehouse import FACTS
-from hiretally.schemas import JOB, STORED_FACTS
+from hiretally.schemas import JOB, STORED_FACTS, TRACKING
 from hiretally.sources.folder_store import FolderStore
 from tests.compare import assert_rows
 from tests.tables import change, event, fact, frame, write_folder
@@ -63,7 +64,7 @@ def test_generated_events_go_through_a_stream_and_upkeep(spark, run, tmp_path):
     assert_rows(exported.select("hours", "company_id"), [(hour, 501) for hour in range(24)])
 
 
-@pytest.mark.parametrize("command", ["first-load", "upsert", "refresh", "backfill", "poll --once"])
+@pytest.mark.parametrize("command", ["first-load", "upsert", "refresh", "refresh --by-date", "backfill", "poll --once"])
 def test_every_loader_fills_an_empty_store(spark, run, tmp_path, command):
     write_folder(tmp_path, tracking=[event("2025-03-03 10:00:00")])
     run(sections(tmp_path, log="tracking.parquet", jobs="job.parquet", store="store"), command)
@@ -108,3 +109,31 @@ def test_secrets_come_from_the_environment_and_are_never_shown(monkeypatch):
     monkeypatch.setenv("JOBS_PASSWORD", "made-up")
     assert config.source("jobs").options == {"password": "made-up", "pushDownPredicate": "true"}
     assert "made-up" not in repr(config.source("jobs"))
+
+
+def test_checks_and_reports_read_what_a_load_from_a_database_log_has_just_stored(spark, run, database, tmp_path):
+    write_folder(tmp_path, job=[{"id": 1, "company_id": 500}])
+    log = {"format": "jdbc", "url": database.options["url"], "dbtable": "tracking"}
+    config = sections(tmp_path, jobs="job.parquet", store="store") + "[log]\n"
+    config += "".join(f'{key} = "{value}"\n' for key, value in log.items())
+    source = Config({"log": log}).source("log")
+
+    source.append(frame(spark, [event("2025-03-03 10:00:00"), event("2025-03-03 11:00:00", bid=2.0)], TRACKING))
+    run(config, "load")
+    source.append(frame(spark, [event("2025-03-03 10:30:00"), event("2025-03-03 12:00:00")], TRACKING))
+    commands = {
+        "backlog": "report detect_new_events",
+        "statement": "report company_monthly_statement",
+        "status": "status",
+    }
+    run(config, *(f"{command} --output {tmp_path}/{name}" for name, command in commands.items()), "publish statements")
+
+    backlog, statement, status = (spark.read.parquet(f"{tmp_path}/{name}") for name in commands)
+    assert_rows(backlog, [("2025-03-03 12:00:00", "2025-03-03 11:00:00", True, 2, 1)])
+    assert_rows(statement.select("company_id", "clicks", "spend"), [(500, 2, 3.0)])
+    assert_rows(status.drop("dates"), [(500, 2, 3.0, 1, 1, "2025-03-03 11:00:00", True)])
+
+    # Spark has no filter of its own here, so the database has left out the rows below the mark.
+    unloaded = Deployment(spark, Config.load(str(tmp_path / "deployment.toml"))).unloaded_tracking()
+    assert "Filter " not in unloaded._jdf.queryExecution().executedPlan().toString()
+    assert_rows(unloaded.select("ts"), [("2025-03-03 11:00:00",), ("2025-03-03 12:00:00",)])

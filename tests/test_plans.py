@@ -16,6 +16,9 @@ SENSITIVE_TO_EMPTY_TABLES = (
     "polling_loader",
     "archive_tracking",
     "scan_job_jdbc",
+    "load_from_database",
+    "live_load_status",
+    "stream_company_totals",
     "stream_late_events",
     "stream_job_changes",
     "detect_new_events",
@@ -31,7 +34,9 @@ def test_every_statement_belongs_to_a_plan():
 
 
 @pytest.mark.parametrize("name", statements.names())
-def test_on_odd_rows(spark, odd_dir, name):
+def test_on_odd_rows(spark, odd_dir, finite_odd_dir, name):
+    # Databases refuse infinite numbers, so a log in one cannot have such bids.
+    odd_dir = finite_odd_dir if name == "load_from_database" else odd_dir
     assert_matches_sql(PLANS[name](spark, odd_dir), statements.statement(name), odd_dir)
 
 
