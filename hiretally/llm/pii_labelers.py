@@ -52,7 +52,7 @@ _CONTEXT_WORDS = 3
 _LETTERS = re.compile(r"[^\W\d_]+")
 _NAME = re.compile(r"([A-ZÀ-Þ](?<!\w.)[a-zß-ÿ]++)(?= (?!\1\b)([A-ZÀ-Þ][a-zß-ÿ]++)\b)")
 _SPELLED_EMAIL = re.compile(r"(?<![\w.+-])[\w.+-]++ ?[\[(]at[\])] ?[\w-]++(?:(?: ?[\[(]dot[\])] ?|\.)[\w-]++)++")
-_NUMBER = re.compile(r"(?<![\w.+-])\(?[0-9](?:(?:\) ?|[ .-])?[0-9])++(?!\w)")
+_NUMBER = re.compile(r"(?<![\w.+-])\(?[0-9](?:(?:\) ?|[ .-])?[0-9])++(?P<glued>\w)?")
 _WITH_DIGITS = {
     "iban": re.compile(r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b"),
     "secret": re.compile(r"(?<![\w-])(?=[A-Za-z_-]*+[0-9])(?![0-9-]*+(?![\w-]))[A-Za-z0-9_-]{20,}+"),
@@ -82,7 +82,7 @@ def candidates(text: str, has_digit: bool) -> Iterator[Span]:
     for kind, pattern in _WITH_DIGITS.items():
         yield from (Span(kind, *match.span()) for match in pattern.finditer(text))
     for match in _NUMBER.finditer(text):
-        if 7 <= (count := len(digits_of(match[0]))) <= 19:
+        if not match["glued"] and 7 <= (count := len(digits_of(match[0]))) <= 19:
             kind = "national_id" if _NATIONAL_ID.fullmatch(match[0]) else "phone" if count <= 12 else "card"
             yield Span(kind, *match.span())
 

@@ -7,6 +7,7 @@ from collections.abc import Iterable, Sequence
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 # Names that the operators use for columns of their own.
 CLASHING = """doc row key score kept numbers place line words fingerprint length offset sequence_id label first
@@ -83,5 +84,11 @@ def edited(words: Sequence[str], edits: int, draw: random.Random) -> list[str]:
     return words
 
 
+def library_ids(path: str, texts: Iterable[str | None]) -> list[list[int]]:
+    """The ids that the tokenizer library gives whole texts."""
+    encodings = Tokenizer.from_file(path).encode_batch([text or "" for text in texts], add_special_tokens=False)
+    return [encoding.ids for encoding in encodings]
+
+
 def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()

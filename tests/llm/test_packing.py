@@ -12,8 +12,7 @@ from hiretally.llm import plans
 from hiretally.llm.bin_search import best_fit, improve
 from hiretally.llm.packing import cut_pieces, join_sequences, pack_pieces
 from tests.compare import assert_rows
-from tests.llm.corpora import ODD_ROWS
-from tests.llm.test_tokens import library_ids
+from tests.llm.corpora import ODD_ROWS, library_ids
 
 
 def sequence_fills(placed, capacity):

@@ -16,18 +16,11 @@ from hiretally.llm import plans, tokenizer
 from hiretally.llm.token_counts import count_tokens
 from hiretally.llm.token_files import read_token_files, write_token_files
 from tests.compare import assert_rows
-from tests.llm.corpora import ODD_ROWS, frame, plan_of, prose
+from tests.llm.corpora import ODD_ROWS, frame, library_ids, plan_of, prose
 
 TRICKY = [*" \n\t\r\x0b\x1c\x85\xa0  　'.,!?#*<|>=aAsté7Σİ̸́😀", "<|endoftext|>", "'ll", "  "]
 
 
-def library_ids(path, texts):
-    return [
-        found.ids
-        for found in Tokenizer.from_file(path).encode_batch([t or "" for t in texts], add_special_tokens=False)
-    ]
-
-
 def encoder_of(path):
     with open(path, encoding="utf-8") as file:
         return tokenizer.Encoder(file.read())
