@@ -54,21 +54,11 @@ STREAMS = {
     "click-floods": (floods.click_floods_writer, _ARRIVALS, False),
     "overdue-applications": (candidates.overdue_applications_writer, _ARRIVALS, True),
 }
+_LOAD_MODULES = (warehouse, polling, event_log, dated_log, job_table, publish)
+_STREAM_MODULES = (facts, intake, spend, candidates, floods, companies)
 TABLES = {
     table.name: table
-    for module in (
-        polling,
-        event_log,
-        dated_log,
-        job_table,
-        publish,
-        facts,
-        intake,
-        spend,
-        candidates,
-        floods,
-        companies,
-    )
+    for module in _LOAD_MODULES + _STREAM_MODULES
     for table in vars(module).values()
     if isinstance(table, Table)
 } | {"facts": warehouse.FACTS, "facts_with_late_events": facts.FACTS_WITH_LATE_EVENTS}

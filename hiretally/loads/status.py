@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hiretally.functions.measures import summed, total
+from hiretally.functions.measures import total
 from hiretally.loads.warehouse import FACTS, Backlog, Mark
 from hiretally.operators.events import funnel_events, project_tracking
 from hiretally.operators.facts import enrich_company
@@ -35,10 +35,8 @@ def load_status(store: Store, log: DataFrame, jobs: DataFrame) -> DataFrame:
         return mark, Backlog.of(untaken).is_ahead_of(mark), materialize(sides)
 
     mark, has_new_events, sides = store.at_one_commit(read_warehouse)
-    days = sides.unionByName(
-        _events_per_day(log, "logged"), allowMissingColumns=True
-    ).fillna(0, ["stored", "pending", "logged"])
-    per_job = days.groupBy(*_KEY).agg(*summed("stored", "spend", "pending", "logged"))
+    days = sides.unionByName(_events_per_day(log, "logged"), allowMissingColumns=True)
+    per_job = days.groupBy(*_KEY).agg(*(total(name).alias(name) for name in ("stored", "spend", "pending", "logged")))
     return (
         enrich_company(per_job, jobs)
         .groupBy("company_id", "dates")

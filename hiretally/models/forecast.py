@@ -22,9 +22,8 @@ HALF_LIFE_WEEKS = 4.0
 
 def _weekly_profile(history: DataFrame) -> np.ndarray:
     """For each coming hour, the clicks to expect per weighted click of the past. Days without any are unknown."""
-    days = history.groupBy(
-        F.floor(F.col("offset") / 24).alias("day"), "weight"
-    ).agg(F.sum("weighted").alias("weighted"))
+    day = F.floor(F.col("offset") / 24).alias("day")
+    days = history.groupBy(day, "weight").agg(F.sum("weighted").alias("weighted"))
     by_weekday = days.groupBy(F.pmod("day", F.lit(7))).agg(F.try_divide(F.sum("weighted"), F.sum("weight")))
     levels, hours = np.full(7, np.nan), np.zeros(24)
     for weekday, level in by_weekday.collect():

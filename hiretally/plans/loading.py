@@ -217,9 +217,8 @@ def load_from_database(spark: SparkSession, data_dir: str, options: Mapping[str,
         after = materialize(warehouse.read(FACTS))
         loads.append(after.exceptAll(before).withColumn("load_number", F.lit(number)))
         before = after
-    return backfill.manifest(
-        loads[0].union(loads[1]), "load_number", "dates", "company_id"
-    ).drop("rows_without_company")
+    totals = backfill.manifest(loads[0].union(loads[1]), "load_number", "dates", "company_id")
+    return totals.drop("rows_without_company")
 
 
 def live_load_status(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,9 +14,10 @@ from typing import Any
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, IntegralType, StructType
 
-from hiretally.schemas import DATE, JOB, TIMESTAMP
+from hiretally.schemas import DATE, JOB, STRING, TIMESTAMP
 from hiretally.sources.scratch import is_single_machine
 from hiretally.sources.store import Change, ConcurrentCommit, Partitions, Result, Store, Table
 from hiretally.sources.tables import conform
@@ -209,6 +210,8 @@ class Database:
         """The declared columns of a table, read by many tasks in ranges of its whole-number columns.
 
         ``where`` is SQL for the database. It applies before the split, which takes two queries.
+        Later filters on numbers and times reach the database too. Those on text stay in Spark, because
+        databases may ignore case or trailing spaces.
         """
         with self.connect() as connection:
             declared = self._declared(connection, table, schema)
@@ -223,7 +226,8 @@ class Database:
         parts = [f"({where}) AND {start} AND {end}" for start, end in zip(starts, ends)]
         properties = {key: value for key, value in self.options.items() if key != "url"}
         rows = self.spark.read.jdbc(self.options["url"], declared, predicates=parts, properties=properties)
-        return conform(rows, schema)
+        texts = [column.name for column in schema if column.dataType == STRING]
+        return conform(rows, schema).withColumns({name: F.concat(name, F.lit("")) for name in texts})
 
     def read_since(self, table: str, schema: StructType, mark: str) -> DataFrame:
         """The rows of a log whose ``ts`` is at or above a mark. No other row leaves the database."""

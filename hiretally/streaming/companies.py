@@ -63,9 +63,8 @@ def company_totals_writer(log: DataFrame, changes: DataFrame, store: Store, chec
         touched = JOB_DAYS.slices_of(places)
 
         stored = store.read(JOB_DAYS, touched).join(moved.withColumn("moves", F.lit(True)), "job_id", "left")
-        rows = stored.withColumn(
-            "company_id", F.expr("if(moves, after, company_id)")
-        ).select(*fresh.columns).union(fresh)
+        rows = stored.withColumn("company_id", F.expr("if(moves, after, company_id)"))
+        rows = rows.select(*fresh.columns).union(fresh)
         days = rows.groupBy("job_id", "company_id", "dates").agg(*summed(*_MEASURES))
         days = materialize(days.withColumn("bucket", _bucket("company_id")))
         totals = days.groupBy("company_id", "dates", "bucket").agg(

@@ -254,3 +254,10 @@ def test_a_new_mysql_table_keeps_microseconds(spark, database):
     with database.connect() as connection:
         assert '"last_updated_time" DATETIME(6)' in mysql.table_definition(connection, "facts", STORED_FACTS)
         assert mysql.copy_definition(connection, "staged", "facts", PLAIN.schema).endswith("FROM facts WHERE 1 = 0")
+
+
+def test_text_from_a_database_is_compared_exactly(spark, database):
+    with database.connect() as connection:
+        connection.execute('CREATE TABLE kinds ("kind" VARCHAR(10))')
+        connection.execute("INSERT INTO kinds VALUES 'click', 'click '")
+    assert_rows(database.read("kinds", struct(kind=STRING)).where("kind = 'click'"), [("click",)])

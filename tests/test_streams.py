@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from hiretally.loads import job_table as job_tables
 from hiretally.loads.event_log import REJECTED_LINES
 from hiretally.loads.incremental import append_new_events
 from hiretally.loads.job_table import REJECTED_CHANGES, current_jobs, import_jobs
@@ -185,6 +186,30 @@ def test_a_small_batch_on_a_long_history_touches_only_its_slices(
     assert len(set(store.folders(table)) - before) == slices and len(before - set(store.folders(table))) <= slices
 
 
+def test_a_redelivered_line_is_looked_for_in_its_own_hour(spark, stream, tmp_path):
+    open_store = partial(FolderStore, spark, str(tmp_path / "store"), sliced_bytes=0)
+    job = stream(intake.feed_totals_writer, FEED, reads_jobs=True, open_store=open_store)
+    lines = [
+        {"feed_id": n, "occurred_at": at(f"2025-03-31 1{n}:00:00"), "line": "1,10,click,100,1,7"} for n in range(9)
+    ]
+    job.deliver(*lines)
+    job.land([lines[4]])
+    store = job.store
+    with watching(store) as reads:
+        job.drain(store)
+    assert reads == dict.fromkeys(["delivered", "job_hours"], [["2025-03-31/14"]])
+    assert_rows(store.read(intake.JOB_HOURS).select("hours", "clicks"), [(10 + n, 1) for n in range(9)])
+
+
+def test_a_change_to_a_large_job_table_rewrites_one_small_bucket(spark, stream, monkeypatch):
+    monkeypatch.setattr(job_tables, "JOBS_PER_BUCKET", 10)
+    job = stream(intake.job_changes_writer, JOB_CHANGES)
+    import_jobs(job.store, job_table(spark, dict.fromkeys(range(300), 500)))
+    before = set(job.store.folders(job_tables.JOBS))
+    job.deliver(change(1, "2025-03-04 10:00:00", "update", company_id=501))
+    assert len(before) == 30 and len(before - set(job.store.folders(job_tables.JOBS))) == 1
+
+
 def test_a_job_takes_its_history_to_its_new_owner(spark, tmp_path):
     store = FolderStore(spark, str(tmp_path / "store"))
     import_jobs(store, job_table(spark, {1: 500, 2: 500}))
