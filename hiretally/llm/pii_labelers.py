@@ -1,6 +1,7 @@
 """Spans that may be personal data, and the fallible labelers that vote on them.
 
-A vote is 1 for personal, -1 for harmless and 0 for no opinion.
+A labeler sees a span's kind, its value and the text just before it. It votes 1 for personal, -1 for
+harmless and 0 for no opinion. Only where labelers overlap can their reliabilities be told apart.
 """
 
 import re
@@ -29,6 +30,8 @@ NOT_NAMES = STOP_WORDS | frozenset(
     west""".split()
 )
 MAIL_PROVIDERS = ("gmail", "gmx", "hotmail", "icloud", "outlook", "proton", "yahoo")
+TOP_LEVEL_DOMAINS = ("com", "de", "edu", "es", "fr", "gov", "net", "org", "uk")
+CALLING_CODES = ("+1", "+33", "+34", "+41", "+43", "+44", "+49", "+52")
 SECRET_PREFIXES = ("AIza", "AKIA", "ghp_", "glpat-", "sk-", "sk_live_", "xoxb-", "xoxp-")
 STREET_TYPES = ("Avenue", "Ave", "Boulevard", "Drive", "Lane", "Road", "Rd", "Street", "St")
 
@@ -69,6 +72,7 @@ _USUAL_FORMS = {
 _HARMLESS_FORM = re.compile(
     r"[0-9]{4}-[0-9]{2}-[0-9]{2}.*|[0-9]{2}[.-][0-9]{2}[.-][0-9]{4}|[0-9]+\.[0-9]+|[0-9]{4}-[0-9]{4}"
 )
+_ASSIGNMENT = re.compile(r"""\w["']? ?[:=] ?["']\Z""")
 _NATIONAL_ID = re.compile(r"[0-9]{3}-[0-9]{2}-[0-9]{4}")
 
 
@@ -87,13 +91,13 @@ def candidates(text: str, has_digit: bool) -> Iterator[Span]:
             yield Span(kind, *match.span())
 
 
-def _by_form(kind: str, value: str, context: list[str]) -> int:
+def _by_form(kind: str, value: str, before: str) -> int:
     if kind in _USUAL_FORMS and _USUAL_FORMS[kind].fullmatch(value):
         return 1
     return -1 if _HARMLESS_FORM.fullmatch(value) else 0
 
 
-def _by_checksum(kind: str, value: str, context: list[str]) -> int:
+def _by_checksum(kind: str, value: str, before: str) -> int:
     if kind == "card":
         return 1 if passes_luhn(digits_of(value)) else -1
     if kind == "iban":
@@ -102,34 +106,46 @@ def _by_checksum(kind: str, value: str, context: list[str]) -> int:
     return 0
 
 
-def _by_gazetteer(kind: str, value: str, context: list[str]) -> int:
-    if kind == "secret":
-        return int(value.startswith(SECRET_PREFIXES))
+def _by_gazetteer(kind: str, value: str, before: str) -> int:
+    if kind in ("secret", "phone"):
+        return int(value.startswith(SECRET_PREFIXES + CALLING_CODES))
     words = _LETTERS.findall(value.lower())
     if kind == "name":
         return -1 if NOT_NAMES.intersection(words) else int(words[0] in GIVEN_NAMES)
-    return int(kind == "email" and any(word in GIVEN_NAMES or word in MAIL_PROVIDERS for word in words))
+    if kind == "email":
+        is_known = (word in GIVEN_NAMES or word in MAIL_PROVIDERS for word in words)
+        return int(value.lower().endswith(TOP_LEVEL_DOMAINS) or any(is_known))
+    return 0
 
 
-def _by_surname(kind: str, value: str, context: list[str]) -> int:
+def _by_surname(kind: str, value: str, before: str) -> int:
     return int(kind in ("name", "email") and not SURNAMES.isdisjoint(_LETTERS.findall(value.lower())[1:]))
 
 
-def _by_cue(kind: str, value: str, context: list[str]) -> int:
-    return int(not _CUE_WORDS[kind].isdisjoint(context[-2:] if kind == "name" else context))
+def _last_words(before: str, count: int = _CONTEXT_WORDS) -> list[str]:
+    return _LETTERS.findall(before.lower())[-count:]
+
+
+def _by_cue(kind: str, value: str, before: str) -> int:
+    return int(not _CUE_WORDS[kind].isdisjoint(_last_words(before, 2) if kind == "name" else _last_words(before)))
+
+
+def _by_counter_cue(kind: str, value: str, before: str) -> int:
+    return -int(not COUNTER_CUES.isdisjoint(_last_words(before)))
 
 
-def _by_counter_cue(kind: str, value: str, context: list[str]) -> int:
-    return -int(not COUNTER_CUES.isdisjoint(context))
+def _by_assignment(kind: str, value: str, before: str) -> int:
+    return int(kind == "secret" and _ASSIGNMENT.search(before) is not None)
 
 
-LABELERS: dict[str, Callable[[str, str, list[str]], int]] = {
+LABELERS: dict[str, Callable[[str, str, str], int]] = {
     "regex_form": _by_form,
     "regex_checksum": _by_checksum,
     "gazetteer": _by_gazetteer,
     "gazetteer_surname": _by_surname,
     "context_cue": _by_cue,
     "context_counter_cue": _by_counter_cue,
+    "context_assignment": _by_assignment,
 }
 TRAITS = ("after_label", "quoted", "starts_sentence", "has_separator", "long")
 
@@ -137,8 +153,7 @@ TRAITS = ("after_label", "quoted", "starts_sentence", "has_separator", "long")
 def evidence(text: str, span: Span) -> tuple[int, ...]:
     """All that the models know of a span: its kind's number, the votes of ``LABELERS``, then its ``TRAITS``."""
     value, before = text[span.start : span.end], text[max(span.start - _CONTEXT_CHARS, 0) : span.start]
-    context = _LETTERS.findall(before.lower())[-_CONTEXT_WORDS:]
-    votes = (labeler(span.kind, value, context) for labeler in LABELERS.values())
+    votes = (labeler(span.kind, value, before) for labeler in LABELERS.values())
     traits = (
         before.rstrip(" \"'").endswith((":", "=")),
         before.endswith(('"', "'")),
