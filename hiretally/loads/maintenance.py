@@ -49,7 +49,7 @@ def restate_companies(store: Store, jobs: DataFrame) -> DataFrame:
 def _due(store: Store, log: DataFrame, mark: Mark) -> DataFrame:
     """The rows that the warehouse should hold: those below its mark, and those taken at or above it."""
     below = F.col("ts") < mark.time if mark.tracked else F.col("ts") <= mark.time
-    return project_tracking(log).where(F.col("ts").isNull() | below).union(mark.taken(store))
+    return project_tracking(log).where(F.col("ts").isNull() | below).union(mark.taken(store).where(~below))
 
 
 def repair_dates(store: Store, log: DataFrame, jobs: DataFrame, since: date) -> DataFrame:
