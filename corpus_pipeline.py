@@ -3,13 +3,19 @@
 Each stage takes ``(spark, docs, data_dir)``; its result is written as Parquet and read again as the
 next one's ``docs``. All stages but the last return the columns that they were given. A null text
 counts as empty, an empty table stays empty, and extra columns pass through under any name.
+
+Run it with ``spark-submit corpus_pipeline.py DATA_DIR OUTPUT``.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hiretally.llm import decontamination, line_dedup, packing, plans, quality_classifier, simhash
 from hiretally.llm.corpus import WORD, stored
+from hiretally.session import build_session
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -71,3 +77,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the pipeline, and write one row per training sequence."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("data_dir", help="a folder with documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the sequences, as Parquet")
+    arguments = parser.parse_args(argv)
+    packing.join_sequences(run(build_session("corpus-pipeline"), arguments.data_dir)).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()
