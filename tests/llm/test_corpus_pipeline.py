@@ -28,9 +28,8 @@ def data_dir(spark, tmp_path_factory):
         "doc_id", "text", "'en' AS lang", "bigint(length(text)) AS n_chars"
     )
     docs.write.parquet(f"{folder}/documents.parquet")
-    docs.where("doc_id < 200").selectExpr(
-        "doc_id", "int(doc_id < 100) AS quality"
-    ).write.parquet(f"{folder}/labels.parquet")
+    labels = docs.where("doc_id < 200").selectExpr("doc_id", "int(doc_id < 100) AS quality")
+    labels.write.parquet(f"{folder}/labels.parquet")
     spark.createDataFrame([(1, ITEM)], "item_id bigint, text string").write.parquet(f"{folder}/benchmark.parquet")
     return str(folder)
 
@@ -45,8 +44,14 @@ def test_each_stage_removes_its_own_case_and_nothing_else(spark, data_dir):
     assert removed == [set(range(100, 140)), {202}, {204}, {205}]
     text = prose(201, 70, 15)
     assert_rows(docs.where("doc_id = 201"), [(201, text, "en", len(text))])
-    packed = corpus_pipeline.run(spark, data_dir)
-    assert_rows(packed.where("piece = 0").select("doc_id"), docs.select("doc_id"))
+
+
+def test_the_command_writes_the_sequences_of_the_documents_that_stay(spark, data_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "build_session", lambda name: spark)
+    corpus_pipeline.main([data_dir, str(tmp_path / "sequences")])
+    sequences = spark.read.parquet(str(tmp_path / "sequences")).collect()
+    assert {key for row in sequences for key in row.doc_ids} == {*range(40), 200, 201, 203}
+    assert max(len(row.ids) for row in sequences) == 4 * 4096
 
 
 @pytest.mark.parametrize("stage", [stage for _, stage in corpus_pipeline.STAGES])
