@@ -52,16 +52,12 @@ def job_recommendations(log: DataFrame, until: datetime, top: int = RECOMMENDATI
     depth = CRAWLER_JOBS + top
     popular = [job for job, _ in sizes.orderBy(F.desc("audience"), "job_id").take(depth)]
 
-    links = materialize(job_links(baskets, sizes, depth))
+    links, reachable = materialize(job_links(baskets, sizes, depth)), f"slice(links, 1, clicked + {top})"
     suggested = (
         baskets.select("visitor_id", F.size("jobs").alias("clicked"), F.explode("jobs").alias("job_id"))
         .join(broadcast_if_small(links, links.count() * depth), "job_id")
         .groupBy("visitor_id")
-        .agg(
-            F.expr(
-                f"sort_array(flatten(collect_list(slice(links, 1, clicked + {top})))).related_job_id"
-            ).alias("suggested")
-        )
+        .agg(F.expr(f"sort_array(flatten(collect_list({reachable}))).related_job_id").alias("suggested"))
     )
     ranked = F.concat(F.expr("coalesce(suggested, array())"), F.lit(popular).cast("array<bigint>"))
     return (

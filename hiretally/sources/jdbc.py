@@ -218,9 +218,8 @@ class Database:
             numbers = [connection.quoted(c.name) for c in schema if isinstance(c.dataType, IntegralType)]
             rows = connection.count(declared, where)
             limit = rows_per_task or self._rows_per_task(rows)
-            bounds = _bounds(
-                connection, f"{declared} WHERE {where}", numbers, limit
-            ) if numbers and rows > limit else []
+            must_split = numbers and rows > limit
+            bounds = _bounds(connection, f"{declared} WHERE {where}", numbers, limit) if must_split else []
         starts = ["1 = 1", *(_from(numbers, bound) for bound in bounds)]
         ends = [*(_before(numbers, bound) for bound in bounds), "1 = 1"]
         parts = [f"({where}) AND {start} AND {end}" for start, end in zip(starts, ends)]

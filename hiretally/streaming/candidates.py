@@ -97,9 +97,8 @@ def _candidate_steps(log: DataFrame) -> DataFrame:
 
     All other events meet under null keys, where they only move the clock.
     """
-    named = F.expr(
-        "visitor_id IS NOT NULL AND job_id != 0"
-    ) & F.col("custom_track").isin(CONVERSION, QUALIFIED, UNQUALIFIED)
+    is_step = F.col("custom_track").isin(CONVERSION, QUALIFIED, UNQUALIFIED)
+    named = is_step & F.expr("visitor_id IS NOT NULL AND job_id != 0")
     second = F.col("event_second")
     return (
         timed_events(log)
@@ -131,10 +130,9 @@ def overdue_applications_writer(
         (latest,) = changed.agg(F.max("latest")).first()
         if latest is None:
             return BatchResult([])
-        clock, applied = latest if before is None else max(latest, before), changed.where("size(applications) > 0")
-        deadlines = _in_hour_of(
-            applied.select(F.explode("applications").alias("second")), f"second + {verdict_seconds}"
-        )
+        clock = latest if before is None else max(latest, before)
+        applied = changed.where("size(applications) > 0")
+        deadlines = _in_hour_of(applied.selectExpr("explode(applications) AS second"), f"second + {verdict_seconds}")
         hours = UNANSWERED.slices_of(deadlines)
         if before is not None and clock > before:
             days = F.col("dates").between(utc_date(f"{before}L"), utc_date(f"{clock}L"))

@@ -225,9 +225,8 @@ def test_a_job_takes_its_history_to_its_new_owner(spark, tmp_path):
     (tmp_path / "changes").mkdir()
     clicks = [event("2025-03-03 10:00:00"), event("2025-03-04 10:00:00"), event("2025-03-03 10:00:00", job_id=2)]
     assert_rows(deliver("log", *clicks), [(500, 3, 2, 2), (500, 4, 1, 1)])
-    sold, unknown = change(
-        2, "2025-03-05 10:00:00", "update", company_id=501
-    ), change(3, "2025-03-06 10:00:00", "merge")
+    sold = change(2, "2025-03-05 10:00:00", "update", company_id=501)
+    unknown = change(3, "2025-03-06 10:00:00", "merge")
     assert_rows(deliver("changes", sold, unknown), [(500, 3, 1, 1), (501, 3, 1, 1), (501, 4, 1, 1)])
     assert store.read(REJECTED_CHANGES).count() == 1
 
