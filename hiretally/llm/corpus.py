@@ -47,14 +47,23 @@ def bounded_sample(rows: DataFrame, size: int) -> pa.Table:
     return rows.sample(min(1.0, size / max(rows.count(), 1)), seed=0).limit(size).toArrow()
 
 
+def _join_bitmap(rows: DataFrame, wanted: DataFrame, on: str, how: str) -> DataFrame:
+    word = F.pmod(F.shiftright(F.xxhash64(on), 6), F.lit(_FILTER_WORDS))
+    bit = F.expr(f"shiftleft(1L, int(xxhash64({on}) & 63))")
+    bitmap = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    marked = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
+    return rows.join(F.broadcast(bitmap), marked, how)
+
+
 def possible_matches(rows: DataFrame, wanted: DataFrame, on: str) -> DataFrame:
     """Those ``rows`` whose ``on`` may occur in ``wanted``; it spares a following join most of its shuffle.
 
     The keys are hashed into a bitmap of 2^19 words, which bounds the broadcast whatever their
     number. No match is ever lost; with very many keys, more other rows get through.
     """
-    word = F.pmod(F.shiftright(F.xxhash64(on), 6), F.lit(_FILTER_WORDS))
-    bit = F.expr(f"shiftleft(1L, int(xxhash64({on}) & 63))")
-    bitmap = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
-    marked = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
-    return rows.join(F.broadcast(bitmap), marked, "left_semi")
+    return _join_bitmap(rows, wanted, on, "left_semi")
+
+
+def certain_misses(rows: DataFrame, wanted: DataFrame, on: str) -> DataFrame:
+    """All the ``rows`` that ``possible_matches`` leaves out."""
+    return _join_bitmap(rows, wanted, on, "left_anti")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from hiretally.llm import golay
-from hiretally.llm.corpus import document_key, keyed, possible_matches, stored, whole_text
+from hiretally.llm.corpus import certain_misses, document_key, keyed, possible_matches, stored, whole_text
 from hiretally.llm.workers import ship_package
 from hiretally.operators.components import connected_components
 
@@ -150,6 +150,17 @@ def near_duplicates(
 def drop_near_duplicates(
     docs: DataFrame, *, shingle_words: int = 3, max_distance: int = 2, bucket_limit: int = 32
 ) -> DataFrame:
-    """One row, with all its columns, of each component of ``near_duplicates``: that with the smallest id."""
-    keepers = _components(docs, shingle_words, max_distance, bucket_limit).where("doc = first").select("doc")
-    return keyed(docs).join(keepers, "doc", "left_semi").dropDuplicates(["doc"]).select("row.*")
+    """One row, with all its columns, of each component of ``near_duplicates``: that with the smallest id.
+
+    Only the texts of rows that may have to go are shuffled.
+    """
+    contested = stored(
+        _components(docs, shingle_words, max_distance, bucket_limit)
+        .groupBy("doc", F.expr("doc = first").alias("stays"))
+        .count()
+        .where("count > 1 OR NOT stays"),
+        "contested-documents",
+    )
+    rows = keyed(docs)
+    survivors = possible_matches(rows, contested, "doc").join(contested.where("NOT stays"), "doc", "left_anti")
+    return survivors.dropDuplicates(["doc"]).union(certain_misses(rows, contested, "doc")).select("row.*")
