@@ -32,7 +32,8 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -
     A document that loses all its words goes; one that never had any is unchanged. Null ids count as
     earliest, and rows with one id and one text are treated alike.
     """
-    cleaned = line_dedup.dedupe_lines(docs.select("doc_id", "text", F.struct("*").alias("original")))
+    other_columns = F.struct("*").withField("text", F.lit("")).alias("original")
+    cleaned = line_dedup.dedupe_lines(docs.select("doc_id", "text", other_columns))
     untouched = F.col("n_lines_removed") == 0
     row = F.col("original").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
