@@ -197,7 +197,10 @@ def dedupe_lines(docs: DataFrame, *, max_edits: int = 1, min_words: int = 8) ->
     earliest. Rows with one id and one text are the same document and get the same result. An
     existing ``n_lines_removed`` is replaced.
     """
-    joined = keyed(docs).join(repeated_lines(docs, max_edits=max_edits, min_words=min_words), "doc", "left")
+    # A hash join spares the texts a sort. It also rules out a broadcast that Spark would choose by the
+    # table's size on disk, which says little about lists of line numbers.
+    repeats = repeated_lines(docs, max_edits=max_edits, min_words=min_words).hint("shuffle_hash")
+    joined = keyed(docs).join(repeats, "doc", "left")
     row = (
         F.col("row")
         .withField("text", _without(F.col("row.text"), F.col("numbers")))
