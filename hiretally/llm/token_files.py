@@ -16,6 +16,7 @@ import json
 import struct
 from collections.abc import Iterable, Iterator
 from itertools import chain, groupby
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -108,7 +109,7 @@ def write_token_files(
         "id_type": id_type,
         "end_id": end_id,
         "dictionary_sha256": hashlib.sha256(dictionary).hexdigest(),
-        "tokenizer_sha256": hashlib.sha256(definition.value.encode()).hexdigest(),
+        "tokenizer_sha256": hashlib.sha256(Path(tokenizer).read_bytes()).hexdigest(),
     }
     for name, content in (("dictionary.zstd", dictionary), ("manifest.json", json.dumps(manifest).encode())):
         with workers.create(f"{folder}/{name}") as file:

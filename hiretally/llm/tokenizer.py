@@ -1,11 +1,13 @@
-"""Tokenising batches of text with a ``tokenizers`` file, encoding each distinct pre-token only once.
+"""Tokenising batches of text, encoding each distinct pre-token only once.
 
-A BPE tokenizer first splits a text into pre-tokens and never merges across them. So a text can be
-cut wherever that split is certain, and the library's ids for the parts can be cached and joined.
+A tokenizer first splits a text into pre-tokens and never merges across them. So a text can be cut
+wherever that split is certain, and the library's ids for the parts can be cached and joined. A
+``.model`` file is read by ``sentencepiece``, and any other as JSON by ``tokenizers``.
 """
 
 import os
 import string
+from abc import ABC, abstractmethod
 from functools import lru_cache
 from pathlib import Path
 
@@ -14,6 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from hiretally.llm.text_arrays import binary_array, byte_set, utf8_bytes
@@ -23,6 +26,9 @@ CACHE_ENTRIES = 600_000
 _LONGEST_CACHED = 48
 _ENCODE_AT_ONCE = 8192
 
+# What SentencePiece writes for a space.
+_SPACE_MARK = "▁"
+
 _LETTERS = byte_set(string.ascii_letters.encode())
 _PROBE = "It's  3.14,isn't it?\n\n Yes:\tÉté   x! 'a' (b)... 12 345   end. "
 
@@ -44,37 +50,22 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return str(Path(folder or os.environ["TOKENIZER_DIR"], name))
 
 
-class Encoder:
+class Encoder(ABC):
     """A tokenizer with a bounded cache of pre-tokens. It adds no special tokens, truncates and pads nothing."""
 
-    def __init__(self, definition: str):
-        # Spark gives a task one core; the library would start a thread for each of the machine's.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self.vocabulary_size = self._tokenizer.get_vocab_size()
-        added = "".join(token.content for token in self._tokenizer.get_added_tokens_decoder().values())
-        self._marks = byte_set(set(b".,;:!?#$%&*") - set(added.encode()))
+    def __init__(self, vocabulary_size: int, spans_cuts: bool):
+        self.vocabulary_size = vocabulary_size
         self._cache: dict[bytes, bytes] = {}
-        whole = self._tokenizer.encode(_PROBE, add_special_tokens=False).ids
-        if " " in added or self.encode(pa.array([_PROBE]))[0].tolist() != whole:
+        if spans_cuts or self.encode(pa.array([_PROBE]))[0].tolist() != self._library_ids([_PROBE])[0]:
             raise ValueError("this tokenizer merges across white space or punctuation, which is not supported")
 
+    @abstractmethod
     def pre_tokens(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-        """All texts cut into parts, and the offset of each text's first part.
+        """All texts cut into parts, and the offset of each text's first part."""
 
-        A cut falls where white space follows anything else, and where punctuation follows a letter.
-        """
-        data, edges = utf8_bytes(texts)
-        cut = np.zeros(len(data) + 1, bool)
-        cut[1:-1] = self._marks.take(data[1:]) & _LETTERS.take(data[:-1])
-        gaps = np.flatnonzero((data == ord(" ")) | (data == ord("\n")))
-        gaps = gaps[gaps > 1]
-        cut[gaps[~_ENDS_IN_WHITE_SPACE[data[gaps - 2], data[gaps - 1]]]] = True
-        cut[edges] = True
-        cuts = np.flatnonzero(cut)
-        return binary_array(data, cuts), np.searchsorted(cuts, edges)
+    @abstractmethod
+    def _library_ids(self, texts: list[str]) -> list[list[int]]:
+        """What the tokenizer's own library makes of each text."""
 
     def encode_parts(self, parts: pa.Array) -> pa.Array:
         """Each pre-token's ids, as binary: little-endian unsigned 32-bit integers."""
@@ -94,8 +85,7 @@ class Encoder:
         return pa.array(found, pa.binary()).take(coded.indices)
 
     def _encode_new(self, parts: list[bytes]) -> list[bytes]:
-        encodings = self._tokenizer.encode_batch_fast([part.decode() for part in parts], add_special_tokens=False)
-        ids = pa.array([encoding.ids for encoding in encodings], pa.list_(pa.uint32()))
+        ids = pa.array(self._library_ids([part.decode() for part in parts]), pa.list_(pa.uint32()))
         return binary_array(ids.values.to_numpy(), ids.offsets.to_numpy()).to_pylist()
 
     def encode(self, texts: pa.Array, end_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
@@ -108,15 +98,73 @@ class Encoder:
         return np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
 
 
+class JsonEncoder(Encoder):
+    """The encoder for a ``tokenizers`` file."""
+
+    def __init__(self, definition: str):
+        # Spark gives a task one core; the library would start a thread for each of the machine's.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        added = "".join(token.content for token in self._tokenizer.get_added_tokens_decoder().values())
+        self._marks = byte_set(set(b".,;:!?#$%&*") - set(added.encode()))
+        super().__init__(self._tokenizer.get_vocab_size(), spans_cuts=" " in added)
+
+    def pre_tokens(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """A cut falls where white space follows anything else, and where punctuation follows a letter."""
+        data, edges = utf8_bytes(texts)
+        cut = np.zeros(len(data) + 1, bool)
+        cut[1:-1] = self._marks.take(data[1:]) & _LETTERS.take(data[:-1])
+        gaps = np.flatnonzero((data == ord(" ")) | (data == ord("\n")))
+        gaps = gaps[gaps > 1]
+        cut[gaps[~_ENDS_IN_WHITE_SPACE[data[gaps - 2], data[gaps - 1]]]] = True
+        cut[edges] = True
+        cuts = np.flatnonzero(cut)
+        return binary_array(data, cuts), np.searchsorted(cuts, edges)
+
+    def _library_ids(self, texts: list[str]) -> list[list[int]]:
+        return [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+
+class PieceEncoder(Encoder):
+    """The encoder for a SentencePiece model that puts a space before each text, as most do."""
+
+    def __init__(self, definition: bytes):
+        self._model = SentencePieceProcessor(model_proto=definition)
+        pieces = self._model.id_to_piece(list(range(self._model.get_piece_size())))
+        super().__init__(len(pieces), spans_cuts=any(_SPACE_MARK in piece.lstrip(_SPACE_MARK) for piece in pieces))
+
+    def pre_tokens(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """A cut takes out the first space after a word, which the library puts back before the next part."""
+        data, edges = utf8_bytes(texts)
+        cut = np.zeros(len(data) + 1, bool)
+        cut[edges] = True
+        gaps = np.flatnonzero((data == ord(" ")) & ~cut[:-1] & ~cut[1:])
+        gaps = gaps[~np.isin(data[gaps - 1], (ord(" "), _SPACE_MARK.encode()[-1]))]
+        cut[gaps] = True
+        cuts = np.flatnonzero(cut)
+        return binary_array(np.delete(data, gaps), cuts - np.searchsorted(gaps, cuts)), np.searchsorted(cuts, edges)
+
+    def _library_ids(self, texts: list[str]) -> list[list[int]]:
+        return self._model.encode(texts, num_threads=1)
+
+
+def read_definition(path: str) -> str | bytes:
+    """A tokenizer file's content: the bytes of a ``.model``, and the text of any other."""
+    file = Path(path)
+    return file.read_bytes() if file.suffix == ".model" else file.read_text(encoding="utf-8")
+
+
 @lru_cache(maxsize=1)
-def encoder_for(definition: str) -> Encoder:
+def encoder_for(definition: str | bytes) -> Encoder:
     """This process's encoder. Spark reuses Python workers, so its cache serves many tasks."""
-    return Encoder(definition)
+    return PieceEncoder(definition) if isinstance(definition, bytes) else JsonEncoder(definition)
 
 
 def share_tokenizer(spark: SparkSession, path: str) -> Broadcast:
     """Send a tokenizer file, a few megabytes, to the executors, which then need no copy of their own."""
     ship_package(spark)
-    definition = Path(path).read_text(encoding="utf-8")
+    definition = read_definition(path)
     encoder_for(definition)
     return spark.sparkContext.broadcast(definition)

@@ -14,6 +14,11 @@ def word_tokenizer():
     return tokenizer_path("word_bpe_49k.json")
 
 
+@pytest.fixture(scope="session")
+def piece_tokenizer():
+    return tokenizer_path("piece_bpe_32k.model")
+
+
 @pytest.fixture
 def odd_docs(spark):
     return frame(spark, ODD_ROWS)

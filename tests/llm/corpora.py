@@ -7,6 +7,7 @@ from collections.abc import Iterable, Sequence
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 # Names that the operators use for columns of their own.
@@ -86,7 +87,10 @@ def edited(words: Sequence[str], edits: int, draw: random.Random) -> list[str]:
 
 def library_ids(path: str, texts: Iterable[str | None]) -> list[list[int]]:
     """The ids that the tokenizer library gives whole texts."""
-    encodings = Tokenizer.from_file(path).encode_batch([text or "" for text in texts], add_special_tokens=False)
+    texts = [text or "" for text in texts]
+    if path.endswith(".model"):
+        return SentencePieceProcessor(model_file=path).encode(texts)
+    encodings = Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)
     return [encoding.ids for encoding in encodings]
 
 

@@ -10,6 +10,7 @@ import zstandard
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.errors import PythonException
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from hiretally.llm import plans, tokenizer
@@ -22,8 +23,7 @@ TRICKY = [*" \n\t\r\x0b\x1c\x85\xa0  　'.,!?#*<|>=aAsté7Σİ̸́😀", "<|
 
 
 def encoder_of(path):
-    with open(path, encoding="utf-8") as file:
-        return tokenizer.Encoder(file.read())
+    return tokenizer.encoder_for(tokenizer.read_definition(path))
 
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
@@ -42,12 +42,37 @@ def test_cached_parts_give_the_ids_of_whole_texts(name, monkeypatch):
     agree()
 
 
+def test_cached_parts_give_the_sentencepiece_ids_of_whole_texts(piece_tokenizer):
+    encoder, library = encoder_of(piece_tokenizer), SentencePieceProcessor(model_file=piece_tokenizer)
+    spaced = st.lists(st.sampled_from([*TRICKY, *"   ▁▁ā", "<s>", " the"]), max_size=25).map("".join)
+
+    @settings(max_examples=500, deadline=None)
+    @given(st.lists(spaced | st.text(" ▁a", max_size=6) | st.text(max_size=20), max_size=5))
+    def agree(texts):
+        ids, offsets = encoder.encode(pa.array(texts, pa.string()))
+        assert [ids[first:end].tolist() for first, end in zip(offsets, offsets[1:])] == list(map(library.encode, texts))
+
+    agree()
+
+
+def test_a_sentencepiece_model_counts_and_writes_odd_rows(spark, odd_docs, piece_tokenizer, tmp_path):
+    expected = list(zip(ODD_ROWS, library_ids(piece_tokenizer, [text for _, text in ODD_ROWS])))
+    counts = count_tokens(odd_docs, piece_tokenizer).select("doc_id", "n_tokens")
+    assert_rows(counts, [(key, len(ids)) for (key, _), ids in expected])
+    write_token_files(odd_docs, str(tmp_path), piece_tokenizer, end_id=2)
+    found = read_token_files(spark, str(tmp_path)).collect()
+    assert_rows(
+        [(row.doc_id, tuple(np.frombuffer(row.ids, "<u4").tolist())) for row in found],
+        [(key, (*ids, 2)) for (key, _), ids in expected],
+    )
+
+
 def test_a_tokenizer_that_cannot_be_cut_at_white_space_is_refused(byte_tokenizer):
     with open(byte_tokenizer, encoding="utf-8") as file:
         definition = json.load(file)
     definition["pre_tokenizer"]["add_prefix_space"] = True
     with pytest.raises(ValueError, match="not supported"):
-        tokenizer.Encoder(json.dumps(definition))
+        tokenizer.JsonEncoder(json.dumps(definition))
 
 
 @pytest.mark.parametrize("options", [{}, {"slot_bits": 2}, {"sample_docs": 0}])
