@@ -102,7 +102,9 @@ def write_token_files(
                 )
                 offset, start = offset + sizes.sum(), start + counts.sum()
 
-    order = ["doc_id", F.xxhash64("text")]
+    # Equal rows may come in any order, so their input partition lets a flood of them span several files.
+    order = ["doc_id", F.xxhash64("text"), "origin"]
+    docs = docs.withColumn("origin", F.spark_partition_id())
     written = docs.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(write_shard, _INDEX)
     _with_corpus_starts(stored(written, "token-index")).sortWithinPartitions("start").write.parquet(f"{folder}/index")
     manifest = {

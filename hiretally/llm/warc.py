@@ -120,7 +120,8 @@ def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
         .select("page_id", "digest", "original")
         .distinct()
     )
-    return pages.repartition("page_id", "digest").join(revisits, ["page_id", "digest"], "left")
+    # Spark can split the partition of a much-repeated page only if the join itself asks for the shuffle.
+    return pages.join(revisits, ["page_id", "digest"], "left")
 
 
 def write_archives(
@@ -135,9 +136,9 @@ def write_archives(
     """Write one record per row of ``page_id``, ``url`` and ``html``, and return the index of the records.
 
     Of pages with equal payloads of ``min_revisit_bytes`` or more, that with the smallest id is the
-    response. ``folder`` must be new and visible to all executors; it gets one archive per shuffle
-    partition, and last the index (``page_id``, ``file``, ``offset``, ``size``) as the Parquet table
-    ``_index``. The dictionary is trained on the records of the openings of ``sample_pages`` pages.
+    response. ``folder`` must be new and visible to all executors; it gets one archive per task, and
+    last the index (``page_id``, ``file``, ``offset``, ``size``) as the Parquet table ``_index``. The
+    dictionary is trained on the records of the openings of ``sample_pages`` pages.
 
     Null html is an empty payload and a null url is ``about:blank``. Every row is written: one without
     an id is always a response, and rows that repeat an id and a payload get the same kind of record.

@@ -4,7 +4,7 @@ import io
 import uuid
 import zipfile
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from pathlib import Path
 from urllib.parse import urlparse
 from weakref import WeakSet
@@ -75,6 +75,11 @@ def create(path: str) -> Iterator[pa.NativeFile]:
     folder = location.rpartition("/")[0]
     draft = f"{folder}/.draft-{uuid.uuid4().hex}"
     system.create_dir(folder)
-    with system.open_output_stream(draft, compression=None, buffer_size=1 << 20) as file:
-        yield file
+    try:
+        with system.open_output_stream(draft, compression=None, buffer_size=1 << 20) as file:
+            yield file
+    except BaseException:
+        with suppress(OSError):
+            system.delete_file(draft)
+        raise
     system.move(draft, location)
