@@ -73,8 +73,8 @@ class Encoder(ABC):
         distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
         found = list(map(self._cache.get, distinct))
         missing = [place for place, ids in enumerate(found) if ids is None]
-        if len(self._cache) + len(missing) > CACHE_ENTRIES:
-            # Keep what this batch used, which includes everything frequent.
+        # Frequent parts turn up early, so a full cache is a good one until the vocabulary moves on.
+        if len(self._cache) >= CACHE_ENTRIES and 2 * len(missing) > len(distinct):
             self._cache = {part: ids for part, ids in zip(distinct, found) if ids is not None}
         for first in range(0, len(missing), _ENCODE_AT_ONCE):
             places = missing[first : first + _ENCODE_AT_ONCE]

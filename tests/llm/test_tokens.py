@@ -42,6 +42,23 @@ def test_cached_parts_give_the_ids_of_whole_texts(name, monkeypatch):
     agree()
 
 
+def test_a_full_cache_stays_until_the_vocabulary_moves_on(byte_tokenizer, monkeypatch):
+    monkeypatch.setattr(tokenizer, "CACHE_ENTRIES", 200)
+    encoder = tokenizer.JsonEncoder(tokenizer.read_definition(byte_tokenizer))
+    encoded, library = [], encoder._library_ids
+    monkeypatch.setattr(encoder, "_library_ids", lambda texts: encoded.extend(texts) or library(texts))
+
+    def misses(numbers):
+        encoded.clear()
+        encoder.encode_parts(pa.array([f" w{n}".encode() for n in numbers]))
+        return len(encoded)
+
+    assert misses(range(200)) == 200
+    assert misses([*range(60), *range(500, 540)]) == 40
+    assert misses(range(60, 150)) == 0
+    assert [misses(range(1000, 1100)), misses(range(1000, 1100))] == [100, 0]
+
+
 def test_cached_parts_give_the_sentencepiece_ids_of_whole_texts(piece_tokenizer):
     encoder, library = encoder_of(piece_tokenizer), SentencePieceProcessor(model_file=piece_tokenizer)
     spaced = st.lists(st.sampled_from([*TRICKY, *"   ▁▁ā", "<s>", " the"]), max_size=25).map("".join)
