@@ -34,7 +34,8 @@ def _lines(docs: DataFrame) -> DataFrame:
 
 
 def _words() -> Column:
-    return F.regexp_extract_all("line", F.lit(WORD), 0)
+    """The line's words. Splitting at one plain character costs far less than a pattern match for each word."""
+    return F.array_remove(F.split(F.regexp_replace("line", r"[\x09-\x0D]", " "), " "), "")
 
 
 def _segment_keys(max_edits: int, min_words: int) -> Column:
@@ -51,7 +52,8 @@ def _segment_keys(max_edits: int, min_words: int) -> Column:
             for shift in range(max(-segment, extra - after), min(segment, extra + after) + 1):
                 stretch = f"slice(words, int(greatest({start} + {shift}, 0) + 1), int({end} - {start}))"
                 keys.append(f"if({length} >= {min_words}, xxhash64({length}, {segment}, {stretch}), NULL)")
-    return F.expr(f"array_distinct(array_compact(array({', '.join(keys)})))")
+    # Drops nulls and repeats, and unlike array_compact stays in generated code.
+    return F.expr(f"array_except(array({', '.join(keys)}), array(bigint(NULL)))")
 
 
 def _deletions(length: int, deleted: int) -> Iterator[np.ndarray]:
