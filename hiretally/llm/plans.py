@@ -4,23 +4,29 @@ Each public function takes ``(spark, data_dir)`` and returns a DataFrame. The fo
 ``labels``, ``benchmark`` and ``pages``, and is only read. Files go to the cluster's shared folder.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hiretally.llm import (
     decontamination,
     line_dedup,
+    merkle,
     packing,
     pii,
+    pii_patterns,
     quality_classifier,
     quality_rules,
+    secret_patterns,
+    secret_scan,
     simhash,
+    spelling,
     token_counts,
     token_files,
     warc,
 )
 from hiretally.llm.boosting import Forest
-from hiretally.llm.pii_patterns import BASE_KINDS
 from hiretally.llm.tokenizer import tokenizer_path
 from hiretally.sources.scratch import new_folder
 
@@ -121,10 +127,8 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
-def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's spans of personal data, with counts and a digest of those that fixed patterns find."""
-    docs = read_table(spark, data_dir, "documents")
-    found = pii.find_personal_data(docs, pii.train_span_model(docs))
+def _span_digests(found: DataFrame, base_kinds: Sequence[str]) -> DataFrame:
+    """Per document: how many base spans it has of each kind, their digest, and all its spans as one text."""
 
     def listed(spans: str) -> str:
         return f"array_join(transform({spans}, span -> concat_ws(':', span.kind, span.start, span.end)), ',')"
@@ -133,8 +137,31 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id",
         *(
             f"bigint(size(filter(spans, span -> span.base AND span.kind = '{kind}'))) AS n_{kind}"
-            for kind in BASE_KINDS
+            for kind in base_kinds
         ),
         f"sha2({listed('filter(spans, span -> span.base)')}, 256) AS base_sha256",
         f"{listed('spans')} AS spans",
     )
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's spans of personal data, with counts and a digest of those that fixed patterns find."""
+    docs = read_table(spark, data_dir, "documents")
+    return _span_digests(pii.find_personal_data(docs, pii.train_span_model(docs)), pii_patterns.BASE_KINDS)
+
+
+def leaked_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's secrets and linked credential parts, with counts and a digest of those of fixed patterns."""
+    return _span_digests(secret_scan.find_secrets(read_table(spark, data_dir, "documents")), secret_patterns.BASE_KINDS)
+
+
+def verified_copy(docs: DataFrame, copy: DataFrame) -> DataFrame:
+    """Write the manifest of ``docs`` to the shared folder, and check each of its leaves against ``copy``."""
+    folder = new_folder(docs.sparkSession, "manifest")
+    merkle.write_manifest(docs, folder)
+    return merkle.Manifest(docs.sparkSession, folder).verify(copy)
+
+
+def word_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each frequent word of the documents, with the far more frequent word of which it seems a variant."""
+    return spelling.spelling_variants(read_table(spark, data_dir, "documents"))
