@@ -7,7 +7,8 @@ hours on every cluster. Arguments are column names or SQL expressions.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-HOUR = 3_600
+MINUTE = 60
+HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 WEEK = 7 * DAY
 HOURS_PER_WEEK = WEEK // HOUR

@@ -1,5 +1,8 @@
 """The measures of the hiring funnel, defined once."""
 
+import math
+import sys
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -19,6 +22,21 @@ def click_cost() -> Column:
     return F.expr(f"CASE WHEN custom_track = '{CLICK}' THEN nanvl(coalesce(bid, 0D), 0D) END")
 
 
+def has_infinite_bid() -> Column:
+    return F.abs("bid").eqNullSafe(math.inf)
+
+
+def bid_for_database() -> Column:
+    """The bid as a number that every database can hold: null for NaN, and the largest double for infinity."""
+    finite = F.when(has_infinite_bid(), F.signum("bid") * sys.float_info.max)
+    return finite.otherwise(F.nanvl("bid", F.lit(None)))
+
+
+def bid_from_database() -> Column:
+    """A stored bid, with the largest double as infinity again."""
+    return F.when(F.abs("bid") == sys.float_info.max, F.col("bid") * math.inf).otherwise(F.col("bid"))
+
+
 def count_of(event_type: str) -> Column:
     """Aggregate: the events of one type, 0 if there are none."""
     return F.expr(f"count_if(custom_track = '{event_type}')")
