@@ -14,6 +14,10 @@ class Folder:
     def _resolve(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
 
+    def uri(self, name: str) -> str:
+        """The full address of an entry, which means the same wherever it is resolved."""
+        return self._files.makeQualified(self._resolve(name)).toString()
+
     def exists(self, name: str) -> bool:
         return self._files.exists(self._resolve(name))
 

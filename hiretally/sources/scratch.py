@@ -12,6 +12,11 @@ def is_single_machine(spark: SparkSession) -> bool:
     return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
 
 
+def settings_under(spark: SparkSession, prefix: str) -> dict[str, str]:
+    """The session's settings whose names begin with ``prefix``, without it."""
+    return {key.removeprefix(prefix): value for key, value in spark.conf.getAll.items() if key.startswith(prefix)}
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's shared folder. Only a single machine may fall back on a temporary one."""
     context = spark.sparkContext

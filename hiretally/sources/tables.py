@@ -5,14 +5,21 @@ from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from hiretally import schemas
+from hiretally.functions.measures import bid_for_database, bid_from_database
+from hiretally.sources import database_log
+from hiretally.sources.files import Folder
+from hiretally.sources.scratch import is_single_machine, new_folder, settings_under
 
 FILE_FORMATS = ("parquet", "orc", "json", "csv")
+DATABASE_FORMATS = ("jdbc", database_log.FORMAT)
+DBAPI_PREFIX = "spark.hiretally.dbapi."
 
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
@@ -27,6 +34,11 @@ def with_missing_columns(rows: DataFrame, schema: StructType) -> DataFrame:
     return rows.withColumns({name: F.lit(None) for name in schema.names if name not in rows.columns})
 
 
+def with_bid(rows: DataFrame, bid: Column) -> DataFrame:
+    """The rows with another ``bid``, if they have one."""
+    return rows.withColumn("bid", bid) if "bid" in rows.columns else rows
+
+
 def local_rows(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
     """A DataFrame of a few Python rows. Going through Arrow spares it a Python worker."""
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
@@ -35,7 +47,7 @@ def local_rows(spark: SparkSession, rows: Iterable[Sequence], schema: StructType
 
 @dataclass(frozen=True)
 class Source:
-    """A table behind a Spark data source, such as ``parquet``, ``jdbc`` or a Cassandra connector.
+    """A table behind a Spark data source, such as ``parquet``, ``jdbc``, ``dbapi`` or a Cassandra connector.
 
     ``options`` go to the data source as they are. They may hold passwords, so they are not shown.
     """
@@ -43,24 +55,39 @@ class Source:
     format: str
     options: Mapping[str, str] = field(repr=False)
 
+    def with_options(self, **options: str) -> "Source":
+        return Source(self.format, {**self.options, **options})
+
+    def _format_in(self, spark: SparkSession) -> str:
+        if self.format == database_log.FORMAT:
+            database_log.register(spark)
+        return self.format
+
+    def _decoded(self, rows: DataFrame) -> DataFrame:
+        return with_bid(rows, bid_from_database()) if self.format in DATABASE_FORMATS else rows
+
+    def _load(self, spark: SparkSession, reader: DataFrameReader | DataStreamReader, schema: StructType) -> DataFrame:
+        reader = reader.format(self._format_in(spark)).options(**self.options)
+        takes_schema = self.format in (*FILE_FORMATS, database_log.FORMAT)
+        return self._decoded(reader.schema(schema).load() if takes_schema else conform(reader.load(), schema))
+
     def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
         """The table as it is now. Files take the declared schema; other sources are cast to it."""
-        if self.format in FILE_FORMATS:
-            return spark.read.load(format=self.format, schema=schema, **self.options)
-        return conform(self.read_as_stored(spark), schema)
+        return self._load(spark, spark.read, schema)
 
     def read_as_stored(self, spark: SparkSession) -> DataFrame:
         """The table with the columns and types that it really has, for checking them."""
-        return spark.read.load(format=self.format, **self.options)
+        return spark.read.load(format=self._format_in(spark), **self.options)
 
     def stream(self, spark: SparkSession, schema: StructType) -> DataFrame:
-        reader = spark.readStream.format(self.format).options(**self.options)
-        if self.format in FILE_FORMATS:
-            return reader.schema(schema).load()
-        return conform(reader.load(), schema)
+        if self.format == "jdbc":
+            raise ValueError(f'JDBC cannot be streamed; reach the same table with format = "{database_log.FORMAT}"')
+        return self._load(spark, spark.readStream, schema)
 
     def append(self, rows: DataFrame) -> None:
-        rows.write.format(self.format).options(**self.options).mode("append").save()
+        """The data source's own append. For one that is safe to repeat, see ``appends.append_once``."""
+        rows = with_bid(rows, bid_for_database()) if self.format in DATABASE_FORMATS else rows
+        rows.write.format(self._format_in(rows.sparkSession)).options(**self.options).mode("append").save()
 
 
 def parquet(path: str, **options: str) -> Source:
@@ -68,6 +95,20 @@ def parquet(path: str, **options: str) -> Source:
     return Source("parquet", {"path": path, **options})
 
 
+def database_log_table(spark: SparkSession, table: str, options: Mapping[str, str] | None = None) -> Source:
+    """A log table in the database that ``options`` name, or else the session's ``spark.hiretally.dbapi.*``.
+
+    Without either, a single machine gets a new SQLite file to try things on.
+    """
+    if not (options := options or settings_under(spark, DBAPI_PREFIX)):
+        folder = Folder(spark, new_folder(spark, "log"))
+        if not (is_single_machine(spark) and folder.uri("").startswith("file:")):
+            raise ValueError(f"set {DBAPI_PREFIX}module and its options for a database that all executors can reach")
+        folder.make_folder("")
+        options = {"module": "sqlite3", "database": folder.uri("log.db").removeprefix("file:"), "timeout": "600"}
+    return Source(database_log.FORMAT, {**options, "table": table})
+
+
 class Tables(ABC):
     """The input tables, wherever they are. Each call reads its table anew."""
 
