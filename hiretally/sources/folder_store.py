@@ -27,8 +27,9 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from hiretally.sources.files import Folder
+from hiretally.sources.overlay import OverlaidStore
 from hiretally.sources.scratch import new_folder
-from hiretally.sources.store import Change, ConcurrentCommit, Partitions, Store, Table, whole_partition
+from hiretally.sources.store import Change, ConcurrentCommit, Partitions, Table, whole_partition
 from hiretally.sources.tables import conform
 
 MERGED_FOLDERS = 8
@@ -57,7 +58,7 @@ def _generation_of(folder: str) -> int:
     return int(folder.partition("/")[0].partition("-g")[2] or 0)
 
 
-class FolderStore(Store):
+class FolderStore(OverlaidStore):
     """The store under ``path``, as of its latest commit."""
 
     def __init__(self, spark: SparkSession, path: str, sliced_bytes: int = SLICED_BYTES):
@@ -126,7 +127,7 @@ class FolderStore(Store):
         found = ((folder, _partition_of(folder)) for folder in self.folders(table))
         return [folder for folder, name in found if name in wholes or name in named or whole_partition(name) in named]
 
-    def read(self, table: Table, partitions: Partitions | None = None) -> DataFrame:
+    def read_written(self, table: Table, partitions: Partitions | None = None) -> DataFrame:
         if partitions is None:
             return self.read_folders(table, self.folders(table))
         return self.read_folders(table, self._folders_in(table, partitions)).where(table.in_partitions(partitions))

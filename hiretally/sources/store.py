@@ -7,7 +7,7 @@ lose events or count them twice. A job therefore describes its changes, and hand
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Collection, Mapping
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 from typing import Any, TypeVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -29,6 +29,30 @@ class ConcurrentCommit(RuntimeError):
     """Another writer committed first. Nothing was changed; refresh the store and rerun."""
 
 
+@dataclass(frozen=True)
+class Key:
+    """How upserts keep one row for each value of ``columns``, which include those that place the row.
+
+    The ``added`` columns are summed, and those in ``derived`` follow from them by SQL. All others come from
+    the latest row: that with the greatest ``latest_by``, and of those the last upserted. A row that
+    then fails the SQL condition ``keep`` is removed.
+    """
+
+    columns: tuple[str, ...]
+    added: tuple[str, ...] = ()
+    derived: Mapping[str, str] = field(default_factory=dict, hash=False)
+    latest_by: tuple[str, ...] = ()
+    keep: str = "true"
+
+    def merge(self, rows: DataFrame) -> DataFrame:
+        """One row per key, from rows with a ``revision`` that grows with each upsert."""
+        settled = {*self.columns, *self.added, *self.derived, *self.latest_by, "revision"}
+        latest = F.max(F.struct(*self.latest_by, "revision", *(name for name in rows.columns if name not in settled)))
+        merged = rows.groupBy(*self.columns).agg(latest.alias("latest"), *(F.sum(n).alias(n) for n in self.added))
+        derived = {name: F.expr(sql) for name, sql in self.derived.items()}
+        return merged.select("*", "latest.*").withColumns(derived).where(self.keep)
+
+
 @dataclass(frozen=True)
 class Table:
     """A stored table. ``partition_by`` must have few values, such as a date.
@@ -38,6 +62,8 @@ class Table:
 
     ``slice_by`` names a whole-number column without nulls, such as the hour. Slices of a partition
     can be read and replaced on their own, so a small batch need not touch whole days.
+
+    A partitioned table with a ``key`` takes upserts. Its partition must never be null.
     """
 
     name: str
@@ -45,6 +71,7 @@ class Table:
     partition_by: str | None = None
     regroup: bool = True
     slice_by: str | None = None
+    key: Key | None = None
 
     def append(self, rows: DataFrame) -> "Change":
         return Change(self, rows, replaces=())
@@ -56,6 +83,10 @@ class Table:
     def overwrite(self, rows: DataFrame) -> "Change":
         return Change(self, rows, replaces=None)
 
+    def upsert(self, rows: DataFrame) -> "Change":
+        """Merge ``rows``, at most one per key, into the stored rows of their keys. No other row is written."""
+        return Change(self, rows, replaces=(), by_key=True)
+
     def partitions_of(self, rows: DataFrame) -> list[str | None]:
         """The partitions in which ``rows`` lie."""
         values = rows.select(self.partition_by).distinct()
@@ -100,6 +131,12 @@ class Change:
     rows: DataFrame
     replaces: tuple[str | None, ...] | None
     check: Callable[[DataFrame], None] | None = None
+    by_key: bool = False
+    name: str | None = None
+
+    def named(self, name: str) -> "Change":
+        """The same change, which a store may finish from what a stopped attempt under this name has left."""
+        return replace(self, name=name)
 
     def checked(self, check: Callable[[DataFrame], None]) -> "Change":
         """The same change, with ``check`` run on its rows as written. If that raises, nothing is committed."""
@@ -110,12 +147,13 @@ class Store(ABC):
     """Tables with all-or-nothing commits, for one writer at a time.
 
     ``version`` counts the commits. ``notes`` holds the small values, such as marks and batch
-    numbers, that the commits so far have recorded.
+    numbers, that the commits so far have recorded. A store that is ``finite_only`` cannot hold infinite sums.
     """
 
     spark: SparkSession
     version: int
     notes: dict[str, Any]
+    finite_only = False
 
     @abstractmethod
     def refresh(self) -> None:
