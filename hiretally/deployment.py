@@ -8,8 +8,9 @@ from pyspark.sql.types import StructType
 
 from hiretally import schemas
 from hiretally.config import Config
-from hiretally.loads import event_log, job_table
+from hiretally.loads import event_log, job_capture, job_table
 from hiretally.loads.warehouse import FACTS, Mark
+from hiretally.sources import bucketed_jobs
 from hiretally.sources.store import Store
 from hiretally.sources.tables import Source, Tables, conform, with_missing_columns
 
@@ -51,6 +52,18 @@ class Deployment(Tables):
         return self.store.read(FACTS)
 
     def jobs(self) -> DataFrame:
+        """The job table for joins: its latest bucketed copy if ``[bucketed_jobs]`` names a place for those."""
+        if self.config.has("bucketed_jobs"):
+            return bucketed_jobs.latest_jobs(self.spark, self.config.options("bucketed_jobs")["path"])
+        return self.current_jobs()
+
+    def job_changes(self) -> DataFrame:
+        """The configured change log, or else the one that ``capture-job-changes`` fills in the store."""
+        if self.config.has("job_changes") or not job_capture.has_polled(self.store):
+            return super().job_changes()
+        return conform(self.store.read(job_capture.CAPTURED_CHANGES), schemas.JOB_CHANGES)
+
+    def current_jobs(self) -> DataFrame:
         """The store's job table if it follows a change log, or else the configured one."""
         if self.config.has("store") and job_table.has_jobs(self.store):
             return job_table.current_jobs(self.store)

@@ -26,8 +26,12 @@ JOB_HISTORY = Table(
 )
 
 
-def _bucketed(states: DataFrame, buckets: int) -> DataFrame:
-    return states.withColumn("bucket", F.expr(f"int(pmod(xxhash64(id), {buckets}))"))
+def bucket_count(jobs: DataFrame) -> int:
+    return max(jobs.count() // JOBS_PER_BUCKET, MIN_BUCKETS)
+
+
+def with_bucket(jobs: DataFrame, buckets: int) -> DataFrame:
+    return jobs.withColumn("bucket", F.expr(f"int(pmod(xxhash64(id), {buckets}))"))
 
 
 def has_jobs(store: Store) -> bool:
@@ -41,22 +45,22 @@ def import_jobs(store: Store, jobs: DataFrame, buckets: int | None = None) -> No
     By default the number of ``buckets`` follows the table's size. Give more if it will grow a lot.
     """
     if not has_jobs(store):
-        buckets = buckets or max(jobs.count() // JOBS_PER_BUCKET, MIN_BUCKETS)
-        store.commit(JOBS.overwrite(_bucketed(initial_states(jobs), buckets)), notes={"job_buckets": buckets})
+        buckets = buckets or bucket_count(jobs)
+        store.commit(JOBS.overwrite(with_bucket(initial_states(jobs), buckets)), notes={"job_buckets": buckets})
 
 
 def stored_states(store: Store, jobs: DataFrame) -> DataFrame:
     """The stored states in the buckets of the jobs that ``jobs`` names by ``id``."""
-    return store.read(JOBS, JOBS.partitions_of(_bucketed(jobs, store.notes["job_buckets"]))).drop("bucket")
+    return store.read(JOBS, JOBS.partitions_of(with_bucket(jobs, store.notes["job_buckets"]))).drop("bucket")
 
 
 def merged_changes(store: Store, changes: DataFrame) -> list[Change]:
     """What it takes to merge ``changes`` into the stored table. Old and repeated ones do nothing."""
     buckets = store.notes["job_buckets"]
     states = changed_states(changes)
-    touched = JOBS.partitions_of(_bucketed(states, buckets))
+    touched = JOBS.partitions_of(with_bucket(states, buckets))
     merged = latest_states(store.read(JOBS, touched).drop("bucket").unionByName(states))
-    result = [JOBS.replace(_bucketed(merged, buckets), touched)]
+    result = [JOBS.replace(with_bucket(merged, buckets), touched)]
 
     unknown = unknown_operations(changes)
     if not unknown.isEmpty():

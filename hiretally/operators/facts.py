@@ -40,6 +40,7 @@ def enrich_company(rows: DataFrame, jobs: DataFrame) -> DataFrame:
 
     The job table grows with the business, so there is no broadcast hint. Spark broadcasts it while
     it is under the session's threshold, and beyond that splits the busiest jobs as a skewed join.
+    For frequent small loads, pass a copy from ``bucketed_jobs``, which is not shuffled at any size.
     """
     return rows.join(jobs.selectExpr("id AS job_id", "company_id"), "job_id", "left")
 

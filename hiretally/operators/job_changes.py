@@ -51,6 +51,18 @@ def latest_states(states: DataFrame) -> DataFrame:
     return states.groupBy("id").agg(latest.alias("latest")).select("id", "latest.*").select(*JOB_STATE.names)
 
 
+def job_differences(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The ``op`` that turns each job of one table into that of the next, with its new and ``old_`` attributes."""
+    attributes = F.struct(*JOB_ATTRIBUTES)
+    old, new = before.select("id", attributes.alias("old")), after.select("id", attributes.alias("new"))
+    return old.join(new, "id", "full").where("old IS DISTINCT FROM new").selectExpr(
+        "id AS job_id",
+        "CASE WHEN old IS NULL THEN 'insert' WHEN new IS NULL THEN 'delete' ELSE 'update' END AS op",
+        "new.*",
+        *(f"old.{name} AS old_{name}" for name in JOB_ATTRIBUTES),
+    )
+
+
 def job_history(jobs: DataFrame, changes: DataFrame) -> DataFrame:
     """Each job's periods of unchanged attributes, from ``valid_from`` up to before ``valid_to``.
 
