@@ -20,6 +20,7 @@ from hiretally.loads import (
     dated_log,
     event_log,
     incremental,
+    job_capture,
     job_table,
     maintenance,
     polling,
@@ -30,10 +31,12 @@ from hiretally.loads import (
 from hiretally.operators import sampling
 from hiretally.plans.catalog import PLANS, REPORTS
 from hiretally.session import build_session
+from hiretally.sources import bucketed_jobs, database_log
+from hiretally.sources.appends import append_once
 from hiretally.sources.folder_store import FolderStore
 from hiretally.sources.store import ConcurrentCommit, Store, Table
 from hiretally.sources.tables import Tables
-from hiretally.streaming import candidates, companies, facts, floods, intake, spend
+from hiretally.streaming import batches, candidates, companies, facts, floods, intake, spend
 
 logger = logging.getLogger("hiretally")
 
@@ -54,7 +57,7 @@ STREAMS = {
     "click-floods": (floods.click_floods_writer, _ARRIVALS, False),
     "overdue-applications": (candidates.overdue_applications_writer, _ARRIVALS, True),
 }
-_LOAD_MODULES = (warehouse, polling, event_log, dated_log, job_table, publish)
+_LOAD_MODULES = (warehouse, polling, event_log, dated_log, job_table, job_capture, publish)
 _STREAM_MODULES = (facts, intake, spend, candidates, floods, companies)
 TABLES = {
     table.name: table
@@ -91,7 +94,7 @@ class Commands:
         return self._config.read(self._spark, section, schema)
 
     def _log(self, by_date: bool = False) -> DataFrame:
-        return self._tables.tracking(dated_log.WRITTEN_LOG if by_date else schemas.TRACKING)
+        return self._tables.tracking(schemas.WRITTEN_LOG if by_date else schemas.TRACKING)
 
     def _jobs(self) -> DataFrame:
         return self._tables.jobs()
@@ -146,8 +149,8 @@ class Commands:
 
     def poll(self, every: float, once: bool) -> None:
         """Keep appending new events, each exactly once. The log needs write_time."""
-        ends = [datetime.now(UTC) - polling.SETTLING_TIME] if once else polling.wall_clock(every)
-        polling.poll(self._store, lambda: self._read("log", dated_log.WRITTEN_LOG), self._jobs, ends)
+        ends = [datetime.now(UTC)] if once else polling.wall_clock(every)
+        polling.poll(self._store, lambda: self._read("log", schemas.WRITTEN_LOG), self._jobs, ends)
 
     def upsert(self) -> None:
         """Merge the new events into the facts, one row per key."""
@@ -195,11 +198,12 @@ class Commands:
         event_log.ingest(self._store, self._read("feed", schemas.FEED))
 
     def generate(self, rows: int, seconds: float, start: datetime | None, seed: int) -> None:
-        """Append synthetic events to the configured log, for a load test."""
+        """Append synthetic events to the configured log, for a load test; the same ones only once."""
         span = timedelta(seconds=seconds)
         publishers = self._read("publishers", schemas.pick(schemas.PUBLISHER, "id"))
         start = start or datetime.now(UTC) - span
-        self._config.source("log").append(sampling.generate_tracking(self._jobs(), publishers, rows, start, span, seed))
+        events = sampling.generate_tracking(self._jobs(), publishers, rows, start, span, seed)
+        append_once(self._config.source("log"), events, f"generated-{rows}-{start.timestamp()}-{seconds}-{seed}")
 
     def validate(self, output: str | None) -> None:
         """Split the log into passing and quarantined rows, and report the failures per rule."""
@@ -215,17 +219,31 @@ class Commands:
 
     def apply_job_changes(self, buckets: int | None) -> None:
         """Merge the change log into the store's job table."""
-        job_table.import_jobs(self._store, self._jobs(), buckets)
-        job_table.apply_job_changes(self._store, self._read("job_changes", schemas.JOB_CHANGES))
+        job_table.import_jobs(self._store, self._tables.current_jobs(), buckets)
+        job_table.apply_job_changes(self._store, self._tables.job_changes())
+
+    def capture_job_changes(self, every: float | None) -> None:
+        """Poll the configured job table, and append what changed to a change log in the store."""
+        for now in [datetime.now(UTC)] if every is None else polling.wall_clock(every):
+            self._store.refresh()
+            logger.info("%d changes", job_capture.capture_changes(self._store, self._read("jobs", schemas.JOB), now))
+
+    def bucket_jobs(self, buckets: int | None) -> None:
+        """Publish a copy of the job table that loads and streams join without shuffling it."""
+        bucketed_jobs.publish_jobs(self._tables.current_jobs(), self._config.options("bucketed_jobs")["path"], buckets)
 
     def stream(self, name: str, checkpoint: str, once: bool, buckets: int | None) -> None:
         """Run a streaming job."""
         make_writer, sections, needs_jobs = STREAMS[name]
         if "job_changes" in sections:
-            job_table.import_jobs(self._store, self._jobs(), buckets)
+            job_table.import_jobs(self._store, self._tables.current_jobs(), buckets)
         inputs = [self._config.source(section).stream(self._spark, schema) for section, schema in sections.items()]
         writer: DataStreamWriter = make_writer(*inputs, *[self._jobs] * needs_jobs, self._store, checkpoint)
-        (writer.trigger(availableNow=True) if once else writer).start().awaitTermination()
+        if once and any(self._config.source(section).format == database_log.FORMAT for section in sections):
+            with batches.running(writer) as query:
+                batches.catch_up(query)
+        else:
+            (writer.trigger(availableNow=True) if once else writer).start().awaitTermination()
 
     def close_floods(self) -> None:
         """Report the click floods in windows that are still open, once the log has ended."""
@@ -254,6 +272,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     strict = {"action": "store_true", "help": "fail on an invalid event id instead of quarantining it"}
     once = {"action": "store_true", "help": "stop after what is there now"}
+    every = {"type": float, "nargs": "?", "const": polling.INTERVAL_SECONDS, "help": "repeat, seconds apart"}
     cutoff = {"type": _utc_time, "help": "a model learns from the events before this time"}
     buckets = {"type": int, "help": "the parts of a new job table; by default one for 10,000 jobs"}
     by_date = {
@@ -273,7 +292,7 @@ def build_parser() -> argparse.ArgumentParser:
     command(Commands.first_load).add_argument("--strict", **strict)
     load = command(Commands.load)
     load.add_argument("--strict", **strict)
-    load.add_argument("--every", type=float, nargs="?", const=polling.INTERVAL_SECONDS, help="repeat, seconds apart")
+    load.add_argument("--every", **every)
     poll = command(Commands.poll)
     poll.add_argument("--every", type=float, default=polling.INTERVAL_SECONDS, help="seconds between cycles")
     poll.add_argument("--once", **once)
@@ -303,6 +322,8 @@ def build_parser() -> argparse.ArgumentParser:
     command(Commands.deduplicate)
     command(Commands.archive)
     command(Commands.apply_job_changes).add_argument("--buckets", **buckets)
+    command(Commands.capture_job_changes).add_argument("--every", **every)
+    command(Commands.bucket_jobs).add_argument("--buckets", type=int, help="by default one for each core, or more")
     stream = command(Commands.stream)
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("--checkpoint", required=True, help="a shared folder that belongs to this stream alone")

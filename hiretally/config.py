@@ -11,8 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from hiretally.operators.events import filter_since_mark
+from hiretally.sources import database_log
 from hiretally.sources.folder_store import FolderStore
-from hiretally.sources.jdbc import Database, JdbcStore
+from hiretally.sources.jdbc import Database
+from hiretally.sources.jdbc_store import JdbcStore
 from hiretally.sources.store import Store
 from hiretally.sources.tables import Source, conform, with_missing_columns
 
@@ -69,7 +71,8 @@ class Config:
         source = self.source(section)
         options = dict(source.options)
         if source.format != "jdbc" or "dbtable" not in options or "partitionColumn" in options:
-            rows = source.read(spark, schema)
+            asks_database = since is not None and source.format == database_log.FORMAT
+            rows = (source.with_options(since=since) if asks_database else source).read(spark, schema)
             return rows if since is None else filter_since_mark(rows, since)
         table, stored = options.pop("dbtable"), {name.lower() for name in source.read_as_stored(spark).columns}
         database, present = Database(spark, options), StructType([c for c in schema if c.name in stored])

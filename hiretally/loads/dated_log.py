@@ -1,26 +1,24 @@
 """A copy of the log in folders by event date, for the jobs that rebuild single dates.
 
-An event's date is hidden in its id, so no source can filter the log by it. The copy is kept up by
-``write_time``, which sources can filter by, so each row of the log is read about once.
+An event's date is hidden in its id, so no source can filter the log by it. The copy is kept equal to the
+log through ``range_digests``: only the minutes of ``write_time`` in which the two differ are read whole.
 """
 
-from datetime import UTC, datetime, timedelta
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hiretally.functions.clock import utc_date
 from hiretally.functions.event_ids import id_second, is_valid_id
-from hiretally.loads.warehouse import QUARANTINE, LoadRefused, rebuilt_quarantine, rejected_ids
-from hiretally.schemas import DATE, TIMESTAMP, TRACKING, struct
+from hiretally.loads.warehouse import QUARANTINE, LoadRefused, comparable, rebuilt_quarantine, rejected_ids
+from hiretally.operators.range_digests import DIGEST, Ranges, differing_minutes, missing_digests
+from hiretally.schemas import DATE, WRITTEN_LOG, struct
 from hiretally.sources.scratch import materialize, snapshot
 from hiretally.sources.store import Store, Table
+from hiretally.sources.tables import conform
 
-# A row may become visible this long after a row with a later write_time.
-WRITE_DISORDER = timedelta(minutes=10)
-
-WRITTEN_LOG = struct(TRACKING, write_time=TIMESTAMP)
 DATED_LOG = Table("dated_tracking", struct(WRITTEN_LOG, dates=DATE), partition_by="dates")
+# Kept per event date too, which tells the folders that hold a minute's rows.
+DATED_DIGESTS = Table("dated_digests", struct(DIGEST, dates=DATE))
 
 
 def with_event_date(log: DataFrame) -> DataFrame:
@@ -32,23 +30,45 @@ def can_be_dated(log: DataFrame) -> bool:
     return "write_time" in log.columns
 
 
-def catch_up(store: Store, log: DataFrame) -> None:
-    """Append the log's new rows to the copy, and those of them with an invalid id to the quarantine."""
-    log, copied_until = log.select(*WRITTEN_LOG.names), store.notes.get("dated_until")
-    if copied_until is None:
-        rows = snapshot(log)
-        quarantine = rebuilt_quarantine(rows)
-    else:
-        recent = F.col("write_time") >= datetime.fromtimestamp(copied_until, UTC) - WRITE_DISORDER
-        rows = materialize(log.where(recent).exceptAll(store.read(DATED_LOG).where(recent).drop("dates")))
+def _dated(log: DataFrame) -> DataFrame:
+    return with_event_date(log).select(*DATED_LOG.schema.names)
+
+
+def _copy_all(store: Store, log: DataFrame) -> None:
+    rows = _dated(snapshot(log))
+    digests = missing_digests(rows, store.empty(DATED_DIGESTS), "dates")
+    store.commit(
+        DATED_LOG.overwrite(rows), DATED_DIGESTS.overwrite(digests), rebuilt_quarantine(rows), notes={"dated": True}
+    )
+
+
+def _copy_minutes(store: Store, log: DataFrame, minutes: Ranges) -> None:
+    rows, known = materialize(_dated(minutes.select(log))), minutes.select(store.read(DATED_DIGESTS))
+    copied = minutes.select(store.read(DATED_LOG, DATED_LOG.partitions_of(known)))
+    added, gone = materialize(rows.exceptAll(copied)), materialize(copied.exceptAll(rows))
+    shrunk = DATED_LOG.partitions_of(gone)
+    changes = [
+        DATED_LOG.replace(store.read(DATED_LOG, shrunk).exceptAll(gone).union(added), shrunk),
+        DATED_DIGESTS.append(missing_digests(rows, known, "dates")),
+    ]
+    if not rejected_ids(added).isEmpty():
         # Other loads quarantine rows too, so only the copies that are still missing there are added.
-        rejected = rejected_ids(store.read(DATED_LOG, [None])).union(rejected_ids(rows))
-        quarantine = QUARANTINE.append(rejected.exceptAll(store.read(QUARANTINE, ["invalid_id"])))
-    newest, invalid, unwritten = rows.agg(
-        F.unix_seconds(F.max("write_time")), F.count_if(~is_valid_id()), F.count_if(F.col("write_time").isNull())
-    ).first()
-    if unwritten:
-        raise LoadRefused(f"{unwritten} rows have no write_time, so a copy by date could not be kept up")
-    if newest is not None:
-        changes = [DATED_LOG.append(with_event_date(rows)), *([quarantine] if invalid else [])]
-        store.commit(*changes, notes={"dated_until": max(newest, copied_until or newest)})
+        rejected = rejected_ids(store.read(DATED_LOG, [None])).union(rejected_ids(added))
+        changes.append(QUARANTINE.append(rejected.exceptAll(store.read(QUARANTINE, ["invalid_id"]))))
+    store.commit(*changes)
+
+
+def catch_up(store: Store, log: DataFrame, whole_rows: bool = False) -> None:
+    """Make the copy equal to the log, and quarantine the new rows that have an invalid id.
+
+    A row is copied once, however long after its ``write_time`` it shows, and leaves when the log drops it.
+    One that was edited under an unchanged ``write_time`` is noticed only with ``whole_rows``. The digests
+    are those of the rows as they were copied, so whatever arrives meanwhile is found by the next run.
+    """
+    log = comparable(store, conform(log, WRITTEN_LOG))
+    if not log.where("write_time IS NULL").isEmpty():
+        raise LoadRefused("some rows have no write_time, so a copy by date could not be kept up")
+    if not store.notes.get("dated"):
+        _copy_all(store, log)
+    elif minutes := differing_minutes(log, store.read(DATED_DIGESTS), whole_rows):
+        _copy_minutes(store, log, minutes)

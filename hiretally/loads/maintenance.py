@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hiretally.loads import dated_log
 from hiretally.loads.dated_log import DATED_LOG
-from hiretally.loads.warehouse import FACTS, Mark, stamp
+from hiretally.loads.warehouse import FACTS, Mark, countable, stamp
 from hiretally.operators.events import project_tracking
 from hiretally.operators.facts import consolidate_facts, enrich_company, hourly_facts, stale_companies
 from hiretally.operators.warehouse_quality import reconcile_warehouse
@@ -49,19 +49,20 @@ def restate_companies(store: Store, jobs: DataFrame) -> DataFrame:
 def _due(store: Store, log: DataFrame, mark: Mark) -> DataFrame:
     """The rows that the warehouse should hold: those below its mark, and those taken at or above it."""
     below = F.col("ts") < mark.time if mark.tracked else F.col("ts") <= mark.time
-    return project_tracking(log).where(F.col("ts").isNull() | below).union(mark.taken(store).where(~below))
+    due = project_tracking(log).where(F.col("ts").isNull() | below).union(mark.taken(store).where(~below))
+    return countable(store, due)
 
 
 def repair_dates(store: Store, log: DataFrame, jobs: DataFrame, since: date) -> DataFrame:
     """Rebuild the dates on which loads lost or doubled events, and report each one's correction.
 
     The log must be complete from ``since`` on; earlier dates are not touched. Events above the mark
-    are left for the next load, so the mark stays where it is. A log with ``write_time`` is read
-    through its copy by date, so only the dates from ``since`` on are read; any other is scanned whole.
+    are left for the next load, so the mark stays where it is. A log with ``write_time`` is scanned
+    once, to verify every row of its copy by date, and only the copy's dates from ``since`` on are added up.
     """
     mark = Mark.of(store)
     if by_date := dated_log.can_be_dated(log):
-        dated_log.catch_up(store, log)
+        dated_log.catch_up(store, log, whole_rows=True)
     log = store.read(DATED_LOG).where(F.col("dates") >= since) if by_date else snapshot(log)
     compared = dated_log.with_event_date(_due(store, log, mark)).where(F.col("dates") >= since)
     corrections = materialize(

@@ -1,31 +1,36 @@
 """The long-running loader: look at the log, append what is new, wait, and look again.
 
-Besides the mark on ``ts``, it remembers up to which ``write_time`` it has read. That tells new rows
-in the mark's own second from loaded ones, and lets each cycle skip the log's older files.
+Rows are chosen by the mark on ``ts`` and by what earlier loads took, never by when they became visible.
+Rows to quarantine can have any ``ts``, so those are found through ``range_digests`` of ``write_time``.
 """
 
 import logging
 import time
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import astuple, dataclass
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hiretally.functions.clock import is_real_time
+from hiretally.functions.clock import MINUTE, is_real_time
 from hiretally.functions.event_ids import is_valid_id
 from hiretally.functions.measures import total
-from hiretally.loads.warehouse import FACTS, QUARANTINE, Mark, stamp
+from hiretally.loads.warehouse import FACTS, QUARANTINE, Mark, comparable, countable, infinite_bids, stamp
+from hiretally.operators.events import filter_since_mark
 from hiretally.operators.facts import hourly_facts
-from hiretally.schemas import DOUBLE, LONG, STRING, TIMESTAMP, struct
+from hiretally.operators.range_digests import DIGEST, differing_minutes, missing_digests
+from hiretally.schemas import DOUBLE, LONG, STRING, TIMESTAMP, WRITTEN_LOG, struct
 from hiretally.sources.scratch import materialize, snapshot
-from hiretally.sources.store import Store, Table
-from hiretally.sources.tables import local_rows
+from hiretally.sources.store import Change, Store, Table
+from hiretally.sources.tables import conform, local_rows
 
 INTERVAL_SECONDS = 30
-SETTLING_TIME = timedelta(seconds=5)
+# Looking back reads one column of the whole log; at the default interval this is once an hour.
+LOOK_BACK_EVERY = 120
 
+POLLED_DIGESTS = Table("polled_digests", DIGEST)
+POLLED_REJECTS = Table("polled_rejects", WRITTEN_LOG)
 CYCLES = Table(
     "cycles",
     struct(
@@ -55,54 +60,65 @@ class Cycle:
     spend: float = 0.0
 
 
-def _written_since(moment: str | None) -> Column:
-    return F.lit(True) if moment is None else F.col("write_time") >= datetime.fromisoformat(moment)
+def _rejects(store: Store, seen: DataFrame, since: int | None) -> list[Change]:
+    """The changes that quarantine the bad rows not met before; none if the log is as it was.
 
-
-def poll_once(store: Store, log: DataFrame, jobs: DataFrame, cycle_end: datetime) -> Cycle:
+    Only the minutes of ``write_time`` from the second ``since`` on are compared, or all for None.
+    """
+    known, met = store.read(POLLED_DIGESTS), store.read(POLLED_REJECTS)
+    if "seen_until" not in store.notes:
+        rows = snapshot(seen)
+    else:
+        if since is not None:
+            recent = F.col("write_time") >= F.timestamp_seconds(F.lit(since - since % MINUTE))
+            seen, known = seen.where(recent), known.where(recent)
+        if not (minutes := differing_minutes(seen, known)):
+            return []
+        rows, known, met = materialize(minutes.select(seen)), minutes.select(known), minutes.select(met)
+    reason = F.when(~is_valid_id(), "invalid_id").when(~is_real_time("ts"), "bad_ts")
+    rejected = materialize(rows.where(reason.isNotNull()).exceptAll(met))
+    return [
+        POLLED_DIGESTS.append(missing_digests(rows, known)),
+        POLLED_REJECTS.append(rejected),
+        QUARANTINE.append(rejected.withColumn("reason", reason)),
+    ]
+
+
+def poll_once(store: Store, log: DataFrame, jobs: DataFrame, cycle_end: datetime, look_back: bool = True) -> Cycle:
     """Run one cycle over the rows written before ``cycle_end``, a time with a time zone.
 
     Facts, quarantine, report and marks are one commit, so a cycle that is stopped leaves no trace,
     and one that is repeated finds nothing to do. A cycle without new rows writes nothing.
+
+    Without ``look_back``, rows to quarantine are sought only from the last cycle's end, or the earliest
+    row above the mark. One that shows later than that waits for the next cycle that does look back.
     """
-    stored = Mark.of(store)
-    mark = stored.time
-    seen = log.where((F.col("write_time") < cycle_end) & _written_since(store.notes.get("loaded_until")))
-    seen = snapshot(seen).withColumn("readable", is_real_time("ts"))
-    arrived = _written_since(store.notes.get("seen_until"))
-    loadable = (F.col("ts") >= mark) & F.col("readable")
-    reason = F.when(~is_valid_id(), "invalid_id").when(~F.col("readable"), "bad_ts")
-    found = seen.agg(
-        F.count_if(arrived).alias("arrived"),
-        F.count_if(arrived & reason.isNotNull()).alias("rejected"),
-        F.count_if(loadable).alias("loadable"),
-        F.max(F.when(loadable, F.col("ts"))).alias("greatest"),
-    ).first()
-
-    cycle = Cycle(cycle_end, mark, mark)
-    if not found.arrived:
-        return cycle
-    changes, notes = [], {**stored.notes(), "seen_until": cycle_end.isoformat()}
-    if found.rejected:
-        rejected = seen.where(arrived).withColumn("reason", reason).where("reason IS NOT NULL")
-        changes.append(QUARANTINE.append(rejected))
-
-    if (found.greatest or mark) > mark:
-        loaded, reached = seen.where(loadable), Mark(found.greatest, tracked=True)
-        facts = materialize(hourly_facts(loaded, jobs))
+    mark, last_end = Mark.of(store), store.notes.get("seen_until")
+    last_end = datetime.fromisoformat(last_end) if last_end else cycle_end
+    cycle_end = max(cycle_end, last_end)
+    seen = comparable(store, conform(log, WRITTEN_LOG)).where(F.col("write_time") < cycle_end)
+    readable = materialize(filter_since_mark(seen, mark.time).where(is_real_time("ts")))
+    ahead = readable.where(F.col("ts") > mark.time)
+    greatest, earliest = ahead.agg(F.max("ts"), F.unix_seconds(F.least(F.min("write_time"), F.lit(last_end)))).first()
+
+    cycle, notes = Cycle(cycle_end, mark.time, mark.time), {**mark.notes(), "seen_until": cycle_end.isoformat()}
+    changes = _rejects(store, seen, None if look_back else earliest)
+    if greatest:
+        loaded, reached = mark.untaken(store, readable), Mark(greatest, tracked=True)
+        facts = materialize(hourly_facts(countable(store, loaded), jobs))
         totals = facts.agg(F.count("*"), total("clicks"), total("spend_hour")).first()
-        cycle = Cycle(cycle_end, mark, reached.time, found.loadable, *totals)
-        changes += [FACTS.append(stamp(facts, reached.time)), stored.taking(loaded, reached)]
-        notes.update(reached.notes(), loaded_until=cycle_end.isoformat())
-    report = local_rows(store.spark, [astuple(cycle)], CYCLES.schema)
-    store.commit(*changes, CYCLES.append(report), notes=notes)
+        cycle = Cycle(cycle_end, mark.time, reached.time, loaded.count(), *totals)
+        changes += [FACTS.append(stamp(facts, greatest)), mark.taking(loaded, reached), *infinite_bids(store, loaded)]
+        notes.update(reached.notes())
+    if changes:
+        store.commit(*changes, CYCLES.append(local_rows(store.spark, [astuple(cycle)], CYCLES.schema)), notes=notes)
     return cycle
 
 
 def wall_clock(interval_seconds: float = INTERVAL_SECONDS) -> Iterator[datetime]:
-    """Cycle ends without end, a pause apart. Each lags a little, so that writes in flight can land."""
+    """Cycle ends without end, a pause apart."""
     while True:
-        yield datetime.now(UTC) - SETTLING_TIME
+        yield datetime.now(UTC)
         time.sleep(interval_seconds)
 
 
@@ -111,11 +127,13 @@ def poll(
     read_log: Callable[[], DataFrame],
     read_jobs: Callable[[], DataFrame],
     cycle_ends: Iterable[datetime] | None = None,
+    look_back_every: int = LOOK_BACK_EVERY,
 ) -> None:
     """Run a cycle for each of ``cycle_ends``, by default every 30 seconds until it is stopped.
 
     The log, the job table and the store are read anew for each cycle, so upkeep can run in between.
+    The first cycle looks back over the whole log, and then one in ``look_back_every``.
     """
-    for cycle_end in wall_clock() if cycle_ends is None else cycle_ends:
+    for number, cycle_end in enumerate(wall_clock() if cycle_ends is None else cycle_ends):
         store.refresh()
-        logger.info("%s", poll_once(store, read_log(), read_jobs(), cycle_end))
+        logger.info("%s", poll_once(store, read_log(), read_jobs(), cycle_end, number % look_back_every == 0))

@@ -1,22 +1,26 @@
 """The warehouse's tables, and the mark that says how far it has read the log."""
 
-import math
 from dataclasses import asdict, dataclass
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hiretally.functions.clock import is_real_time, text_second
+from hiretally.functions.measures import has_infinite_bid
 from hiretally.operators.events import filter_since_mark, invalid_ids, project_tracking
 from hiretally.operators.marks import warehouse_high_water
-from hiretally.schemas import FACT_KEY, STORED_FACTS, STRING, TRACKING, struct
-from hiretally.sources.store import Change, Store, Table
-
-# The most rows that one commit of finished facts moves, which in a database is one transaction.
-ROWS_PER_COMMIT = 5_000_000
-
-FACTS = Table("facts", STORED_FACTS, partition_by="dates", slice_by="hours")
+from hiretally.schemas import FACT_KEY, FACT_MEASURES, STORED_FACTS, STRING, TRACKING, struct
+from hiretally.sources.store import Change, Key, Store, Table
+
+FACTS = Table(
+    "facts",
+    STORED_FACTS,
+    partition_by="dates",
+    slice_by="hours",
+    key=Key(FACT_KEY, FACT_MEASURES, {"bid_set": "try_divide(spend_hour, clicks)"}, latest_by=("last_updated_time",)),
+)
+INFINITE_BIDS = Table("infinite_bids", TRACKING)
 QUARANTINE = Table("quarantine", struct(TRACKING, reason=STRING), partition_by="reason", regroup=False)
 TAKEN = Table("taken_rows", struct(TRACKING, kind=STRING), partition_by="kind", regroup=False)
 
@@ -45,9 +49,19 @@ def stamp(facts: DataFrame, mark: str) -> DataFrame:
     return marked.withColumn("last_updated_time", F.timestamp_seconds(text_second("last_updated_time")))
 
 
-def require_valid_ids(rows: DataFrame) -> None:
-    if count := invalid_ids(rows).count():
-        raise InvalidEventIds(f"{count} of {rows.count()} rows have no valid id")
+def comparable(store: Store, log: DataFrame) -> DataFrame:
+    """The log as its rows come back from a store: a database holds a NaN bid as null."""
+    return log.withColumn("bid", F.nanvl("bid", F.lit(None))) if store.finite_only else log
+
+
+def countable(store: Store, log: DataFrame) -> DataFrame:
+    """The log as it is added up for a store: where sums must be finite, an infinite bid counts as 0."""
+    return log.withColumn("bid", F.when(~has_infinite_bid(), F.col("bid"))) if store.finite_only else log
+
+
+def infinite_bids(store: Store, loaded: DataFrame) -> list[Change]:
+    """The change, if the store needs one, that lists the loaded rows whose bid ``countable`` takes as 0."""
+    return [INFINITE_BIDS.append(loaded.where(has_infinite_bid()))] if store.finite_only else []
 
 
 @dataclass(frozen=True)
@@ -57,9 +71,13 @@ class Backlog:
     greatest: str | None
     greatest_real: str | None
 
+    @staticmethod
+    def aggregates() -> list[Column]:
+        return [F.max("ts").alias("greatest"), F.max(F.when(is_real_time("ts"), F.col("ts"))).alias("greatest_real")]
+
     @classmethod
     def of(cls, log: DataFrame) -> "Backlog":
-        return cls(*log.agg(F.max("ts"), F.max(F.when(is_real_time("ts"), F.col("ts")))).first())
+        return cls(*log.agg(*cls.aggregates()).first())
 
     def is_ahead_of(self, mark: "Mark") -> bool:
         return (self.greatest or "") > mark.time
@@ -100,7 +118,7 @@ class Mark:
 
     def untaken(self, store: Store, log: DataFrame) -> DataFrame:
         """The log's rows at or above this mark that no load has taken. Copies count one by one."""
-        rows = project_tracking(filter_since_mark(log, self.time))
+        rows = comparable(store, project_tracking(filter_since_mark(log, self.time)))
         if store.is_empty(TAKEN):
             return rows
         # Only the few rows that the mark cannot decide are shuffled.
@@ -124,21 +142,13 @@ def import_facts(store: Store, facts: DataFrame) -> None:
     store.commit(FACTS.append(facts))
 
 
-def append_facts(store: Store, facts: DataFrame, writer: str, number: int, max_rows: int = ROWS_PER_COMMIT) -> bool:
+def append_facts(store: Store, facts: DataFrame, writer: str, number: int) -> bool:
     """Append finished fact rows as a writer's load ``number``. A retry is skipped, and gives False.
 
-    More than ``max_rows`` are cut by key into numbered pieces, each a commit of its own, so that no
-    transaction grows with the load. A retry of a stopped load carries on after its last piece.
+    The rows are computed once, and appear together whatever their number. In a database, the retry of a
+    stopped load carries on with the pieces that are missing.
     """
     if store.has_load(writer, number):
         return False
-    progress = store.notes.get("unfinished", {})
-    started, pieces, done = progress.get(writer) or (None, 0, 0)
-    if started != number:
-        pieces, done = max(math.ceil(facts.count() / max_rows), 1), 0
-    for piece in range(done, pieces):
-        last = piece == pieces - 1
-        notes = {"unfinished": {**progress, writer: None if last else [number, pieces, piece + 1]}}
-        rows = facts.where(F.pmod(F.xxhash64(*FACT_KEY), F.lit(pieces)) == piece)
-        store.commit(FACTS.append(rows), notes=notes | (store.load_note(writer, number) if last else {}))
+    store.commit(FACTS.append(facts).named(f"{writer}/{number}"), notes=store.load_note(writer, number))
     return True

@@ -6,7 +6,7 @@ from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hiretally.plans import loading, modelling, quality, reports, steps, streams
+from hiretally.plans import databases, loading, modelling, quality, reports, steps, streams
 
 Plan = Callable[[SparkSession, str], DataFrame]
 
@@ -22,4 +22,4 @@ def _plans_in(*modules: ModuleType) -> dict[str, Plan]:
 
 # These only read their tables, and so can run on a live deployment too.
 REPORTS = _plans_in(quality, reports, modelling, steps)
-PLANS = _plans_in(loading, streams) | REPORTS
+PLANS = _plans_in(loading, databases, streams) | REPORTS

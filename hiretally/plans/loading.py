@@ -1,6 +1,5 @@
 """Loads and upkeep, each run on a new store so that the given tables stay as they are."""
 
-from collections.abc import Mapping
 from datetime import UTC, date, datetime, time, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,20 +7,20 @@ from pyspark.sql import functions as F
 
 from hiretally.functions.clock import utc_date, week_start
 from hiretally.loads import backfill, event_log, incremental, job_table, maintenance, polling, publish, status
-from hiretally.loads.dated_log import WRITTEN_LOG
-from hiretally.loads.warehouse import FACTS, Mark, append_facts, import_facts
+from hiretally.loads.warehouse import FACTS, import_facts
 from hiretally.operators import sampling
-from hiretally.schemas import HOURLY_FACTS, JOB, TRACKING
-from hiretally.sources import jdbc
+from hiretally.schemas import HOURLY_FACTS, TRACKING, WRITTEN_LOG
+from hiretally.sources import bucketed_jobs
+from hiretally.sources.appends import append_once
 from hiretally.sources.folder_store import FolderStore
-from hiretally.sources.scratch import materialize, new_folder
-from hiretally.sources.store import Table
+from hiretally.sources.scratch import new_folder
 from hiretally.sources.tables import DataFolder, parquet
 
 SEED = 42
 EVENTS_PER_JOB = 50
 LOAD_TEST_DAY = datetime(2025, 4, 2, tzinfo=UTC)
-SECOND_DELIVERY = datetime(2025, 3, 17, tzinfo=UTC)
+# The rows written in one second of this many become visible late.
+SLOW_ROWS = 50
 LAST_LOAD = datetime(2025, 3, 24, tzinfo=UTC)
 
 
@@ -42,6 +41,15 @@ def hourly_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stored_facts(store)
 
 
+def hourly_facts_bucketed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the whole log with a bucketed copy of the job table, which no join shuffles, and return the facts."""
+    data, store = DataFolder(spark, data_dir), FolderStore.scratch(spark, "warehouse")
+    copies = new_folder(spark, "jobs")
+    bucketed_jobs.publish_jobs(data.jobs(), copies)
+    incremental.first_load(store, data.tracking(TRACKING), bucketed_jobs.latest_jobs(spark, copies))
+    return _stored_facts(store)
+
+
 def incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the events from the warehouse's mark on to a copy of it, and return the new rows."""
     data = DataFolder(spark, data_dir)
@@ -67,6 +75,15 @@ def refresh_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stored_facts(store)
 
 
+def refresh_out_of_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh a new warehouse before and after slow rows of all ages show, and return its totals per date."""
+    data, store = DataFolder(spark, data_dir), FolderStore.scratch(spark, "warehouse")
+    log = data.tracking(WRITTEN_LOG)
+    for visible in (log.where(F.unix_seconds("write_time") % SLOW_ROWS != 0), log):
+        incremental.refresh_dates(store, visible, data.jobs())
+    return backfill.manifest(store.read(FACTS))
+
+
 def backfill_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the warehouse piece by piece, and return what it holds per date."""
     data, store = DataFolder(spark, data_dir), FolderStore.scratch(spark, "warehouse")
@@ -137,7 +154,7 @@ def archive_tracking(spark: SparkSession, data_dir: str) -> DataFrame:
 def sink_tracking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append all events to a new log table through a data source, and return that table."""
     target = parquet(new_folder(spark, "log"))
-    target.append(DataFolder(spark, data_dir).tracking(TRACKING))
+    append_once(target, DataFolder(spark, data_dir).tracking(TRACKING), append_id="all")
     return target.read(spark, TRACKING)
 
 
@@ -172,55 +189,6 @@ def job_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read(job_table.JOB_HISTORY)
 
 
-def _database(spark: SparkSession, options: Mapping[str, str] | None) -> jdbc.Database:
-    return jdbc.Database(spark, options) if options else jdbc.Database.from_session(spark)
-
-
-def scan_job_jdbc(spark: SparkSession, data_dir: str, options: Mapping[str, str] | None = None) -> DataFrame:
-    """Copy the job table into a database, and read it from there as a load would.
-
-    The connection ``options`` default to the session's ``spark.hiretally.jdbc.*`` settings.
-    """
-    database = _database(spark, options)
-    store, table = jdbc.JdbcStore.scratch(database), Table("job", JOB)
-    store.commit(table.append(DataFolder(spark, data_dir).jobs()))
-    return jdbc.read_jobs(database, store.table_name(table)).withColumnRenamed("id", "job_id")
-
-
-def sink_facts_jdbc(spark: SparkSession, data_dir: str, options: Mapping[str, str] | None = None) -> DataFrame:
-    """Append the facts to a new table in a database, mornings first, and return that table.
-
-    The connection ``options`` default to the session's ``spark.hiretally.jdbc.*`` settings.
-    """
-    store = jdbc.JdbcStore.scratch(_database(spark, options))
-    facts = DataFolder(spark, data_dir).facts()
-    append_facts(store, facts.where("hours < 12"), writer="copy", number=1)
-    append_facts(store, facts.where("hours >= 12"), writer="copy", number=2)
-    return store.read(FACTS)
-
-
-def load_from_database(spark: SparkSession, data_dir: str, options: Mapping[str, str] | None = None) -> DataFrame:
-    """Deliver the log to a database in two parts, load each into a warehouse table there, and total each load.
-
-    The connection ``options`` default to the session's ``spark.hiretally.jdbc.*`` settings.
-    """
-    data, database = DataFolder(spark, data_dir), _database(spark, options)
-    source, warehouse, jobs = jdbc.JdbcStore.scratch(database), jdbc.JdbcStore.scratch(database), Table("job", JOB)
-    source.commit(jobs.append(data.jobs()))
-    # Not every database can store NaN, and a load treats it as null anyway.
-    log = data.tracking().withColumn("bid", F.nanvl("bid", F.lit(None)))
-    early, before, loads = F.col("write_time") < SECOND_DELIVERY, warehouse.empty(FACTS), []
-    for number, delivery in enumerate((log.where(early), log.where(~early)), start=1):
-        source.commit(event_log.LOG.append(delivery))
-        pending = database.read_since(source.table_name(event_log.LOG), TRACKING, Mark.of(warehouse).time)
-        incremental.append_new_events(warehouse, pending, source.read(jobs))
-        after = materialize(warehouse.read(FACTS))
-        loads.append(after.exceptAll(before).withColumn("load_number", F.lit(number)))
-        before = after
-    totals = backfill.manifest(loads[0].union(loads[1]), "load_number", "dates", "company_id")
-    return totals.drop("rows_without_company")
-
-
 def live_load_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load a stored log, let it grow, and report per company and day what is loaded, waiting and missed."""
     data, store = DataFolder(spark, data_dir), FolderStore.scratch(spark, "deployment")

@@ -43,6 +43,12 @@ def stream_late_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read(facts.FACTS_WITH_LATE_EVENTS).drop("last_updated_time")
 
 
+def stream_closed_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Close hours after two hours' allowance, and return the final rows that left the stream's state."""
+    data = DataFolder(spark, data_dir)
+    return _replay_log(data, facts.closing_hours_writer, read_jobs=data.jobs).read(facts.CLOSED_FACTS)
+
+
 def stream_dedupe_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pass each event on to a clean log once, and return that log's counts per job and day."""
     return intake.clean_daily_counts(_replay_log(DataFolder(spark, data_dir), intake.clean_log_writer))
@@ -51,12 +57,12 @@ def stream_dedupe_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_sliding_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each campaign's last hour, every quarter of an hour, and return the final table."""
     store = _replay_log(DataFolder(spark, data_dir), spend.sliding_spend_writer)
-    return store.read(spend.SLIDING_SPEND).drop("dates", "hours")
+    return store.read(spend.SLIDING_SPEND).drop("dates")
 
 
 def stream_spend_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch the campaigns' daily spend against a cap, and return the final alerts."""
-    return _replay_log(DataFolder(spark, data_dir), spend.spend_alerts_writer).read(spend.ALERTS).drop("bucket")
+    return _replay_log(DataFolder(spark, data_dir), spend.spend_alerts_writer).read(spend.ALERTS)
 
 
 def stream_click_conversions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,4 +105,4 @@ def stream_company_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     import_jobs(store, data.jobs())
     tables = {"write_time": data.tracking(ARRIVALS), "change_id": data.job_changes()}
     replay_together(tables, partial(companies.company_totals_writer, store=store))
-    return store.read(companies.COMPANY_DAYS).drop("bucket")
+    return store.read(companies.COMPANY_DAYS)

@@ -15,6 +15,11 @@ SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Loaders and streams run the same plans again and again; keep all of them compiled.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Some streams keep state for every event or candidate, which must not have to fit in memory.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording where each column expression was built takes longer than building it.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

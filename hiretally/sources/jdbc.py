@@ -1,26 +1,24 @@
-"""Relational databases: reads split over many tasks, and a store with transactional commits.
+"""Relational databases: reads split over many tasks, and writes that repeated tasks cannot double.
 
 Connection options are those of Spark's JDBC source (``url``, ``user``, ``password`` and so on) and
 always come from the caller.
 """
 
-import json
 import math
-import re
 import uuid
-from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping
 from contextlib import ExitStack, contextmanager
-from typing import Any
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, IntegralType, StructType
 
-from hiretally.schemas import DATE, JOB, STRING, TIMESTAMP
-from hiretally.sources.scratch import is_single_machine
-from hiretally.sources.store import Change, ConcurrentCommit, Partitions, Result, Store, Table
-from hiretally.sources.tables import conform
+from hiretally.functions.measures import bid_for_database, bid_from_database
+from hiretally.schemas import JOB, STRING, TIMESTAMP
+from hiretally.sources.scratch import is_single_machine, settings_under
+from hiretally.sources.splits import split_conditions
+from hiretally.sources.tables import conform, with_bid
 
 # A table is spread over the cluster's cores, but within these sizes per task.
 MIN_ROWS_PER_TASK = 2_000
@@ -28,8 +26,6 @@ MAX_ROWS_PER_TASK = 250_000
 # How many tasks insert at once, unless the numPartitions option says otherwise.
 WRITE_CONNECTIONS = 16
 STAGING_ATTEMPTS = 3
-# The bounds of a task's range come from about this many of its rows.
-SAMPLES_PER_TASK = 32
 SETTINGS_PREFIX = "spark.hiretally.jdbc."
 
 # Options that steer Spark, and so are not properties of a connection.
@@ -38,6 +34,10 @@ _SPARK_OPTIONS = {"url", "driver", "batchsize", "fetchsize", "numPartitions", "c
 _CONSTRAINT_VIOLATION = "23"
 
 
+class RepeatedKey(RuntimeError):
+    """A statement broke a constraint, such as a primary key."""
+
+
 class Connection:
     """One connection for statements and small answers. Table rows travel through Spark tasks."""
 
@@ -60,10 +60,17 @@ class Connection:
 
     def execute(self, sql: str, *values: str) -> None:
         with self._prepared(sql, values) as statement:
-            statement.executeUpdate()
-
-    def rows(self, sql: str) -> list[list[str | None]]:
-        with self._prepared(sql, ()) as statement:
+            try:
+                statement.executeUpdate()
+            except Py4JJavaError as error:
+                if (error.java_exception.getSQLState() or "").startswith(_CONSTRAINT_VIOLATION):
+                    raise RepeatedKey(error.java_exception.getMessage()) from error
+                raise
+
+    def rows(self, sql: str, *values: str, limit: int = 0) -> list[list[str | None]]:
+        """The answer to a query as text; with a ``limit``, only so many of its rows."""
+        with self._prepared(sql, values) as statement:
+            statement.setMaxRows(limit)
             answer, rows = statement.executeQuery(), []
             width = answer.getMetaData().getColumnCount()
             while answer.next():
@@ -76,13 +83,28 @@ class Connection:
     def count(self, table: str, where: str = "1 = 1") -> int:
         return int(self.first_row(f"SELECT COUNT(*) FROM {table} WHERE {where}")[0])
 
-    def has_rows(self, table: str) -> bool:
-        with self._prepared(f"SELECT 1 FROM {table}", ()) as statement:
-            statement.setMaxRows(1)
-            return statement.executeQuery().next()
+    def copy_rows(self, source: str, target: str, *columns: str) -> None:
+        self.execute(f"INSERT INTO {target} ({self.quoted(*columns)}) SELECT {self.quoted(*columns)} FROM {source}")
 
-    def has_table(self, table: str) -> bool:
-        """Asks the catalogue, because a failed query could also mean a lost connection."""
+    def create_table(self, table: str, columns: str) -> None:
+        """Create a table unless it exists."""
+        if not self.has_table(table):
+            self.execute(f"CREATE TABLE {table} ({columns})")
+
+    def create_index(self, table: str, *columns: str) -> None:
+        """Give a table its one index for lookups, unless it has it."""
+        owner, name = self._catalogued(table)
+        indexes, found = self._connection.getMetaData().getIndexInfo(None, owner, name, False, True), set()
+        try:
+            while indexes.next():
+                found.add((indexes.getString("INDEX_NAME") or "").lower())
+        finally:
+            indexes.close()
+        if f"{name}_key".lower() not in found:
+            self.execute(f"CREATE INDEX {name}_key ON {table} ({self.quoted(*columns)})")
+
+    def _catalogued(self, table: str) -> tuple[str, str]:
+        """A table's owner and name as the catalogue spells them."""
         catalogue = self._connection.getMetaData()
         if catalogue.storesUpperCaseIdentifiers():
             table = table.upper()
@@ -90,8 +112,12 @@ class Connection:
             table = table.lower()
         qualifier, _, name = table.rpartition(".")
         # Some databases qualify a table by its schema, others by its catalogue.
-        owner = qualifier or self._connection.getSchema() or self._connection.getCatalog()
-        matches = catalogue.getTables(None, None, name, None)
+        return qualifier or self._connection.getSchema() or self._connection.getCatalog(), name
+
+    def has_table(self, table: str) -> bool:
+        """Asks the catalogue, because a failed query could also mean a lost connection."""
+        owner, name = self._catalogued(table)
+        matches = self._connection.getMetaData().getTables(None, None, name, None)
         try:
             while matches.next():
                 found_owner = matches.getString("TABLE_SCHEM") or matches.getString("TABLE_CAT")
@@ -127,12 +153,7 @@ class Database:
 
         Without them, a single machine gets a new in-process Derby database to try things on.
         """
-        options = {
-            key.removeprefix(SETTINGS_PREFIX): value
-            for key, value in spark.conf.getAll.items()
-            if key.startswith(SETTINGS_PREFIX)
-        }
-        if options:
+        if options := settings_under(spark, SETTINGS_PREFIX):
             return cls(spark, options)
         if not is_single_machine(spark):
             raise ValueError(f"set {SETTINGS_PREFIX}url to a database that all executors can reach")
@@ -157,16 +178,21 @@ class Database:
             connection.close()
 
     def append(self, rows: DataFrame, table: str) -> None:
-        """Spark's plain append. A task that runs twice inserts twice; ``JdbcStore`` prevents that."""
+        """Spark's plain append. A task that runs twice inserts twice; ``append_once`` prevents that."""
+        rows = with_bid(rows, bid_for_database())
         rows.write.format("jdbc").options(**self.options, dbtable=table).mode("append").save()
 
     def _rows_per_task(self, rows: int) -> int:
         even_share = math.ceil(rows / self.spark.sparkContext.defaultParallelism)
         return min(max(even_share, MIN_ROWS_PER_TASK), MAX_ROWS_PER_TASK)
 
-    def writing_tasks(self, rows: int) -> int:
+    @property
+    def write_connections(self) -> int:
+        return int(self.options["numPartitions"])
+
+    def _writing_tasks(self, rows: int) -> int:
         """How many tasks should share the insertion of this many rows."""
-        return min(math.ceil(rows / self._rows_per_task(rows)) or 1, int(self.options["numPartitions"]))
+        return min(math.ceil(rows / self._rows_per_task(rows)) or 1, self.write_connections)
 
     def query(self, sql: str) -> DataFrame:
         """The small answer to a query that the database runs itself."""
@@ -177,7 +203,10 @@ class Database:
         return self.options["url"].split(":")[1]
 
     def table_definition(self, connection: Connection, table: str, schema: StructType) -> str:
-        """The statement that creates a table with Spark's types, and timestamps with microseconds."""
+        return f"CREATE TABLE {table} ({self.column_definitions(connection, schema)})"
+
+    def column_definitions(self, connection: Connection, schema: StructType) -> str:
+        """The columns of a new table, with Spark's types, and timestamps with microseconds."""
         java = self.spark._jvm.org.apache.spark.sql
         dialect = java.jdbc.JdbcDialects.get(self.options["url"])
 
@@ -188,8 +217,7 @@ class Database:
             declared = java.types.DataType.fromJson(kind.json())
             return java.execution.datasources.jdbc.JdbcUtils.getJdbcType(declared, dialect).databaseTypeDefinition()
 
-        columns = ", ".join(f"{connection.quoted(column.name)} {stored_as(column.dataType)}" for column in schema)
-        return f"CREATE TABLE {table} ({columns})"
+        return ", ".join(f"{connection.quoted(column.name)} {stored_as(column.dataType)}" for column in schema)
 
     def copy_definition(self, connection: Connection, table: str, model: str, schema: StructType) -> str:
         """The statement that creates an empty table whose columns have the types that ``model`` gives them."""
@@ -206,226 +234,57 @@ class Database:
             columns["ts"] = f"CAST({columns['ts']} AS VARCHAR(32672)) AS {columns['ts']}"
         return f"(SELECT {', '.join(columns.values())} FROM {table}) declared"
 
+    @contextmanager
+    def staged(self, connection: Connection, rows: DataFrame, model: str) -> Iterator[str]:
+        """A new table that holds each of ``rows`` exactly once, and is dropped at the end of the block.
+
+        A task whose executor is lost just after its insert runs again and inserts twice. The row count
+        shows that, and the rows are then staged afresh. The table has the column types of ``model``, so it
+        cuts nothing that the model could hold.
+        """
+        with ExitStack() as cleanup:
+            cleanup.callback(rows.persist().unpersist)
+            expected = rows.count()
+            for _ in range(STAGING_ATTEMPTS):
+                staging = f"hiretally_staged_{uuid.uuid4().hex[:16]}"
+                connection.execute(self.copy_definition(connection, staging, model, rows.schema))
+                cleanup.callback(connection.execute, f"DROP TABLE {staging}")
+                self.append(rows.repartition(self._writing_tasks(expected)), staging)
+                if connection.count(staging) == expected:
+                    yield staging
+                    return
+            raise RuntimeError(f"could not stage exactly {expected} rows for {model}")
+
     def read(self, table: str, schema: StructType, rows_per_task: int | None = None, where: str = "1 = 1") -> DataFrame:
         """The declared columns of a table, read by many tasks in ranges of its whole-number columns.
 
-        ``where`` is SQL for the database. It applies before the split, which takes two queries.
-        Later filters on numbers and times reach the database too. Those on text stay in Spark, because
-        databases may ignore case or trailing spaces.
+        ``where`` is SQL for the database, and applies before the split. Later filters on numbers and
+        times reach the database too. Those on text stay in Spark, because databases may ignore case or
+        trailing spaces.
         """
         with self.connect() as connection:
             declared = self._declared(connection, table, schema)
             numbers = [connection.quoted(c.name) for c in schema if isinstance(c.dataType, IntegralType)]
-            rows = connection.count(declared, where)
-            limit = rows_per_task or self._rows_per_task(rows)
-            must_split = numbers and rows > limit
-            bounds = _bounds(connection, f"{declared} WHERE {where}", numbers, limit) if must_split else []
-        starts = ["1 = 1", *(_from(numbers, bound) for bound in bounds)]
-        ends = [*(_before(numbers, bound) for bound in bounds), "1 = 1"]
-        parts = [f"({where}) AND {start} AND {end}" for start, end in zip(starts, ends)]
+            parts = split_conditions(
+                connection.rows, declared, where, numbers, lambda rows: rows_per_task or self._rows_per_task(rows)
+            )
         properties = {key: value for key, value in self.options.items() if key != "url"}
         rows = self.spark.read.jdbc(self.options["url"], declared, predicates=parts, properties=properties)
-        texts = [column.name for column in schema if column.dataType == STRING]
-        return conform(rows, schema).withColumns({name: F.concat(name, F.lit("")) for name in texts})
+        texts = {column.name: F.concat(column.name, F.lit("")) for column in schema if column.dataType == STRING}
+        return with_bid(conform(rows, schema).withColumns(texts), bid_from_database())
 
     def read_since(self, table: str, schema: StructType, mark: str) -> DataFrame:
         """The rows of a log whose ``ts`` is at or above a mark. No other row leaves the database."""
         with self.connect() as connection:
             ts = connection.quoted("ts")
         # Some databases pad the shorter text with spaces, which would lose a mark followed by a line break.
-        return self.read(table, schema, where=f"{ts} >= {_text(mark)} OR {ts} LIKE {_text(mark + '%')}")
-
-
-Bound = tuple[int | None, ...]
+        return self.read(table, schema, where=f"{ts} >= {sql_text(mark)} OR {ts} LIKE {sql_text(mark + '%')}")
 
 
-def _bounds(connection: Connection, source: str, columns: Sequence[str], limit: int) -> list[Bound]:
-    """Values of the columns that cut the rows, in their order with nulls first, into ranges of about ``limit``.
-
-    Equal-width ranges would put nearly all rows in one task as soon as one id lies far from the
-    rest. These bounds come from every n-th row, and a hot value is split by the next column. Only
-    rows that agree in all the columns stay together beyond the limit.
-    """
-    stride, listed = max(limit // SAMPLES_PER_TASK, 1), ", ".join(columns)
-    numbered = f"(SELECT ROW_NUMBER() OVER () AS row_place, {listed} FROM {source}) numbered"
-    rows = connection.rows(f"SELECT {listed} FROM {numbered} WHERE MOD(row_place, {stride}) = 0")
-    sample = [tuple(value and int(value) for value in row) for row in rows]
-    sample.sort(key=lambda bound: [(value is not None, value) for value in bound])
-    return list(dict.fromkeys(sample[limit // stride :: limit // stride]))
-
-
-def _from(columns: Sequence[str], bound: Bound) -> str:
-    """SQL for the rows at or after a bound."""
-    if not columns:
-        return "1 = 1"
-    column, value, rest = columns[0], bound[0], _from(columns[1:], bound[1:])
-    if value is None:
-        return f"({column} IS NOT NULL OR {rest})"
-    return f"{column} >= {value} AND ({column} > {value} OR {rest})"
-
-
-def _before(columns: Sequence[str], bound: Bound) -> str:
-    """SQL for all the other rows."""
-    if not columns:
-        return "1 = 0"
-    column, value, rest = columns[0], bound[0], _before(columns[1:], bound[1:])
-    if value is None:
-        return f"{column} IS NULL AND {rest}"
-    return f"({column} IS NULL OR {column} <= {value} AND ({column} < {value} OR {rest}))"
-
-
-def _text(value: str) -> str:
+def sql_text(value: str) -> str:
     return "'" + value.replace("'", "''") + "'"
 
 
-def _equals(partition: str | None, kind: DataType) -> str:
-    """The SQL test for a partition's value."""
-    if partition is None:
-        return "IS NULL"
-    if isinstance(kind, IntegralType):
-        return f"= {int(partition)}"
-    if kind == DATE:
-        return f"= CAST({_text(partition)} AS DATE)"
-    # Some databases cannot compare their long text type with "=".
-    pattern = re.sub("([!%_])", r"!\1", partition)
-    return f"LIKE {_text(pattern)} ESCAPE '!'"
-
-
-def _in_partitions(connection: Connection, table: Table, partitions: Partitions) -> list[str]:
-    """One SQL condition for each partition that is named in whole or in slices."""
-    conditions = []
-    for value, slices in table.by_partition(partitions).items():
-        kind = table.schema[table.partition_by].dataType
-        condition = f"{connection.quoted(table.partition_by)} {_equals(value, kind)}"
-        if slices:
-            condition += f" AND {connection.quoted(table.slice_by)} IN ({', '.join(map(str, slices))})"
-        conditions.append(condition)
-    return conditions
-
-
 def read_jobs(database: Database, table: str = "job", rows_per_task: int | None = None) -> DataFrame:
     """The job table's id, company, group and campaign; its other columns stay in the database."""
     return database.read(table, JOB, rows_per_task)
-
-
-class JdbcStore(Store):
-    """A store in a relational database.
-
-    Executors write each change to a staging table of its own. One transaction then moves the rows
-    into place and adds the notes to a table of commits. Tables are named ``prefix`` plus their
-    name, unless ``names`` maps them to tables that exist already.
-    """
-
-    def __init__(self, database: Database, prefix: str = "hiretally_", names: Mapping[str, str] | None = None):
-        self.spark, self._database = database.spark, database
-        self._prefix, self._names = prefix, dict(names or {})
-        self._commits = f"{prefix}commits"
-        with database.connect() as connection:
-            if not connection.has_table(self._commits):
-                connection.execute(
-                    f"CREATE TABLE {self._commits} (commit_number BIGINT PRIMARY KEY, notes VARCHAR(8000))"
-                )
-        self.refresh()
-
-    @classmethod
-    def scratch(cls, database: Database) -> "JdbcStore":
-        """A new, empty store whose table names no other run uses."""
-        return cls(database, prefix=f"hiretally_{uuid.uuid4().hex[:12]}_")
-
-    def refresh(self) -> None:
-        with self._database.connect() as connection:
-            latest = connection.first_row(
-                f"SELECT commit_number, notes FROM {self._commits} "
-                f"WHERE commit_number = (SELECT MAX(commit_number) FROM {self._commits})"
-            )
-        self.version, self.notes = (int(latest[0]), json.loads(latest[1])) if latest else (0, {})
-
-    def table_name(self, table: Table) -> str:
-        return self._names.get(table.name, f"{self._prefix}{table.name}")
-
-    def _exists(self, table: Table) -> bool:
-        with self._database.connect() as connection:
-            return connection.has_table(self.table_name(table))
-
-    def read(self, table: Table, partitions: Partitions | None = None) -> DataFrame:
-        if not self._exists(table):
-            return self.empty(table)
-        if partitions is None:
-            return self._database.read(self.table_name(table), table.schema)
-        with self._database.connect() as connection:
-            where = " OR ".join(_in_partitions(connection, table, partitions)) or "1 = 0"
-        return self._database.read(self.table_name(table), table.schema, where=where)
-
-    def at_one_commit(self, read: Callable[[], Result]) -> Result:
-        """Tasks read the tables as they are just then, so a reading that a commit overlapped is repeated."""
-        while True:
-            result, version = super().at_one_commit(read), self.version
-            self.refresh()
-            if self.version == version:
-                return result
-
-    def is_empty(self, table: Table) -> bool:
-        with self._database.connect() as connection:
-            return not (connection.has_table(self.table_name(table)) and connection.has_rows(self.table_name(table)))
-
-    def greatest(self, table: Table, column: str) -> DataFrame:
-        if not self._exists(table):
-            return super().greatest(table, column)
-        with self._database.connect() as connection:
-            name = connection.quoted(column)
-        return self._database.query(f"SELECT MAX({name}) AS {name} FROM {self.table_name(table)}")
-
-    def _stage(self, connection: Connection, change: Change, cleanup: ExitStack) -> str:
-        """Write a change's rows to a new table that holds each of them exactly once.
-
-        A task whose executor is lost just after its insert runs again and inserts twice. The row
-        count shows that, and the rows are then staged afresh. The new table has the target's own
-        column types, so it cuts nothing that the target could hold.
-        """
-        target, schema = self.table_name(change.table), change.table.schema
-        if not connection.has_table(target):
-            connection.execute(self._database.table_definition(connection, target, schema))
-        rows = conform(change.rows, schema).persist()
-        cleanup.callback(rows.unpersist)
-        expected = rows.count()
-        tasks = self._database.writing_tasks(expected)
-        for _ in range(STAGING_ATTEMPTS):
-            staging = f"{self._prefix}staged_{uuid.uuid4().hex[:16]}"
-            connection.execute(self._database.copy_definition(connection, staging, target, schema))
-            cleanup.callback(connection.execute, f"DROP TABLE {staging}")
-            self._database.append(rows.repartition(tasks), staging)
-            if connection.count(staging) == expected:
-                if change.check:
-                    change.check(self._database.read(staging, schema))
-                return staging
-        raise RuntimeError(f"could not stage exactly {expected} rows for {change.table.name}")
-
-    def _delete_replaced(self, connection: Connection, change: Change) -> None:
-        table = change.table
-        delete = f"DELETE FROM {self.table_name(table)}"
-        if change.replaces is None:
-            connection.execute(delete)
-        for condition in _in_partitions(connection, table, change.replaces or ()):
-            connection.execute(f"{delete} WHERE {condition}")
-
-    def _record(self, connection: Connection, notes: Mapping[str, Any]) -> None:
-        number = self.version + 1
-        try:
-            connection.execute(f"INSERT INTO {self._commits} VALUES ({number}, ?)", json.dumps(notes))
-        except Py4JJavaError as error:
-            if (error.java_exception.getSQLState() or "").startswith(_CONSTRAINT_VIOLATION):
-                raise ConcurrentCommit(f"version {number} exists already") from error
-            raise
-
-    def _apply(self, changes: Collection[Change], notes: Mapping[str, Any]) -> None:
-        with self._database.connect() as connection, ExitStack() as cleanup:
-            staged = [self._stage(connection, change, cleanup) for change in changes]
-            with connection.transaction():
-                self._record(connection, notes)
-                for change, staging in zip(changes, staged):
-                    self._delete_replaced(connection, change)
-                    columns = connection.quoted(*change.table.schema.names)
-                    connection.execute(
-                        f"INSERT INTO {self.table_name(change.table)} ({columns}) "
-                        f"SELECT {columns} FROM {staging}"
-                    )

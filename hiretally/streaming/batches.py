@@ -1,23 +1,27 @@
 """The one way in which all streams write: each batch is a single commit to a store.
 
-Most of these jobs must accept events however late they come. No watermark could ever empty Spark's
-state store for them, so their running totals live in the tables that they write, and a batch reads
-back only the hours or buckets that it touches.
+Most of these jobs must accept events however late they come, so a batch can name any hour of the
+history. It therefore upserts its own totals by key, and neither reads nor rewrites the rest of those hours.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass, field
 from typing import Any
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from hiretally.sources.scratch import materialize
 from hiretally.sources.store import Change, Store, Table
 
 TRIGGER_INTERVAL = "30 seconds"
 
 ReadJobs = Callable[[], DataFrame]
 
+_ADAPTIVE = "spark.sql.adaptive.enabled"
+
 
 @dataclass(frozen=True)
 class BatchResult:
@@ -27,37 +31,95 @@ class BatchResult:
     notes: dict[str, Any] = field(default_factory=dict)
 
 
+def _query_id(store: Store) -> str:
+    return store.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+
+
+@contextmanager
+def _past_the_state(batch: DataFrame, store: Store) -> Iterator[DataFrame]:
+    """The batch, computed once. Spark plans nothing adaptively in a query with state; the rest may be again."""
+    computed, settings = materialize(batch), batch.sparkSession.conf
+    before = settings.get(_ADAPTIVE)
+    settings.set(_ADAPTIVE, store.spark.conf.get(_ADAPTIVE))
+    try:
+        yield computed
+    finally:
+        settings.set(_ADAPTIVE, before)
+
+
 def batch_writer(
-    stream: DataFrame, store: Store, checkpoint: str, load: Callable[[DataFrame], BatchResult]
+    stream: DataFrame,
+    store: Store,
+    checkpoint: str,
+    load: Callable[[DataFrame], BatchResult],
+    state_output: str | None = None,
 ) -> DataStreamWriter:
     """A writer that commits ``load(batch)`` exactly once, and looks for new rows every 30 seconds.
 
     After a stop, Spark repeats the last batch. Its number is part of the commit, so a batch that
-    was stored already is recognised and skipped.
+    was stored already is recognised and skipped. A stream that has state names its output mode.
     """
 
     def commit_once(batch: DataFrame, number: int) -> None:
-        query_id = store.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        store.refresh()
-        if store.has_load(query_id, number):
-            # Spark saves a batch's own state only if the batch is computed.
-            batch.write.format("noop").mode("append").save()
-            return
-        result = load(batch)
-        store.commit(*result.changes, notes={**result.notes, **store.load_note(query_id, number)})
+        with _past_the_state(batch, store) if state_output else nullcontext(batch) as rows:
+            store.refresh()
+            if not store.has_load(_query_id(store), number):
+                result = load(rows)
+                store.commit(*result.changes, notes={**result.notes, **store.load_note(_query_id(store), number)})
 
     return (
         stream.writeStream.foreachBatch(commit_once)
+        .outputMode(state_output or "append")
         .option("checkpointLocation", checkpoint)
         .trigger(processingTime=TRIGGER_INTERVAL)
     )
 
 
-def unseen(store: Store, table: Table, rows: DataFrame, partitions: Sequence[str], key: Sequence[str]) -> DataFrame:
-    """Of rows with distinct keys, those whose ``key`` is not yet in these partitions of a table.
+@contextmanager
+def running(writer: DataStreamWriter) -> Iterator[StreamingQuery]:
+    """The writer's query, hardly pausing between batches, and stopped at the end of the block."""
+    query = writer.trigger(processingTime="100 milliseconds").start()
+    try:
+        yield query
+    finally:
+        query.stop()
+
+
+def catch_up(query: StreamingQuery) -> None:
+    """Wait until a running query has stored all that its sources hold now.
+
+    This serves the sources that lack Spark's trigger for all available data.
+    """
+    # The first wait can end on a look at the sources that began before this call.
+    query.processAllAvailable()
+    query.processAllAvailable()
+
+
+def first_arrivals(stream: DataFrame, key: Sequence[str]) -> DataFrame:
+    """One row for each ``key``, in the batch that first brings it. Write it with the state output ``update``.
+
+    Unlike Spark's own deduplication, an aggregate collapses a flood of copies before the shuffle. A batch
+    has one timestamp, which it keeps when it is repeated, so a key is new while it has seen only one.
+    """
+    row = F.max(F.struct(*(name for name in stream.columns if name not in key))).alias("row")
+    stamped = stream.withColumn("batch_time", F.current_timestamp())
+    seen = stamped.groupBy(*key).agg(row, F.expr("min(batch_time) = max(batch_time) AS is_new"))
+    return seen.where("is_new").select(*key, "row.*")
+
+
+def not_inherited(store: Store, table: Table, rows: DataFrame, key: Sequence[str]) -> tuple[DataFrame, dict[str, Any]]:
+    """Of ``first_arrivals``, those that no earlier query has written to a table; and the notes to commit.
 
-    The semi join comes first because it can broadcast a small batch. An anti join straight against
-    the table would have to shuffle all the stored rows.
+    A query's state knows only its own rows. So the dates that the table had when this query took it
+    over are looked up, in the hours that the batch names. Later dates are never read.
     """
-    seen = store.read(table, partitions).join(rows.select(*key), list(key), "left_semi")
-    return rows.join(seen.select(*key), list(key), "left_anti")
+    note = f"{table.name}_writer"
+    writer, last_date = store.notes.get(note, (None, None))
+    if writer != _query_id(store):
+        last_date = max(store.partitions(table), default=None)
+    hours = table.slices_of(rows.where(F.col(table.partition_by) <= last_date)) if last_date else []
+    if hours:
+        # The semi join can broadcast a small batch, where an anti join would shuffle the stored rows.
+        seen = store.read(table, hours).join(rows.select(*key), list(key), "left_semi")
+        rows = materialize(rows.join(seen.select(*key), list(key), "left_anti"))
+    return rows, {note: [_query_id(store), last_date]}

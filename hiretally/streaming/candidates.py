@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from hiretally.functions.clock import HOUR, utc_date, utc_hour
+from hiretally.functions.clock import HOUR, utc_date
 from hiretally.functions.measures import is_type
 from hiretally.operators.events import candidate_events, timed_events
 from hiretally.operators.facts import enrich_company
@@ -15,7 +15,6 @@ from hiretally.schemas import (
     CLICK,
     CONVERSION,
     DATE,
-    INT,
     LONG,
     QUALIFIED,
     STRING,
@@ -24,7 +23,7 @@ from hiretally.schemas import (
     struct,
 )
 from hiretally.sources.scratch import materialize
-from hiretally.sources.store import Store, Table
+from hiretally.sources.store import Key, Store, Table
 from hiretally.streaming.batches import BatchResult, ReadJobs, batch_writer
 from hiretally.streaming.clocks import LATE_ALLOWANCE_SECONDS, arrival_clock, is_late
 
@@ -49,10 +48,9 @@ UNANSWERED = Table(
         verdict_at=TIMESTAMP,
         overdue=BOOLEAN,
         dates=DATE,
-        hours=INT,
     ),
     partition_by="dates",
-    slice_by="hours",
+    key=Key((*CANDIDATE, "dates"), keep="deadline IS NOT NULL"),
 )
 
 
@@ -111,34 +109,23 @@ def _candidate_steps(log: DataFrame) -> DataFrame:
     )
 
 
-def _in_hour_of(rows: DataFrame, second: str) -> DataFrame:
-    return rows.withColumns({"dates": utc_date(second), "hours": utc_hour(second)})
-
-
 def overdue_applications_writer(
     log: DataFrame, read_jobs: ReadJobs, store: Store, checkpoint: str, verdict_seconds: int = VERDICT_SECONDS
 ) -> DataStreamWriter:
     """Keep the list of applications without a verdict in time, and flag those past their deadline.
 
     A late application can make an old verdict count, so the times of both stay in Spark's keyed state,
-    which hands a batch only the candidates that it changed. The batch rewrites the hours in which
-    their deadlines lie or lay, and those that the clock has passed meanwhile.
+    which hands a batch only the candidates that it changed. The batch upserts their rows, and
+    those whose deadline the clock has passed meanwhile.
     """
 
     def load(batch: DataFrame) -> BatchResult:
-        changed, before = materialize(batch), store.notes.get("event_clock")
-        (latest,) = changed.agg(F.max("latest")).first()
+        before, (latest,) = store.notes.get("event_clock"), batch.agg(F.max("latest")).first()
         if latest is None:
             return BatchResult([])
         clock = latest if before is None else max(latest, before)
-        applied = changed.where("size(applications) > 0")
-        deadlines = _in_hour_of(applied.selectExpr("explode(applications) AS second"), f"second + {verdict_seconds}")
-        hours = UNANSWERED.slices_of(deadlines)
-        if before is not None and clock > before:
-            days = F.col("dates").between(utc_date(f"{before}L"), utc_date(f"{clock}L"))
-            passed = store.read(UNANSWERED).where(days & ~F.col("overdue") & (F.unix_seconds("deadline") < clock))
-            hours += UNANSWERED.slices_of(passed)
-        judged = (
+        applied = batch.where("size(applications) > 0")
+        listed = (
             applied.withColumn("first_at", F.array_min("applications"))
             .withColumn("then_at", F.expr("array_min(filter(verdicts, second -> second >= first_at))"))
             .where(f"then_at IS NULL OR then_at > first_at + {verdict_seconds}")
@@ -149,14 +136,22 @@ def overdue_applications_writer(
                 "timestamp_seconds(then_at) AS verdict_at",
             )
         )
-        others = store.read(UNANSWERED, hours).join(applied, list(CANDIDATE), "left_anti").select(*judged.columns)
-        unanswered = _in_hour_of(enrich_company(judged.union(others), read_jobs()), "unix_seconds(deadline)")
-        flagged = unanswered.withColumn("overdue", F.unix_seconds("deadline") < clock)
-        return BatchResult([UNANSWERED.replace(flagged, hours)], {"event_clock": clock})
+        if before is not None and clock > before:
+            days = F.col("dates").between(utc_date(f"{before}L"), utc_date(f"{clock}L"))
+            passed = F.expr(f"deadline >= timestamp_seconds({before}) AND deadline < timestamp_seconds({clock})")
+            others = store.read(UNANSWERED).where(days & passed).join(applied, list(CANDIDATE), "left_anti")
+            listed = listed.union(others.select(*listed.columns))
+        listed = enrich_company(listed, read_jobs()).withColumns(
+            {"overdue": F.unix_seconds("deadline") < clock, "dates": utc_date("unix_seconds(deadline)")}
+        )
+        # Wherever an earlier batch may have listed a candidate, a row without a deadline takes it off.
+        seconds = applied.select(*CANDIDATE, F.explode("applications").alias("second"))
+        places = seconds.select(*CANDIDATE, utc_date(f"second + {verdict_seconds}").alias("dates")).distinct()
+        return BatchResult([UNANSWERED.upsert(places.join(listed, places.columns, "full"))], {"event_clock": clock})
 
-    return batch_writer(_candidate_steps(log), store, checkpoint, load).outputMode("update")
+    return batch_writer(_candidate_steps(log), store, checkpoint, load, "update")
 
 
 def overdue_applications(store: Store) -> DataFrame:
     """The applications whose deadline passed without a verdict, as of the last batch."""
-    return store.read(UNANSWERED).where("overdue").drop("overdue", "dates", "hours")
+    return store.read(UNANSWERED).where("overdue").drop("overdue", "dates")

@@ -11,16 +11,28 @@ from hiretally.operators.events import funnel_events
 from hiretally.operators.job_changes import changed_states, latest_states
 from hiretally.schemas import DATE, DOUBLE, EVENT_TYPES, INT, JOB_CHANGES, LONG, TRACKING, struct
 from hiretally.sources.scratch import materialize
-from hiretally.sources.store import Store, Table
+from hiretally.sources.store import Key, Store, Table
 from hiretally.streaming.batches import BatchResult, batch_writer
 
-COMPANY_BUCKETS = 64
+# A date's job rows are sorted by bucket, so that a read can skip the row groups of other companies.
+COMPANY_BUCKETS = 4096
 
 _MEASURES = {**dict.fromkeys(COUNT_NAMES.values(), LONG), "spend": DOUBLE}
-_BY_BUCKET = {"partition_by": "dates", "slice_by": "bucket"}
-JOB_DAYS = Table("job_days", struct(job_id=LONG, company_id=LONG, dates=DATE, **_MEASURES, bucket=INT), **_BY_BUCKET)
+_JOB_DAY = ("job_id", "company_id", "dates", "bucket")
+# A row is removed by upserting it without measures.
+_HAS_EVENTS = "clicks IS NOT NULL"
+JOB_DAYS = Table(
+    "job_days",
+    struct(job_id=LONG, company_id=LONG, dates=DATE, **_MEASURES, bucket=INT),
+    partition_by="dates",
+    slice_by="bucket",
+    key=Key(_JOB_DAY, keep=_HAS_EVENTS),
+)
 COMPANY_DAYS = Table(
-    "company_days", struct(company_id=LONG, dates=DATE, jobs=LONG, **_MEASURES, bucket=INT), **_BY_BUCKET
+    "company_days",
+    struct(company_id=LONG, dates=DATE, jobs=LONG, **_MEASURES),
+    partition_by="dates",
+    key=Key(("company_id", "dates"), keep=_HAS_EVENTS),
 )
 
 
@@ -43,7 +55,7 @@ def company_totals_writer(log: DataFrame, changes: DataFrame, store: Store, chec
 
     ``import_jobs`` must have started the store's job table. Both streams feed one query, so a batch
     changes owners and totals in one commit. Totals are added up anew from each job's days, for the
-    dates and company buckets that a batch touches; subtracting a job's spend would leave rounding behind.
+    companies and dates that a batch names; subtracting a job's spend would leave rounding behind.
     """
     both = log.select(F.struct(*TRACKING.names).alias("event")).unionByName(
         changes.select(F.struct(*JOB_CHANGES.names).alias("change")), allowMissingColumns=True
@@ -54,26 +66,25 @@ def company_totals_writer(log: DataFrame, changes: DataFrame, store: Store, chec
         fresh = materialize(funnel_events(logged).groupBy("job_id", "dates").agg(*event_counts(*EVENT_TYPES), spend()))
         owners = _owners(store, fresh, changed)
         fresh = fresh.join(owners.selectExpr("job_id", "after AS company_id"), "job_id")
-        places = fresh.select("dates", _bucket("company_id").alias("bucket"))
 
-        moved = owners.where("before IS DISTINCT FROM after")
-        if left := [bucket for (bucket,) in moved.select(_bucket("before")).distinct().collect()]:
-            history = store.read(JOB_DAYS).where(F.col("bucket").isin(left)).join(moved, "job_id")
-            places = places.union(history.select("dates", F.explode(F.array("bucket", _bucket("after")))))
-        touched = JOB_DAYS.slices_of(places)
+        # A job that changes hands brings its days to the new owner, and leaves empty rows with the old one.
+        moved, left = owners.where("before IS DISTINCT FROM after"), store.empty(JOB_DAYS)
+        if buckets := [bucket for (bucket,) in moved.select(_bucket("before")).distinct().collect()]:
+            left = store.read(JOB_DAYS).where(F.col("bucket").isin(buckets))
+        left = materialize(left.join(moved, "job_id"))
+        brought = fresh.union(left.withColumn("company_id", F.col("after")).select(*fresh.columns))
+        news = brought.unionByName(left.select("job_id", "company_id", "dates"), allowMissingColumns=True)
+        news = news.withColumns({"bucket": _bucket("company_id"), "changed": F.lit(True)})
 
-        stored = store.read(JOB_DAYS, touched).join(moved.withColumn("moves", F.lit(True)), "job_id", "left")
-        rows = stored.withColumn("company_id", F.expr("if(moves, after, company_id)"))
-        rows = rows.select(*fresh.columns).union(fresh)
-        days = rows.groupBy("job_id", "company_id", "dates").agg(*summed(*_MEASURES))
-        days = materialize(days.withColumn("bucket", _bucket("company_id")))
-        totals = days.groupBy("company_id", "dates", "bucket").agg(
-            F.expr("count_if(job_id != 0) AS jobs"), *summed(*_MEASURES)
-        )
+        day, stored = F.struct("company_id", "dates").alias("day"), store.read(JOB_DAYS, JOB_DAYS.slices_of(news))
+        stored = stored.select("*", day).join(news.select(day), "day", "left_semi")
+        rows = stored.join(moved, "job_id", "left_anti").unionByName(news, allowMissingColumns=True)
+        days = materialize(rows.groupBy(*_JOB_DAY).agg(*summed(*_MEASURES), F.bool_or("changed").alias("changed")))
+        jobs = F.expr(f"count_if(job_id != 0 AND {_HAS_EVENTS}) AS jobs")
         return BatchResult(
             [
-                JOB_DAYS.replace(days, touched),
-                COMPANY_DAYS.replace(totals, touched),
+                JOB_DAYS.upsert(days.where("changed")),
+                COMPANY_DAYS.upsert(days.groupBy("company_id", "dates").agg(jobs, *summed(*_MEASURES))),
                 QUARANTINE.append(rejected_ids(logged)),
                 *merged_changes(store, changed),
             ]

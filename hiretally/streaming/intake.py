@@ -5,22 +5,27 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from hiretally.functions.clock import utc_date, utc_hour
+from hiretally.functions.event_ids import is_valid_id
 from hiretally.functions.measures import click_cost, event_counts
 from hiretally.loads.event_log import REJECTED_LINES
 from hiretally.loads.job_table import merged_changes
-from hiretally.operators.events import default_null_keys, filter_event_types, timed_events
+from hiretally.operators.events import default_null_keys, filter_event_types, project_tracking, timed_events
 from hiretally.operators.facts import add_up, enrich_company, event_measures
 from hiretally.operators.feed import parse_lines
 from hiretally.schemas import DATE, EVENT_TYPES, FACT_MEASURES, HOURLY_FACTS, INT, LONG, TRACKING, pick, struct
-from hiretally.sources.scratch import materialize
-from hiretally.sources.store import Store, Table
-from hiretally.streaming.batches import BatchResult, ReadJobs, batch_writer, unseen
+from hiretally.sources.store import Key, Store, Table
+from hiretally.streaming.batches import BatchResult, ReadJobs, batch_writer, first_arrivals, not_inherited
 
 JOB_HOUR = ("job_id", "dates", "hours")
 EVENT_IDENTITY = ("create_time", "job_id", "custom_track")
 
 _BY_HOUR = {"partition_by": "dates", "slice_by": "hours"}
-JOB_HOURS = Table("job_hours", pick(HOURLY_FACTS, *JOB_HOUR, "company_id", *FACT_MEASURES), **_BY_HOUR)
+JOB_HOURS = Table(
+    "job_hours",
+    pick(HOURLY_FACTS, *JOB_HOUR, "company_id", *FACT_MEASURES),
+    key=Key(JOB_HOUR, added=FACT_MEASURES),
+    **_BY_HOUR,
+)
 DELIVERED = Table("delivered", struct(feed_id=LONG, dates=DATE, hours=INT), **_BY_HOUR)
 CLEAN_LOG = Table("clean_tracking", struct(TRACKING, dates=DATE, hours=INT), **_BY_HOUR)
 
@@ -28,47 +33,39 @@ CLEAN_LOG = Table("clean_tracking", struct(TRACKING, dates=DATE, hours=INT), **_
 def feed_totals_writer(feed: DataFrame, read_jobs: ReadJobs, store: Store, checkpoint: str) -> DataStreamWriter:
     """Turn raw lines into current hourly totals per job; invalid lines are set aside with their text.
 
-    A redelivered row has the same time as the first, so it is looked for only in its own hour.
+    No redelivery is too late, so Spark's state keeps every ``feed_id``; run it with the RocksDB state store.
     """
+    second = "unix_seconds(occurred_at)"
 
     def load(batch: DataFrame) -> BatchResult:
-        second = "unix_seconds(occurred_at)"
         dated = batch.withColumns({"dates": utc_date(second), "hours": utc_hour(second)})
-        hours = DELIVERED.slices_of(dated)
-        lines = materialize(parse_lines(unseen(store, DELIVERED, dated.distinct(), hours, ["feed_id"])))
+        fresh, notes = not_inherited(store, DELIVERED, dated, ["feed_id"])
+        lines = parse_lines(fresh)
         events = default_null_keys(filter_event_types(lines.where("reason IS NULL"), *EVENT_TYPES))
-        fresh = event_measures(events.withColumn("cost", click_cost()), *JOB_HOUR)
-        both = store.read(JOB_HOURS, hours).drop("company_id").unionByName(fresh)
-        totals = enrich_company(add_up(both, *JOB_HOUR), read_jobs())
-        return BatchResult(
-            [
-                JOB_HOURS.replace(totals, hours),
-                DELIVERED.append(lines),
-                REJECTED_LINES.append(lines.where("reason IS NOT NULL")),
-            ]
-        )
+        totals = add_up(event_measures(events.withColumn("cost", click_cost()), *JOB_HOUR), *JOB_HOUR)
+        changes = [
+            JOB_HOURS.upsert(enrich_company(totals, read_jobs())),
+            DELIVERED.append(fresh),
+            REJECTED_LINES.append(lines.where("reason IS NOT NULL")),
+        ]
+        return BatchResult(changes, notes)
 
-    return batch_writer(feed, store, checkpoint, load)
+    return batch_writer(first_arrivals(feed, ["feed_id"]), store, checkpoint, load, "update")
 
 
 def clean_log_writer(log: DataFrame, store: Store, checkpoint: str) -> DataStreamWriter:
     """Append each funnel event to a clean log once, however late its copies and retries arrive.
 
-    An id fixes its event's hour, so a batch is checked only against the hours that it names.
+    Spark's state keeps every event that was passed on; run it with the RocksDB state store.
     """
-    details = [name for name in TRACKING.names if name not in EVENT_IDENTITY]
+    events = project_tracking(filter_event_types(log, *EVENT_TYPES).where(is_valid_id()))
+    events = events.fillna(0, subset=["job_id"]).withColumn("create_time", F.lower("create_time"))
 
     def load(batch: DataFrame) -> BatchResult:
-        events = (
-            timed_events(filter_event_types(batch, *EVENT_TYPES))
-            .fillna(0, subset=["job_id"])
-            .withColumn("create_time", F.lower("create_time"))
-        )
-        distinct = events.groupBy(*EVENT_IDENTITY, "dates", "hours").agg(F.max(F.struct(*details)).alias("details"))
-        fresh = unseen(store, CLEAN_LOG, distinct, CLEAN_LOG.slices_of(events), EVENT_IDENTITY)
-        return BatchResult([CLEAN_LOG.append(fresh.select("*", "details.*"))])
-
-    return batch_writer(log, store, checkpoint, load)
+        fresh, notes = not_inherited(store, CLEAN_LOG, timed_events(batch), EVENT_IDENTITY)
+        return BatchResult([CLEAN_LOG.append(fresh)], notes)
+
+    return batch_writer(first_arrivals(events, EVENT_IDENTITY), store, checkpoint, load, "update")
 
 
 def clean_daily_counts(store: Store) -> DataFrame:

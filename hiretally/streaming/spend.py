@@ -4,16 +4,20 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from hiretally.functions.clock import utc_date, utc_hour
+from hiretally.functions.clock import utc_date
 from hiretally.functions.measures import event_counts, spend, summed, total
 from hiretally.operators.events import funnel_events
 from hiretally.schemas import CLICK, CONVERSION, DATE, DOUBLE, INT, LONG, TIMESTAMP, struct
 from hiretally.sources.scratch import materialize
-from hiretally.sources.store import Store, Table
+from hiretally.sources.store import Key, Store, Table
 from hiretally.streaming.batches import BatchResult, batch_writer
 
 DAILY_CAP = 20.0
-CAMPAIGN_BUCKETS = 64
+# A date's seconds are sorted by bucket, so that a read can skip the row groups of other campaigns.
+CAMPAIGN_BUCKETS = 4096
+
+_WINDOW = ("campaign_id", "window_start", "window_end", "dates")
+_CAMPAIGN_DAY = ("campaign_id", "dates")
 
 SLIDING_SPEND = Table(
     "sliding_spend",
@@ -25,10 +29,9 @@ SLIDING_SPEND = Table(
         conversions=LONG,
         spend=DOUBLE,
         dates=DATE,
-        hours=INT,
     ),
     partition_by="dates",
-    slice_by="hours",
+    key=Key(_WINDOW, added=("clicks", "conversions", "spend")),
 )
 SPEND_BY_SECOND = Table(
     "spend_by_second",
@@ -36,19 +39,20 @@ SPEND_BY_SECOND = Table(
     partition_by="dates",
     slice_by="bucket",
 )
+# A day's spend without its refunds, which no running sum of that day can exceed.
+CHARGED = Table(
+    "charged_spend",
+    struct(campaign_id=LONG, dates=DATE, charged=DOUBLE),
+    partition_by="dates",
+    key=Key(_CAMPAIGN_DAY, added=("charged",)),
+)
 ALERTS = Table(
     "spend_alerts",
     struct(
-        campaign_id=LONG,
-        dates=DATE,
-        reached_at=TIMESTAMP,
-        spend_at_alert=DOUBLE,
-        clicks_after=LONG,
-        day_spend=DOUBLE,
-        bucket=INT,
+        campaign_id=LONG, dates=DATE, reached_at=TIMESTAMP, spend_at_alert=DOUBLE, clicks_after=LONG, day_spend=DOUBLE
     ),
     partition_by="dates",
-    slice_by="bucket",
+    key=Key(_CAMPAIGN_DAY, keep="reached_at IS NOT NULL"),
 )
 
 
@@ -56,26 +60,16 @@ def sliding_spend_writer(
     log: DataFrame, store: Store, checkpoint: str, length: str = "1 hour", step: str = "15 minutes"
 ) -> DataStreamWriter:
     """Keep each campaign's clicks, applications and spend in windows of ``length``, one every ``step``."""
-    key = ["campaign_id", "window_start", "window_end", "dates", "hours"]
 
     def load(batch: DataFrame) -> BatchResult:
         windowed = (
             funnel_events(batch, CLICK, CONVERSION)
             .withColumn("window", F.window(F.timestamp_seconds("event_second"), length, step))
-            .withColumns(
-                {
-                    "window_start": F.col("window.start"),
-                    "window_end": F.col("window.end"),
-                    "dates": utc_date("unix_seconds(window.start)"),
-                    "hours": utc_hour("unix_seconds(window.start)"),
-                }
-            )
+            .withColumns({"window_start": F.col("window.start"), "window_end": F.col("window.end")})
+            .withColumn("dates", utc_date("unix_seconds(window_start)"))
         )
-        hours = SLIDING_SPEND.slices_of(windowed)
-        fresh = windowed.groupBy(*key).agg(*event_counts(CLICK, CONVERSION), spend())
-        both = store.read(SLIDING_SPEND, hours).unionByName(fresh)
-        totals = both.groupBy(*key).agg(*summed("clicks", "conversions", "spend"))
-        return BatchResult([SLIDING_SPEND.replace(totals, hours)])
+        totals = windowed.groupBy(*_WINDOW).agg(*event_counts(CLICK, CONVERSION), spend())
+        return BatchResult([SLIDING_SPEND.upsert(totals)])
 
     return batch_writer(log, store, checkpoint, load)
 
@@ -105,18 +99,36 @@ def spend_alerts(seconds: DataFrame, cap: float = DAILY_CAP) -> DataFrame:
 def spend_alerts_writer(log: DataFrame, store: Store, checkpoint: str, cap: float = DAILY_CAP) -> DataStreamWriter:
     """Keep one alert for each campaign and date whose spend reaches the cap.
 
-    A late click can move the moment, so spend is kept by the second. Only the campaigns and dates
-    that a batch names get their alerts anew, and only their buckets are read.
+    A late click can move the moment, so spend is kept by the second. A day's seconds are read again only
+    if the batch may take it over the cap, or has a click up to the moment of its alert. Later clicks
+    just add to the alert.
     """
-    key, bucket = ["campaign_id", "dates"], F.expr(f"int(pmod(xxhash64(campaign_id), {CAMPAIGN_BUCKETS}))")
+    key, bucket = list(_CAMPAIGN_DAY), F.expr(f"int(pmod(xxhash64(campaign_id), {CAMPAIGN_BUCKETS}))")
 
     def load(batch: DataFrame) -> BatchResult:
         seconds = funnel_events(batch, CLICK).groupBy(*key, "event_second").agg(*event_counts(CLICK), spend())
         fresh = materialize(seconds.withColumn("bucket", bucket))
-        buckets, named = ALERTS.slices_of(fresh), fresh.select(*key).distinct()
-        history = store.read(SPEND_BY_SECOND, buckets).join(named, key, "left_semi")
-        revised = spend_alerts(history.unionByName(fresh), cap).withColumn("bucket", bucket)
-        alerts = store.read(ALERTS, buckets).join(named, key, "left_anti").unionByName(revised)
-        return BatchResult([SPEND_BY_SECOND.append(fresh), ALERTS.replace(alerts, buckets)])
+        news = fresh.groupBy(*key).agg(
+            F.min("event_second").alias("first"), *summed("clicks", "spend"), total("greatest(spend, 0)").alias("more")
+        )
+        dates = ALERTS.partitions_of(fresh)
+        known = store.read(CHARGED, dates).join(store.read(ALERTS, dates), key, "left")
+        days = materialize(news.join(known, key, "left"))
+        follows_alert = F.expr("(first > unix_seconds(reached_at)) IS TRUE")
+        continued = days.where(follows_alert).withColumns(
+            {"clicks_after": F.expr("clicks_after + clicks"), "day_spend": F.expr("day_spend + spend")}
+        )
+        # A cent of slack covers the rounding of the running sum.
+        undecided = days.where(~follows_alert & F.expr(f"coalesce(charged, 0) + more >= {cap}D - 0.01"))
+        buckets = SPEND_BY_SECOND.slices_of(undecided.where("charged IS NOT NULL").withColumn("bucket", bucket))
+        history = store.read(SPEND_BY_SECOND, buckets).unionByName(fresh).join(undecided, key, "left_semi")
+        revised = undecided.select(*key).join(spend_alerts(history, cap), key, "left")
+        return BatchResult(
+            [
+                SPEND_BY_SECOND.append(fresh),
+                CHARGED.upsert(days.withColumn("charged", F.col("more"))),
+                ALERTS.upsert(revised.union(continued.select(*revised.columns))),
+            ]
+        )
 
     return batch_writer(log, store, checkpoint, load)

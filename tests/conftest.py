@@ -1,11 +1,11 @@
-import math
 import os
 
 import pytest
 
 from hiretally.session import build_session
 from hiretally.sources.folder_store import FolderStore
-from hiretally.sources.jdbc import Database, JdbcStore
+from hiretally.sources.jdbc import Database
+from hiretally.sources.jdbc_store import JdbcStore
 from tests import tables
 
 
@@ -50,14 +50,6 @@ def odd_dir(tmp_path_factory):
     return tables.write_folder(tmp_path_factory.mktemp("odd"), **tables.odd_tables(seed=1))
 
 
-@pytest.fixture(scope="session")
-def finite_odd_dir(tmp_path_factory):
-    """The odd tables without the events whose bid is infinite."""
-    odd = tables.odd_tables(seed=1)
-    odd["tracking"] = [row for row in odd["tracking"] if not math.isinf(row["bid"] or 0)]
-    return tables.write_folder(tmp_path_factory.mktemp("finite"), **odd)
-
-
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     return tables.write_folder(tmp_path_factory.mktemp("empty"))

@@ -4,6 +4,8 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 import pytest
+from pyspark import Accumulator
+from pyspark.sql import DataFrame
 
 from hiretally.sources.store import Store
 
@@ -37,3 +39,15 @@ def watching(store: Store) -> Iterator[dict[str, list]]:
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(store, "read", read)
         yield reads
+
+
+def counting_rows(rows: DataFrame) -> tuple[DataFrame, Accumulator]:
+    """The same rows, and a count of how many of them Spark has computed, in all scans together."""
+    count = rows.sparkSession.sparkContext.accumulator(0)
+
+    def tally(batches):
+        for batch in batches:
+            count.add(len(batch))
+            yield batch
+
+    return rows.mapInArrow(tally, rows.schema), count

@@ -137,3 +137,22 @@ def test_checks_and_reports_read_what_a_load_from_a_database_log_has_just_stored
     unloaded = Deployment(spark, Config.load(str(tmp_path / "deployment.toml"))).unloaded_tracking()
     assert "Filter " not in unloaded._jdf.queryExecution().executedPlan().toString()
     assert_rows(unloaded.select("ts"), [("2025-03-03 11:00:00",), ("2025-03-03 12:00:00",)])
+
+
+def test_a_database_log_is_filled_once_followed_as_a_stream_and_checked(spark, run, tmp_path):
+    write_folder(tmp_path, job=[{"id": 1, "company_id": 500}], master_publisher=[{"id": 7}])
+    config = sections(tmp_path, jobs="job.parquet", publishers="master_publisher.parquet", store="store")
+    config += f'[log]\nformat = "dbapi"\nmodule = "sqlite3"\ndatabase = "{tmp_path}/log.db"\ntable = "tracking"\n'
+    generate, follow = "generate 30 --start 2025-04-02 --seed 1", f"stream append-facts --checkpoint {tmp_path}/c"
+    run(config, generate, generate, f"{follow} --once", "load", f"status --output {tmp_path}/status")
+    status = spark.read.parquet(f"{tmp_path}/status").select("stored_events", "pending_events", "missed_events")
+    assert_rows(status, [(30, 0, 0)])
+
+
+def test_captured_job_changes_reach_loads_through_a_bucketed_copy(spark, run, tmp_path):
+    config = sections(tmp_path, log="tracking.parquet", jobs="job.parquet", store="store", bucketed_jobs="copies")
+    for company in (500, 501):
+        write_folder(tmp_path, tracking=[event("2025-03-03 10:00:00")], job=[{"id": 1, "company_id": company}])
+        run(config, "capture-job-changes", "apply-job-changes", "bucket-jobs --buckets 2")
+    run(config, "load")
+    assert_rows(FolderStore(spark, f"{tmp_path}/store").read(FACTS).select("company_id"), [(501,)])

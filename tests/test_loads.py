@@ -38,6 +38,11 @@ def test_first_load_stores_facts_quarantine_and_mark(spark, open_store, jobs):
         incremental.first_load(store, frame(spark, EARLY), jobs)
 
 
+def test_a_load_without_any_fact_still_moves_the_mark_and_quarantines(spark, store, jobs):
+    reached = incremental.first_load(store, frame(spark, [BROKEN, event("2025-03-03 11:00:00", "view")]), jobs)
+    assert reached.time == "2025-03-03 11:00:00" and store.read(QUARANTINE).count() == 1
+
+
 @pytest.mark.parametrize("load", [incremental.first_load, incremental.append_new_events])
 def test_a_strict_load_fails_before_it_writes(spark, store, jobs, load):
     with pytest.raises(InvalidEventIds):

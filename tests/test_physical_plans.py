@@ -3,13 +3,19 @@
 import pytest
 from pyspark.sql import functions as F
 
+from hiretally.loads import incremental
+from hiretally.loads.warehouse import QUARANTINE
 from hiretally.operators import hot_keys
 from hiretally.operators.audiences import job_baskets
 from hiretally.operators.events import filter_since_mark
 from hiretally.operators.facts import enrich_company, hourly_facts
 from hiretally.operators.sampling import stratified_sample
 from hiretally.operators.sketches import heavy_hitter_visitors
+from hiretally.schemas import TRACKING
+from hiretally.sources.bucketed_jobs import latest_jobs, publish_jobs
 from hiretally.sources.tables import DataFolder
+from tests.compare import assert_rows
+from tests.faults import counting_rows
 
 
 @pytest.fixture
@@ -47,6 +53,29 @@ def test_facts_take_one_scan_of_eight_columns_and_one_shuffle(data, settings):
     assert "Python" not in plan
 
 
+def test_a_first_load_scans_the_log_twice_and_a_later_one_once(data, store):
+    log, scanned = counting_rows(data.tracking(TRACKING))
+    incremental.first_load(store, log.where("ts < '2025-03-20'"), data.jobs())
+    assert scanned.value == 2 * data.tracking().count() and not store.is_empty(QUARANTINE)
+    assert incremental.append_new_events(store, log, data.jobs())
+    assert scanned.value == 3 * data.tracking().count()
+
+
+def test_a_bucketed_job_table_is_not_shuffled_and_the_newest_copy_is_read(spark, data, settings, tmp_path):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    with pytest.raises(FileNotFoundError):
+        latest_jobs(spark, str(tmp_path))
+    publish_jobs(data.jobs().limit(0), str(tmp_path))
+    assert latest_jobs(spark, str(tmp_path)).isEmpty()
+    publish_jobs(data.jobs(), str(tmp_path), buckets=3)
+
+    facts = hourly_facts(data.tracking(), latest_jobs(spark, str(tmp_path)))
+    plan = final_plan(facts)
+    assert "Bucketed: true" in plan and "Exchange hashpartitioning(id#" not in plan
+    assert plan.count("Exchange") == final_plan(hourly_facts(data.tracking(), data.jobs())).count("Exchange") - 1
+    assert_rows(facts, hourly_facts(data.tracking(), data.jobs()))
+
+
 def test_heavy_hitters_take_their_total_from_the_same_shuffle(data):
     assert "ReusedExchange" in final_plan(heavy_hitter_visitors(data.tracking()))
 

@@ -10,10 +10,10 @@ from hiretally.loads.warehouse import FACTS, Mark, append_facts
 from hiretally.schemas import DATE, FIRST_MARK, JOB, LONG, STORED_FACTS, STRING, struct
 from hiretally.sources import folder_store, scratch
 from hiretally.sources.folder_store import FolderStore
-from hiretally.sources.jdbc import Connection, Database, JdbcStore, read_jobs
+from hiretally.sources.jdbc import Connection, Database, read_jobs
+from hiretally.sources.jdbc_store import JdbcStore
 from hiretally.sources.store import ConcurrentCommit, Table
 from tests.compare import assert_rows
-from tests.faults import stopped_at
 from tests.tables import HUGE, fact, frame
 
 MONDAY, TUESDAY = date(2025, 3, 3), date(2025, 3, 4)
@@ -113,7 +113,7 @@ def test_rows_that_a_repeated_task_staged_twice_do_not_reach_the_table(spark, da
             append(rows, table)
 
     monkeypatch.setattr(database, "append", append_twice_at_first)
-    store = JdbcStore(database)
+    store = JdbcStore(database, names={"plain": "plain"})
     store.commit(PLAIN.append(daily(spark, (1, MONDAY))))
     assert_rows(store.read(PLAIN), [(1, MONDAY)])
     with database.connect() as connection:
@@ -207,16 +207,7 @@ def test_a_failed_check_leaves_the_old_rows(spark, open_store):
     assert_rows(open_store().read(PLAIN), [(1, MONDAY)])
 
 
-def test_a_large_append_is_cut_into_pieces_and_resumes_after_a_stop(spark, open_store):
-    facts = frame(spark, [fact("2025-03-03", hour) for hour in range(24)], STORED_FACTS)
-    with stopped_at(open_store(), commit=2, after=True) as store:
-        append_facts(store, facts, "nightly", 1, max_rows=8)
-    assert 0 < open_store().read(FACTS).count() < 24
-    assert append_facts(open_store(), facts, "nightly", 1, max_rows=8)
-    assert_rows(open_store().read(FACTS), facts)
-
-
-def test_a_split_takes_two_queries_that_both_have_the_date_filter(spark, database, monkeypatch):
+def test_a_split_takes_three_queries_that_all_have_the_date_filter(spark, database, monkeypatch):
     rows = [fact(f"2025-03-0{3 + job % 2}", job_id=job**3) for job in range(1200)]
     store = JdbcStore(database)
     store.commit(FACTS.append(frame(spark, rows, STORED_FACTS)))
@@ -225,9 +216,9 @@ def test_a_split_takes_two_queries_that_both_have_the_date_filter(spark, databas
     monkeypatch.setattr(database, "_rows_per_task", lambda rows: 100)
 
     monday = store.read(FACTS, ["2025-03-03"])
-    assert len(queries) == 2 and all("'2025-03-03'" in sql for sql in queries)
+    assert len(queries) == 3 and all("'2025-03-03'" in sql for sql in queries)
     sizes = [size for _, size in monday.groupBy(F.spark_partition_id()).count().collect()]
-    assert sum(sizes) == 600 and max(sizes) <= 200
+    assert sum(sizes) == 600 and max(sizes) <= 100
 
 
 def test_staging_takes_the_targets_column_types(spark, database):

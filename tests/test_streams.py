@@ -1,7 +1,8 @@
 """The streams, batch by batch and across stops. The corrupted ids and lines are made up."""
 
 import uuid
-from datetime import date, datetime
+from collections import Counter
+from datetime import date, datetime, timedelta
 from functools import partial
 
 import pyarrow.parquet as pq
@@ -18,6 +19,7 @@ from hiretally.operators.marks import warehouse_high_water
 from hiretally.operators.visitors import click_conversion_matches
 from hiretally.schemas import ARRIVALS, FEED, JOB_CHANGES
 from hiretally.sources.folder_store import FolderStore
+from hiretally.sources.jdbc_store import JdbcStore
 from hiretally.sources.tables import parquet
 from hiretally.streaming import candidates, companies, facts, floods, intake, spend
 from hiretally.streaming.batches import BatchResult, batch_writer
@@ -48,11 +50,13 @@ class Stream:
         pq.write_table(arrow_table(rows, self.schema), self.folder / "landing" / f"{uuid.uuid4().hex}.parquet")
 
     def drain(self, store):
-        self.writer(store).trigger(availableNow=True).start().awaitTermination()
+        query = self.writer(store).trigger(availableNow=True).start()
+        query.awaitTermination()
+        return query
 
     def deliver(self, *rows):
         self.land(rows)
-        self.drain(self.store)
+        return self.drain(self.store)
 
     def deliver_through_crashes(self, *rows):
         """The job dies once before the batch is stored, and once before Spark learns that it was."""
@@ -149,56 +153,102 @@ def test_a_batch_load_carries_on_from_a_streams_mark(spark, stream, writer):
     assert_rows(job.store.read(FACTS).groupBy().sum("clicks"), [(4,)])
 
 
+def rows_written(job, *rows):
+    """By table, the rows in all files that one more delivery adds to the store; and what it read."""
+    before, store = set(job.folder.glob("store/**/*.parquet")), job.store
+    job.land(rows)
+    with watching(store) as reads:
+        job.drain(store)
+    written = Counter()
+    for file in set(job.folder.glob("store/**/*.parquet")) - before:
+        written[file.relative_to(job.folder).parts[1].removesuffix("_pending")] += pq.read_metadata(file).num_rows
+    return written, reads
+
+
+def traffic(hour, number):
+    when = at("2025-03-03 00:20:00") + timedelta(hours=hour)
+    ids = dict.fromkeys(["visitor_id", "job_id", "campaign_id"], number)
+    return [event(when, kind, number, bid=30.0, **ids) for kind in ("click", "conversion")]
+
+
+HISTORY = [row for hour in range(100) for number in range(1, 11) for row in traffic(hour, number)]
+STRAGGLERS = [{**traffic(hour, 1)[0], "write_time": at("2025-03-09")} for hour in range(100)]
+
+
 @pytest.mark.parametrize(
-    "writer, reads_jobs, table, slices",
+    "writer, reads_jobs, batch, expected, read",
     [
-        (facts.upsert_facts_writer, True, FACTS, 1),
-        (facts.closing_hours_writer, True, FACTS, 1),
-        (intake.clean_log_writer, False, intake.CLEAN_LOG, 1),
-        (spend.sliding_spend_writer, False, spend.SLIDING_SPEND, 2),
-        (spend.spend_alerts_writer, False, spend.ALERTS, 1),
-        (candidates.overdue_applications_writer, True, candidates.UNANSWERED, 1),
+        (facts.upsert_facts_writer, True, STRAGGLERS, {"facts": 100}, set()),
+        (facts.closing_hours_writer, True, STRAGGLERS, {"facts": 100, "late_events": 100}, set()),
+        (spend.sliding_spend_writer, False, STRAGGLERS, {"sliding_spend": 400}, set()),
+        (intake.clean_log_writer, False, STRAGGLERS + traffic(3, 11), {"clean_tracking": 2}, set()),
+        (candidates.overdue_applications_writer, True, traffic(3, 11), {"unanswered_applications": 1}, set()),
+        (
+            spend.spend_alerts_writer,
+            False,
+            STRAGGLERS,
+            {"spend_alerts": 5, "charged_spend": 5, "spend_by_second": 100},
+            {"spend_alerts", "charged_spend", "spend_by_second"},
+        ),
     ],
 )
-def test_a_small_batch_on_a_long_history_touches_only_its_slices(
-    spark, stream, tmp_path, writer, reads_jobs, table, slices
+def test_a_batch_that_is_late_all_over_a_long_history_writes_only_its_keys(
+    stream, writer, reads_jobs, batch, expected, read
 ):
-    def traffic(hour, visitor):
-        when = f"2025-03-03 {hour:02}:20:00"
-        return [
-            event(when, kind, visitor, bid=30.0, visitor_id=visitor, campaign_id=hour)
-            for kind in ("click", "conversion")
-        ]
-
-    job = stream(
-        writer, reads_jobs=reads_jobs, open_store=partial(FolderStore, spark, str(tmp_path / "store"), sliced_bytes=0)
-    )
-    job.deliver(*(row for hour in range(1, 13) for row in traffic(hour, hour)))
-    job.deliver(*traffic(5, 50))
-    job.land(traffic(7, 70))
-    store = job.store
-    before = set(store.folders(table))
-    with watching(store) as reads:
-        job.drain(store)
-    assert all(
-        names is not None and len(names) <= slices and "/" in names[0] for read in reads.values() for names in read
-    )
-    assert len(set(store.folders(table)) - before) == slices and len(before - set(store.folders(table))) <= slices
+    job = stream(writer, reads_jobs=reads_jobs)
+    job.deliver(*HISTORY)
+    written, reads = rows_written(job, *batch)
+    assert {table: written[table] for table in expected} == expected and set(reads) == read
+
 
+def test_a_batch_that_is_late_in_a_hundred_hours_writes_a_hundred_rows_to_a_database(stream, database):
+    job = stream(facts.upsert_facts_writer, reads_jobs=True, open_store=partial(JdbcStore, database))
+    job.deliver(*HISTORY)
+    job.deliver(*STRAGGLERS)
+    with database.connect() as connection:
+        assert (connection.count("hiretally_facts"), connection.count("hiretally_facts_rows")) == (1000, 1100)
+        assert connection.count("hiretally_facts", '"clicks" = 2 AND "conversion" = 1 AND "bid_set" = 30') == 100
 
-def test_a_redelivered_line_is_looked_for_in_its_own_hour(spark, stream, tmp_path):
-    open_store = partial(FolderStore, spark, str(tmp_path / "store"), sliced_bytes=0)
-    job = stream(intake.feed_totals_writer, FEED, reads_jobs=True, open_store=open_store)
+
+def test_open_hours_live_in_state_and_leave_it_as_final_rows(stream):
+    job = stream(facts.closing_hours_writer, reads_jobs=True)
+
+    def open_and_closed(*rows):
+        state = job.deliver(*rows).lastProgress.stateOperators[0]
+        closed = job.store.read(facts.CLOSED_FACTS).select("hours", "clicks")
+        return state.numRowsTotal, sorted(map(tuple, closed.collect()))
+
+    from_the_future = event("4000-01-01 05:00:00", write_time=at("2025-03-03 10:00:00"))
+    job.deliver_through_crashes(event("2025-03-03 10:00:00"), event("2025-03-03 11:00:00"), from_the_future)
+    assert open_and_closed(event("2025-03-03 10:59:59"), event("2025-03-03 13:00:00", "view")) == (3, [])
+    assert open_and_closed(event("2025-03-03 13:00:01", create_time="junk")) == (2, [(10, 2)])
+
+    late, out_of_order = event("2025-03-03 10:00:00", write_time=at("2025-03-03 13:01:00")), FIRST_HALF[0]
+    assert open_and_closed(late, out_of_order) == (2, [(10, 2)])
+    stored = job.store.read(facts.FACTS_WITH_LATE_EVENTS).select("hours", "clicks", "late_events")
+    assert_rows(stored, [(10, 3, 1), (11, 1, 0), (5, 1, 0)])
+
+
+def test_a_redelivered_line_is_known_from_state_or_after_a_new_start_from_its_own_hour(stream):
+    job = stream(intake.feed_totals_writer, FEED, reads_jobs=True)
     lines = [
         {"feed_id": n, "occurred_at": at(f"2025-03-31 1{n}:00:00"), "line": "1,10,click,100,1,7"} for n in range(9)
     ]
     job.deliver(*lines)
-    job.land([lines[4]])
-    store = job.store
-    with watching(store) as reads:
-        job.drain(store)
-    assert reads == dict.fromkeys(["delivered", "job_hours"], [["2025-03-31/14"]])
-    assert_rows(store.read(intake.JOB_HOURS).select("hours", "clicks"), [(10 + n, 1) for n in range(9)])
+    assert rows_written(job, lines[4])[1] == {}
+
+    (job.folder / "anew").mkdir()
+    anew = Stream(job.spark, job.folder / "anew", intake.feed_totals_writer, FEED, True, job.open_store)
+    assert rows_written(anew, lines[4])[1] == {"delivered": [["2025-03-31/14"]]}
+    assert_rows(job.store.read(intake.JOB_HOURS).select("hours", "clicks"), [(10 + n, 1) for n in range(9)])
+
+
+def test_clicks_after_an_alert_or_far_below_the_cap_read_no_seconds(stream):
+    job = stream(spend.spend_alerts_writer)
+    job.deliver(event("2025-03-03 10:00:00", bid=25.0), event("2025-03-03 10:00:00", campaign_id=11))
+    _, reads = rows_written(job, event("2025-03-03 10:00:01"), event("2025-03-03 09:00:00", campaign_id=11))
+    assert reads["spend_by_second"] == [[]]
+    assert_rows(job.store.read(spend.ALERTS).select("campaign_id", "clicks_after", "day_spend"), [(10, 1, 26.0)])
 
 
 def test_a_change_to_a_large_job_table_rewrites_one_small_bucket(spark, stream, monkeypatch):
