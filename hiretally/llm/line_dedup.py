@@ -1,15 +1,16 @@
-"""Removing lines that repeat an earlier line of the corpus, exactly or within a few word edits.
+"""Removing lines that repeat an earlier line of the corpus, exactly or within a few edits.
 
 Two lines within ``k`` edits share a variant that deleting at most ``k`` words leaves of each (Bocek et
 al., "Fast Similarity Search in Large Dictionaries", 2007). The variants are hashed and joined, and
-the distance of each pair is verified on the words themselves.
+the distance of each pair is verified on the words themselves. One word is too large a part of a
+short line, so such lines go through the same join with their characters in place of words.
 
 A line has as many variants as words, so two lossless steps come first. Equal lines are reduced to
 their first. And of ``k + 1`` segments of a line one survives ``k`` edits, so a line that shares no
 segment with any other has no partner and needs no variants.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import chain, combinations, islice
 
 import numpy as np
@@ -17,11 +18,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hiretally.llm.corpus import WORD, document_key, keyed, possible_matches, stored, whole_text
+from hiretally.llm.corpus import WORD, certain_misses, document_key, keyed, possible_matches, stored, whole_text
 from hiretally.llm.edit_distance import within_distance
 from hiretally.llm.text_arrays import Words, mix, small_batches
 from hiretally.llm.workers import ship_package
 
+# The fewest words, or characters, of which one may be edited.
+MIN_LENGTH = 4
+
 _BASE = 0x9E3779B97F4A7C15
 _DELETIONS_AT_ONCE = 1 << 18
 _VARIANTS = "line_id bigint, variant bigint, signature bigint, deleted int, first_gap int, last_gap int"
@@ -29,7 +33,9 @@ _VARIANTS = "line_id bigint, variant bigint, signature bigint, deleted int, firs
 
 def _lines(docs: DataFrame) -> DataFrame:
     """Every line with its ``place``, a struct that sorts earlier lines first."""
-    lines = docs.select(document_key().alias("doc"), F.posexplode(F.split(whole_text(), "\n")).alias("number", "line"))
+    # In one select with the explode, the key would be hashed from the whole text again for every line.
+    split = docs.select(document_key().alias("doc"), F.split(whole_text(), "\n").alias("lines"))
+    lines = split.select("doc", F.posexplode_outer("lines").alias("number", "line"))
     return lines.select(F.struct("doc", "number").alias("place"), "line")
 
 
@@ -38,22 +44,30 @@ def _words() -> Column:
     return F.array_remove(F.split(F.regexp_replace("line", r"[\x09-\x0D]", " "), " "), "")
 
 
-def _segment_keys(max_edits: int, min_words: int) -> Column:
-    """Hashes of the line's own segments, and of where those of a shorter or equally long partner could lie.
+def _segments(column: str, size: str, cut: str, max_edits: int, min_length: int) -> str:
+    """SQL for the hashes of a line's own segments, and of where those of a shorter or equally long partner could lie.
 
-    The shifts are those of Li et al., "Pass-Join" (2011): segment ``j`` has at most ``j`` edits before it.
+    The functions ``size`` and ``cut`` measure and slice the column. The shifts are those of Li et al.,
+    "Pass-Join" (2011): segment ``j`` has at most ``j`` edits before it.
     """
     keys, segments = [], max_edits + 1
     for extra in range(segments):
-        length = f"(size(words) - {extra})"
+        length = f"({size}({column}) - {extra})"
         for segment in range(segments):
             start, end = (f"({length} * {edge} DIV {segments})" for edge in (segment, segment + 1))
             after = max_edits - segment
             for shift in range(max(-segment, extra - after), min(segment, extra + after) + 1):
-                stretch = f"slice(words, int(greatest({start} + {shift}, 0) + 1), int({end} - {start}))"
-                keys.append(f"if({length} >= {min_words}, xxhash64({length}, {segment}, {stretch}), NULL)")
+                stretch = f"{cut}({column}, int(greatest({start} + {shift}, 0) + 1), int({end} - {start}))"
+                keys.append(f"if({length} >= {min_length}, xxhash64({length}, {segment}, {stretch}), NULL)")
+    return f"array({', '.join(keys)})"
+
+
+def _segment_keys(max_edits: int, min_length: int) -> Column:
+    of_words = _segments("words", "size", "slice", max_edits, min_length)
+    of_characters = _segments("spelled", "length", "substr", max_edits, min_length)
+    keys = f"concat({of_words}, if(size(words) <= {min_length}, {of_characters}, array()))"
     # Drops nulls and repeats, and unlike array_compact stays in generated code.
-    return F.expr(f"array_except(array({', '.join(keys)}), array(bigint(NULL)))")
+    return F.expr(f"array_except({keys}, array(bigint(NULL)))")
 
 
 def _deletions(length: int, deleted: int) -> Iterator[np.ndarray]:
@@ -94,7 +108,26 @@ def variants(hashes: np.ndarray, max_edits: int) -> Iterator[dict[str, np.ndarra
             }
 
 
-def _candidate_pairs(suspects: DataFrame, max_edits: int) -> DataFrame:
+def _spelled(words: Sequence[bytes]) -> str:
+    return b" ".join(words).decode()
+
+
+def _unit_hashes(words: Words, first: int, end: int, min_length: int) -> Iterator[np.ndarray]:
+    """A line as the hashes of its words, of its characters, or both, as far as its length allows."""
+    if end - first >= min_length:
+        yield words.hashes[first:end]
+    if end - first <= min_length and len(text := _spelled(words.spelled(first, end))) >= min_length:
+        yield mix(np.frombuffer(text.encode("utf-32-le"), "<u4") + np.uint64(_BASE))
+
+
+def _are_near(words: Sequence[bytes], others: Sequence[bytes], max_edits: int, min_length: int) -> bool:
+    forms = [(words, others)]
+    if max(len(words), len(others)) <= min_length:
+        forms.append((_spelled(words), _spelled(others)))
+    return any(min(map(len, pair)) >= min_length and within_distance(*pair, max_edits) for pair in forms)
+
+
+def _candidate_pairs(suspects: DataFrame, max_edits: int, min_length: int = MIN_LENGTH) -> DataFrame:
     """Pairs of ``line_id`` and an ``earlier_id`` that share a variant.
 
     Each line meets only the earliest line of each signature, so a template with a million fillings
@@ -105,7 +138,8 @@ def _candidate_pairs(suspects: DataFrame, max_edits: int) -> DataFrame:
         for batch in small_batches(batches, "line"):
             words, parts, rows = Words.of(batch["line"]), [], 0
             for line_id, first, end in zip(batch["line_id"].to_pylist(), words.offsets, words.offsets[1:]):
-                for part in variants(words.hashes[first:end], max_edits):
+                forms = _unit_hashes(words, first, end, min_length)
+                for part in chain.from_iterable(variants(hashes, max_edits) for hashes in forms):
                     parts.append({"line_id": np.full(len(part["variant"]), line_id), **part})
                     rows += len(part["variant"])
                     if rows >= _DELETIONS_AT_ONCE:
@@ -131,7 +165,7 @@ def _joined(parts: list[dict[str, np.ndarray]]) -> pa.RecordBatch:
     return pa.record_batch({name: np.concatenate([part[name] for part in parts]) for name in parts[0]})
 
 
-def _near_repeats(docs: DataFrame, firsts: DataFrame, max_edits: int) -> DataFrame:
+def _near_repeats(docs: DataFrame, firsts: DataFrame, max_edits: int, min_length: int) -> DataFrame:
     """The ``place`` of each distinct line that is within ``max_edits`` of an earlier one."""
     segments = firsts.select("place", F.explode("segments").alias("segment"))
     shared = stored(segments.groupBy("segment").count().where("count > 1").select("segment"), "shared-segments")
@@ -146,29 +180,30 @@ def _near_repeats(docs: DataFrame, firsts: DataFrame, max_edits: int) -> DataFra
     def is_near(lines: pa.Array, others: pa.Array) -> pa.Array:
         pairs = zip(lines.cast(pa.binary()), others.cast(pa.binary()))
         return pa.array(
-            [within_distance(a.as_py().split(), b.as_py().split(), max_edits) for a, b in pairs], pa.bool_()
+            [_are_near(a.as_py().split(), b.as_py().split(), max_edits, min_length) for a, b in pairs], pa.bool_()
         )
 
     earlier = suspects.selectExpr("line_id AS earlier_id", "line AS earlier")
-    pairs = _candidate_pairs(suspects, max_edits).join(suspects, "line_id").join(earlier, "earlier_id")
+    pairs = _candidate_pairs(suspects, max_edits, min_length).join(suspects, "line_id").join(earlier, "earlier_id")
     return pairs.where(is_near("line", "earlier")).select("place")
 
 
-def repeated_lines(docs: DataFrame, *, max_edits: int = 1, min_words: int = 8) -> DataFrame:
+def repeated_lines(docs: DataFrame, *, max_edits: int = 1, min_length: int = MIN_LENGTH) -> DataFrame:
     """For each document with lines that repeat an earlier one: its key, ``doc``, and their ``numbers``."""
-    if max_edits < 0 or min_words <= max_edits:
-        raise ValueError("max_edits must not be negative, and min_words must be above it")
+    if max_edits < 0 or min_length <= max_edits:
+        raise ValueError("max_edits must not be negative, and min_length must be above it")
     ship_package(docs.sparkSession)
-    digest = F.unhex(F.md5(F.array_join("words", " "))).alias("digest")
+    digest = F.unhex(F.md5("spelled")).alias("digest")
     described = _lines(docs).where(F.col("line").rlike(WORD)).select("place", _words().alias("words"))
-    lines = stored(described.select("place", digest, _segment_keys(max_edits, min_words).alias("segments")), "lines")
+    described = described.withColumn("spelled", F.array_join("words", " "))
+    lines = stored(described.select("place", digest, _segment_keys(max_edits, min_length).alias("segments")), "lines")
     copied = lines.groupBy("digest").agg(F.min("place").alias("first"), F.count("*").alias("count")).where("count > 1")
     copied = stored(copied.drop("count"), "copied-lines")
     marked = possible_matches(lines, copied, "digest").join(copied, "digest")
     repeats = stored(marked.where("place != first").select("place"), "line-copies")
     if max_edits:
         firsts = _first_occurrences(lines, copied)
-        repeats = repeats.union(_near_repeats(docs, firsts, max_edits))
+        repeats = repeats.union(_near_repeats(docs, firsts, max_edits, min_length))
     return stored(repeats.groupBy("place.doc").agg(F.collect_set("place.number").alias("numbers")), "repeated-lines")
 
 
@@ -187,22 +222,23 @@ def _without(text: Column, numbers: Column) -> Column:
     return F.when(numbers.isNull(), text).otherwise(F.transform(F.array(F.split(text, "\n")), remaining)[0])
 
 
-def dedupe_lines(docs: DataFrame, *, max_edits: int = 1, min_words: int = 8) -> DataFrame:
+def dedupe_lines(docs: DataFrame, *, max_edits: int = 1, min_length: int = MIN_LENGTH) -> DataFrame:
     """All rows and columns, with repeated lines taken out of ``text`` and counted in ``n_lines_removed``.
 
-    A line goes if an earlier one, by ``doc_id`` and then line number, has the same words, or if both
-    have ``min_words`` words and at most ``max_edits`` words must be inserted, deleted or replaced to
-    match. That holds even if the earlier line goes itself. Case counts; spacing does not. A line of
-    ``n`` words with a possible partner has about ``n ** max_edits`` variants.
+    A line goes if an earlier one, by ``doc_id`` and then line number, has the same words, or matches after
+    at most ``max_edits`` insertions, deletions or replacements. These are of words if both lines have at
+    least ``min_length`` words. If both have at most that many, they may be of characters instead, given
+    ``min_length`` of those. That holds even if the earlier line goes itself. Case counts; spacing does not.
 
-    Lines without a word always stay, and null and empty texts are unchanged. Null ids count as
-    earliest. Rows with one id and one text are the same document and get the same result. An
-    existing ``n_lines_removed`` is replaced.
+    Lines without a word always stay, null and empty texts are unchanged, and an empty table stays empty.
+    Null ids count as earliest. Rows with one id and one text are the same document and get the same
+    result. An existing ``n_lines_removed`` is replaced. A text takes time linear in its lines, and a line
+    of length ``n`` with a possible partner has about ``n ** max_edits`` variants. Only texts that may lose
+    a line are shuffled.
     """
-    # A hash join spares the texts a sort. It also rules out a broadcast that Spark would choose by the
-    # table's size on disk, which says little about lists of line numbers.
-    repeats = repeated_lines(docs, max_edits=max_edits, min_words=min_words).hint("shuffle_hash")
-    joined = keyed(docs).join(repeats, "doc", "left")
+    rows, repeats = keyed(docs), repeated_lines(docs, max_edits=max_edits, min_length=min_length)
+    affected = possible_matches(rows, repeats, "doc").join(repeats, "doc", "left")
+    joined = affected.unionByName(certain_misses(rows, repeats, "doc"), allowMissingColumns=True)
     row = (
         F.col("row")
         .withField("text", _without(F.col("row.text"), F.col("numbers")))

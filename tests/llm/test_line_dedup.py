@@ -1,31 +1,34 @@
 import random
+import time
 
 import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from hiretally.llm import line_dedup
+from hiretally.llm import line_dedup, plans
 from hiretally.llm.edit_distance import within_distance
 from hiretally.llm.line_dedup import dedupe_lines
 from tests.compare import assert_rows
 from tests.llm.corpora import CLASHING, ODD_ROWS, edited, frame, levenshtein, prose, words_of
 
 
-def brute_force(rows, max_edits, min_words):
+def are_near(words, others, max_edits, min_length):
+    def within(first, second):
+        lengths = sorted([len(first), len(second)])
+        return lengths[0] >= max(min_length, lengths[1] - max_edits) and levenshtein(first, second) <= max_edits
+
+    are_short = max(len(words), len(others)) <= min_length
+    return words == others or within(words, others) or are_short and within(" ".join(words), " ".join(others))
+
+
+def brute_force(rows, max_edits, min_length):
     earlier, result = [], []
     for key, text in sorted(rows):
         kept = []
         for line in text.split("\n"):
             words = words_of(line)
-            near = (
-                words == other
-                or min(len(words), len(other)) >= min_words
-                and abs(len(words) - len(other)) <= max_edits
-                and levenshtein(words, other) <= max_edits
-                for other in earlier
-            )
-            if not (words and any(near)):
+            if not (words and any(are_near(words, other, max_edits, min_length) for other in earlier)):
                 kept.append(line)
             earlier.append(words)
         result.append((key, "\n".join(kept), len(text.split("\n")) - len(kept)))
@@ -37,16 +40,17 @@ def test_the_verification_is_exact(first, second, bound):
     assert within_distance(first, second, bound) == (levenshtein(first, second) <= bound)
 
 
-@pytest.mark.parametrize("max_edits, min_words", [(0, 4), (1, 4), (2, 5)])
-def test_matches_brute_force(spark, max_edits, min_words):
+@pytest.mark.parametrize("max_edits, min_length", [(0, 4), (1, 4), (2, 5)])
+def test_matches_brute_force(spark, max_edits, min_length):
     """Lines over three words are full of runs and swaps; the edited ones lie just within and beyond the bound."""
     draw = random.Random(max_edits)
     lines = [" ".join(draw.choices("abc", k=draw.randrange(12))) for _ in range(260)]
     lines += [" ".join(edited(prose(n % 25, 11).split(), draw.randrange(4), draw)) for n in range(160)]
+    lines += ["".join(draw.choices("aé😀 ", k=draw.randrange(9))) for _ in range(120)]
     draw.shuffle(lines)
     rows = [(number, "\n".join(lines[number::60])) for number in range(60)]
-    found = dedupe_lines(frame(spark, rows), max_edits=max_edits, min_words=min_words)
-    assert_rows(found.select("doc_id", "text", "n_lines_removed"), brute_force(rows, max_edits, min_words))
+    found = dedupe_lines(frame(spark, rows), max_edits=max_edits, min_length=min_length)
+    assert_rows(found.select("doc_id", "text", "n_lines_removed"), brute_force(rows, max_edits, min_length))
 
 
 def test_odd_rows(odd_docs):
@@ -67,3 +71,26 @@ def test_a_template_with_many_fillings_makes_one_pair_for_each(spark):
 
 def test_a_run_of_one_word_has_one_variant():
     assert [len(part["variant"]) for part in line_dedup.variants(np.full(5000, 7, np.uint64), 1)] == [1, 1]
+
+
+def test_short_lines_are_matched_too(spark):
+    first = "Copyright 2023 Example Corporation all rights reserved\nPage 17\nGood morning\n1."
+    second = "Copyright 2024 Example Corporation all rights reserved\nPage 18\nGood night\n2."
+    found = dedupe_lines(frame(spark, [(1, first), (2, second)]))
+    assert_rows(found.select("text"), [(first,), ("Good night\n2.",)])
+
+
+def test_a_text_of_very_many_lines_takes_linear_time(spark):
+    lines, start = [f"a{n} b{n} c{n} d{n} e{n}" for n in range(190_000)], time.monotonic()
+    found = dedupe_lines(frame(spark, [(1, "\n".join(lines + lines[:10_000]))])).first()
+    assert (found.text == "\n".join(lines), found.n_lines_removed) == (True, 10_000)
+    assert time.monotonic() - start < 150
+
+
+def test_the_plan_leaves_no_line_of_the_sample_twice_and_few_others_out(spark, sample_dir):
+    def lines(docs):
+        return [words for doc in docs.collect() for line in doc.text.split("\n") if (words := tuple(words_of(line)))]
+
+    before = set(lines(plans.read_table(spark, sample_dir, "documents")))
+    after = lines(plans.deduplicated_lines(spark, sample_dir))
+    assert set(after) <= before and len(set(after)) == len(after) > 0.95 * len(before)
