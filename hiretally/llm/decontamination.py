@@ -1,8 +1,12 @@
 """Finding benchmark items in training documents, word for word or lightly edited.
 
-Item-sized windows of each document are hashed by ``cgk``, and a window that shares a key with an
-item is verified by exact edit distance. One edit spoils at most two pairs of neighbouring words, so
-a window with too few of the items' pairs cannot match and is not embedded; that loses nothing.
+The items, and the item-sized windows of each document, are hashed by ``cgk`` on the executors. The keys are
+joined, and wherever an item and a window share one, the passage is verified by exact edit distance. That
+takes two scans of the documents, however large the benchmark is.
+
+Two filters of bounded size spare work and lose nothing. One edit spoils at most two pairs of neighbouring
+words, so a window with too few of the items' pairs is not embedded. And a key that no item can have is
+not shuffled.
 
 Texts are compared as lower-cased words; white space and ASCII punctuation only separate them.
 """
@@ -10,9 +14,8 @@ Texts are compared as lower-cased words; white space and ASCII punctuation only
 import math
 import string
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -21,137 +24,166 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hiretally.llm import cgk
-from hiretally.llm.corpus import document_key, keyed, stored, whole_text
+from hiretally.llm.corpus import document_key, keyed, possible_matches, stored, whole_text
 from hiretally.llm.edit_distance import distance_to_passage
 from hiretally.llm.text_arrays import Words, byte_set, mix, ranges, small_batches
 from hiretally.llm.workers import ship_package
 from hiretally.operators.hot_keys import broadcast_if_small
 
+# A shorter item, such as "Yes." or "None of the above", occurs in clean documents too.
+DISTINCTIVE_WORDS = 8
+
 _SEPARATORS = byte_set((string.whitespace + string.punctuation).encode())
 # Longer items are searched in parts: if the whole is within the edit rate, so is one of them.
 _PART_WORDS = 64
-_PAIR_SLOTS = 1 << 19
-_WINDOWS_AT_ONCE = 1 << 14
+# Windows that start within one region of a text are verified together.
+_REGION_WORDS = 64
+# Each filter takes at most 32 MB.
+_MAX_SLOTS = 1 << 22
+_WINDOWS_AT_ONCE = 1 << 12
 _EMBEDDED_AT_ONCE = 256
-_MATCHES = "doc struct<doc_id: bigint, version: bigint>, item_id bigint, edits int"
+_DOC = "doc struct<doc_id: bigint, version: bigint>"
 
 
 def _normal_words(batch: pa.Array) -> Words:
     return Words.of(pc.utf8_lower(batch), _SEPARATORS)
 
 
-def _slots(hashes: np.ndarray, width: int) -> np.ndarray:
-    """The filter's slot for each word, or for each pair of neighbours, along the last axis."""
-    grams = hashes if width == 1 else mix(hashes[..., :-1]) + hashes[..., 1:]
-    return (grams & (_PAIR_SLOTS - 1)).astype(np.intp)
+def _grams(hashes: np.ndarray, length: int) -> np.ndarray:
+    """Along the last axis, a hash of each pair of neighbours; of each word if a part has only one."""
+    return hashes if length == 1 else mix(hashes[..., :-1]) + hashes[..., 1:]
+
+
+def _allowed_edits(length: int, rate: float) -> int:
+    return math.floor(length * rate + 1e-9)
+
+
+def _parts(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Portions of equally long parts of items: each part's ``item``, and a row of its words' hashes."""
+    for batch in small_batches(batches):
+        words, by_length = _normal_words(batch["text"]), defaultdict(list)
+        for item, first, length in zip(batch["item"].to_pylist(), words.offsets, np.diff(words.offsets).tolist()):
+            count = math.ceil(length / _PART_WORDS)
+            for part in range(count):
+                start, end = length * part // count, length * (part + 1) // count
+                by_length[end - start].append((item, first + start))
+        for length, found in by_length.items():
+            for skip in range(0, len(found), _EMBEDDED_AT_ONCE):
+                items, starts = np.array(found[skip : skip + _EMBEDDED_AT_ONCE]).T
+                yield items, words.hashes[starts[:, None] + np.arange(length)]
+
+
+def _bit_table(marks: DataFrame, slots_per_mark: int) -> np.ndarray:
+    """A table of 64-bit slots in which each row of ``marks`` has set its ``bit`` at its ``hash``."""
+    size = min(1 << (slots_per_mark * marks.count()).bit_length(), _MAX_SLOTS)
+    slots = marks.groupBy(F.col("hash").bitwiseAND(size - 1)).agg(F.expr("bit_or(shiftleft(1L, int(bit)))")).toArrow()
+    table = np.zeros(size, np.int64)
+    table[slots[0].to_numpy()] = slots[1].to_numpy()
+    return table.view(np.uint64)
+
+
+def _slots(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    return table[(hashes & (len(table) - 1)).astype(np.intp)]
 
 
 @dataclass(frozen=True)
-class _LengthClass:
-    """The parts of one length: their keys in order, and for each key its part's item and place in that item."""
+class _Sieve:
+    """All that the scan knows of a benchmark: the walks for each length of part, and the two filters.
+
+    In ``pairs``, bit ``n - 1`` tells that a part of ``n`` words has a pair of words that falls into the slot.
+    """
 
-    length: int
-    edits: int
-    walks: cgk.Walks
+    rate: float
+    walks: Mapping[int, cgk.Walks]
+    pairs: np.ndarray
     keys: np.ndarray
-    items: np.ndarray
-    offsets: np.ndarray
 
-    def window_starts(self, hits: np.ndarray) -> np.ndarray:
-        """Where windows start that hold enough of ``hits``, the places of word pairs that these parts have."""
-        grams = max(self.length - 1, 1)
-        needed = grams - 2 * self.edits
+    def _window_starts(self, hits: np.ndarray, length: int) -> np.ndarray:
+        """Where windows start that hold enough of ``hits``, the places of pairs that parts of this length have."""
+        grams = max(length - 1, 1)
+        needed = grams - 2 * _allowed_edits(length, self.rate)
         first, last = hits[: max(len(hits) - needed + 1, 0)], hits[needed - 1 :]
         dense = last - first < grams
         highest = first[dense]
         lowest = np.maximum(last[dense] - grams + 1, np.append(0, highest[:-1] + 1)[: len(highest)])
         return ranges(lowest, highest - lowest + 1)
 
-    def collisions(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The rows of the windows that share a key with a part, and for each such part one of its keys' places."""
-        keys = self.walks.keys(windows).ravel()
-        first = np.searchsorted(self.keys, keys)
-        found = np.flatnonzero(self.keys.take(first, mode="clip") == keys)
-        counts = np.searchsorted(self.keys, keys[found], side="right") - first[found]
-        rows, places = np.repeat(found // (len(keys) // len(windows)), counts), ranges(first[found], counts)
-        parts = (self.items[places].astype(np.int64) << 32) + self.offsets[places]
-        distinct = np.unique(mix(parts.view(np.uint64)) + rows.astype(np.uint64), return_index=True)[1]
-        return rows[distinct], places[distinct]
-
-
-class ItemIndex:
-    """A block of benchmark items, ready to be searched for in batches of documents."""
-
-    def __init__(self, ids: list[int | None], texts: list[str], max_edit_rate: float, recall: float):
-        self._ids, self._rate = ids, max_edit_rate
-        self._words = _normal_words(pa.array(texts, pa.string()))
-        parts = defaultdict(list)
-        for item, length in enumerate(np.diff(self._words.offsets).tolist()):
-            count = math.ceil(length / _PART_WORDS)
-            for part in range(count):
-                start, end = length * part // count, length * (part + 1) // count
-                parts[end - start].append((item, start))
-        # Bit n - 1 of a slot tells that a part of n words has a pair of words that falls into it.
-        self._pairs = np.zeros(_PAIR_SLOTS, np.uint64)
-        self._classes = [self._index(length, *np.array(found, np.int32).T, recall) for length, found in parts.items()]
-
-    def _allowed_edits(self, length: int) -> int:
-        return math.floor(length * self._rate + 1e-9)
-
-    def _index(self, length: int, items: np.ndarray, offsets: np.ndarray, recall: float) -> _LengthClass:
-        windows = self._words.hashes[(self._words.offsets[items] + offsets)[:, None] + np.arange(length)]
-        self._pairs[_slots(windows, min(length, 2))] |= np.uint64(1 << (length - 1))
-        edits = self._allowed_edits(length)
-        walks = cgk.walks_for_recall(length, edits, recall)
-        portions = range(0, len(windows), _EMBEDDED_AT_ONCE)
-        keys = np.concatenate([walks.keys(windows[first : first + _EMBEDDED_AT_ONCE]) for first in portions])
-        order = np.argsort(keys.ravel())
-        part = order // keys.shape[1]
-        return _LengthClass(length, edits, walks, keys.ravel()[order], items[part], offsets[part])
-
-    def _candidates(self, words: Words) -> Iterator[tuple[int, int, int]]:
-        """Document, item, and the word of the batch at which that item would begin."""
-        marks = self._pairs[_slots(words.hashes, 2)]
+    def _keys_at(self, words: Words, starts: np.ndarray, length: int) -> Iterator[tuple[np.ndarray, ...]]:
+        rows = np.searchsorted(words.offsets, starts, side="right") - 1
+        regions, places = (starts - words.offsets[rows]) // _REGION_WORDS, starts[:, None] + np.arange(length)
+        windows = np.where(places < words.offsets[rows + 1, None], words.hashes.take(places, mode="clip"), 0)
+        # Repetitive text has the same window again and again, and a region needs it once.
+        contents = windows @ mix(np.arange(1, length + 1, dtype=np.uint64))
+        distinct = np.unique(contents + mix(((rows << 32) + regions).astype(np.uint64)), return_index=True)[1]
+        for skip in range(0, len(distinct), _EMBEDDED_AT_ONCE):
+            chosen = distinct[skip : skip + _EMBEDDED_AT_ONCE]
+            keys = self.walks[length].keys(windows[chosen])
+            window, column = np.nonzero(_slots(self.keys, keys) >> (keys >> 58) & 1)
+            yield rows[chosen[window]], regions[chosen[window]], keys[window, column].view(np.int64)
+
+    def window_keys(self, words: Words) -> Iterator[tuple[np.ndarray, ...]]:
+        """Portions of the keys that a window may share with an item, each with its text's row and its region."""
+        marks = _slots(self.pairs, _grams(words.hashes, 2))
         marked = np.flatnonzero(marks)
         marks = marks[marked]
-        for group in self._classes:
-            if group.length == 1:
-                hits = np.flatnonzero(self._pairs[_slots(words.hashes, 1)] & 1)
+        for length in self.walks:
+            if length == 1:
+                hits = np.flatnonzero(_slots(self.pairs, words.hashes) & 1)
             else:
-                hits = marked[(marks & np.uint64(1 << (group.length - 1))) != 0]
-            starts = group.window_starts(hits)
+                hits = marked[(marks & np.uint64(1 << (length - 1))) != 0]
+            starts = self._window_starts(hits, length)
             for first in range(0, len(starts), _WINDOWS_AT_ONCE):
-                yield from self._colliding(group, words, starts[first : first + _WINDOWS_AT_ONCE])
-
-    def _colliding(self, group: _LengthClass, words: Words, starts: np.ndarray) -> Iterator[tuple[int, int, int]]:
-        docs = np.searchsorted(words.offsets, starts, side="right") - 1
-        places = starts[:, None] + np.arange(group.length)
-        windows = np.where(places < words.offsets[docs + 1, None], words.hashes.take(places, mode="clip"), 0)
-        # Repetitive text has the same window again and again, and each is embedded once.
-        contents = windows @ mix(np.arange(1, group.length + 1, dtype=np.uint64))
-        order = np.argsort(contents, kind="stable")
-        _, firsts, copies = np.unique(contents[order], return_index=True, return_counts=True)
-        for skip in range(0, len(firsts), _EMBEDDED_AT_ONCE):
-            rows, keys = group.collisions(windows[order[firsts[skip : skip + _EMBEDDED_AT_ONCE]]])
-            found, keys = order[ranges(firsts[rows + skip], copies[rows + skip])], np.repeat(keys, copies[rows + skip])
-            yield from zip(
-                docs[found].tolist(), group.items[keys].tolist(), (starts[found] - group.offsets[keys]).tolist()
-            )
-
-    def search(self, batch: pa.Array) -> Iterator[tuple[int, int | None, int]]:
-        """For each text and each item found in it: the text's row, the item's id and the number of edits."""
-        words, begins = _normal_words(batch), defaultdict(set)
-        for row, item, begin in self._candidates(words):
-            begins[row, item].add(begin)
-        for (row, item), places in begins.items():
-            pattern = self._words.spelled(*self._words.offsets[item : item + 2])
-            bound, (low, high) = self._allowed_edits(len(pattern)), words.offsets[row : row + 2]
-            stretches = _merged(
-                (max(place - bound, low), min(place + len(pattern) + bound, high)) for place in sorted(places)
-            )
-            edits = min(distance_to_passage(pattern, words.spelled(*stretch)) for stretch in stretches)
-            if edits <= bound:
-                yield row, self._ids[item], edits
+                yield from self._keys_at(words, starts[first : first + _WINDOWS_AT_ONCE], length)
+
+
+def _embed_items(items: DataFrame, rate: float, recall: float) -> tuple[DataFrame, _Sieve]:
+    """Each ``item`` with each of its keys, and the sieve for all of them."""
+
+    def list_pairs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, parts in _parts(batches):
+            hashes = _grams(parts, parts.shape[1]).ravel().view(np.int64)
+            yield pa.record_batch({"hash": hashes, "bit": np.full(len(hashes), parts.shape[1] - 1)})
+
+    pairs = stored(items.mapInArrow(list_pairs, "hash bigint, bit bigint"), "item-pairs")
+    lengths = sorted(bit + 1 for (bit,) in pairs.select("bit").distinct().collect())
+    walks = {length: cgk.walks_for_recall(length, _allowed_edits(length, rate), recall) for length in lengths}
+
+    def list_keys(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for numbers, parts in _parts(batches):
+            keys = walks[parts.shape[1]].keys(parts)
+            yield pa.record_batch({"key": keys.ravel().view(np.int64), "item": np.repeat(numbers, keys.shape[1])})
+
+    keys = stored(items.mapInArrow(list_keys, "key bigint, item bigint"), "item-keys")
+    key_marks = keys.selectExpr("key AS hash", "shiftrightunsigned(key, 58) AS bit")
+    return keys, _Sieve(rate, walks, _bit_table(pairs, slots_per_mark=64), _bit_table(key_marks, slots_per_mark=4))
+
+
+def _window_keys(texts: DataFrame, sieve: _Sieve) -> DataFrame:
+    shared = texts.sparkSession.sparkContext.broadcast(sieve)
+
+    def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches):
+            for rows, regions, keys in shared.value.window_keys(_normal_words(batch["text"])):
+                found = pa.table({"row": rows, "region": regions, "key": keys})
+                for part in found.group_by(["row", "region"], False).aggregate([("key", "distinct")]).to_batches():
+                    docs = batch["doc"].take(part["row"])
+                    yield pa.record_batch({"doc": docs, "region": part["region"], "keys": part["key_distinct"]})
+
+    found = stored(texts.mapInArrow(scan, f"{_DOC}, region bigint, keys array<bigint>"), "window-keys")
+    shared.destroy()
+    return found
+
+
+def _candidates(regions: DataFrame, item_keys: DataFrame) -> DataFrame:
+    """Each ``doc`` and ``item`` that share a key, with the ``regions`` in which they do.
+
+    A passage that many documents quote has the same keys in all of them, and is joined once.
+    """
+    regions = regions.withColumn("passage", F.xxhash64(F.sort_array("keys")))
+    passages = regions.select("passage", "keys").dropDuplicates(["passage"])
+    shared = passages.select("passage", F.explode("keys").alias("key")).join(item_keys, "key").drop("key").distinct()
+    found = regions.drop("keys").join(shared, "passage")
+    return stored(found.groupBy("doc", "item").agg(F.collect_set("region").alias("regions")), "item-candidates")
 
 
 def _merged(stretches: Iterable[tuple[int, int]]) -> list[list[int]]:
@@ -165,69 +197,62 @@ def _merged(stretches: Iterable[tuple[int, int]]) -> list[list[int]]:
     return merged
 
 
-def _item_blocks(benchmark: DataFrame, block_chars: int) -> Iterator[tuple[list[int | None], list[str]]]:
-    """The items' ids and texts, in one or more blocks that each end with the item that reaches ``block_chars``."""
-    ids, texts, size = [], [], 0
-    items = benchmark.select(F.col("item_id").cast("bigint"), whole_text().alias("text"))
-    for item_id, text in items.toLocalIterator():
-        if size >= block_chars:
-            yield ids, texts
-            ids, texts, size = [], [], 0
-        ids.append(item_id)
-        texts.append(text)
-        size += len(text) + 64
-    yield ids, texts
-
-
-def _search_block(docs: DataFrame, index: ItemIndex) -> DataFrame:
-    shared = docs.sparkSession.sparkContext.broadcast(index)
-
-    def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _verified(texts: DataFrame, candidates: DataFrame, items: DataFrame, rate: float) -> DataFrame:
+    def verify(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
-            if found := list(shared.value.search(batch["text"])):
-                rows, ids, edits = zip(*found)
-                columns = batch["doc"].take(list(rows)), pa.array(ids, pa.int64()), pa.array(edits, pa.int32())
-                yield pa.record_batch(list(columns), ["doc", "item_id", "edits"])
-
-    source = docs.select(document_key().alias("doc"), whole_text().alias("text"))
-    matches = stored(source.mapInArrow(search, _MATCHES), "benchmark-matches")
-    shared.destroy()
-    return matches
-
-
-def find_items(
-    docs: DataFrame,
-    benchmark: DataFrame,
-    *,
-    max_edit_rate: float = 0.2,
-    recall: float = 0.99,
-    block_chars: int = 2_000_000,
-) -> DataFrame:
-    """One row per document and item found in it: ``doc``, the document's key, ``item_id`` and ``edits``.
+            words, wanted = _normal_words(batch["text"]), pa.RecordBatch.from_struct_array(batch["wanted"].flatten())
+            patterns, rows = _normal_words(wanted["text"]), pc.list_parent_indices(batch["wanted"])
+            distances = []
+            for number, (row, regions) in enumerate(zip(rows.to_pylist(), wanted["regions"].to_pylist())):
+                pattern = patterns.spelled(*patterns.offsets[number : number + 2])
+                bound, (low, high) = _allowed_edits(len(pattern), rate), words.offsets[row : row + 2]
+                starts, reach = (low + region * _REGION_WORDS for region in sorted(regions)), len(pattern) + bound
+                stretches = _merged((max(at - reach, low), min(at + _REGION_WORDS + reach, high)) for at in starts)
+                distance = min(distance_to_passage(pattern, words.spelled(*stretch)) for stretch in stretches)
+                distances.append(distance if distance <= bound else None)
+            pairs = {"doc": batch["doc"].take(rows), "item_id": wanted["item_id"]}
+            measures = {"item_words": np.diff(patterns.offsets), "edits": pa.array(distances, pa.int32())}
+            yield pa.record_batch(pairs | measures)
+
+    wanted = candidates.join(items, "item").groupBy("doc")
+    wanted = wanted.agg(F.collect_list(F.struct("item_id", "text", "regions")).alias("wanted"))
+    suspects = possible_matches(texts, candidates, "doc").dropDuplicates(["doc"]).join(wanted, "doc")
+    return suspects.mapInArrow(verify, f"{_DOC}, item_id bigint, item_words bigint, edits int").dropna(subset="edits")
+
+
+def find_items(docs: DataFrame, benchmark: DataFrame, *, max_edit_rate: float = 0.2, recall: float = 0.99) -> DataFrame:
+    """One row per document and item found in it: ``doc``, the document's key, ``item_id``, ``item_words``, ``edits``.
 
     An item of ``n`` words is found where some passage is within ``floor(n * max_edit_rate)`` word edits
     of it. Every match is verified. Unedited items are always found, and those with the full number of
-    edits at the rate ``recall``. ``benchmark`` has ``item_id`` and ``text``; it is broadcast in blocks
-    of ``block_chars`` characters, each for one scan of the documents, which are not shuffled.
+    edits at the rate ``recall``. ``benchmark`` has ``item_id`` and ``text``, and every item is searched.
 
-    Items and documents without a word match nothing. Repeated rows on either side count once.
+    Items and documents without a word match nothing, and empty tables give no rows. Repeated rows on either
+    side count once. A text takes linear time, and is shuffled only if it has a candidate.
     """
     if not 0 <= max_edit_rate <= 0.3 or not 0 < recall < 1:
         raise ValueError("max_edit_rate must be from 0 to 0.3, and recall between 0 and 1")
     ship_package(docs.sparkSession)
-    indexes = (ItemIndex(ids, texts, max_edit_rate, recall) for ids, texts in _item_blocks(benchmark, block_chars))
-    matches = reduce(DataFrame.union, (_search_block(docs, index) for index in indexes))
-    return matches.groupBy("doc", "item_id").agg(F.min("edits").alias("edits"))
+    items = benchmark.select(F.col("item_id").cast("bigint"), whole_text().alias("text")).distinct()
+    items = stored(items.withColumn("item", F.monotonically_increasing_id()), "items")
+    item_keys, sieve = _embed_items(items, max_edit_rate, recall)
+    texts = docs.select(document_key().alias("doc"), whole_text().alias("text"))
+    matches = _verified(texts, _candidates(_window_keys(texts, sieve), item_keys), items, max_edit_rate)
+    return stored(matches.groupBy("doc", "item_id", "item_words").agg(F.min("edits").alias("edits")), "item-matches")
 
 
-def contamination(docs: DataFrame, benchmark: DataFrame, **options: float) -> DataFrame:
+def contamination(
+    docs: DataFrame, benchmark: DataFrame, *, min_words: int = DISTINCTIVE_WORDS, **options: float
+) -> DataFrame:
     """Per row: ``doc_id``, ``contaminated``, ``n_items``, and the ``closest_item`` with its ``edits``.
 
+    Only items of at least ``min_words`` words count; ``item_exposure`` reports the shorter ones too.
     ``options`` go to ``find_items``. Of equally close items the smallest id is named. Null and repeated
     ids pass through, other columns are ignored, and against an empty benchmark all rows are clean.
     """
     found = (
         find_items(docs, benchmark, **options)
+        .where(F.col("item_words") >= min_words)
         .groupBy("doc")
         .agg(F.count("*").alias("n_items"), F.min(F.struct("edits", "item_id")).alias("closest"))
     )
@@ -240,7 +265,15 @@ def contamination(docs: DataFrame, benchmark: DataFrame, **options: float) -> Da
     )
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options: float) -> DataFrame:
-    """The rows, with all their columns, in which ``find_items`` finds nothing."""
-    found = stored(find_items(docs, benchmark, **options).select("doc").distinct(), "contaminated")
+def item_exposure(docs: DataFrame, benchmark: DataFrame, **options: float) -> DataFrame:
+    """For each item that was found, however short: ``item_id``, ``item_words``, ``n_docs`` and the fewest ``edits``."""
+    found = find_items(docs, benchmark, **options).groupBy("item_id", "item_words")
+    return found.agg(F.count("*").alias("n_docs"), F.min("edits").alias("edits"))
+
+
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, *, min_words: int = DISTINCTIVE_WORDS, **options: float
+) -> DataFrame:
+    """The rows, with all their columns, that ``contamination`` calls clean."""
+    found = find_items(docs, benchmark, **options).where(F.col("item_words") >= min_words).select("doc")
     return keyed(docs).join(broadcast_if_small(found, found.count()), "doc", "left_anti").select("row.*")

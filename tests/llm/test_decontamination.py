@@ -1,15 +1,14 @@
 import random
 
-import pyarrow as pa
-import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
 from hiretally.llm import plans
-from hiretally.llm.decontamination import ItemIndex, contamination, drop_contaminated
+from hiretally.llm.decontamination import contamination, drop_contaminated, find_items, item_exposure
 from hiretally.llm.edit_distance import distance_to_passage
 from tests.compare import assert_rows
-from tests.llm.corpora import CLASHING, ODD_ROWS, edited, levenshtein, prose
+from tests.faults import counting_rows
+from tests.llm.corpora import CLASHING, ODD_ROWS, edited, frame, levenshtein, prose
 
 
 def items(spark, rows):
@@ -21,35 +20,60 @@ def test_the_verification_is_exact(pattern, text):
     assert distance_to_passage(pattern, text) == levenshtein(pattern, text, anywhere=True)
 
 
-@pytest.mark.parametrize("length", [5, 12, 30, 64, 150])
-def test_recall_at_the_edit_bound_and_no_false_match(length):
-    draw, bound = random.Random(length), length // 5
-    originals = [prose(1000 + n, length).split() for n in range(20)]
-    docs = []
-    for n in range(240):
-        copy = edited(originals[n % 20], bound if n < 200 else 2 * bound + 1, draw)
-        docs.append(prose(n, n % 7).split() + copy + prose(-n - 500, n % 5).split())
-    index = ItemIndex(list(range(20)), [" ".join(words) for words in originals], 0.2, 0.99)
-    found = set(index.search(pa.array([" ".join(words) for words in docs])))
-    distances = [levenshtein(originals[n % 20], words, anywhere=True) for n, words in enumerate(docs)]
-    expected = {(n, n % 20, distance) for n, distance in enumerate(distances) if distance <= bound}
+def matches(spark, texts, patterns):
+    found = find_items(frame(spark, enumerate(texts)), items(spark, list(enumerate(patterns))))
+    return set(map(tuple, found.select("doc.doc_id", "item_id", "edits").collect()))
+
+
+def test_recall_at_the_edit_bound_and_no_false_match_against_all_pairs(spark):
+    draw, lengths, docs = random.Random(0), (5, 12, 30, 64, 150), []
+    originals = [prose(1000 * length + n, length).split() for length in lengths for n in range(20)]
+    for n in range(1200):
+        bound = len(originals[n % 100]) // 5
+        copy = edited(originals[n % 100], bound if n < 1000 else 2 * bound + 1, draw)
+        docs.append(prose(n, n % 97).split() + copy + prose(n + 1500, n % 5).split())
+    # Each word of an item that a text lacks takes an edit, which rules out most pairs at once.
+    distances = (
+        (number, item, levenshtein(pattern, words, anywhere=True))
+        for number, words in enumerate(docs)
+        for item, pattern in enumerate(originals)
+        if len(set(pattern).difference(words)) <= len(pattern) // 5
+    )
+    expected = {match for match in distances if match[2] <= len(originals[match[1]]) // 5}
+    found = matches(spark, map(" ".join, docs), map(" ".join, originals))
     assert found <= expected
-    assert len(found) >= 0.98 * len(expected)
+    for length in lengths:
+        of_length = {match for match in expected if len(originals[match[1]]) == length}
+        assert len(found & of_length) >= 0.98 * len(of_length) >= 0.98 * 200
 
 
-def test_case_and_punctuation_do_not_hide_an_item_and_documents_do_not_run_together():
-    index = ItemIndex([1, 2], ["What is the capital of Été, and why is it so?", "zebra"], 0.2, 0.99)
+def test_case_and_punctuation_do_not_hide_an_item_and_documents_do_not_run_together(spark):
     docs = [
         "x WHAT is the\ncapital of été and (why) is it so",
         "what is the capital of",
         "été and why is it so",
         "A Zebra!",
     ]
-    assert sorted(index.search(pa.array(docs))) == [(0, 1, 0), (3, 2, 0)]
+    benchmark = items(spark, [(1, "What is the capital of Été, and why is it so?"), (2, "zebra")])
+    found = find_items(frame(spark, enumerate(docs), partitions=1), benchmark)
+    assert_rows(found.select("doc.doc_id", "item_id", "edits"), [(0, 1, 0), (3, 2, 0)])
+
+
+def test_a_very_short_item_is_reported_but_drops_no_document(spark):
+    docs = frame(spark, [(n, f"A {prose(n, 30)}") for n in range(9)])
+    benchmark = items(spark, [(1, "A."), (2, prose(4, 8))])
+    assert_rows(item_exposure(docs, benchmark), [(1, 1, 9, 0), (2, 8, 1, 0)])
+    assert_rows(drop_contaminated(docs, benchmark).select("doc_id"), [(n,) for n in range(9) if n != 4])
+
+
+def test_a_benchmark_of_several_megabytes_takes_two_scans(spark):
+    words = "transform(sequence(1, 12), n -> sha1(concat(id, ' ', n)))"
+    benchmark = spark.range(10_000).selectExpr("id AS item_id", f"array_join({words}, ' ') AS text")
+    docs, scanned = counting_rows(benchmark.where("item_id % 1000 = 0").selectExpr("item_id AS doc_id", "text"))
+    assert find_items(docs, benchmark).where("doc.doc_id = item_id").count() == 10 and scanned.value == 2 * 10
 
 
-@pytest.mark.parametrize("block_chars", [1, 10**6])
-def test_odd_rows_in_any_number_of_blocks(spark, odd_docs, block_chars):
+def test_odd_rows(spark, odd_docs):
     passage = " ".join(prose(5, 30_000).split()[29_960:])
     benchmark = items(
         spark, [(1, passage), (1, passage), (2, None), (3, "?!"), (None, prose(4, 20)), (4, prose(2, 15))]
@@ -58,7 +82,7 @@ def test_odd_rows_in_any_number_of_blocks(spark, odd_docs, block_chars):
     expected = [
         (key, True, 1, leaks[text], 0) if text in leaks else (key, False, 0, None, None) for key, text in ODD_ROWS
     ]
-    assert_rows(contamination(odd_docs, benchmark, block_chars=block_chars), expected)
+    assert_rows(contamination(odd_docs, benchmark), expected)
 
 
 def test_clean_rows_stay_whole(spark, odd_docs):
