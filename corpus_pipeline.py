@@ -17,6 +17,8 @@ from hiretally.llm import decontamination, line_dedup, packing, plans, quality_c
 from hiretally.llm.corpus import WORD, stored
 from hiretally.session import build_session
 
+LEAST_KEPT_SHARE = 0.5
+
 
 def filter_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop the documents that the classifier, trained on the folder's ``labels``, rejects.
@@ -29,17 +31,19 @@ def filter_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep only the earliest of equal or nearly equal lines, and bring ``n_chars`` up to date.
 
-    A document that loses all its words goes; one that never had any is unchanged. Null ids count as
-    earliest, and rows with one id and one text are treated alike.
+    A document that loses over half of its characters, or all its words, goes. It is mostly a copy, and its
+    few edited lines would no longer look like the original to the next stage. One that loses no line is
+    unchanged. Null ids count as earliest, and rows with one id and one text are treated alike.
     """
     other_columns = F.struct("*").withField("text", F.lit("")).alias("original")
-    cleaned = line_dedup.dedupe_lines(docs.select("doc_id", "text", other_columns))
-    untouched = F.col("n_lines_removed") == 0
+    cleaned = line_dedup.dedupe_lines(docs.select("doc_id", "text", F.length("text").alias("before"), other_columns))
+    untouched, length = F.col("n_lines_removed") == 0, F.length("text")
     row = F.col("original").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
-        length = F.length("text").cast(docs.schema["n_chars"].dataType)
-        row = row.withField("n_chars", F.when(untouched, F.col("original.n_chars")).otherwise(length))
-    return cleaned.where(untouched | F.col("text").rlike(WORD)).select(row.alias("row")).select("row.*")
+        n_chars = F.when(untouched, F.col("original.n_chars")).otherwise(length.cast(docs.schema["n_chars"].dataType))
+        row = row.withField("n_chars", n_chars)
+    stays = untouched | ((length >= LEAST_KEPT_SHARE * F.col("before")) & F.col("text").rlike(WORD))
+    return cleaned.where(stays).select(row.alias("row")).select("row.*")
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

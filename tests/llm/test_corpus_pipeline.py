@@ -22,6 +22,8 @@ def data_dir(spark, tmp_path_factory):
         (203, " ".join(LONG)),
         (204, " ".join(LONG).replace(" the ", " The ", 5)),
         (205, f"{prose(205, 40, 15)} {ITEM}\n{prose(206, 20)}"),
+        (207, prose(207, 600, 15)),
+        (208, prose(207, 600, 15).replace("\n", " with four new words\n", 2)),
     ]
     folder = tmp_path_factory.mktemp("corpus")
     docs = frame(spark, good + junk + planted).selectExpr(
@@ -41,7 +43,7 @@ def test_each_stage_removes_its_own_case_and_nothing_else(spark, data_dir):
         assert result.dtypes == docs.dtypes
         removed.append({row.doc_id for row in docs.collect()} - {row.doc_id for row in result.collect()})
         docs = result
-    assert removed == [set(range(100, 140)), {202}, {204}, {205}]
+    assert removed == [set(range(100, 140)), {202, 208}, {204}, {205}]
     text = prose(201, 70, 15)
     assert_rows(docs.where("doc_id = 201"), [(201, text, "en", len(text))])
 
@@ -50,7 +52,7 @@ def test_the_command_writes_the_sequences_of_the_documents_that_stay(spark, data
     monkeypatch.setattr(corpus_pipeline, "build_session", lambda name: spark)
     corpus_pipeline.main([data_dir, str(tmp_path / "sequences")])
     sequences = spark.read.parquet(str(tmp_path / "sequences")).collect()
-    assert {key for row in sequences for key in row.doc_ids} == {*range(40), 200, 201, 203}
+    assert {key for row in sequences for key in row.doc_ids} == {*range(40), 200, 201, 203, 207}
     assert max(len(row.ids) for row in sequences) == 4 * 4096
 
 
