@@ -125,7 +125,8 @@ def apply_rules(
     """Per row: ``doc_id``, the counts of ``assessment``, ``failed_rules``, and ``kept`` if there is none.
 
     Rows are judged one by one, so null and repeated ids pass through. A null or empty text has all
-    counts zero. Other columns are ignored. Nothing is shuffled.
+    counts zero, and an empty table gives no rows. Other columns are ignored. Nothing is shuffled; a
+    very long text needs memory for its words, which are held as arrays in one task.
     """
     return docs.select("doc_id", assessment(whole_text(), rules, stop_words).alias("found")).select(
         "doc_id", "found.counts.*", "found.failed_rules", (F.size("found.failed_rules") == 0).alias("kept")

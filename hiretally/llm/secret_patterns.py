@@ -58,6 +58,7 @@ def _labelled(labels: str, value: str) -> re.Pattern:
 
 _TOKEN = r"\b((?:gh[pousr]_|github_pat_|glpat-|xox[abprs]-|[sr]k_live_|AIza)[A-Za-z0-9_-]{20,})"
 _PRIVATE_KEY = r"(-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[A-Za-z0-9+/=\s\\]++(?:-----END [A-Z ]{0,32}-----)?)"
+_VALUE = r"""[^\s"',;&]{3,}"""
 _BASE64 = "[A-Za-z0-9+/_-]"
 _IDENTIFIERS = ("access_id", "url_user", "user")
 _ENDPOINTS = ("url", "host", "address")
@@ -70,7 +71,7 @@ RULES = (
     Rule("url_user", IDENTIFIER, re.compile(r"://([^\s:/@]++):[^\s/@]++@")),
     Rule("url_password", SECRET, re.compile(r"://[^\s:/@]*+:([^\s/@]++)@"), ("url",), _is_filled_in),
     Rule("url", ENDPOINT, re.compile(r"://(?:[^\s/@]*+@)?([\w.-]*\w(?::[0-9]{1,5})?)")),
-    Rule("password", SECRET, _labelled(_SECRET_LABELS, r"""[^\s"',;&]{3,}"""), _IDENTIFIERS + _ENDPOINTS, _is_filled_in),
+    Rule("password", SECRET, _labelled(_SECRET_LABELS, _VALUE), _IDENTIFIERS + _ENDPOINTS, _is_filled_in),
     Rule("user", IDENTIFIER, _labelled(_IDENTIFIER_LABELS, r"[\w.@+-]*\w")),
     Rule("host", ENDPOINT, _labelled(_ENDPOINT_LABELS, r"[\w.-]++(?!://)(?::[0-9]{1,5})?")),
     Rule("address", ENDPOINT, re.compile(r"(?<![\w.-])([\w-]++(?:\.[\w-]++)++:[0-9]{2,5})\b")),

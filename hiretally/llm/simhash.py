@@ -142,6 +142,7 @@ def near_duplicates(
 
     Null, empty and blank texts have fingerprint zero and link like any other. Every row comes back,
     repeated ones too. A null id names a component only if it has no other. Other columns are ignored.
+    An empty table gives no rows. A text takes time linear in its length, and only its fingerprint is shuffled.
     """
     found = _components(docs, shingle_words, max_distance, bucket_limit)
     return found.selectExpr("doc.doc_id", "fingerprint", "first.doc_id AS component_id")

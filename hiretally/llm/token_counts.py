@@ -72,6 +72,7 @@ def count_tokens(docs: DataFrame, tokenizer: str, *, sample_docs: int = 4096, sl
     It only saves time: whatever it lacks is encoded, so all counts are exact. Nothing is shuffled.
 
     Null and repeated ids pass through, a null or empty text counts zero, and other columns are ignored.
+    An empty table gives no rows. A very long text takes time and memory in proportion to its length.
     """
     spark, docs = docs.sparkSession, texts(docs)
     definition = share_tokenizer(spark, tokenizer)

@@ -57,7 +57,7 @@ def one_edit_away(word: str, alphabet: Iterable[str]) -> set[str]:
     return {before + letter + after for before, after in cuts for letter in ("", *alphabet)} - {word}
 
 
-def variant_rows(occurrences: Iterable[str] | Mapping[str, int], min_length: int = 6, min_count: int = 5) -> list[tuple]:
+def variant_rows(occurrences: Iterable[str], min_length: int = 6, min_count: int = 5) -> list[tuple]:
     counts = {word: n for word, n in Counter(occurrences).items() if len(word) >= min_length and n >= min_count}
     alphabet = set("".join(counts))
     near = {word: one_edit_away(word, alphabet) & counts.keys() for word in counts}

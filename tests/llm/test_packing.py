@@ -1,5 +1,6 @@
 import math
 import random
+import zlib
 from collections import defaultdict
 
 import numpy as np
@@ -61,6 +62,22 @@ def test_the_search_keeps_every_piece_and_never_lowers_the_squared_fill(sizes):
     assert sum(fill**2 for fill in after) >= sum(fill**2 for fill in before)
 
 
+def fewest_bins(sizes, capacity):
+    """The optimum, by trying each piece last for every subset of the pieces."""
+    best = [(1, 0)]
+    for subset in range(1, 1 << len(sizes)):
+        before = ((*best[subset ^ 1 << piece], size) for piece, size in enumerate(sizes) if subset >> piece & 1)
+        best.append(min((n, fill + size) if fill + size <= capacity else (n + 1, size) for n, fill, size in before))
+    return best[-1][0]
+
+
+def test_the_search_nearly_always_reaches_the_exhaustive_optimum():
+    draw = random.Random(0)
+    cases = [[draw.randint(15, 60) for _ in range(10)] for _ in range(200)]
+    excess = [len(improve(best_fit(sizes, 100), sizes, 100)) - fewest_bins(sizes, 100) for sizes in cases]
+    assert set(excess) <= {0, 1} and sum(excess) <= 4
+
+
 def test_groups_hand_their_underfull_sequences_on(spark):
     draw = random.Random(3)
     lengths = [min(500, 1 + int(draw.lognormvariate(4.3, 0.9))) for _ in range(3000)]
@@ -102,6 +119,13 @@ def test_an_empty_table_stays_empty(no_docs, word_tokenizer):
     assert pack_pieces(cut_pieces(no_docs, word_tokenizer, capacity=8, end_id=1), capacity=8).count() == 0
 
 
-def test_the_sample_reaches_the_lower_bound(spark, sample_dir):
-    fills = sequence_fills(plans.packed_pieces(spark, sample_dir).collect(), 4096)
+def test_the_sample_reaches_the_lower_bound_with_the_right_checksums(spark, sample_dir, word_tokenizer):
+    docs, pieces = plans.read_table(spark, sample_dir, "documents").collect(), plans.packed_pieces(spark, sample_dir)
+    expected = [
+        (doc.doc_id, start, zlib.crc32(np.array([*ids, 1][start : start + 4096], "<u4")))
+        for doc, ids in zip(docs, library_ids(word_tokenizer, [doc.text for doc in docs]))
+        for start in range(0, len(ids) + 1, 4096)
+    ]
+    assert_rows(pieces.select("doc_id", "start", "ids_crc32"), expected)
+    fills = sequence_fills(pieces.collect(), 4096)
     assert len(fills) == math.ceil(sum(fills) / 4096)

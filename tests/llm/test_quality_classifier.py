@@ -1,3 +1,6 @@
+import re
+from collections import Counter
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
@@ -5,6 +8,7 @@ from pyspark.sql import functions as F
 from hiretally.llm import plans
 from hiretally.llm.boosting import Boosting
 from hiretally.llm.quality_classifier import keep_good, score_documents, text_statistics, train_classifier
+from hiretally.llm.stop_words import STOP_WORDS
 from tests.llm.corpora import CLASHING, ODD_ROWS, frame, prose
 
 
@@ -27,6 +31,47 @@ def test_trees_learn_an_interaction_and_the_arrays_agree_with_a_walk():
     assert np.isclose(forest.probabilities(rows[:1])[0], 1 / (1 + np.exp(-margin)))
 
 
+def test_the_histogram_finds_the_best_of_all_splits():
+    draw, boosting = np.random.default_rng(1), Boosting(trees=1, depth=1)
+    for _ in range(20):
+        rows = draw.integers(0, 8, (400, 5)).astype(float)
+        labels = (draw.random(400) < rows @ draw.random(5) / 20).astype(float)
+        forest, share = boosting.fit(rows, labels), (labels.sum() + 1) / 402
+
+        def score(chosen):
+            return (share - labels[chosen]).sum() ** 2 / (share * (1 - share) * chosen.sum() + boosting.l2)
+
+        gains = {(n, cut): score(rows[:, n] <= cut) + score(rows[:, n] > cut) for n in range(5) for cut in range(7)}
+        assert (forest.features[0, 0], forest.thresholds[0, 0]) == max(gains, key=gains.get)
+
+
+def plain_statistics(text):
+    def share(chosen, items):
+        return chosen / max(len(items), 1)
+
+    def repeated(items):
+        return share(len(items) - len(set(items)), items)
+
+    data = text.encode()
+    words, lines = data.split(), [line for line in data.split(b"\n") if line]
+    classes = rb'a-z A-Z 0-9 \x20\t\r \n . ,;: !? #*$%&<>@^~\\ | ()\[\]{}=/_" \x80-\xff'.split()
+    return [
+        *(share(len(re.findall(b"[%b]" % members, data)), data) for members in (*classes, b"^" + b"".join(classes))),
+        *(len(data), len(words), share(len(words), lines)),
+        share(sum(map(len, words)), words),
+        share(sum(len(word) <= 3 for word in words), words),
+        share(sum(len(word) > 15 for word in words), words),
+        share(sum(word.decode() in STOP_WORDS for word in words), words),
+        *(repeated(words), share(max(Counter(words).values(), default=0), words)),
+        *(repeated(list(zip(words, words[1:], words[2:]))), repeated(lines)),
+    ]
+
+
+def test_the_statistics_equal_their_plain_definitions():
+    texts = [*(text or "" for _, text in ODD_ROWS), "".join(map(chr, range(200))), "the a b\nthe a b\n\nof it"]
+    assert np.allclose(text_statistics(pa.array(texts)), list(map(plain_statistics, texts)))
+
+
 def test_statistics_do_not_depend_on_the_neighbours_in_a_batch():
     texts = [text or "" for _, text in ODD_ROWS]
     together = text_statistics(pa.array(texts))

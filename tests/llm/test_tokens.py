@@ -1,6 +1,7 @@
 """Token counts and token files, against the tokenizer library run on whole texts."""
 
 import json
+import zlib
 from itertools import accumulate
 
 import numpy as np
@@ -160,3 +161,10 @@ def test_foreign_files_and_used_folders_are_refused(spark, token_folder, odd_doc
     (token_folder / "dictionary.zstd").write_bytes(b"other")
     with pytest.raises(ValueError, match="manifest"):
         read_token_files(spark, str(token_folder))
+
+
+def test_the_checksums_of_the_stored_sample(spark, sample_dir, byte_tokenizer):
+    docs = plans.read_table(spark, sample_dir, "documents").collect()
+    encoded = zip(docs, library_ids(byte_tokenizer, [doc.text for doc in docs]))
+    expected = [(doc.doc_id, zlib.crc32(np.array([*ids, 0], "<u4"))) for doc, ids in encoded]
+    assert_rows(plans.stored_token_ids(spark, sample_dir).select("doc_id", "ids_crc32"), expected)

@@ -1,5 +1,6 @@
 import base64
 import hashlib
+import random
 import struct
 
 import pytest
@@ -56,6 +57,19 @@ def test_round_trip(spark, tmp_path, min_bytes, revisits):
     assert (urls[3], urls[9]) == ("http://example.com/%C3%A9%20b%0D%0AX-Forged:%201", "about:blank")
 
 
+def test_revisits_equal_a_plain_version(spark, tmp_path):
+    draw = random.Random(0)
+    keys = draw.sample(range(-999, 999), 300)
+    rows = [(key, None, "".join(draw.choices("aé", k=draw.randrange(7)))) for key in keys]
+    write_archives(pages(spark, rows), str(tmp_path), min_revisit_bytes=4)
+    first = {html: key for key, _, html in sorted(rows, reverse=True) if len(html.encode()) >= 4}
+    expected = [
+        (key, "response", None) if first.get(html, key) == key else (key, "revisit", first[html])
+        for key, _, html in rows
+    ]
+    assert_rows(read_archives(spark, str(tmp_path)).select("page_id", "record_type", "refers_to"), expected)
+
+
 def test_the_dictionary_leads_the_file_and_each_record_is_a_frame(spark, tmp_path):
     rows = [
         (n, f"http://example.com/{n}", f"<html><body><p>{prose(n % 150, 20)}</p></body></html>") for n in range(200)
