@@ -2,62 +2,71 @@
 
 Regex, gazetteer and context labelers vote on every candidate span of the corpus. Expectation-
 maximisation estimates their reliabilities from how they agree, which turns the votes into soft
-labels. Those train the span classifier, which also sees each span's kind and surroundings.
+labels. Those train the span classifier, which sees no votes, only each span's shape, letters and
+surroundings. A span is judged by the weighted votes and the classifier together.
 """
 
 from bisect import bisect_left
-from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import cache
 from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hiretally.llm.boosting import sigmoid
-from hiretally.llm.corpus import texts
-from hiretally.llm.pii_labelers import KINDS, LABELERS, TRAITS, candidates, evidence
+from hiretally.llm.corpus import stored, texts
+from hiretally.llm.pii_labelers import KINDS, LABELERS, candidates, features, votes
 from hiretally.llm.pii_patterns import DIGIT, Span, base_spans
 from hiretally.llm.text_arrays import small_batches
 from hiretally.llm.weak_supervision import estimate_accuracies, fit_logistic, log_odds
 from hiretally.llm.workers import ship_package
 
-_VOTES = slice(1, 1 + len(LABELERS))
-_EVIDENCE_WIDTH = 1 + len(LABELERS) + len(TRAITS)
+SAMPLED_SPANS = 20_000
+
+_SLOTS = 1 << 18
 # The log odds of a candidate before any vote: more often harmless than not.
 _PRIOR_MARGIN = -1.0
+# A span without votes is taken as harmless, but many are not, so it counts for little.
+_UNVOTED_WEIGHT = 0.1
 _SPAN = pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "base": pa.bool_()})
+_EXAMPLE = pa.struct({"kind": pa.string(), "votes": pa.list_(pa.int8()), "features": pa.list_(pa.int32())})
 
 
-def _features(rows: np.ndarray) -> np.ndarray:
-    """Votes for, votes against, the kind and the traits, from rows of evidence."""
-    votes = rows[:, _VOTES]
-    return np.hstack([votes > 0, votes < 0, np.eye(len(KINDS))[rows[:, 0]], rows[:, _VOTES.stop :]])
+def _vote_rows(spans: pa.Table) -> np.ndarray:
+    return pc.list_flatten(spans["votes"]).to_numpy().reshape(-1, len(LABELERS))
 
 
 @dataclass(frozen=True)
 class SpanModel:
-    """The labelers' estimated accuracies by name, and the weights of the span classifier."""
+    """The labelers' estimated accuracies by name and as log odds, and the weights of the span classifier."""
 
     accuracies: dict[str, float]
+    trust: np.ndarray
     weights: np.ndarray
 
     @classmethod
-    def fit(cls, rows: np.ndarray, counts: np.ndarray) -> "SpanModel":
-        """From distinct rows of evidence and their counts. Without any, it is a majority vote."""
-        accuracies = estimate_accuracies(rows[:, _VOTES], counts)
-        trust = log_odds(accuracies)
-        voted = rows[:, _VOTES].any(axis=1)
-        soft_labels = sigmoid(np.where(voted, rows[:, _VOTES] @ trust, 2 * _PRIOR_MARGIN) + _PRIOR_MARGIN)
-        start = np.concatenate([trust, -trust, np.full(len(KINDS), _PRIOR_MARGIN), np.zeros(len(TRAITS))])
-        weights = fit_logistic(_features(rows), soft_labels, counts, start, l2=5.0)
-        return cls(dict(zip(LABELERS, accuracies.tolist())), weights)
+    def fit(cls, tallies: pa.Table, examples: pa.Table) -> "SpanModel":
+        """From the ``count`` of each row of ``votes``, and examples with ``features``. Without any, votes decide."""
+        accuracies = estimate_accuracies(_vote_rows(tallies), tallies["count"].to_numpy())
+        trust, cast = log_odds(accuracies), _vote_rows(examples)
+        voted, slots = cast.any(axis=1), examples["features"].combine_chunks()
+        weights = fit_logistic(
+            pc.list_parent_indices(slots).to_numpy(),
+            slots.flatten().to_numpy(),
+            targets=np.where(voted, sigmoid(cast @ trust), 0),
+            counts=np.where(voted, 1, _UNVOTED_WEIGHT),
+            size=_SLOTS,
+            offset=_PRIOR_MARGIN,
+        )
+        return cls(dict(zip(LABELERS, accuracies.tolist())), trust, weights)
 
-    def probability(self, row: tuple[int, ...]) -> float:
-        return float(sigmoid(_features(np.array([row])) @ self.weights)[0])
+    def probability(self, text: str, span: Span) -> float:
+        learned = self.weights[features(text, span, _SLOTS)].sum()
+        return float(sigmoid(_PRIOR_MARGIN + learned + self.trust @ votes(text, span)))
 
 
 def _spans_of(text: str) -> tuple[list[Span], list[Span]]:
@@ -68,29 +77,27 @@ def _spans_of(text: str) -> tuple[list[Span], list[Span]]:
     return base, [span for span in candidates(text, has_digit) if reach[bisect_left(starts, span.end)] <= span.start]
 
 
-def _each_text(batches: Iterable[pa.RecordBatch]) -> Iterator[str]:
-    return (text for batch in small_batches(batches) for text in batch["text"].to_pylist())
+def _examples(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in small_batches(batches):
+        spans = ((text, span) for text in batch["text"].to_pylist() for part in _spans_of(text) for span in part)
+        described = [(span.kind, votes(text, span), features(text, span, _SLOTS)) for text, span in spans]
+        yield pa.RecordBatch.from_struct_array(pa.array(described, _EXAMPLE))
 
 
-def train_span_model(docs: DataFrame) -> SpanModel:
-    """Learn from every span of every document, without labels.
+def train_span_model(docs: DataFrame, sampled_spans: int = SAMPLED_SPANS) -> SpanModel:
+    """Learn from a corpus without labels.
 
-    Tasks count the spans by their evidence, which takes a fixed number of values, so only a small
-    table is shuffled and collected, whatever the size of the corpus.
+    The reliabilities come from every span, counted by its votes, which take a fixed number of values.
+    The classifier is fitted on distinct spans, of each kind at most ``sampled_spans`` with votes and as
+    many without. They are chosen by hash, so the model does not depend on how the rows are partitioned.
     """
     ship_package(docs.sparkSession)
-
-    def tally(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = Counter(
-            evidence(text, span) for text in _each_text(batches) for part in _spans_of(text) for span in part
-        )
-        columns = [pa.array(list(seen), pa.list_(pa.int32())), pa.array(list(seen.values()), pa.int64())]
-        yield pa.record_batch(columns, ["evidence", "count"])
-
-    tallies = texts(docs).select("text").mapInArrow(tally, "evidence array<int>, count bigint")
-    totals = sorted(tallies.groupBy("evidence").agg(F.sum("count")).collect())
-    rows = np.array([row for row, _ in totals], int).reshape(-1, _EVIDENCE_WIDTH)
-    return SpanModel.fit(rows, np.array([count for _, count in totals], float))
+    spans = texts(docs).select("text").mapInArrow(_examples, "kind string, votes array<tinyint>, features array<int>")
+    spans = stored(spans, "span-examples")
+    drawn = Window.partitionBy("kind", F.expr("array_max(votes) > 0 OR array_min(votes) < 0")).orderBy("draw")
+    distinct = spans.distinct().withColumn("draw", F.xxhash64("votes", "features"))
+    examples = distinct.withColumn("place", F.row_number().over(drawn)).where(F.col("place") <= sampled_spans)
+    return SpanModel.fit(spans.groupBy("votes").count().toArrow(), examples.toArrow().sort_by("draw"))
 
 
 def masked(text: str, spans: Iterable[Span]) -> str:
@@ -110,18 +117,18 @@ def find_personal_data(docs: DataFrame, model: SpanModel, *, threshold: float =
     Base spans always stay. A candidate is added if the model gives it ``threshold`` or more and it
     overlaps no base span and no likelier candidate. Spans are ordered by start, then by ``KINDS``.
 
-    Null and repeated ids pass through, a null text is empty and has no spans, and other columns are
-    ignored. Nothing is shuffled.
+    Null and repeated ids pass through, a null text is empty and has no spans, an empty table gives no
+    rows, and other columns are ignored. A text takes linear time, and nothing is shuffled.
     """
     ship_package(docs.sparkSession)
+    shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        probability = cache(model.probability)
         for batch in small_batches(batches):
             found, rewritten = [], []
             for text in batch["text"].to_pylist():
                 base, others = _spans_of(text)
-                scored = [(probability(evidence(text, span)), span) for span in others]
+                scored = [(shared.value.probability(text, span), span) for span in others]
                 added = _best_disjoint([entry for entry in scored if entry[0] >= threshold], len(text))
                 spans = sorted(base + added, key=lambda span: (span.start, KINDS.index(span.kind)))
                 fixed = set(base)

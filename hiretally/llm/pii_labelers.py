@@ -5,6 +5,7 @@ harmless and 0 for no opinion. Only where labelers overlap can their reliabiliti
 """
 
 import re
+import zlib
 from collections.abc import Callable, Iterator
 
 from hiretally.llm.pii_patterns import BASE_KINDS, Span, digits_of, passes_luhn
@@ -25,9 +26,9 @@ SURNAMES = frozenset(
     schmidt schneider schulz smith taylor thompson wagner weber williams wilson""".split()
 )
 NOT_NAMES = STOP_WORDS | frozenset(
-    """avenue bank city college commons company contact corporation county dear east foundation general group
-    hello inc institute license ltd new north public road school south state states street united university
-    west""".split()
+    """airport avenue bank city college commons company contact corporation county dear east foundation general
+    group hello hospital hotel inc institute island license ltd museum new north public river road school south
+    square state states station street united university west""".split()
 )
 MAIL_PROVIDERS = ("gmail", "gmx", "hotmail", "icloud", "outlook", "proton", "yahoo")
 TOP_LEVEL_DOMAINS = ("com", "de", "edu", "es", "fr", "gov", "net", "org", "uk")
@@ -48,12 +49,19 @@ CUES = {
     "name": "mr mrs ms dr dear name named signed herr frau monsieur madame señor señora",
 }
 COUNTER_CUES = frozenset("version isbn order invoice commit checksum sha md5 serial release build sku".split())
+# Words that stand right before the name of a place or a thing rather than of a person.
+PLACE_CUES = frozenset("at in near the".split())
 
 _CUE_WORDS = {kind: frozenset(words.split()) for kind, words in CUES.items()}
 _CONTEXT_CHARS = 32
 _CONTEXT_WORDS = 3
 _LETTERS = re.compile(r"[^\W\d_]+")
-_NAME = re.compile(r"([A-ZÀ-Þ](?<!\w.)[a-zß-ÿ]++)(?= (?!\1\b)([A-ZÀ-Þ][a-zß-ÿ]++)\b)")
+# Two capitalised words, each perhaps like McDonald, O'Brien or Jean-Luc; or exactly two in capitals.
+_REST_OF_NAME = r"(?:['’][A-Z])?[a-zß-ÿ]++(?:-?[A-ZÀ-Þ][a-zß-ÿ]++)?+"
+_NAMES = (
+    re.compile(rf"([A-ZÀ-Þ](?<!\w.)(?<!\w['’-].){_REST_OF_NAME})(?= (?!\1\b)([A-ZÀ-Þ]{_REST_OF_NAME})\b)"),
+    re.compile(r"([A-ZÀ-Þ]{2}(?<!\w..)(?<![A-ZÀ-Þ] ..)[A-ZÀ-Þ]*+) ([A-ZÀ-Þ]{2,}+)\b(?! [A-ZÀ-Þ]{2})"),
+)
 _SPELLED_EMAIL = re.compile(r"(?<![\w.+-])[\w.+-]++ ?[\[(]at[\])] ?[\w-]++(?:(?: ?[\[(]dot[\])] ?|\.)[\w-]++)++")
 _NUMBER = re.compile(r"(?<![\w.+-])\(?[0-9](?:(?:\) ?|[ .-])?[0-9])++(?P<glued>\w)?")
 _WITH_DIGITS = {
@@ -72,13 +80,15 @@ _USUAL_FORMS = {
 _HARMLESS_FORM = re.compile(
     r"[0-9]{4}-[0-9]{2}-[0-9]{2}.*|[0-9]{2}[.-][0-9]{2}[.-][0-9]{4}|[0-9]+\.[0-9]+|[0-9]{4}-[0-9]{4}"
 )
+_TOKEN = re.compile(r"\w+|\S")
+_SHAPES = ((re.compile("[A-ZÀ-Þ]+"), "A"), (re.compile("[a-zß-ÿ]+"), "a"), (re.compile("[0-9]"), "9"))
 _ASSIGNMENT = re.compile(r"""\w["']? ?[:=] ?["']\Z""")
 _NATIONAL_ID = re.compile(r"[0-9]{3}-[0-9]{2}-[0-9]{4}")
 
 
 def candidates(text: str, has_digit: bool) -> Iterator[Span]:
     """Spans beyond the base patterns that could be personal. Most are not, and they may overlap."""
-    yield from (Span("name", match.start(), match.end(2)) for match in _NAME.finditer(text))
+    yield from (Span("name", match.start(), match.end(2)) for pattern in _NAMES for match in pattern.finditer(text))
     if "[at]" in text or "(at)" in text:
         yield from (Span("email", *match.span()) for match in _SPELLED_EMAIL.finditer(text))
     if not has_digit:
@@ -134,6 +144,10 @@ def _by_counter_cue(kind: str, value: str, before: str) -> int:
     return -int(not COUNTER_CUES.isdisjoint(_last_words(before)))
 
 
+def _by_place_cue(kind: str, value: str, before: str) -> int:
+    return -int(kind == "name" and not PLACE_CUES.isdisjoint(_last_words(before, 1)))
+
+
 def _by_assignment(kind: str, value: str, before: str) -> int:
     return int(kind == "secret" and _ASSIGNMENT.search(before) is not None)
 
@@ -145,20 +159,37 @@ LABELERS: dict[str, Callable[[str, str, str], int]] = {
     "gazetteer_surname": _by_surname,
     "context_cue": _by_cue,
     "context_counter_cue": _by_counter_cue,
+    "context_place_cue": _by_place_cue,
     "context_assignment": _by_assignment,
 }
-TRAITS = ("after_label", "quoted", "starts_sentence", "has_separator", "long")
-
-
-def evidence(text: str, span: Span) -> tuple[int, ...]:
-    """All that the models know of a span: its kind's number, the votes of ``LABELERS``, then its ``TRAITS``."""
-    value, before = text[span.start : span.end], text[max(span.start - _CONTEXT_CHARS, 0) : span.start]
-    votes = (labeler(span.kind, value, before) for labeler in LABELERS.values())
-    traits = (
-        before.rstrip(" \"'").endswith((":", "=")),
-        before.endswith(('"', "'")),
-        not before or before.rstrip(" ").endswith((".", "!", "?", "\n")),
-        not value.isalnum(),
-        len(value) >= 24,
-    )
-    return KINDS.index(span.kind), *votes, *map(int, traits)
+
+
+def _before(text: str, span: Span) -> str:
+    return text[max(span.start - _CONTEXT_CHARS, 0) : span.start]
+
+
+def votes(text: str, span: Span) -> tuple[int, ...]:
+    """The votes of ``LABELERS`` on a span."""
+    value, before = text[span.start : span.end], _before(text, span)
+    return tuple(labeler(span.kind, value, before) for labeler in LABELERS.values())
+
+
+def features(text: str, span: Span, slots: int) -> list[int]:
+    """What the classifier sees of a span, hashed into ``slots``: its shape, its letters and the tokens around it.
+
+    No vote is among them. The classifier must explain the votes by other signs, which carry over to
+    the spans that no labeler knows.
+    """
+    value = shape = text[span.start : span.end]
+    for pattern, symbol in _SHAPES:
+        shape = pattern.sub(symbol, shape)
+    *_, far_left, left = "", "", *_TOKEN.findall(_before(text, span).lower())
+    right, far_right, *_ = *_TOKEN.findall(text[span.end : span.end + _CONTEXT_CHARS].lower()), "", ""
+    signs = [f"shape {shape}", f"length {len(value).bit_length()}"]
+    signs += [f"left {left}", f"left {far_left} {left}", f"right {right}", f"right {right} {far_right}"]
+    if words := _LETTERS.findall(value.lower()):
+        for place, word in (("first", words[0]), ("last", words[-1])):
+            # A listed name has had its vote, and would only teach the classifier to repeat that.
+            if word not in GIVEN_NAMES and word not in SURNAMES:
+                signs += [f"{place} {word}", f"{place} {word[:3]}-", f"{place} -{word[-3:]}"]
+    return [zlib.crc32(f"{span.kind} {sign}".encode()) % slots for sign in ("", *signs)]

@@ -7,6 +7,8 @@ from hiretally.llm.boosting import sigmoid
 # Before any data, a labeler is trusted as if it had been right in 17 of 20 votes.
 _PRIOR_RIGHT, _PRIOR_VOTES = 17.0, 20.0
 _TOLERANCE = 1e-8
+_STEPS = 150
+_STEP_SIZE = 0.5
 
 
 def log_odds(probabilities: np.ndarray) -> np.ndarray:
@@ -31,22 +33,19 @@ def estimate_accuracies(votes: np.ndarray, counts: np.ndarray) -> np.ndarray:
 
 
 def fit_logistic(
-    features: np.ndarray, targets: np.ndarray, counts: np.ndarray, start: np.ndarray, l2: float
+    rows: np.ndarray, slots: np.ndarray, targets: np.ndarray, counts: np.ndarray, size: int, offset: float
 ) -> np.ndarray:
-    """Logistic regression on soft ``targets`` by damped Newton steps, with the weights drawn towards ``start``."""
+    """The ``size`` weights of a logistic regression on soft ``targets``, by AdaGrad with a unit L2 penalty.
 
-    def loss(weights: np.ndarray) -> float:
-        margins = features @ weights
-        return counts @ (np.logaddexp(0, margins) - targets * margins) + l2 / 2 * ((weights - start) ** 2).sum()
-
-    weights = start
-    while True:
-        predicted = sigmoid(features @ weights)
-        gradient = features.T @ (counts * (predicted - targets)) + l2 * (weights - start)
-        curvature = features.T * (counts * predicted * (1 - predicted)) @ features + l2 * np.eye(len(weights))
-        step = np.linalg.solve(curvature, gradient)
-        while np.abs(step).max() >= _TOLERANCE and loss(weights - step) >= loss(weights):
-            step /= 2
-        if np.abs(step).max() < _TOLERANCE:
-            return weights
-        weights = weights - step
+    Example ``rows[i]`` has the feature ``slots[i]``. Its margin is ``offset`` plus the weights of its features.
+    """
+    used, slots = np.unique(slots, return_inverse=True)
+    weights, squares = np.zeros(len(used)), np.ones(len(used))
+    for _ in range(_STEPS):
+        errors = counts * (sigmoid(offset + np.bincount(rows, weights[slots], len(targets))) - targets)
+        gradient = np.bincount(slots, errors[rows], len(used)) + weights
+        squares += gradient**2
+        weights -= _STEP_SIZE * gradient / np.sqrt(squares)
+    table = np.zeros(size, np.float32)
+    table[used] = weights
+    return table
