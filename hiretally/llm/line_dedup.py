@@ -39,33 +39,38 @@ def _lines(docs: DataFrame) -> DataFrame:
     return lines.select(F.struct("doc", "number").alias("place"), "line")
 
 
-def _words() -> Column:
-    """The line's words. Splitting at one plain character costs far less than a pattern match for each word."""
-    return F.array_remove(F.split(F.regexp_replace("line", r"[\x09-\x0D]", " "), " "), "")
+def _spelled_lines(docs: DataFrame) -> DataFrame:
+    """The lines with a word: ``spelled`` with single spaces, and ``n_words``. No object is made per word."""
+    is_untidy = F.col("line").contains("  ") | F.col("line").rlike(r"[\x09-\x0D]")
+    tidy = F.when(is_untidy, F.regexp_replace("line", r"[\x20\x09-\x0D]+", " ")).otherwise(F.col("line"))
+    lines = _lines(docs).where(F.col("line").rlike(WORD)).select("place", F.trim(tidy).alias("spelled"))
+    return lines.withColumn("n_words", F.expr("octet_length(spelled) - octet_length(replace(spelled, ' ')) + 1"))
 
 
-def _segments(column: str, size: str, cut: str, max_edits: int, min_length: int) -> str:
+def _segments(size: str, stretch: str, max_edits: int, min_length: int) -> str:
     """SQL for the hashes of a line's own segments, and of where those of a shorter or equally long partner could lie.
 
-    The functions ``size`` and ``cut`` measure and slice the column. The shifts are those of Li et al.,
-    "Pass-Join" (2011): segment ``j`` has at most ``j`` edits before it.
+    ``size`` is SQL for its length, and ``stretch`` for the ``{count}`` units that end with unit ``{end}``. The
+    shifts are those of Li et al., "Pass-Join" (2011): segment ``j`` has at most ``j`` edits before it.
     """
     keys, segments = [], max_edits + 1
     for extra in range(segments):
-        length = f"({size}({column}) - {extra})"
+        length = f"({size} - {extra})"
         for segment in range(segments):
-            start, end = (f"({length} * {edge} DIV {segments})" for edge in (segment, segment + 1))
+            start, end = (f"int({length} * {edge}L DIV {segments})" for edge in (segment, segment + 1))
             after = max_edits - segment
             for shift in range(max(-segment, extra - after), min(segment, extra + after) + 1):
-                stretch = f"{cut}({column}, int(greatest({start} + {shift}, 0) + 1), int({end} - {start}))"
-                keys.append(f"if({length} >= {min_length}, xxhash64({length}, {segment}, {stretch}), NULL)")
+                units = stretch.format(end=f"({end} + {shift})", count=f"({end} - {start})")
+                keys.append(f"if({length} >= {min_length}, xxhash64({length}, {segment}, {units}), NULL)")
     return f"array({', '.join(keys)})"
 
 
 def _segment_keys(max_edits: int, min_length: int) -> Column:
-    of_words = _segments("words", "size", "slice", max_edits, min_length)
-    of_characters = _segments("spelled", "length", "substr", max_edits, min_length)
-    keys = f"concat({of_words}, if(size(words) <= {min_length}, {of_characters}, array()))"
+    words = "substring_index(substring_index(spelled, ' ', {end}), ' ', -{count})"
+    characters = "substr(spelled, {end} - {count} + 1, {count})"
+    of_words = _segments("n_words", words, max_edits, min_length)
+    of_characters = _segments("length(spelled)", characters, max_edits, min_length)
+    keys = f"concat({of_words}, if(n_words <= {min_length}, {of_characters}, array()))"
     # Drops nulls and repeats, and unlike array_compact stays in generated code.
     return F.expr(f"array_except({keys}, array(bigint(NULL)))")
 
@@ -194,9 +199,8 @@ def repeated_lines(docs: DataFrame, *, max_edits: int = 1, min_length: int = MIN
         raise ValueError("max_edits must not be negative, and min_length must be above it")
     ship_package(docs.sparkSession)
     digest = F.unhex(F.md5("spelled")).alias("digest")
-    described = _lines(docs).where(F.col("line").rlike(WORD)).select("place", _words().alias("words"))
-    described = described.withColumn("spelled", F.array_join("words", " "))
-    lines = stored(described.select("place", digest, _segment_keys(max_edits, min_length).alias("segments")), "lines")
+    segments = _segment_keys(max_edits, min_length).alias("segments")
+    lines = stored(_spelled_lines(docs).select("place", digest, segments), "lines")
     copied = lines.groupBy("digest").agg(F.min("place").alias("first"), F.count("*").alias("count")).where("count > 1")
     copied = stored(copied.drop("count"), "copied-lines")
     marked = possible_matches(lines, copied, "digest").join(copied, "digest")
