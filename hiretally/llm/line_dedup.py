@@ -22,6 +22,7 @@ from hiretally.llm.corpus import WORD, certain_misses, document_key, keyed, poss
 from hiretally.llm.edit_distance import within_distance
 from hiretally.llm.text_arrays import Words, mix, small_batches
 from hiretally.llm.workers import ship_package
+from hiretally.operators.hot_keys import BROADCAST_ROWS
 
 # The fewest words, or characters, of which one may be edited.
 MIN_LENGTH = 4
@@ -238,11 +239,16 @@ def dedupe_lines(docs: DataFrame, *, max_edits: int = 1, min_length: int = MIN_L
     Null ids count as earliest. Rows with one id and one text are the same document and get the same
     result. An existing ``n_lines_removed`` is replaced. A text takes time linear in its lines, and a line
     of length ``n`` with a possible partner has about ``n ** max_edits`` variants. Only texts that may lose
-    a line are shuffled.
+    a line are shuffled, and only if the removals are too many to broadcast.
     """
     rows, repeats = keyed(docs), repeated_lines(docs, max_edits=max_edits, min_length=min_length)
-    affected = possible_matches(rows, repeats, "doc").join(repeats, "doc", "left")
-    joined = affected.unionByName(certain_misses(rows, repeats, "doc"), allowMissingColumns=True)
+    # Four line numbers weigh about as much as a narrow row.
+    (size,) = repeats.agg(F.expr("count(*) + coalesce(sum(size(numbers)), 0) DIV 4")).first()
+    if size <= BROADCAST_ROWS:
+        joined = rows.join(F.broadcast(repeats), "doc", "left")
+    else:
+        affected = possible_matches(rows, repeats, "doc").join(repeats, "doc", "left")
+        joined = affected.unionByName(certain_misses(rows, repeats, "doc"), allowMissingColumns=True)
     row = (
         F.col("row")
         .withField("text", _without(F.col("row.text"), F.col("numbers")))

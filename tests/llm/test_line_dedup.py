@@ -53,7 +53,9 @@ def test_matches_brute_force(spark, max_edits, min_length):
     assert_rows(found.select("doc_id", "text", "n_lines_removed"), brute_force(rows, max_edits, min_length))
 
 
-def test_odd_rows(odd_docs):
+@pytest.mark.parametrize("broadcast_rows", [0, 1000])
+def test_odd_rows(odd_docs, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(line_dedup, "BROADCAST_ROWS", broadcast_rows)
     found = dedupe_lines(odd_docs)
     assert found.columns == ["doc_id", "text", *CLASHING, "n_lines_removed"]
     expected = [(key, "", 10, "numbers") if key == 7 else (key, text, 0, "numbers") for key, text in ODD_ROWS]
