@@ -6,7 +6,7 @@ import logging
 import time
 from collections.abc import Sequence
 from datetime import UTC, date, datetime, timedelta
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
@@ -34,6 +34,7 @@ from hiretally.session import build_session
 from hiretally.sources import bucketed_jobs, database_log
 from hiretally.sources.appends import append_once
 from hiretally.sources.folder_store import FolderStore
+from hiretally.sources.overlay import pending_table
 from hiretally.sources.store import ConcurrentCommit, Store, Table
 from hiretally.sources.tables import Tables
 from hiretally.streaming import batches, candidates, companies, facts, floods, intake, spend
@@ -149,8 +150,11 @@ class Commands:
 
     def poll(self, every: float, once: bool) -> None:
         """Keep appending new events, each exactly once. The log needs write_time."""
-        ends = [datetime.now(UTC)] if once else polling.wall_clock(every)
-        polling.poll(self._store, lambda: self._read("log", schemas.WRITTEN_LOG), self._jobs, ends)
+        read_log = partial(self._read, "log", schemas.WRITTEN_LOG)
+        if once:
+            logger.info("%s", polling.poll_once(self._store, read_log(), self._jobs()))
+        else:
+            polling.poll(self._store, read_log, self._jobs, interval_seconds=every)
 
     def upsert(self) -> None:
         """Merge the new events into the facts, one row per key."""
@@ -162,6 +166,10 @@ class Commands:
         lookback = timedelta(hours=lookback_hours)
         logger.info("rebuilt %s", incremental.refresh_dates(self._store, self._log(by_date), self._jobs(), lookback))
 
+    def refresh_changed(self) -> None:
+        """Rebuild the dates on which the log has changed, however late. The log needs write_time."""
+        logger.info("rebuilt %s", incremental.refresh_changed_dates(self._store, self._log(by_date=True), self._jobs()))
+
     def backfill(self, dates_per_piece: int) -> None:
         """Rebuild the warehouse from the whole log, or resume doing so."""
         logger.info("rebuilt %s", backfill.backfill(self._store, self._log(), self._jobs(), dates_per_piece))
@@ -186,8 +194,9 @@ class Commands:
         """List the folders of a stored table that recent commits no longer need."""
         if not isinstance(self._store, FolderStore):
             raise ConfigError("only a [store] with a path leaves unused folders")
-        for path in self._store.unused_folders(TABLES[table], keep_commits):
-            print(path)
+        for part in (TABLES[table], pending_table(TABLES[table])):
+            for path in self._store.unused_folders(part, keep_commits):
+                print(path)
 
     def export(self, table: str, output: str | None) -> None:
         """Show a stored table, or copy it to plain Parquet."""
@@ -277,7 +286,7 @@ def build_parser() -> argparse.ArgumentParser:
     buckets = {"type": int, "help": "the parts of a new job table; by default one for 10,000 jobs"}
     by_date = {
         "action": "store_true",
-        "help": "keep a copy of the log by date and read only its news; needs write_time",
+        "help": "keep a verified copy of the log by date, and rebuild from that; needs write_time",
     }
     command(Commands.plans)
     run = command(Commands.run, output=True)
@@ -301,6 +310,7 @@ def build_parser() -> argparse.ArgumentParser:
     refresh = command(Commands.refresh)
     refresh.add_argument("--lookback-hours", type=float, default=lookback)
     refresh.add_argument("--by-date", **by_date)
+    command(Commands.refresh_changed)
     command(Commands.backfill).add_argument("--dates-per-piece", type=int, default=backfill.DATES_PER_PIECE)
     command(Commands.consolidate).add_argument("--dates", type=date.fromisoformat, nargs="+", help="by default all")
     command(Commands.restate, output=True)

@@ -11,14 +11,14 @@ from hiretally.functions.clock import utc_date
 from hiretally.functions.event_ids import id_second, is_valid_id
 from hiretally.loads.warehouse import QUARANTINE, LoadRefused, comparable, rebuilt_quarantine, rejected_ids
 from hiretally.operators.range_digests import DIGEST, Ranges, differing_minutes, missing_digests
-from hiretally.schemas import DATE, WRITTEN_LOG, struct
+from hiretally.schemas import DATE, LONG, WRITTEN_LOG, struct
 from hiretally.sources.scratch import materialize, snapshot
 from hiretally.sources.store import Store, Table
 from hiretally.sources.tables import conform
 
 DATED_LOG = Table("dated_tracking", struct(WRITTEN_LOG, dates=DATE), partition_by="dates")
-# Kept per event date too, which tells the folders that hold a minute's rows.
-DATED_DIGESTS = Table("dated_digests", struct(DIGEST, dates=DATE))
+# Kept per event date and commit too, which tells the folders that hold a minute's rows, and when they changed.
+DATED_DIGESTS = Table("dated_digests", struct(DIGEST, dates=DATE, copied_in=LONG))
 
 
 def with_event_date(log: DataFrame) -> DataFrame:
@@ -34,9 +34,13 @@ def _dated(log: DataFrame) -> DataFrame:
     return with_event_date(log).select(*DATED_LOG.schema.names)
 
 
+def _new_digests(store: Store, rows: DataFrame, known: DataFrame) -> DataFrame:
+    return missing_digests(rows, known, "dates").withColumn("copied_in", F.lit(store.version + 1))
+
+
 def _copy_all(store: Store, log: DataFrame) -> None:
     rows = _dated(snapshot(log))
-    digests = missing_digests(rows, store.empty(DATED_DIGESTS), "dates")
+    digests = _new_digests(store, rows, store.empty(DATED_DIGESTS))
     store.commit(
         DATED_LOG.overwrite(rows), DATED_DIGESTS.overwrite(digests), rebuilt_quarantine(rows), notes={"dated": True}
     )
@@ -49,7 +53,7 @@ def _copy_minutes(store: Store, log: DataFrame, minutes: Ranges) -> None:
     shrunk = DATED_LOG.partitions_of(gone)
     changes = [
         DATED_LOG.replace(store.read(DATED_LOG, shrunk).exceptAll(gone).union(added), shrunk),
-        DATED_DIGESTS.append(missing_digests(rows, known, "dates")),
+        DATED_DIGESTS.append(_new_digests(store, rows, known)),
     ]
     if not rejected_ids(added).isEmpty():
         # Other loads quarantine rows too, so only the copies that are still missing there are added.
@@ -72,3 +76,8 @@ def catch_up(store: Store, log: DataFrame, whole_rows: bool = False) -> None:
         _copy_all(store, log)
     elif minutes := differing_minutes(log, store.read(DATED_DIGESTS), whole_rows):
         _copy_minutes(store, log, minutes)
+
+
+def changed_dates(store: Store, version: int) -> list[str]:
+    """The event dates on which the copy has gained or lost rows after a commit."""
+    return DATED_LOG.partitions_of(store.read(DATED_DIGESTS).where(f"copied_in > {version} AND dates IS NOT NULL"))

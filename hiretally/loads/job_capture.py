@@ -13,7 +13,7 @@ from hiretally.loads.job_table import bucket_count, with_bucket
 from hiretally.operators.hot_keys import number_rows
 from hiretally.operators.job_changes import job_differences
 from hiretally.schemas import INT, JOB, JOB_ATTRIBUTES, JOB_CHANGES, LONG, struct
-from hiretally.sources.scratch import materialize, snapshot
+from hiretally.sources.scratch import materialize
 from hiretally.sources.store import Store, Table
 from hiretally.sources.tables import conform
 
@@ -48,7 +48,7 @@ def capture_changes(store: Store, jobs: DataFrame, polled_at: datetime) -> int:
     get ascending ids, and the time ``polled_at``, or the last poll's if the clock has gone back, so the
     jobs that apply a change log take them in the right order. Changes and rows are one commit.
     """
-    jobs = snapshot(conform(jobs, JOB))
+    jobs = materialize(conform(jobs, JOB))
     if not has_polled(store):
         _remember_all(store, jobs, bucket_count(jobs))
         return 0

@@ -49,7 +49,7 @@ logger = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Cycle:
-    """The report of one cycle, which saw the rows written before ``cycle_end``."""
+    """The report of one cycle, which saw the log as it was at ``cycle_end``."""
 
     cycle_end: datetime
     mark_before: str
@@ -67,7 +67,8 @@ def _rejects(store: Store, seen: DataFrame, since: int | None) -> list[Change]:
     """
     known, met = store.read(POLLED_DIGESTS), store.read(POLLED_REJECTS)
     if "seen_until" not in store.notes:
-        rows = snapshot(seen)
+        if (rows := snapshot(seen)).isEmpty():
+            return []
     else:
         if since is not None:
             recent = F.col("write_time") >= F.timestamp_seconds(F.lit(since - since % MINUTE))
@@ -84,8 +85,10 @@ def _rejects(store: Store, seen: DataFrame, since: int | None) -> list[Change]:
     ]
 
 
-def poll_once(store: Store, log: DataFrame, jobs: DataFrame, cycle_end: datetime, look_back: bool = True) -> Cycle:
-    """Run one cycle over the rows written before ``cycle_end``, a time with a time zone.
+def poll_once(
+    store: Store, log: DataFrame, jobs: DataFrame, as_of: datetime | None = None, look_back: bool = True
+) -> Cycle:
+    """Run one cycle over all visible rows, or replay one over those written before ``as_of``, a time with a zone.
 
     Facts, quarantine, report and marks are one commit, so a cycle that is stopped leaves no trace,
     and one that is repeated finds nothing to do. A cycle without new rows writes nothing.
@@ -94,15 +97,17 @@ def poll_once(store: Store, log: DataFrame, jobs: DataFrame, cycle_end: datetime
     row above the mark. One that shows later than that waits for the next cycle that does look back.
     """
     mark, last_end = Mark.of(store), store.notes.get("seen_until")
+    cycle_end, seen = as_of or datetime.now(UTC), comparable(store, conform(log, WRITTEN_LOG))
     last_end = datetime.fromisoformat(last_end) if last_end else cycle_end
     cycle_end = max(cycle_end, last_end)
-    seen = comparable(store, conform(log, WRITTEN_LOG)).where(F.col("write_time") < cycle_end)
+    if as_of:
+        seen = seen.where(F.col("write_time") < cycle_end)
     readable = materialize(filter_since_mark(seen, mark.time).where(is_real_time("ts")))
     ahead = readable.where(F.col("ts") > mark.time)
     greatest, earliest = ahead.agg(F.max("ts"), F.unix_seconds(F.least(F.min("write_time"), F.lit(last_end)))).first()
 
     cycle, notes = Cycle(cycle_end, mark.time, mark.time), {**mark.notes(), "seen_until": cycle_end.isoformat()}
-    changes = _rejects(store, seen, None if look_back else earliest)
+    changes = _rejects(store, seen.where("write_time IS NOT NULL"), None if look_back else earliest)
     if greatest:
         loaded, reached = mark.untaken(store, readable), Mark(greatest, tracked=True)
         facts = materialize(hourly_facts(countable(store, loaded), jobs))
@@ -116,7 +121,7 @@ def poll_once(store: Store, log: DataFrame, jobs: DataFrame, cycle_end: datetime
 
 
 def wall_clock(interval_seconds: float = INTERVAL_SECONDS) -> Iterator[datetime]:
-    """Cycle ends without end, a pause apart."""
+    """The present time, again and again, a pause apart."""
     while True:
         yield datetime.now(UTC)
         time.sleep(interval_seconds)
@@ -127,13 +132,14 @@ def poll(
     read_log: Callable[[], DataFrame],
     read_jobs: Callable[[], DataFrame],
     cycle_ends: Iterable[datetime] | None = None,
-    look_back_every: int = LOOK_BACK_EVERY,
+    interval_seconds: float = INTERVAL_SECONDS,
 ) -> None:
-    """Run a cycle for each of ``cycle_ends``, by default every 30 seconds until it is stopped.
+    """Run cycles ``interval_seconds`` apart until it is stopped, or replay one as of each of ``cycle_ends``.
 
     The log, the job table and the store are read anew for each cycle, so upkeep can run in between.
-    The first cycle looks back over the whole log, and then one in ``look_back_every``.
+    The first cycle looks back over the whole log, and then one in ``LOOK_BACK_EVERY``.
     """
-    for number, cycle_end in enumerate(wall_clock() if cycle_ends is None else cycle_ends):
+    live = (None for _ in wall_clock(interval_seconds))
+    for number, as_of in enumerate(live if cycle_ends is None else cycle_ends):
         store.refresh()
-        logger.info("%s", poll_once(store, read_log(), read_jobs(), cycle_end, number % look_back_every == 0))
+        logger.info("%s", poll_once(store, read_log(), read_jobs(), as_of, number % LOOK_BACK_EVERY == 0))

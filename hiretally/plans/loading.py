@@ -80,7 +80,7 @@ def refresh_out_of_order(spark: SparkSession, data_dir: str) -> DataFrame:
     data, store = DataFolder(spark, data_dir), FolderStore.scratch(spark, "warehouse")
     log = data.tracking(WRITTEN_LOG)
     for visible in (log.where(F.unix_seconds("write_time") % SLOW_ROWS != 0), log):
-        incremental.refresh_dates(store, visible, data.jobs())
+        incremental.refresh_changed_dates(store, visible, data.jobs())
     return backfill.manifest(store.read(FACTS))
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hiretally.loads import publish
-from hiretally.operators import audiences, job_changes, job_reports, sketches, spend_reports, visitors
+from hiretally.operators import audiences, job_changes, job_reports, sketches, spend_controls, spend_reports, visitors
 from hiretally.sources.folder_store import FolderStore
 from hiretally.sources.tables import Tables, open_tables
 
@@ -135,3 +135,15 @@ def approx_audience_overlap(spark: SparkSession, inputs: str | Tables) -> DataFr
 def heavy_hitter_visitors(spark: SparkSession, inputs: str | Tables) -> DataFrame:
     """The visitors who each make at least a thousandth of all clicks."""
     return sketches.heavy_hitter_visitors(open_tables(spark, inputs).tracking())
+
+
+def campaign_budget_pacing(spark: SparkSession, inputs: str | Tables) -> DataFrame:
+    """Each campaign's weekly spend against its budget, and the day on which that was used up."""
+    data = open_tables(spark, inputs)
+    return spend_controls.campaign_budget_pacing(data.tracking(), data.budgets())
+
+
+def reviewed_invalid_clicks(spark: SparkSession, inputs: str | Tables) -> DataFrame:
+    """The share of each publisher's daily clicks that spot checks found invalid."""
+    data = open_tables(spark, inputs)
+    return spend_controls.reviewed_invalid_clicks(data.tracking(), data.click_reviews())

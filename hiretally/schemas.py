@@ -81,6 +81,8 @@ JOB_CHANGES = struct(
     group_id=LONG,
     campaign_id=LONG,
 )
+CAMPAIGN_BUDGET = struct(campaign_id=LONG, weekly_budget=DOUBLE)
+CLICK_REVIEWS = struct(review_id=LONG, click_id=STRING, verdict=STRING, reviewed_at=TIMESTAMP)
 PUBLISHER = struct(id=LONG, publisher_name=STRING)
 
 HOURLY_FACTS = struct(

@@ -22,6 +22,7 @@ import zlib
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
 from dataclasses import dataclass
+from weakref import WeakSet
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -68,6 +69,8 @@ _OTHER_TYPES = {
     **dict.fromkeys(("pymysql", "MySQLdb", "mysql.connector"), _MYSQL_TYPES),
 }
 
+_registered: WeakSet[SparkSession] = WeakSet()
+
 
 def united(runs: Iterable[Sequence[int]]) -> Runs:
     """The ids that are in any of these runs."""
@@ -166,7 +169,9 @@ class _LogTable:
 
 def _to_arrow(values: Sequence, kind: pa.DataType) -> pa.Array:
     """Times come as text or as objects, and are UTC unless they have a zone."""
-    return pa.array(values).cast(pa.timestamp("us")).cast(kind) if pa.types.is_timestamp(kind) else pa.array(values, kind)
+    if pa.types.is_timestamp(kind):
+        return pa.array(values).cast(pa.timestamp("us")).cast(kind)
+    return pa.array(values, kind)
 
 
 def _from_arrow(values: pa.Array) -> list:
@@ -325,5 +330,7 @@ class DatabaseLog(DataSource):
 
 def register(spark: SparkSession) -> None:
     """Make ``dbapi`` known to a session. The code travels with it, so executors need only the database module."""
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    spark.dataSource.register(DatabaseLog)
+    if spark not in _registered:
+        cloudpickle.register_pickle_by_value(sys.modules[__name__])
+        spark.dataSource.register(DatabaseLog)
+        _registered.add(spark)

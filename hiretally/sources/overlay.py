@@ -45,9 +45,9 @@ class OverlaidStore(Store):
         keys = pending.select(*(F.col(name).alias(f"pending_{name}") for name in table.key.columns))
         same_key = [F.col(name).eqNullSafe(F.col(f"pending_{name}")) for name in table.key.columns]
         beside = written.where(table.in_partitions(changed))
-        merged = table.key.merge(beside.join(keys, same_key, "left_semi").withColumn("revision", F.lit(0)).union(pending))
+        outdated = beside.join(keys, same_key, "left_semi").withColumn("revision", F.lit(0))
         unchanged = written.where(~table.in_partitions(changed)).union(beside.join(keys, same_key, "left_anti"))
-        return unchanged.union(conform(merged, table.schema))
+        return unchanged.union(conform(table.key.merge(outdated.union(pending)), table.schema))
 
     def _as_written(self, change: Change) -> list[Change]:
         """A change as plain changes to its table and to that table's pending rows."""

@@ -138,6 +138,12 @@ class Tables(ABC):
     def publishers(self) -> DataFrame:
         return self._read("master_publisher", schemas.PUBLISHER)
 
+    def budgets(self) -> DataFrame:
+        return self._read("campaign_budget", schemas.CAMPAIGN_BUDGET)
+
+    def click_reviews(self) -> DataFrame:
+        return self._read("click_reviews", schemas.CLICK_REVIEWS)
+
     def foreign_events(self) -> DataFrame:
         return self._read("events", schemas.FOREIGN_EVENTS)
 

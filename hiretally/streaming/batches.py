@@ -95,6 +95,12 @@ def catch_up(query: StreamingQuery) -> None:
     query.processAllAvailable()
 
 
+def read_buckets(store: Store, table: Table, rows: DataFrame) -> DataFrame:
+    """At least those rows of a table that lie on the ``dates`` and in the ``bucket`` of one of ``rows``."""
+    dates, buckets = rows.selectExpr("collect_set(string(dates))", "collect_set(string(bucket))").first()
+    return store.read(table, dates).where(f"bucket IN ({', '.join(buckets) or 'NULL'})")
+
+
 def first_arrivals(stream: DataFrame, key: Sequence[str]) -> DataFrame:
     """One row for each ``key``, in the batch that first brings it. Write it with the state output ``update``.
 

@@ -12,7 +12,7 @@ from hiretally.operators.job_changes import changed_states, latest_states
 from hiretally.schemas import DATE, DOUBLE, EVENT_TYPES, INT, JOB_CHANGES, LONG, TRACKING, struct
 from hiretally.sources.scratch import materialize
 from hiretally.sources.store import Key, Store, Table
-from hiretally.streaming.batches import BatchResult, batch_writer
+from hiretally.streaming.batches import BatchResult, batch_writer, read_buckets
 
 # A date's job rows are sorted by bucket, so that a read can skip the row groups of other companies.
 COMPANY_BUCKETS = 4096
@@ -74,10 +74,10 @@ def company_totals_writer(log: DataFrame, changes: DataFrame, store: Store, chec
         left = materialize(left.join(moved, "job_id"))
         brought = fresh.union(left.withColumn("company_id", F.col("after")).select(*fresh.columns))
         news = brought.unionByName(left.select("job_id", "company_id", "dates"), allowMissingColumns=True)
-        news = news.withColumns({"bucket": _bucket("company_id"), "changed": F.lit(True)})
+        news = materialize(news.withColumns({"bucket": _bucket("company_id"), "changed": F.lit(True)}))
 
-        day, stored = F.struct("company_id", "dates").alias("day"), store.read(JOB_DAYS, JOB_DAYS.slices_of(news))
-        stored = stored.select("*", day).join(news.select(day), "day", "left_semi")
+        day = F.struct("company_id", "dates").alias("day")
+        stored = read_buckets(store, JOB_DAYS, news).select("*", day).join(news.select(day), "day", "left_semi")
         rows = stored.join(moved, "job_id", "left_anti").unionByName(news, allowMissingColumns=True)
         days = materialize(rows.groupBy(*_JOB_DAY).agg(*summed(*_MEASURES), F.bool_or("changed").alias("changed")))
         jobs = F.expr(f"count_if(job_id != 0 AND {_HAS_EVENTS}) AS jobs")

@@ -10,7 +10,7 @@ from hiretally.operators.events import funnel_events
 from hiretally.schemas import CLICK, CONVERSION, DATE, DOUBLE, INT, LONG, TIMESTAMP, struct
 from hiretally.sources.scratch import materialize
 from hiretally.sources.store import Key, Store, Table
-from hiretally.streaming.batches import BatchResult, batch_writer
+from hiretally.streaming.batches import BatchResult, batch_writer, read_buckets
 
 DAILY_CAP = 20.0
 # A date's seconds are sorted by bucket, so that a read can skip the row groups of other campaigns.
@@ -120,8 +120,8 @@ def spend_alerts_writer(log: DataFrame, store: Store, checkpoint: str, cap: floa
         )
         # A cent of slack covers the rounding of the running sum.
         undecided = days.where(~follows_alert & F.expr(f"coalesce(charged, 0) + more >= {cap}D - 0.01"))
-        buckets = SPEND_BY_SECOND.slices_of(undecided.where("charged IS NOT NULL").withColumn("bucket", bucket))
-        history = store.read(SPEND_BY_SECOND, buckets).unionByName(fresh).join(undecided, key, "left_semi")
+        begun = undecided.where("charged IS NOT NULL").withColumn("bucket", bucket)
+        history = read_buckets(store, SPEND_BY_SECOND, begun).unionByName(fresh).join(undecided, key, "left_semi")
         revised = undecided.select(*key).join(spend_alerts(history, cap), key, "left")
         return BatchResult(
             [

@@ -7,13 +7,13 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-TABLES = ("tracking", "tracking_feed", "warehouse_facts", "job", "job_changes", "master_publisher", "events")
+from tests.tables import SCHEMAS
 
 
 def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with a view for each of a folder's tables."""
     connection = duckdb.connect()
-    for table in TABLES:
+    for table in SCHEMAS:
         connection.execute(f"CREATE VIEW {table} AS FROM '{data_dir}/{table}.parquet'")
     return connection
 

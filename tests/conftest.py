@@ -20,6 +20,10 @@ def spark():
             # The tests run many tiny jobs, which the JVM's quick compiler alone serves best.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": "8",
+            # These spare each restart of a stream a compilation, and each write some small files.
+            "spark.sql.artifact.isolation.enabled": "false",
+            "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+            "spark.hadoop.mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
             "spark.sql.session.timeZone": "America/St_Johns",
         },
     )

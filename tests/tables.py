@@ -23,6 +23,8 @@ SCHEMAS = {
     "job_changes": schemas.JOB_CHANGES,
     "master_publisher": schemas.PUBLISHER,
     "events": schemas.FOREIGN_EVENTS,
+    "campaign_budget": schemas.CAMPAIGN_BUDGET,
+    "click_reviews": schemas.CLICK_REVIEWS,
 }
 GREGORIAN_START = datetime(1582, 10, 15, tzinfo=UTC)
 HUGE = 2**63 - 1
@@ -220,6 +222,20 @@ def _odd_feed(rng: random.Random) -> list[dict]:
     return rows + rng.sample(rows, 40)
 
 
+def _odd_reviews(rng: random.Random, log: list[dict]) -> list[dict]:
+    ids = [row["create_time"] for row in log[::5]]
+    reviews = [
+        {
+            "review_id": number,
+            "click_id": click_id and rng.choice([click_id, click_id.upper()]),
+            "verdict": rng.choice(["valid", "valid", "invalid", "Invalid", "unsure", None]),
+            "reviewed_at": at(rng.choice(["2025-04-01", "2025-04-02"])),
+        }
+        for number, click_id in enumerate(rng.choices(ids, k=2 * len(ids)))
+    ]
+    return reviews + reviews[:20]
+
+
 def odd_tables(seed: int) -> dict[str, list[dict]]:
     """Every table, as small and as awkward as it is allowed to be."""
     rng = random.Random(seed)
@@ -228,12 +244,15 @@ def odd_tables(seed: int) -> dict[str, list[dict]]:
     publishers = [(1, "Zeta"), (1, "Älpha"), (1, None), (1, "Zeta"), (2, None), (None, "Nobody"), (44, "Idle")]
     times = [None, GREGORIAN_START, GREGORIAN_START - timedelta(microseconds=1), at("5237-01-01 00:00:00")]
     times += [at("1969-12-31 23:59:59.999999"), at("2025-03-09 02:30:00.000001")]
+    log, budgets = _odd_log(rng), {10: 30.0, 11: 0.0, 0: math.nan, 12: -1.0, 99: None}
     return {
-        "tracking": _odd_log(rng),
+        "tracking": log,
         "warehouse_facts": _odd_facts(rng),
         "job_changes": _odd_changes(rng),
         "tracking_feed": _odd_feed(rng),
         "job": [dict(zip(schemas.JOB.names, job)) for job in jobs],
         "master_publisher": [dict(zip(schemas.PUBLISHER.names, publisher)) for publisher in publishers],
         "events": [{"event_id": n, "ts": ts} for n in (0, 0, -1, 2**48 + 5, HUGE) for ts in times],
+        "campaign_budget": [{"campaign_id": key, "weekly_budget": budget} for key, budget in budgets.items()],
+        "click_reviews": _odd_reviews(rng, log),
     }

@@ -64,7 +64,9 @@ def test_generated_events_go_through_a_stream_and_upkeep(spark, run, tmp_path):
     assert_rows(exported.select("hours", "company_id"), [(hour, 501) for hour in range(24)])
 
 
-@pytest.mark.parametrize("command", ["first-load", "upsert", "refresh", "refresh --by-date", "backfill", "poll --once"])
+@pytest.mark.parametrize(
+    "command", ["first-load", "upsert", "refresh", "refresh --by-date", "refresh-changed", "backfill", "poll --once"]
+)
 def test_every_loader_fills_an_empty_store(spark, run, tmp_path, command):
     write_folder(tmp_path, tracking=[event("2025-03-03 10:00:00")])
     run(sections(tmp_path, log="tracking.parquet", jobs="job.parquet", store="store"), command)

@@ -20,7 +20,7 @@ from hiretally.streaming.batches import catch_up, running
 from hiretally.streaming.facts import append_facts_writer
 from tests.compare import assert_rows
 from tests.faults import stopped_at
-from tests.tables import HUGE, arrow_table, at, event, frame, job_table
+from tests.tables import HUGE, arrow_table, event, frame, job_table
 
 JOB_IDS = pick(TRACKING, "job_id")
 
@@ -140,7 +140,7 @@ def test_a_failed_job_leaves_no_row_and_its_id_free(spark, log, sql):
 def test_a_repeated_call_adds_no_row_and_values_survive(spark, log, database, tmp_path, kind):
     through_jdbc = Source("jdbc", {"url": database.options["url"], "dbtable": "tracking"})
     target = {"dbapi": log, "jdbc": through_jdbc, "parquet": parquet(str(tmp_path / "log"))}[kind]
-    odd = event("2025-03-03 10:00:00", "é' ", job_id=HUGE, bid=float("-inf"), write_time=at("2025-03-09 02:30:00.000001"))
+    odd = event("2025-03-09 02:30:00.000001", "é' ", job_id=HUGE, bid=float("-inf"))
     rows = frame(spark, [odd, odd, {}], ARRIVALS).coalesce(2)
     for append_id in ("../a", "../a", "b"):
         append_once(target, rows, append_id)

@@ -38,6 +38,16 @@ def test_a_row_that_shows_days_out_of_order_is_counted_exactly_once(spark, open_
     assert total_clicks(open_store()) == 3 and open_store().read(QUARANTINE).count() == 1
 
 
+def test_without_a_lookback_exactly_the_dates_with_new_rows_are_rebuilt_also_after_a_stop(spark, store, jobs):
+    log = [*PROMPT, event("2025-03-09 10:00:00")]
+    assert incremental.refresh_changed_dates(store, frame(spark, log), jobs) == ["2025-03-03", "2025-03-09"]
+    grown = frame(spark, [*log, PROMPT[0]])
+    with stopped_at(store, after=True):
+        incremental.refresh_changed_dates(store, grown, jobs)
+    assert [incremental.refresh_changed_dates(store, grown, jobs) for _ in range(2)] == [["2025-03-03"], []]
+    assert total_clicks(store) == 4
+
+
 def test_a_fast_clock_shuts_nothing_out_and_a_repair_keeps_what_a_load_stored(spark, store, jobs):
     log = [*PROMPT, event("2025-03-03 10:01:00", write_time=at("2025-03-03 15:00:00"))]
     incremental.refresh_dates(store, frame(spark, log), jobs)
@@ -93,6 +103,11 @@ def test_the_poller_takes_a_row_above_the_mark_whenever_it_shows(spark, store, j
     assert (total_clicks(store), store.read(QUARANTINE).count(), store.version) == (3, 1, 2)
 
 
+def test_a_live_cycle_takes_rows_whatever_their_write_time(spark, store, jobs):
+    log = [event("2025-03-03 10:00:00", write_time=written) for written in (at("4000-01-01"), None)]
+    assert polling.poll_once(store, frame(spark, log), jobs).clicks == 2
+
+
 def test_the_poller_quarantines_an_old_bad_row_once_when_it_next_looks_back(spark, store, jobs):
     bad = event("2025-03-01 08:00:00", ts=None)
     polling.poll_once(store, frame(spark, [*PROMPT, bad]), jobs, at("2025-03-03 10:01:00"))

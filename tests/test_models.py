@@ -16,6 +16,7 @@ from hiretally.models import attribution, budget, forecast, fraud, rates, segmen
 from hiretally.operators.events import funnel_events
 from hiretally.plans import modelling
 from hiretally.plans.modelling import CUTOFF
+from hiretally.plans.reports import reviewed_invalid_clicks
 from hiretally.schemas import JOB, STORED_FACTS
 from hiretally.sources.folder_store import FolderStore
 from hiretally.sources.tables import DataFolder
@@ -300,6 +301,14 @@ def test_a_proposal_keeps_each_budget_and_expects_no_less(spark, data_dir):
     assert (campaigns.expected_qualified_proposed >= campaigns.expected_qualified_now - 1e-9).all()
 
 
+def test_spot_checks_find_far_more_invalid_clicks_on_the_days_with_a_high_fraud_score(spark, large_sample_dir):
+    scores = modelling.click_fraud_scores(spark, large_sample_dir)
+    days = reviewed_invalid_clicks(spark, large_sample_dir).join(scores, ["publisher_id", "dates"])
+    shares = days.groupBy(F.col("fraud_score") >= 0.1).agg(F.expr("sum(invalid_clicks) / sum(reviewed_clicks)"))
+    share = dict(shares.collect())
+    assert share[True] > 3 * share[False], share
+
+
 def test_a_proposal_wins_more_at_the_yields_of_the_held_out_week(spark, large_sample_dir):
     data = DataFolder(spark, large_sample_dir)
     earlier = F.col("write_time") < CUTOFF

@@ -207,7 +207,7 @@ def test_a_failed_check_leaves_the_old_rows(spark, open_store):
     assert_rows(open_store().read(PLAIN), [(1, MONDAY)])
 
 
-def test_a_split_takes_three_queries_that_all_have_the_date_filter(spark, database, monkeypatch):
+def test_a_split_takes_one_query_per_level_and_all_have_the_date_filter(spark, database, monkeypatch):
     rows = [fact(f"2025-03-0{3 + job % 2}", job_id=job**3) for job in range(1200)]
     store = JdbcStore(database)
     store.commit(FACTS.append(frame(spark, rows, STORED_FACTS)))
@@ -216,7 +216,7 @@ def test_a_split_takes_three_queries_that_all_have_the_date_filter(spark, databa
     monkeypatch.setattr(database, "_rows_per_task", lambda rows: 100)
 
     monday = store.read(FACTS, ["2025-03-03"])
-    assert len(queries) == 3 and all("'2025-03-03'" in sql for sql in queries)
+    assert len(queries) == 4 and all("'2025-03-03'" in sql for sql in queries)
     sizes = [size for _, size in monday.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 600 and max(sizes) <= 100
 
