@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from hiretally.llm.corpus import stored
 from hiretally.llm.workers import ship_package, unused_folder
+from hiretally.operators.hot_keys import lookup
 
 FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
 
@@ -191,6 +192,26 @@ class Manifest:
         """``doc_id`` and ``digest`` of the rows that the manifest lacks: new or changed ones, and extra copies."""
         return self._digests(docs).exceptAll(self._leaves.select("doc_id", "digest"))
 
+    def changes_since(self, older: "Manifest") -> DataFrame:
+        """Each ``doc_id`` that differs between two releases, with its ``change``: added, removed or changed.
+
+        No text is needed, and the leaves of a source with the same subroot in both are not shuffled. An id
+        that has both lost and gained a row is changed, and one more copy of a row counts as added. Null ids
+        count as one id. Both manifests must cover the same fields; their shapes may differ.
+        """
+        if self._fields != older._fields:
+            raise ValueError("manifests of different fields cannot be compared")
+
+        def differing(manifest: Manifest, other: Manifest, sign: int) -> DataFrame:
+            trees = manifest._outer.select("tree", "subroot").subtract(other._outer.select("tree", "subroot"))
+            leaves = lookup(manifest._leaves, trees.select("tree"), "tree", "left_semi")
+            return leaves.select("doc_id", "digest", F.lit(sign).alias("copies"))
+
+        both = differing(self, older, 1).union(differing(older, self, -1))
+        rows = both.groupBy("doc_id", "digest").agg(F.sum("copies").alias("copies")).where("copies != 0")
+        change = F.when(F.min("copies") > 0, "added").when(F.max("copies") < 0, "removed").otherwise("changed")
+        return rows.groupBy("doc_id").agg(change.alias("change"))
+
     def _with_presented(self, docs: DataFrame) -> DataFrame:
         """The leaves, each with the digest that ``docs`` now has in its place."""
         digests, key = stored(self._digests(docs), "presented-leaves"), F.struct("doc_id").alias("key")

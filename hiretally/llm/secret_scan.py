@@ -14,7 +14,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hiretally.llm import secret_patterns
-from hiretally.llm.corpus import stored, texts
+from hiretally.llm.corpus import document_key, stored, texts, whole_text
+from hiretally.llm.pii import masked
+from hiretally.llm.pii_patterns import Span
+from hiretally.llm.rewriting import rewrite_texts
 from hiretally.llm.secret_patterns import BASE_KINDS, ENDPOINT, IDENTIFIER, KINDS, RULES, SECRET, SUSPECT
 from hiretally.llm.workers import ship_package
 
@@ -23,7 +26,7 @@ REACH = 300
 
 _SPAN = {"kind": pa.string(), "start": pa.int32(), "end": pa.int32()}
 _PART = {**_SPAN, "scope": pa.int32(), "covered": pa.bool_()}
-_SCANNED = """doc_id bigint, base array<struct<kind: string, start: int, end: int>>,
+_SCANNED = """doc_id {key}, base array<struct<kind: string, start: int, end: int>>,
     parts array<struct<kind: string, start: int, end: int, scope: int, covered: boolean>>"""
 
 
@@ -106,10 +109,16 @@ def find_secrets(docs: DataFrame, *, reach: int = REACH) -> DataFrame:
     no spans, an empty table gives no rows, and other columns are ignored. A text takes linear time, and
     only the positions of parts are shuffled; no secret is ever written anywhere.
     """
+    return _secrets_of(texts(docs), reach)
+
+
+def _secrets_of(docs: DataFrame, reach: int) -> DataFrame:
+    """``find_secrets`` for rows of a whole ``text`` and a ``doc_id`` of any type."""
     if reach < 1:
         raise ValueError("reach must be at least 1")
     ship_package(docs.sparkSession)
-    scanned = texts(docs).mapInArrow(_scan, _SCANNED).withColumn("row", F.monotonically_increasing_id())
+    schema = _SCANNED.format(key=docs.schema["doc_id"].dataType.simpleString())
+    scanned = docs.mapInArrow(_scan, schema).withColumn("row", F.monotonically_increasing_id())
     scanned, roles = stored(scanned, "secret-parts"), (SECRET, IDENTIFIER, ENDPOINT)
     members = F.filter(F.array(*roles), lambda part: ~part["covered"])
     credential = F.struct(*(_span(F.col(role)).alias(role) for role in roles)).alias("credential")
@@ -124,3 +133,19 @@ def find_secrets(docs: DataFrame, *, reach: int = REACH) -> DataFrame:
         _in_order(F.concat("base", F.coalesce("added", F.array()))).alias("spans"),
         F.coalesce("credentials", F.array()).alias("credentials"),
     )
+
+
+def _redacted(text: str, spans: list[dict]) -> str:
+    return masked(text, (Span(*(span[name] for name in _SPAN)) for span in spans))
+
+
+def redact_secrets(docs: DataFrame, *, reach: int = REACH) -> DataFrame:
+    """All rows and columns, with ``[KIND]`` in ``text`` for each span of ``find_secrets``.
+
+    Overlapping spans share the first one's mask. A text without a span, a null or empty one too, stays as
+    it is, null and repeated ids make no difference, and an empty table stays empty. A text takes linear
+    time. Only those that may hold a secret can be shuffled, and none is written to the shared folder.
+    """
+    found = _secrets_of(docs.select(document_key().alias("doc_id"), whole_text().alias("text")), reach)
+    edits = found.where(F.size("spans") > 0).selectExpr("doc_id AS doc", "spans AS edits").distinct()
+    return rewrite_texts(docs, edits, _redacted)

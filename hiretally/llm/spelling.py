@@ -7,6 +7,7 @@ halves. If a route is crowded, the stretch that holds the error is halved again,
 """
 
 import math
+import re
 from collections.abc import Iterator
 from functools import reduce
 
@@ -15,8 +16,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hiretally.llm.corpus import stored, texts
+from hiretally.llm.corpus import document_key, possible_matches, stored, texts, whole_text
 from hiretally.llm.fm_index import LEFT, RIGHT, WordIndex
+from hiretally.llm.rewriting import rewrite_texts
 from hiretally.llm.workers import ship_package
 from hiretally.operators.hot_keys import broadcast_if_small
 
@@ -29,6 +31,7 @@ DOMINANCE = 5
 SHARD_SYMBOLS = 500_000
 
 _CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+_TO_LOWER, _TO_UPPER = str.maketrans(_CAPITALS, _CAPITALS.lower()), str.maketrans(_CAPITALS.lower(), _CAPITALS)
 
 
 def word_occurrences(docs: DataFrame, min_length: int = MIN_LENGTH) -> DataFrame:
@@ -37,10 +40,14 @@ def word_occurrences(docs: DataFrame, min_length: int = MIN_LENGTH) -> DataFrame
     Null and empty texts have none, repeated rows all count, and other columns are ignored. A text of
     any length takes linear time.
     """
+    return _words_of(texts(docs), min_length)
+
+
+def _words_of(docs: DataFrame, min_length: int) -> DataFrame:
     runs = F.regexp_extract_all("text", F.lit(f"{LETTER}{{{max(min_length, 1)},}}"), F.lit(0))
     # Both branches agree on ASCII, where the first is several times faster.
     lowered = f"if(octet_length(run) = length(run), lower(run), translate(run, '{_CAPITALS}', lower('{_CAPITALS}')))"
-    return texts(docs).select("doc_id", F.explode(runs).alias("run")).selectExpr("doc_id", f"{lowered} AS word")
+    return docs.select("doc_id", F.explode(runs).alias("run")).selectExpr("doc_id", f"{lowered} AS word")
 
 
 def count_words(occurrences: DataFrame, min_length: int = MIN_LENGTH, min_count: int = MIN_COUNT) -> DataFrame:
@@ -155,3 +162,34 @@ def group_variants(
 def spelling_variants(docs: DataFrame, *, min_length: int = MIN_LENGTH, min_count: int = MIN_COUNT) -> DataFrame:
     """``group_variants`` of the words of all documents."""
     return group_variants(count_words(word_occurrences(docs, min_length), min_length, min_count))
+
+
+def _respelled(text: str, variants: list[dict]) -> str:
+    roots = {variant["word"]: variant["root"] for variant in variants}
+
+    def usual(match: re.Match) -> str:
+        run = match[0]
+        if (root := roots.get(run.translate(_TO_LOWER))) is None:
+            return run
+        capitals = len(root) if run.isupper() else int(run[0] in _CAPITALS)
+        return root[:capitals].translate(_TO_UPPER) + root[capitals:]
+
+    return re.sub(f"{LETTER}+", usual, text)
+
+
+def respell(docs: DataFrame, groups: DataFrame) -> DataFrame:
+    """All rows and columns, with each ``word`` of ``group_variants`` replaced by its ``root`` in ``text``.
+
+    A rare word can be right and still lie next to a frequent one, so pass only the groups that you trust.
+    A word in capitals or with a leading one keeps that form, as far as A to Z go. All else stays as it is,
+    null and empty texts and empty tables too, and null or repeated ids make no difference. A text takes
+    linear time, and only those that may hold a variant can be shuffled.
+    """
+    variants = stored(groups.where("word != root").select("word", "root"), "variants")
+    (shortest,) = variants.agg(F.min(F.length("word"))).first()
+    if shortest is None:
+        return docs
+    words = _words_of(docs.select(document_key().alias("doc_id"), whole_text().alias("text")), shortest)
+    found = possible_matches(words, variants, "word").join(variants, "word")
+    edits = found.groupBy(F.col("doc_id").alias("doc")).agg(F.collect_set(F.struct("word", "root")).alias("edits"))
+    return rewrite_texts(docs, edits, _respelled)

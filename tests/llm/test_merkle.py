@@ -59,3 +59,17 @@ def test_a_lone_leaf_is_the_root(spark, tmp_path):
 def test_an_empty_table_has_no_root(spark, tmp_path):
     manifest = manifest_of(spark, tmp_path, [])
     assert manifest.root is None and manifest.verify(documents(spark, ROWS)).count() == 0
+
+
+def test_two_releases_are_compared_from_their_manifests_alone(spark, tmp_path):
+    same, lost, edited, moved, copied, new, nameless = ((key, "web", "en", 1, "x") for key in (*range(100, 106), None))
+    before = [*ROWS[:40], same, lost, edited, moved, copied]
+    after = [*ROWS[:40], same, (*edited[:4], None), (103, "books", *moved[2:]), copied, copied, new, nameless]
+    older, newer = manifest_of(spark, tmp_path / "1", before), manifest_of(spark, tmp_path / "2", after)
+    expected = [(101, "removed"), (102, "changed"), (103, "changed"), (104, "added"), (105, "added"), (None, "added")]
+    assert_rows(newer.changes_since(older), expected)
+    assert newer.changes_since(newer).isEmpty()
+
+    write_manifest(documents(spark, []), str(tmp_path / "3"), fields=["text"])
+    with pytest.raises(ValueError, match="fields"):
+        newer.changes_since(Manifest(spark, str(tmp_path / "3")))
