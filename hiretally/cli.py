@@ -22,6 +22,7 @@ from hiretally.loads import (
     incremental,
     job_capture,
     job_table,
+    key_refresh,
     maintenance,
     polling,
     publish,
@@ -170,6 +171,11 @@ class Commands:
         """Rebuild the dates on which the log has changed, however late. The log needs write_time."""
         logger.info("rebuilt %s", incremental.refresh_changed_dates(self._store, self._log(by_date=True), self._jobs()))
 
+    def refresh_keys(self) -> None:
+        """Correct only the keys for which the log has changed, however late. The log needs write_time."""
+        done = key_refresh.refresh_changed_keys(self._store, self._log(by_date=True), self._jobs())
+        logger.info("corrected %d keys and rebuilt %s", done.upserted_keys, done.rebuilt)
+
     def backfill(self, dates_per_piece: int) -> None:
         """Rebuild the warehouse from the whole log, or resume doing so."""
         logger.info("rebuilt %s", backfill.backfill(self._store, self._log(), self._jobs(), dates_per_piece))
@@ -311,6 +317,7 @@ def build_parser() -> argparse.ArgumentParser:
     refresh.add_argument("--lookback-hours", type=float, default=lookback)
     refresh.add_argument("--by-date", **by_date)
     command(Commands.refresh_changed)
+    command(Commands.refresh_keys)
     command(Commands.backfill).add_argument("--dates-per-piece", type=int, default=backfill.DATES_PER_PIECE)
     command(Commands.consolidate).add_argument("--dates", type=date.fromisoformat, nargs="+", help="by default all")
     command(Commands.restate, output=True)

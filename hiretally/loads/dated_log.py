@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from hiretally.functions.clock import utc_date
 from hiretally.functions.event_ids import id_second, is_valid_id
 from hiretally.loads.warehouse import QUARANTINE, LoadRefused, comparable, rebuilt_quarantine, rejected_ids
+from hiretally.operators.events import funnel_events
 from hiretally.operators.range_digests import DIGEST, Ranges, differing_minutes, missing_digests
-from hiretally.schemas import DATE, LONG, WRITTEN_LOG, struct
+from hiretally.schemas import DATE, FACT_KEY, HOURLY_FACTS, LONG, WRITTEN_LOG, pick, struct
 from hiretally.sources.scratch import materialize, snapshot
 from hiretally.sources.store import Store, Table
 from hiretally.sources.tables import conform
@@ -19,6 +20,8 @@ from hiretally.sources.tables import conform
 DATED_LOG = Table("dated_tracking", struct(WRITTEN_LOG, dates=DATE), partition_by="dates")
 # Kept per event date and commit too, which tells the folders that hold a minute's rows, and when they changed.
 DATED_DIGESTS = Table("dated_digests", struct(DIGEST, dates=DATE, copied_in=LONG))
+# The fact keys of the rows that came or went, until a refresh by key has seen to them.
+STALE_KEYS = Table("stale_keys", pick(HOURLY_FACTS, *FACT_KEY))
 
 
 def with_event_date(log: DataFrame) -> DataFrame:
@@ -30,6 +33,15 @@ def can_be_dated(log: DataFrame) -> bool:
     return "write_time" in log.columns
 
 
+def notes_keys(store: Store) -> bool:
+    return store.notes.get("notes_keys", False)
+
+
+def start_noting_keys(store: Store) -> None:
+    """From now on, whichever job changes the copy fills ``STALE_KEYS`` in the same commit."""
+    store.commit(notes={"notes_keys": True})
+
+
 def _dated(log: DataFrame) -> DataFrame:
     return with_event_date(log).select(*DATED_LOG.schema.names)
 
@@ -55,6 +67,8 @@ def _copy_minutes(store: Store, log: DataFrame, minutes: Ranges) -> None:
         DATED_LOG.replace(store.read(DATED_LOG, shrunk).exceptAll(gone).union(added), shrunk),
         DATED_DIGESTS.append(_new_digests(store, rows, known)),
     ]
+    if notes_keys(store):
+        changes.append(STALE_KEYS.append(funnel_events(added.union(gone)).select(*FACT_KEY).distinct()))
     if not rejected_ids(added).isEmpty():
         # Other loads quarantine rows too, so only the copies that are still missing there are added.
         rejected = rejected_ids(store.read(DATED_LOG, [None])).union(rejected_ids(added))

@@ -65,7 +65,17 @@ def test_generated_events_go_through_a_stream_and_upkeep(spark, run, tmp_path):
 
 
 @pytest.mark.parametrize(
-    "command", ["first-load", "upsert", "refresh", "refresh --by-date", "refresh-changed", "backfill", "poll --once"]
+    "command",
+    [
+        "first-load",
+        "upsert",
+        "refresh",
+        "refresh --by-date",
+        "refresh-changed",
+        "refresh-keys",
+        "backfill",
+        "poll --once",
+    ],
 )
 def test_every_loader_fills_an_empty_store(spark, run, tmp_path, command):
     write_folder(tmp_path, tracking=[event("2025-03-03 10:00:00")])
