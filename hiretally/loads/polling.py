@@ -60,26 +60,29 @@ class Cycle:
     spend: float = 0.0
 
 
-def _rejects(store: Store, seen: DataFrame, since: int | None) -> list[Change]:
+def _rejects(store: Store, seen: DataFrame, since: int | None, last_end: datetime) -> list[Change]:
     """The changes that quarantine the bad rows not met before; none if the log is as it was.
 
-    Only the minutes of ``write_time`` from the second ``since`` on are compared, or all for None.
+    Only the minutes of ``write_time`` from the second ``since`` on are compared, or all for None. If they
+    begin near ``last_end`` nearly all of them differ, and they are read without a search for those that do.
     """
     known, met = store.read(POLLED_DIGESTS), store.read(POLLED_REJECTS)
-    if "seen_until" not in store.notes:
-        if (rows := snapshot(seen)).isEmpty():
-            return []
-    else:
-        if since is not None:
-            recent = F.col("write_time") >= F.timestamp_seconds(F.lit(since - since % MINUTE))
-            seen, known = seen.where(recent), known.where(recent)
-        if not (minutes := differing_minutes(seen, known)):
-            return []
+    is_first = "seen_until" not in store.notes
+    if since is not None and not is_first:
+        recent = F.col("write_time") >= F.timestamp_seconds(F.lit(since - since % MINUTE))
+        seen, known, met = seen.where(recent), known.where(recent), met.where(recent)
+    if is_first or (since is not None and since >= last_end.timestamp() - MINUTE):
+        rows = snapshot(seen)
+    elif minutes := differing_minutes(seen, known):
         rows, known, met = materialize(minutes.select(seen)), minutes.select(known), minutes.select(met)
+    else:
+        return []
+    if (digests := materialize(missing_digests(rows, known))).isEmpty():
+        return []
     reason = F.when(~is_valid_id(), "invalid_id").when(~is_real_time("ts"), "bad_ts")
     rejected = materialize(rows.where(reason.isNotNull()).exceptAll(met))
     return [
-        POLLED_DIGESTS.append(missing_digests(rows, known)),
+        POLLED_DIGESTS.append(digests),
         POLLED_REJECTS.append(rejected),
         QUARANTINE.append(rejected.withColumn("reason", reason)),
     ]
@@ -107,7 +110,7 @@ def poll_once(
     greatest, earliest = ahead.agg(F.max("ts"), F.unix_seconds(F.least(F.min("write_time"), F.lit(last_end)))).first()
 
     cycle, notes = Cycle(cycle_end, mark.time, mark.time), {**mark.notes(), "seen_until": cycle_end.isoformat()}
-    changes = _rejects(store, seen.where("write_time IS NOT NULL"), None if look_back else earliest)
+    changes = _rejects(store, seen.where("write_time IS NOT NULL"), None if look_back else earliest, last_end)
     if greatest:
         loaded, reached = mark.untaken(store, readable), Mark(greatest, tracked=True)
         facts = materialize(hourly_facts(countable(store, loaded), jobs))

@@ -114,3 +114,11 @@ def test_the_poller_quarantines_an_old_bad_row_once_when_it_next_looks_back(spar
     for look_back, quarantined in ((False, 1), (True, 2), (True, 2)):
         polling.poll_once(store, frame(spark, [*PROMPT, bad, bad]), jobs, at("2025-03-03 10:02:00"), look_back)
         assert store.read(QUARANTINE).count() == quarantined
+
+
+def test_a_cycle_with_only_prompt_rows_needs_no_search_and_quarantines_each_once(spark, store, jobs, monkeypatch):
+    monkeypatch.setattr(polling, "differing_minutes", lambda *_: pytest.fail("the log was searched"))
+    log = frame(spark, [*PROMPT, *(event(f"2025-03-03 10:00:{second}", ts=None) for second in (10, 40))])
+    ends = [at(f"2025-03-03 10:{time}") for time in ("00:30", "00:45", "00:50")]
+    polling.poll(store, lambda: log, lambda: jobs, ends)
+    assert (total_clicks(store), store.read(QUARANTINE).count(), store.version) == (2, 2, 2)
