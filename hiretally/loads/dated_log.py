@@ -4,6 +4,8 @@ An event's date is hidden in its id, so no source can filter the log by it. The
 log through ``range_digests``: only the minutes of ``write_time`` in which the two differ are read whole.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,10 +13,19 @@ from hiretally.functions.clock import utc_date
 from hiretally.functions.event_ids import id_second, is_valid_id
 from hiretally.loads.warehouse import QUARANTINE, LoadRefused, comparable, rebuilt_quarantine, rejected_ids
 from hiretally.operators.events import funnel_events
-from hiretally.operators.range_digests import DIGEST, Ranges, differing_minutes, missing_digests
+from hiretally.operators.range_digests import (
+    DIGEST,
+    Ranges,
+    added_and_gone,
+    differing_minutes,
+    differing_rows,
+    missing_digests,
+    surplus,
+)
+from hiretally.operators.sieve import Sieve
 from hiretally.schemas import DATE, FACT_KEY, HOURLY_FACTS, LONG, WRITTEN_LOG, pick, struct
 from hiretally.sources.scratch import materialize, snapshot
-from hiretally.sources.store import Store, Table
+from hiretally.sources.store import Change, Store, Table
 from hiretally.sources.tables import conform
 
 DATED_LOG = Table("dated_tracking", struct(WRITTEN_LOG, dates=DATE), partition_by="dates")
@@ -58,15 +69,21 @@ def _copy_all(store: Store, log: DataFrame) -> None:
     )
 
 
+def _applied(store: Store, added: DataFrame, gone: DataFrame, sieve: Sieve) -> Change:
+    """Add rows, and rewrite the dates that lose some. ``sieve`` must pass all that are ``gone``."""
+    shrunk = DATED_LOG.partitions_of(gone)
+    stored = store.read(DATED_LOG, shrunk)
+    moved = sieve.passed(stored).exceptAll(gone).union(added).hint("rebalance", "dates")
+    # The other rows are read by date, so they need no shuffle to be written by date.
+    return replace(DATED_LOG, regroup=False).replace(sieve.stopped(stored).union(moved), shrunk)
+
+
 def _copy_minutes(store: Store, log: DataFrame, minutes: Ranges) -> None:
-    rows, known = materialize(_dated(minutes.select(log))), minutes.select(store.read(DATED_DIGESTS))
+    rows, known = snapshot(_dated(minutes.select(log))), minutes.select(store.read(DATED_DIGESTS))
     copied = minutes.select(store.read(DATED_LOG, DATED_LOG.partitions_of(known)))
-    added, gone = materialize(rows.exceptAll(copied)), materialize(copied.exceptAll(rows))
-    shrunk = DATED_LOG.partitions_of(gone)
-    changes = [
-        DATED_LOG.replace(store.read(DATED_LOG, shrunk).exceptAll(gone).union(added), shrunk),
-        DATED_DIGESTS.append(_new_digests(store, rows, known)),
-    ]
+    sieve = differing_rows(rows, copied)
+    added, gone = added_and_gone(materialize(surplus(sieve.passed(rows), sieve.passed(copied))))
+    changes = [_applied(store, added, gone, sieve), DATED_DIGESTS.append(_new_digests(store, rows, known))]
     if notes_keys(store):
         changes.append(STALE_KEYS.append(funnel_events(added.union(gone)).select(*FACT_KEY).distinct()))
     if not rejected_ids(added).isEmpty():

@@ -19,6 +19,7 @@ from hiretally.loads.warehouse import FACTS, TAKEN, Backlog, Mark, countable, st
 from hiretally.operators.events import filter_since_mark, funnel_events
 from hiretally.operators.facts import add_up, enrich_company, event_measures, hourly_facts, tag_source
 from hiretally.operators.hot_keys import BROADCAST_ROWS
+from hiretally.operators.sieve import Sieve
 from hiretally.schemas import FACT_KEY, FACT_MEASURES
 from hiretally.sources.scratch import materialize
 from hiretally.sources.store import Store, whole_partition
@@ -41,22 +42,31 @@ class Refreshed:
     rebuilt: list[str]
 
 
-def _totals(rows: DataFrame, keys: DataFrame, key_count: int, name: str) -> DataFrame:
-    """The measures of ``keys``, as a struct. A busy key's rows are added up before any shuffled join."""
-    if key_count <= BROADCAST_ROWS:
+def _sieve(keys: DataFrame) -> Sieve:
+    # Equal numbers of different types have different hashes.
+    hashed = F.xxhash64(*(F.col(column.name).cast(column.dataType) for column in STALE_KEYS.schema))
+    return Sieve.of(keys.select(hashed), hashed)
+
+
+def _totals(rows: DataFrame, keys: DataFrame, sieve: Sieve | None, name: str) -> DataFrame:
+    """The measures of ``keys``, as a struct. Keys that are too many to broadcast come with a ``sieve``.
+
+    A busy key's rows are added up before any shuffled join.
+    """
+    if sieve is None:
         totals = add_up(rows.join(F.broadcast(keys), list(FACT_KEY), "left_semi"), *FACT_KEY)
     else:
-        totals = add_up(rows, *FACT_KEY).join(keys, list(FACT_KEY), "left_semi")
+        totals = add_up(sieve.passed(rows), *FACT_KEY).join(keys, list(FACT_KEY), "left_semi")
     return totals.select(*FACT_KEY, F.struct(*FACT_MEASURES).alias(name))
 
 
 def _wrong_keys(store: Store) -> DataFrame:
     """The noted keys whose ``stored`` totals are not the ``due`` ones, and whether a difference ``can_add``."""
     keys = materialize(store.read(STALE_KEYS).distinct())
-    count, hours = keys.count(), FACTS.slices_of(keys)
+    sieve, hours = _sieve(keys) if keys.count() > BROADCAST_ROWS else None, FACTS.slices_of(keys)
     events = funnel_events(countable(store, store.read(DATED_LOG, set(map(whole_partition, hours)))))
-    due = _totals(event_measures(events, *FACT_KEY), keys, count, "due")
-    stored = _totals(store.read(FACTS, hours), keys, count, "stored")
+    due = _totals(event_measures(events, *FACT_KEY), keys, sieve, "due")
+    stored = _totals(store.read(FACTS, hours), keys, sieve, "stored")
     wrong = due.join(stored, list(FACT_KEY), "full").where("due IS DISTINCT FROM stored")
     return materialize(wrong.withColumn("can_add", F.expr(_CAN_ADD)))
 

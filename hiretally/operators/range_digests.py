@@ -4,6 +4,7 @@ A row's ``write_time`` does not tell when a reader first sees it: clocks differ,
 replica can lag for days. So a job keeps a *digest* of what it has read for each minute of ``write_time``:
 the number of rows and two sums of hashes. Digests add up, so those of a day come from its minutes', and a
 removed row is a negative one. They are compared by day, and then by minute within the days that differ.
+A busy log's late rows touch nearly every minute, so within those minutes rows are compared by hash first.
 """
 
 from collections.abc import Sequence
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 
 from hiretally.functions.clock import DAY, MINUTE
 from hiretally.operators.hot_keys import broadcast_if_small
+from hiretally.operators.sieve import Sieve
 from hiretally.schemas import LONG, TIMESTAMP, WRITTEN_LOG, struct
 from hiretally.sources.scratch import materialize
 
@@ -103,3 +105,25 @@ def differing_minutes(log: DataFrame, known: DataFrame, whole_rows: bool = False
         count = sum(day[2] for day in days)
         ranges = Ranges(broadcast_if_small(starts, count), width, _few_spans([day[:2] for day in days]))
     return ranges
+
+
+def surplus(log: DataFrame, copy: DataFrame) -> DataFrame:
+    """Each distinct row that a log has more or less often than its copy, with that ``surplus``."""
+    both = log.withColumn("surplus", F.lit(1)).unionByName(copy.withColumn("surplus", F.lit(-1)))
+    return both.groupBy(*log.columns).agg(F.sum("surplus").alias("surplus")).where("surplus != 0")
+
+
+def added_and_gone(counted: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """From a ``surplus``, the rows that only the log has and those that only the copy has, with their repeats."""
+    repeated = counted.withColumn("repeat", F.expr("explode(sequence(1L, abs(surplus)))"))
+    return tuple(repeated.where(side).drop("surplus", "repeat") for side in ("surplus > 0", "surplus < 0"))
+
+
+def differing_rows(log: DataFrame, copy: DataFrame) -> Sieve:
+    """A sieve that passes the rows that a log has more or less often than its copy.
+
+    Only each row's minute and hash are shuffled. As with the digests, a change is missed only if the
+    64-bit hashes of rows that came and went in one minute cancel out.
+    """
+    hashes = (rows.select(_start(MINUTE).alias("minute"), _row_hash().alias("hash")) for rows in (log, copy))
+    return Sieve.of(surplus(*hashes).select("hash"), _row_hash())
