@@ -10,17 +10,20 @@ from pyspark.sql import functions as F
 
 from hiretally.loads.warehouse import FACTS, QUARANTINE
 from hiretally.operators.facts import consolidate_facts, hourly_facts
+from hiretally.plans.databases import sink_tracking_database
 from hiretally.schemas import ARRIVALS, HOURLY_FACTS, TRACKING, pick
 from hiretally.sources import database_log
 from hiretally.sources.appends import append_once
 from hiretally.sources.database_log import DatabaseLog, LogWriter, united, without
 from hiretally.sources.files import Folder
+from hiretally.sources.jdbc import Database
+from hiretally.sources.scratch import shared_folder
 from hiretally.sources.tables import Source, database_log_table, parquet
 from hiretally.streaming.batches import catch_up, running
 from hiretally.streaming.facts import append_facts_writer
 from tests.compare import assert_rows
 from tests.faults import stopped_at
-from tests.tables import HUGE, arrow_table, event, frame, job_table
+from tests.tables import HUGE, arrow_table, event, frame, job_table, write_folder
 
 JOB_IDS = pick(TRACKING, "job_id")
 
@@ -161,3 +164,25 @@ def test_a_cluster_gets_no_database_file(spark, monkeypatch):
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")
     with pytest.raises(ValueError, match="all executors"):
         database_log_table(spark, "tracking")
+
+
+@pytest.fixture
+def local_cluster(spark, monkeypatch):
+    """The session, with a shared folder and a master that reads as three executors on this machine."""
+    shared_folder(spark)
+    monkeypatch.setattr(spark.sparkContext, "master", "local-cluster[3, 2, 1024]")
+    return spark
+
+
+def test_executors_on_one_machine_share_a_database_file(local_cluster, tmp_path):
+    click = event("2025-03-03 10:00:00", job_id=HUGE, bid=float("inf"))
+    rows = [click, click, event("2025-03-04 11:00:00", "conversion", job_id=None)]
+    stored = sink_tracking_database(local_cluster, write_folder(tmp_path, tracking=rows))
+    assert_rows(stored, frame(local_cluster, rows, TRACKING))
+    file = database_log_table(local_cluster, "tracking").options["database"]
+    assert file.startswith(shared_folder(local_cluster).removeprefix("file:"))
+
+
+def test_executors_on_one_machine_get_no_database_inside_a_process(local_cluster):
+    with pytest.raises(ValueError, match="all executors"):
+        Database.from_session(local_cluster)
