stream_company_totals: stop rescanning each batch

Symptom: Every batch of events was read seven times, and the stored jobs twice to find their owners.
Evidence: 2.0 million events took 21,383,993 rows read; five of the seven scans of a batch only looked for job changes.
Fix: One pass sets aside a batch's changes and invalid ids for all later steps, and the stored states of its jobs are read once for the owners.
Effect: at 1 GB of input CPU 1197 -> 1079 s, shuffle 0.76 -> 0.75 GB, spill 0.00 -> 0.00 GB, read 4.85 -> 2.04 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 3346 -> 3030 s, shuffle 4.98 -> 4.95 GB, spill 0.00 -> 0.00 GB, read 29.46 -> 12.31 GB, longest task 19 -> 17 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 1226 -> 1206 s, shuffle 0.75 -> 0.75 GB, spill 0.00 -> 0.00 GB, read 4.84 -> 2.03 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from hiretally.functions.event_ids import is_valid_id
 from hiretally.functions.measures import COUNT_NAMES, event_counts, spend, summed
 from hiretally.loads.job_table import merged_changes, stored_states
 from hiretally.loads.warehouse import QUARANTINE, rejected_ids
@@ -41,13 +42,17 @@ def _bucket(company: str) -> Column:
 
 
 def _owners(store: Store, events: DataFrame, changes: DataFrame) -> DataFrame:
-    """For each job that a batch names, its company ``before`` and ``after`` the batch."""
+    """For each stored or changed job that a batch names, its company ``before`` and ``after`` the batch."""
     states = changed_states(changes)
     named = materialize(events.selectExpr("job_id AS id").union(states.select("id")).distinct())
-    known = stored_states(store, named).join(named, "id", "left_semi")
+    known = materialize(stored_states(store, named).join(named, "id", "left_semi"))
     before = known.selectExpr("id", "company_id AS before")
     after = latest_states(known.unionByName(states)).selectExpr("id", "company_id AS after")
-    return materialize(named.join(before, "id", "left").join(after, "id", "left").withColumnRenamed("id", "job_id"))
+    return materialize(after.join(before, "id", "left").withColumnRenamed("id", "job_id"))
+
+
+def _unpacked(rows: DataFrame, name: str) -> DataFrame:
+    return rows.where(f"{name} IS NOT NULL").select(f"{name}.*")
 
 
 def company_totals_writer(log: DataFrame, changes: DataFrame, store: Store, checkpoint: str) -> DataStreamWriter:
@@ -62,10 +67,12 @@ def company_totals_writer(log: DataFrame, changes: DataFrame, store: Store, chec
     )
 
     def load(batch: DataFrame) -> BatchResult:
-        logged, changed = (batch.where(f"{name} IS NOT NULL").select(f"{name}.*") for name in ("event", "change"))
+        # Each use of a batch reads both its streams anew, so one pass sets aside the changes and invalid ids.
+        aside = materialize(batch.where(~is_valid_id("event.create_time")))
+        logged, changed = _unpacked(batch, "event"), _unpacked(aside, "change")
         fresh = materialize(funnel_events(logged).groupBy("job_id", "dates").agg(*event_counts(*EVENT_TYPES), spend()))
         owners = _owners(store, fresh, changed)
-        fresh = fresh.join(owners.selectExpr("job_id", "after AS company_id"), "job_id")
+        fresh = fresh.join(owners.selectExpr("job_id", "after AS company_id"), "job_id", "left")
 
         # A job that changes hands brings its days to the new owner, and leaves empty rows with the old one.
         moved, left = owners.where("before IS DISTINCT FROM after"), store.empty(JOB_DAYS)
@@ -85,7 +92,7 @@ def company_totals_writer(log: DataFrame, changes: DataFrame, store: Store, chec
             [
                 JOB_DAYS.upsert(days.where("changed")),
                 COMPANY_DAYS.upsert(days.groupBy("company_id", "dates").agg(jobs, *summed(*_MEASURES))),
-                QUARANTINE.append(rejected_ids(logged)),
+                QUARANTINE.append(rejected_ids(_unpacked(aside, "event"))),
                 *merged_changes(store, changed),
             ]
         )

@@ -260,6 +260,47 @@ def test_a_change_to_a_large_job_table_rewrites_one_small_bucket(spark, stream,
     assert len(before) == 30 and len(before - set(job.store.folders(job_tables.JOBS))) == 1
 
 
+@pytest.fixture
+def company_batch(spark, tmp_path, store):
+    """Runs events and changes through the company totals as one batch, and returns that batch's progress."""
+
+    def deliver(log, changes):
+        streams = []
+        for name, rows, schema in (("log", log, ARRIVALS), ("changes", changes, JOB_CHANGES)):
+            frame(spark, rows, schema).write.mode("append").parquet(str(tmp_path / name))
+            streams.append(parquet(str(tmp_path / name)).stream(spark, schema))
+        writer = companies.company_totals_writer(*streams, store, str(tmp_path / "checkpoint"))
+        query = writer.trigger(availableNow=True).start()
+        query.awaitTermination()
+        return query.lastProgress
+
+    return deliver
+
+
+def test_company_totals_read_a_batch_twice(spark, store, company_batch):
+    import_jobs(store, job_table(spark, {1: 500}))
+    log = [*FIRST_HALF, event("2025-03-03 10:30:00", create_time="broken")]
+    changes = [change(1, "2025-03-05 10:00:00", "update", company_id=501), change(2, "2025-03-06 10:00:00", "merge")]
+    assert company_batch(log, changes).numInputRows == 2 * (len(log) + len(changes))
+    assert_rows(store.read(companies.COMPANY_DAYS).select("company_id", "jobs", "clicks"), [(501, 1, 2)])
+
+
+def test_company_totals_keep_unknown_jobs_copies_and_null_rows(spark, store, company_batch):
+    import_jobs(store, job_table(spark, {1: 500, 2: None}))
+    totals = partial(store.read, companies.COMPANY_DAYS)
+    log = [event("2025-03-03 10:00:00", job_id=job) for job in (1, 1, 2, 3, 4, None)]
+    invalid = [{}, {}, event("2025-03-03 10:00:00", create_time="")]
+    nameless = change(1, "2025-03-04 10:00:00", "update", job_id=None, company_id=502)
+    company_batch([*log, *invalid], [nameless, change(2, "2025-03-04 10:00:00", None)])
+    assert_rows(totals().select("company_id", "jobs", "clicks"), [(500, 1, 2), (None, 3, 4)])
+
+    inserted = change(3, "2025-03-05 10:00:00", "insert", job_id=3, company_id=501)
+    company_batch([], [inserted, inserted, change(4, "2025-03-05 10:00:00", "delete")])
+    assert_rows(totals().select("company_id", "jobs", "clicks"), [(501, 1, 1), (None, 3, 5)])
+    assert_rows(store.read(QUARANTINE).select("create_time"), [(None,), (None,), ("",)])
+    assert_rows(store.read(REJECTED_CHANGES).select("change_id"), [(2,)])
+
+
 def test_a_job_takes_its_history_to_its_new_owner(spark, tmp_path):
     store = FolderStore(spark, str(tmp_path / "store"))
     import_jobs(store, job_table(spark, {1: 500, 2: 500}))
