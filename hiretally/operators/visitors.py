visitor_sessions: finish short visits in their first shuffle

Symptom: Cutting 0.07 GB of events into visits wrote and read 229 MB of shuffle.
Evidence: Wide rows per visitor, slot, job and publisher passed four shuffles of 40 to 52 MB each, though only a quarter of the half-hour slots share their visit with another.
Fix: Events are totalled once per visitor and slot; a visit within one slot ends there, and only longer visits are shuffled again. No broadcast is added.
Effect: at 1 GB of input CPU 552 -> 459 s, shuffle 2.41 -> 0.98 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 11 -> 13 s, peak JVM execution memory of a task 386 -> 197 MB; at 6 GB of input CPU 1667 -> 1476 s, shuffle 14.76 -> 5.96 GB, spill 0.00 -> 0.00 GB, read 3.21 -> 3.21 GB, longest task 12 -> 20 s, peak JVM execution memory of a task 470 -> 436 MB; with hot keys, at 1 GB of input CPU 529 -> 543 s, shuffle 2.49 -> 0.99 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 11 -> 16 s, peak JVM execution memory of a task 419 -> 197 MB.

@@ -19,41 +19,68 @@ PAIRS_PER_TASK = 2_000_000
 OUTCOMES = ("qualified", "unqualified", "waiting")
 
 
+def _linked_slots(slots: DataFrame, gap_seconds: int) -> DataFrame:
+    """The slots that share their visit with another slot, each with that visit's ``start``."""
+    in_order = Window.partitionBy("visitor_id").orderBy("slot")
+    continues = F.col("first") - F.lag("last").over(in_order) <= gap_seconds
+    is_continued = F.lead("first").over(in_order) - F.col("last") <= gap_seconds
+    opening = F.when(continues, None).otherwise(F.col("first"))
+    return (
+        slots.withColumns({"opening": opening, "linked": continues | is_continued})
+        .select("visitor_id", "slot", F.when(F.col("linked"), F.max("opening").over(in_order)).alias("start"))
+        .where("start IS NOT NULL")
+    )
+
+
 def visitor_sessions(log: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
     """Each visitor's visits. A visit ends when the next event is more than ``gap_seconds`` later.
 
     Events in the same slot of that length always share a visit. Visits are therefore found from
-    each slot's first and last event, at most 48 rows a day for any visitor.
+    each slot's first and last event, at most 48 rows a day for any visitor. A visit within one slot
+    is complete with that slot's totals, so only longer ones are shuffled again. Their jobs are
+    counted as rows, since a crawler's visit may never end.
     """
+    # A slot is never null. Saying so lets both kinds of visit share one shuffle of the events.
     events = default_null_keys(timed_events(log.where("visitor_id IS NOT NULL"))).withColumns(
-        {"cost": click_cost(), "slot": slot("event_second", gap_seconds)}
+        {"cost": click_cost(), "slot": F.coalesce(slot("event_second", gap_seconds), F.lit(0))}
     )
-    in_order = Window.partitionBy("visitor_id").orderBy("slot")
-    continues = F.col("first") - F.lag("last").over(in_order) <= gap_seconds
-    slots = (
-        events.groupBy("visitor_id", "slot")
-        .agg(F.min("event_second").alias("first"), F.max("event_second").alias("last"))
-        .withColumn("opening", F.when(continues, None).otherwise(F.col("first")))
-        .select("visitor_id", "slot", F.max("opening").over(in_order).alias("start"))
-    )
-    cells = events.groupBy("visitor_id", "slot", "job_id", "publisher_id").agg(
+    slots = events.groupBy("visitor_id", "slot").agg(
         F.min("event_second").alias("first"),
         F.max("event_second").alias("last"),
         F.count("*").alias("event_count"),
         *event_counts(CLICK, CONVERSION),
         spend(),
-    )
-    return (
-        cells.join(slots, ["visitor_id", "slot"])
-        .groupBy("visitor_id", F.timestamp_seconds("start").alias("session_start"))
+        F.expr("collect_set(nullif(job_id, 0))").alias("job_ids"),
+        F.expr("min(struct(event_second, publisher_id)).publisher_id").alias("entry_publisher_id"),
+    )
+    slots = slots.join(_linked_slots(slots, gap_seconds), ["visitor_id", "slot"], "left")
+    short = slots.where("start IS NULL").withColumns({"start": F.col("first"), "jobs": F.size("job_ids")})
+
+    # A slot's totals stay with the first of its jobs.
+    totals = ("event_count", "clicks", "conversions", "spend")
+    long = (
+        slots.where("start IS NOT NULL")
+        .select("*", F.posexplode_outer("job_ids").alias("position", "job_id"))
+        .withColumns({name: F.expr(f"if(position > 0, 0, {name})") for name in totals})
+        .groupBy("visitor_id", "start")
         .agg(
-            F.timestamp_seconds(F.max("last")).alias("session_end"),
-            *summed("event_count", "clicks", "conversions"),
-            F.expr("count(DISTINCT nullif(job_id, 0))").alias("jobs"),
-            F.sum("spend").alias("spend"),
-            F.expr("min(if(first = start, publisher_id, NULL))").alias("entry_publisher_id"),
+            F.max("last").alias("last"),
+            *summed(*totals),
+            F.count_distinct("job_id").alias("jobs"),
+            F.expr("min(if(first = start, entry_publisher_id, NULL))").alias("entry_publisher_id"),
         )
     )
+    return long.unionByName(short.select(*long.columns)).select(
+        "visitor_id",
+        F.timestamp_seconds("start").alias("session_start"),
+        F.timestamp_seconds("last").alias("session_end"),
+        "event_count",
+        "clicks",
+        "conversions",
+        "jobs",
+        "spend",
+        "entry_publisher_id",
+    )
 
 
 def mark_repeats(clicks: DataFrame, *carried: str, repeat_seconds: int = REPEAT_SECONDS) -> DataFrame:

@@ -11,6 +11,7 @@ from hiretally.operators.events import filter_since_mark
 from hiretally.operators.facts import enrich_company, hourly_facts
 from hiretally.operators.sampling import stratified_sample
 from hiretally.operators.sketches import heavy_hitter_visitors
+from hiretally.operators.visitors import visitor_sessions
 from hiretally.schemas import TRACKING
 from hiretally.sources.bucketed_jobs import latest_jobs, publish_jobs
 from hiretally.sources.tables import DataFolder
@@ -80,6 +81,14 @@ def test_heavy_hitters_take_their_total_from_the_same_shuffle(data):
     assert "ReusedExchange" in final_plan(heavy_hitter_visitors(data.tracking()))
 
 
+def test_short_and_long_visits_share_their_shuffles_and_only_slot_bounds_are_sorted_by_visitor(data, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "1000"})
+    plan = final_plan(visitor_sessions(data.tracking()))
+    assert plan.count("tracking.parquet") == 2 and plan.count("ReusedExchange") == 2
+    by_visitor = plan.split("Window", 1)[1].split("tracking.parquet", 1)[0]
+    assert "collect_set" not in by_visitor
+
+
 def test_ranked_groups_are_cut_down_before_the_shuffle(data):
     for ranked in (stratified_sample(data.tracking(), 5, seed=1), job_baskets(data.tracking())):
         limits = [line for line in final_plan(ranked).splitlines() if "WindowGroupLimit" in line]

@@ -37,6 +37,21 @@ def test_a_visit_ends_after_more_than_half_an_hour(run):
     assert_rows(run("visitor_sessions", tracking=[*log, after(5, visitor_id=None)]), expected)
 
 
+def test_short_and_long_visits_treat_copies_and_null_keys_alike(run):
+    def opening(visitor):
+        unknown = after(0, None, visitor_id=visitor, job_id=None, publisher_id=None)
+        return [unknown, unknown, *(after(1, visitor_id=visitor, job_id=job) for job in (0, 1, 1, 2))]
+
+    later = [after(1800, visitor_id=2, job_id=None, bid=None), after(3600, visitor_id=2, job_id=2, publisher_id=-1)]
+    log = [*opening(1), *opening(2), *later, after(0, visitor_id=3, job_id=0), after(0, visitor_id=3, create_time=None)]
+    expected = [
+        (1, time(0), time(1), 6, 4, 0, 2, 4.0, 0),
+        (2, time(0), time(3600), 8, 6, 0, 2, 5.0, 0),
+        (3, time(0), time(0), 1, 1, 0, 0, 1.0, 7),
+    ]
+    assert_rows(run("visitor_sessions", tracking=log), expected)
+
+
 def test_a_click_within_thirty_seconds_of_the_last_is_refunded(run):
     log = [
         after(0, bid=1.0),
