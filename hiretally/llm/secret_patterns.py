secret_scan: search a text only for the kinds it can hold

Symptom: Scanning 0.10 GB for secrets took 144 CPU s a GB, 70 of them in Python.
Evidence: The scan stage took 14 s of task time and the next largest 2 s; every suspect text went through all 15 Python patterns, most of which found nothing.
Fix: Arrow first looks for a cue that every match of a kind must hold, and only the kinds with a cue are searched.
Effect: at 0.6 GB of input CPU 309 -> 201 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 20 -> 8 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 1747 -> 522 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 6.08 -> 6.08 GB, longest task 44 -> 13 s, peak JVM execution memory of a task 36 -> 36 MB; with hot keys, at 0.6 GB of input CPU 154 -> 143 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -4,7 +4,7 @@ import math
 import re
 from bisect import bisect_right
 from collections import Counter
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Container, Iterator
 from typing import NamedTuple
 
 from hiretally.llm.pii_patterns import Span
@@ -56,7 +56,8 @@ def _labelled(labels: str, value: str) -> re.Pattern:
     return re.compile(rf"""(?ai)(?<![a-z0-9])(?:{labels})["']? *+[:=] *+["']?({value})""")
 
 
-_TOKEN = r"\b((?:gh[pousr]_|github_pat_|glpat-|xox[abprs]-|[sr]k_live_|AIza)[A-Za-z0-9_-]{20,})"
+_VENDORS = "gh[pousr]_|github_pat_|glpat-|xox[abprs]-|[sr]k_live_|AIza"
+_TOKEN = rf"\b((?:{_VENDORS})[A-Za-z0-9_-]{{20,}})"
 _PRIVATE_KEY = r"(-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[A-Za-z0-9+/=\s\\]++(?:-----END [A-Z ]{0,32}-----)?)"
 _VALUE = r"""[^\s"',;&]{3,}"""
 _BASE64 = "[A-Za-z0-9+/_-]"
@@ -82,6 +83,19 @@ KINDS = (*BASE_KINDS, *(rule.kind for rule in RULES))
 
 # Every base span and every secret above holds a match of this, so other texts need no closer look.
 SUSPECT = rf"""(?i:{_SECRET_LABELS})["']? *[:=]|{_BASE64}{{20}}|://|PRIVATE KEY"""
+# Every match of a kind holds a match of its cue. Arrow finds a cue far faster than ``re`` rules the kind out.
+CUES = {
+    rf"""(?i:{_SECRET_LABELS})["']? *[:=]""": ("assign", "password"),
+    rf"""(?i:{_IDENTIFIER_LABELS})["']? *[:=]""": ("user",),
+    rf"""(?i:{_ENDPOINT_LABELS})["']? *[:=]""": ("host",),
+    "A[KS]IA|AC[0-9a-f]{32}": ("access", "access_id"),
+    "[0-9a-f]{24}": ("hex", "hex_key"),
+    "PRIVATE KEY": ("private_key",),
+    _VENDORS: ("vendor_token",),
+    "://": ("url_user", "url_password", "url"),
+    ":[0-9]{2}": ("address",),
+    f"{_BASE64}{{20}}": ("random_key",),
+}
 
 
 class Part(NamedTuple):
@@ -93,19 +107,23 @@ class Part(NamedTuple):
     scope: int
 
 
-def base_spans(text: str) -> Iterator[Span]:
-    """The spans that count on their own. Per kind they are the leftmost matches that do not overlap.
+def base_spans(text: str, kinds: Container[str] = KINDS) -> Iterator[Span]:
+    """The spans of ``kinds`` that count on their own. Per kind they are the leftmost matches that do not overlap.
 
     An assignment spans its name and its value, and one with too short a value is not retried.
     """
     for kind, pattern in _BASE_PATTERNS.items():
+        if kind not in kinds:
+            continue
         yield from (Span(kind, *match.span()) for match in pattern.finditer(text) if len(match[1]) >= _SHORTEST_VALUE)
 
 
-def parts(text: str) -> list[Part]:
-    """The parts that ``RULES`` find, none of which overlap; none at all if no secret is among them."""
+def parts(text: str, kinds: Container[str] = KINDS) -> list[Part]:
+    """The parts of ``kinds`` that ``RULES`` find, none of which overlap; none at all if no secret is among them."""
     found, taken = [], bytearray(len(text))
     for rule in RULES:
+        if rule.kind not in kinds:
+            continue
         for match in rule.pattern.finditer(text):
             start, end = match.span(1)
             if taken.find(1, start, end) < 0 and rule.accepts(match[1]):

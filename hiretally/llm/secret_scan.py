@@ -18,11 +18,13 @@ from hiretally.llm.corpus import document_key, stored, texts, whole_text
 from hiretally.llm.pii import masked
 from hiretally.llm.pii_patterns import Span
 from hiretally.llm.rewriting import rewrite_texts
-from hiretally.llm.secret_patterns import BASE_KINDS, ENDPOINT, IDENTIFIER, KINDS, RULES, SECRET, SUSPECT
+from hiretally.llm.secret_patterns import BASE_KINDS, CUES, ENDPOINT, IDENTIFIER, KINDS, RULES, SECRET, SUSPECT
 from hiretally.llm.workers import ship_package
 
 # The most code points between two parts of one credential.
 REACH = 300
+# Suspect texts are copied out of their batch to look for cues, so only this many at a time.
+_SUSPECTS_AT_ONCE = 64
 
 _SPAN = {"kind": pa.string(), "start": pa.int32(), "end": pa.int32()}
 _PART = {**_SPAN, "scope": pa.int32(), "covered": pa.bool_()}
@@ -30,19 +32,37 @@ _SCANNED = """doc_id {key}, base array<struct<kind: string, start: int, end: int
     parts array<struct<kind: string, start: int, end: int, scope: int, covered: boolean>>"""
 
 
-def _scan_text(text: str) -> tuple[list[tuple], list[tuple]]:
+def _possible_kinds(suspects: pa.Array) -> list[set[str]]:
+    """For each text, the kinds whose cue it holds."""
+    possible = [set() for _ in range(len(suspects))]
+    for cue, kinds in CUES.items():
+        for row in _rows_matching(suspects, cue).to_pylist():
+            possible[row].update(kinds)
+    return possible
+
+
+def _rows_matching(column: pa.Array, pattern: str) -> pa.Array:
+    return pc.indices_nonzero(pc.match_substring_regex(column, pattern))
+
+
+def _scan_text(text: str, kinds: set[str]) -> tuple[list[tuple], list[tuple]]:
     """The base spans, and the parts, each with whether base spans cover all of it already."""
-    base, in_base = list(secret_patterns.base_spans(text)), bytearray(len(text))
+    base, in_base = list(secret_patterns.base_spans(text, kinds)), bytearray(len(text))
     for _, start, end in base:
         in_base[start:end] = b"\1" * (end - start)
-    return base, [(*part, in_base.find(0, part.start, part.end) < 0) for part in secret_patterns.parts(text)]
+    parts = secret_patterns.parts(text, kinds)
+    return base, [(*part, in_base.find(0, part.start, part.end) < 0) for part in parts]
 
 
 def _scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         base, parts = [()] * len(batch), [()] * len(batch)
-        for row in pc.indices_nonzero(pc.match_substring_regex(batch["text"], SUSPECT)).to_pylist():
-            base[row], parts[row] = _scan_text(batch["text"][row].as_py())
+        suspect_rows = _rows_matching(batch["text"], SUSPECT)
+        for first in range(0, len(suspect_rows), _SUSPECTS_AT_ONCE):
+            rows = suspect_rows.slice(first, _SUSPECTS_AT_ONCE)
+            suspects = batch["text"].take(rows)
+            for row, text, kinds in zip(rows.to_pylist(), suspects, _possible_kinds(suspects), strict=True):
+                base[row], parts[row] = _scan_text(text.as_py(), kinds)
         found = pa.array(base, pa.list_(pa.struct(_SPAN))), pa.array(parts, pa.list_(pa.struct(_PART)))
         yield pa.record_batch([batch["doc_id"], *found], ["doc_id", "base", "parts"])
 
